@@ -4,8 +4,9 @@ import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from staylens.dates import DateRange
 from staylens.queries import (
     attribution,
     audience,
@@ -36,6 +37,12 @@ class Query:
     def summary(self) -> str:
         return inspect.getdoc(self.run).splitlines()[0]
 
+    def run_for(self, spark: SparkSession, folder: str, dates: DateRange) -> DataFrame:
+        """Run over the given range. A query about a single day gets the last."""
+        offered = {"dates": dates, "as_of": dates.end, "day": dates.end}
+        accepted = inspect.signature(self.run).parameters
+        return self.run(spark, folder, **{name: value for name, value in offered.items() if name in accepted})
+
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules that takes a session and a warehouse folder."""
