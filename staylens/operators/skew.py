@@ -7,7 +7,9 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 10_000
+# A key is hot if it has more rows than this session setting says.
+ROWS_PER_SALT_SETTING = "spark.staylens.skew.rowsPerSalt"
+DEFAULT_ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 
@@ -21,12 +23,13 @@ class HotKeys:
     salts: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> Self:
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Count the rows of each key, reading only the key columns.
 
         A key that is not among the `MAX_HOT_KEYS` busiest holds at most one row in `MAX_HOT_KEYS`,
         and is joined like any other.
         """
+        rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
         counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))
         busiest = counts.where(F.col("size") > rows_per_salt).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
         salts = min(busiest[0].size // rows_per_salt + 1, MAX_SALTS) if busiest else 1

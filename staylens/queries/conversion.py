@@ -145,7 +145,7 @@ cells AS (
         SELECT * REPLACE ((dataset, user_pseudo_id) AS user_pseudo_id), coalesce(device.category, '(not set)') AS category
         FROM known
     )
-    GROUP BY CUBE (dataset, period, category)
+    GROUP BY CUBE (dataset, period, category) HAVING count(*) > 0
 )
 SELECT rollup_level, coalesce(dataset, '(all)') AS dataset, coalesce(period, '(all)') AS period,
     coalesce(category, '(all)') AS device_category, active_users, purchase_users, cvr

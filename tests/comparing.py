@@ -39,9 +39,11 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(found) == len(wanted), f"surplus {found[len(wanted) :][:3]}, missing {wanted[len(found) :][:3]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The result has the columns, types and rows of the statement."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
+    """The result has the columns, types and rows of the statement. Returns the number of rows."""
     expected = duckdb_over(folder).sql(sql)
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} against {expected.columns}, {types}"
-    assert_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)
