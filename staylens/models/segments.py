@@ -28,10 +28,11 @@ def visitor_segments(events: DataFrame, segments: int = 5, rules: Rules = DEFAUL
         )
     ).withColumn("features", F.array(*(F.zeroifnull(F.log1p(name)) for name in COUNTS)))
     points = checkpointed(users.groupBy("features").count().sortWithinPartitions("features"))
-    if points.isEmpty():
+    clusters = points.limit(segments).count()
+    if clusters < 2:
         return users.select("dataset", "user_pseudo_id", *COUNTS, F.lit(0).alias("segment"))
 
-    starts = (KMeans(k=segments, weightCol="count", maxIter=100, seed=seed) for seed in SEEDS)
+    starts = (KMeans(k=clusters, weightCol="count", maxIter=100, seed=seed) for seed in SEEDS)
     models = concurrently(events.sparkSession, lambda start: start.fit(points), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = best.clusterCenters()

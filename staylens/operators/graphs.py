@@ -1,26 +1,27 @@
 """PageRank and connected components over one graph per dataset.
 
 Edges are counted first. A graph of up to `MAX_TASK_EDGES` is solved inside one task, because dozens
-of shuffles would cost far more than the arithmetic. A larger one is solved by joins, with each pass
-written to shared storage. Both ways give the same result.
+of shuffles would cost far more than the arithmetic. All larger ones are solved together by joins,
+with each pass written to shared storage. Both ways give the same result.
 
 The functions that run inside tasks are nested, so they are shipped by value and executors need not
 have this package installed.
 """
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.skew import HotKeys
-from staylens.runtime import checkpointed, concurrently, stored
+from staylens.runtime import stored
 
 MAX_TASK_EDGES = 500_000
 
+ORIGIN = ("dataset", "origin")
+
 
 def _solve_each_graph(
     edges: DataFrame,
@@ -29,16 +30,41 @@ def _solve_each_graph(
     schema: str,
     max_task_edges: int,
 ) -> DataFrame:
-    edges = checkpointed(edges)
+    edges = stored(edges, "edges")
     oversized = edges.groupBy("dataset").count().where(F.col("count") > max_task_edges)
     large = [row.dataset for row in oversized.collect()]
-
-    def solve_large(dataset: str) -> DataFrame:
-        graph = stored(edges.where(F.col("dataset") == dataset).drop("dataset"), "graph")
-        return by_joins(graph).withColumn("dataset", F.lit(dataset))
-
-    small = edges.where(~F.col("dataset").isin(large)).groupBy("dataset").applyInPandas(in_task, schema)
-    return reduce(DataFrame.unionByName, concurrently(edges.sparkSession, solve_large, large), small)
+    is_large = F.col("dataset").isin(large)
+    solved = edges.where(~is_large).groupBy("dataset").applyInPandas(in_task, schema)
+    return solved.unionByName(by_joins(edges.where(is_large))) if large else solved
+
+
+def _of_dataset(values: Mapping[str, float]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("dataset")]
+
+
+def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Power iteration. A node's rank is what flows in along edges plus an equal share of all the rest."""
+    hubs = HotKeys.of(edges, ORIGIN)
+    nodes = edges.selectExpr("dataset", "explode(array(origin, target)) AS node").distinct()
+    step = nodes.selectExpr("*", "0D AS inflow", "1D AS previous_inflow")
+    while True:
+        step = stored(step, "ranks")
+        totals = step.groupBy("dataset").agg(
+            F.expr("(1 - sum(inflow)) / count(*) AS jump"), F.expr("sum(abs(inflow - previous_inflow)) AS change")
+        )
+        graphs = totals.collect()
+        rank = F.col("inflow") + _of_dataset({graph.dataset: graph.jump for graph in graphs})
+        ranks = step.select("dataset", "node", rank.alias("rank"))
+        if all(graph.change < tolerance for graph in graphs):
+            return ranks
+        passed_on = hubs.join(edges, ranks.withColumnRenamed("node", "origin")).select(
+            "dataset", F.col("target").alias("node"), (F.col("weight") * F.col("rank") * damping).alias("flow")
+        )
+        step = (
+            passed_on.unionByName(step.drop("previous_inflow"), allowMissingColumns=True)
+            .groupBy("dataset", "node")
+            .agg(F.zeroifnull(F.sum("flow")).alias("inflow"), F.max("inflow").alias("previous_inflow"))
+        )
 
 
 def page_rank(
@@ -51,6 +77,8 @@ def page_rank(
         damping: The chance of following an edge. Otherwise, and from dead ends, the walk jumps anywhere.
         tolerance: Iteration ends when a dataset's ranks change by less than this in total.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("PageRank converges only with 0 <= damping < 1 and a positive tolerance")
 
     def in_task(graph: pd.DataFrame) -> pd.DataFrame:
         codes, nodes = pd.factorize(pd.concat([graph["origin"], graph["target"]]), sort=True)
@@ -63,51 +91,37 @@ def page_rank(
             change = np.abs(ranks - previous).sum()
         return pd.DataFrame({"dataset": graph["dataset"].iloc[0], "node": nodes, "rank": ranks})
 
-    def by_joins(graph: DataFrame) -> DataFrame:
-        hubs = HotKeys.of(graph, ["origin"])
-        nodes = graph.selectExpr("explode(array(origin, target)) AS node").distinct()
-        node_count = nodes.count()
-        ranks, change = nodes.withColumn("rank", F.lit(1 / node_count)), np.inf
-        while change >= tolerance:
-            passed_on = hubs.join(graph, ranks.withColumnRenamed("node", "origin")).select(
-                F.col("target").alias("node"), (F.col("weight") * F.col("rank") * damping).alias("inflow")
-            )
-            step = stored(
-                passed_on.unionByName(ranks, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.zeroifnull(F.sum("inflow")).alias("inflow"), F.max("rank").alias("previous")),
-                "ranks",
-            )
-            rank = F.col("inflow") + (1 - step.agg(F.sum("inflow")).first()[0]) / node_count
-            ranks = step.select("node", rank.alias("rank"))
-            change = step.agg(F.sum(F.abs(rank - F.col("previous")))).first()[0]
-        return ranks
+    def by_joins(graphs: DataFrame) -> DataFrame:
+        return _page_rank_by_joins(graphs, damping, tolerance)
 
     return _solve_each_graph(edges, in_task, by_joins, "dataset string, node string, rank double", max_task_edges)
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    least = links.groupBy("origin").agg(F.least("origin", F.min("target")).alias("least"))
-    return HotKeys.of(links, ["origin"]).join(links, least)
+    least = links.groupBy(*ORIGIN).agg(F.least("origin", F.min("target")).alias("least"))
+    return HotKeys.of(links, ORIGIN).join(links, least)
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether each node either points to a single root or is only pointed to."""
-    roles = links.selectExpr("stack(2, origin, 1, target, 0) AS (node, points)")
-    nodes = roles.groupBy("node").agg(F.sum("points").alias("outgoing"), F.count("*").alias("links"))
+    roles = links.selectExpr("dataset", "stack(2, origin, 1, target, 0) AS (node, points)")
+    nodes = roles.groupBy("dataset", "node").agg(F.sum("points").alias("outgoing"), F.count("*").alias("links"))
     return nodes.where("outgoing > 0 AND links > 1").isEmpty()
 
 
-def _contract_to_stars(graph: DataFrame) -> DataFrame:
+def _components_by_joins(edges: DataFrame) -> DataFrame:
     """Alternate large-star and small-star steps (Kiveris et al., 2014), which halve long chains each pass."""
-    links = graph.selectExpr("greatest(origin, target) AS origin", "least(origin, target) AS target")
+    links = edges.selectExpr("dataset", "greatest(origin, target) AS origin", "least(origin, target) AS target")
     while not _is_forest_of_stars(links):
-        both_ways = links.selectExpr("stack(2, origin, target, target, origin) AS (origin, target)")
+        both_ways = links.selectExpr("dataset", "stack(2, origin, target, target, origin) AS (origin, target)")
         larger = _with_least_neighbour(both_ways).where("target > origin")
-        links = stored(larger.selectExpr("target AS origin", "least AS target").distinct(), "large-stars")
-        smaller = _with_least_neighbour(links).selectExpr("if(target = least, origin, target) AS origin", "least AS target")
+        links = stored(larger.selectExpr("dataset", "target AS origin", "least AS target").distinct(), "large-stars")
+        smaller = _with_least_neighbour(links).selectExpr(
+            "dataset", "if(target = least, origin, target) AS origin", "least AS target"
+        )
         links = stored(smaller.distinct(), "small-stars")
-    return links.toDF("node", "component")
+    roots = links.selectExpr("dataset", "target AS node", "target AS component").distinct()
+    return roots.union(links)
 
 
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
@@ -129,4 +143,4 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
         return pd.DataFrame({"dataset": graph["dataset"].iloc[0], "node": nodes, "component": nodes[roots]})
 
     schema = "dataset string, node string, component string"
-    return _solve_each_graph(edges, in_task, _contract_to_stars, schema, max_task_edges)
+    return _solve_each_graph(edges, in_task, _components_by_joins, schema, max_task_edges)

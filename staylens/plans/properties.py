@@ -69,6 +69,8 @@ def publish_each_property(releases: Releases, reports: Mapping[str, DataFrame],
         try:
             with releases.draft() as draft:
                 draft.write_all(parts, file_format, ENTRY)
+                for name in parts:
+                    draft.fill_partitions(name, "ordinal", ordinals)
                 draft.write(REPLACED, parts[leading].select(*ENTRY).distinct())
         except (PySparkException, Py4JJavaError, OSError) as error:
             if len(ordinals) == 1:

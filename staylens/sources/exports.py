@@ -22,13 +22,14 @@ MAX_LISTED_ENTRIES = 200
 # The declared schema of a line. Every field is first taken as text, because integers come quoted
 # or bare and one field of the wrong type must not cost the others.
 _TEXT_FIELDS = ("event_date", "event_name", "user_pseudo_id", "user_id")
-_NESTED_FIELDS = {
-    "event_params": "array<struct<key: string, value: struct<string_value: string, int_value: string, double_value: string>>>",
+_STRUCT_FIELDS = {
     "traffic_source": "struct<source: string, medium: string>",
     "geo": "struct<city: string>",
     "device": "struct<category: string>",
 }
-_LINE = "struct<{}>".format(", ".join(f"{name}: string" for name in (*_TEXT_FIELDS, "event_timestamp", *_NESTED_FIELDS)))
+_PARAM = "struct<key: string, value: struct<string_value: string, int_value: string, double_value: string>>"
+_FIELDS = (*_TEXT_FIELDS, "event_timestamp", "event_params", *_STRUCT_FIELDS)
+_LINE = "struct<{}>".format(", ".join(f"{name}: string" for name in _FIELDS))
 
 
 def _whole_number(text: Column) -> Column:
@@ -45,18 +46,29 @@ def _typed_param(entry: Column) -> Column:
     return F.struct(entry["key"].alias("key"), F.when(value.isNotNull(), typed).alias("value"))
 
 
+def _object(text: Column, schema: str) -> Column:
+    return F.when(text.startswith("{"), F.from_json(text, schema))
+
+
+def _params(text: Column) -> Column:
+    """The typed entries of a JSON array. Only if one entry spoils the whole are they parsed one by one."""
+    all_at_once = F.from_json(text, f"array<{_PARAM}>")
+    one_by_one = F.transform(F.from_json(text, "array<string>"), lambda entry: _object(entry, _PARAM))
+    return F.when(text.startswith("["), F.transform(F.coalesce(all_at_once, one_by_one), _typed_param))
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add the event fields of each `payload`, and `is_json`: whether it is one complete JSON object.
 
     A field that is absent or unusable is null.
     """
     line = F.col("line")
-    fields = {name: line[name] for name in _TEXT_FIELDS}
-    fields["event_timestamp"] = _whole_number(line["event_timestamp"])
-    for name, schema in _NESTED_FIELDS.items():
-        opening = "[" if schema.startswith("array") else "{"
-        fields[name] = F.when(line[name].startswith(opening), F.from_json(line[name], schema))
-    fields["event_params"] = F.transform(fields["event_params"], _typed_param)
+    fields = {
+        **{name: line[name] for name in _TEXT_FIELDS},
+        "event_timestamp": _whole_number(line["event_timestamp"]),
+        "event_params": _params(line["event_params"]),
+        **{name: _object(line[name], schema) for name, schema in _STRUCT_FIELDS.items()},
+    }
     parsed = with_parsed_json(lines, F.col("payload"), _LINE, "line")
     return parsed.withColumns({"is_json": line.isNotNull(), **fields}).drop("line")
 

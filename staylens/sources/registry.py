@@ -50,7 +50,9 @@ def registry_entries(configs: DataFrame) -> DataFrame:
     not silently shrink a portfolio to one site. Only JSON `true` enables an entry.
     """
     entries = _interpret(configs).select("config_id", F.posexplode("entries").alias("ordinal", "text"))
-    parsed = entries.withColumns({"entry": F.from_json("text", _TEXT_FIELDS), "flag": F.from_json("text", "enabled boolean")})
+    parsed = entries.withColumns(
+        {"entry": F.from_json("text", _TEXT_FIELDS), "flag": F.from_json("text", "enabled boolean")}
+    )
     return parsed.selectExpr(
         "config_id",
         "CAST(ordinal AS bigint) AS ordinal",
@@ -100,4 +102,6 @@ def load_registry(
     problem = config_problems(config).first()
     if problem:
         raise ValueError(f"unusable registry settings: {problem.reason}")
-    return registry_entries(config).drop("config_id")
+    # Left lazy, the settings would be parsed again while each report is planned. Reports are planned
+    # side by side, and Spark's JSON expressions are not safe to share between threads.
+    return spark.createDataFrame(registry_entries(config).drop("config_id").toArrow())

@@ -12,10 +12,10 @@ release. One job at a time may write to a root.
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,12 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "lineSep":
 FILE_FORMATS = tuple(_WRITE_OPTIONS)
 
 
+def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"unknown file format {file_format!r}; use one of {', '.join(FILE_FORMATS)}")
+    return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+
+
 class Releases:
     """The releases under one root folder, oldest first."""
 
@@ -96,7 +102,8 @@ class Releases:
         if self.ids(REPLACED):
             newest = self.history(REPLACED).groupBy(*keys).agg(F.max("release").alias("replaced_by"))
             same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in keys]
-            rows = rows.alias("old").join(newest.alias("new"), [*same_key, F.expr("release < replaced_by")], "left_anti")
+            is_replaced = [*same_key, F.col("release") < F.col("replaced_by")]
+            rows = rows.alias("old").join(newest.alias("new"), is_replaced, "left_anti")
         return rows.drop("release")
 
     def _read_finished(self, table: str, releases: Sequence[str]) -> DataFrame:
@@ -121,16 +128,30 @@ class Draft:
         self.id = release_id
         self.descriptions: dict[str, dict] = {}
 
-    def write(self, table: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-        if file_format not in FILE_FORMATS:
-            raise ValueError(f"unknown file format {file_format!r}; use one of {', '.join(FILE_FORMATS)}")
-        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).partitionBy(*partition_by)
-        writer.save(self.releases.location(table, self.id))
-        self.descriptions[table] = {"format": file_format, "schema": rows.schema.jsonValue(), "partition_by": partition_by}
-
-    def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    def write(
+        self, table: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> None:
+        """Write one table, with a folder for each value of the `partition_by` columns."""
+        _writer(rows, file_format).partitionBy(*partition_by).save(self.releases.location(table, self.id))
+        schema = rows.schema.jsonValue()
+        self.descriptions[table] = {"format": file_format, "schema": schema, "partition_by": partition_by}
+
+    def write_all(
+        self, tables: Mapping[str, DataFrame], file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> None:
         """Write several tables side by side."""
-        concurrently(self.releases.spark, lambda name: self.write(name, tables[name], file_format, partition_by), tables)
+
+        def write(name: str) -> None:
+            self.write(name, tables[name], file_format, partition_by)
+
+        concurrently(self.releases.spark, write, tables)
+
+    def fill_partitions(self, table: str, column: str, values: Iterable[int]) -> None:
+        """Give each value that had no rows a folder too, holding a file with the columns only."""
+        present = set(self.releases.folder.list(f"{table}/release={self.id}"))
+        for folder in {f"{column}={value}" for value in values} - present:
+            writer = _writer(self.written(table).drop(column).limit(0), self.descriptions[table]["format"])
+            writer.save(f"{self.releases.location(table, self.id)}/{folder}")
 
     def written(self, table: str) -> DataFrame:
         """What this draft wrote to a table."""
@@ -138,4 +159,5 @@ class Draft:
 
     def history(self, table: str) -> DataFrame:
         """What this draft and all finished releases wrote to a table."""
-        return self.releases.read(table, [*self.releases.ids(table), self.id], self.descriptions[table]).drop("release")
+        ids = [*self.releases.ids(table), self.id]
+        return self.releases.read(table, ids, self.descriptions[table]).drop("release")

@@ -71,8 +71,9 @@ def test_page_importance_solves_the_pagerank_equations(spark, request, tables):
     assert_rows(browsing.page_importance(spark, folder), solved_page_ranks(moves.fetchall()))
 
 
-def test_page_rank_of_an_oversized_graph_is_the_same(unusual_spark):
+def test_page_rank_of_oversized_graphs_is_the_same(unusual_spark):
     edges = [("big", "hub", f"p{n}", 1 / 8) for n in range(8)] + [("big", "p0", "hub", 0.5), ("big", "p0", "p0", 0.5)]
+    edges += [("long", f"p{n}", f"p{n + 1}", 1.0) for n in range(5)]
     edges += [("small", "", "/", 1.0)]
     graph = unusual_spark.createDataFrame(edges, "dataset string, origin string, target string, weight double")
     assert_rows(page_rank(graph, damping=0.5, max_task_edges=3), solved_page_ranks(edges, damping=0.5))

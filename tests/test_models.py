@@ -70,7 +70,8 @@ def test_age_estimates_beat_the_most_common_age_on_later_users(spark, sample_fol
     result = estimates.estimate_missing_age(spark, sample_folder)
     others = users.filter("NOT is_early OR age IS NULL").select("dataset, user_pseudo_id, age")
     assert_rows(result.drop("predicted_age"), others.fetchall())
-    most_common, learned = users.filter("is_early AND age IS NOT NULL").aggregate("mode(age), list(DISTINCT age)").fetchone()
+    examples = users.filter("is_early AND age IS NOT NULL")
+    [(most_common, learned)] = examples.aggregate("mode(age), list(DISTINCT age)").fetchall()
     predicted = result.toPandas()
     stated = predicted.dropna(subset="stated_age")
     assert predicted["predicted_age"].isin(learned).all()
