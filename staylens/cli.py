@@ -30,12 +30,8 @@ from staylens.streaming.sessions import DailySessions
 log = logging.getLogger(__name__)
 
 LIVE_TABLES = {
-    "daily-conversion": DailyConversion,
-    "daily-sessions": DailySessions,
-    "furthest-stages": FurthestStages,
-    "checkouts": CheckoutOutcomes,
-    "users": UserTable,
-    "clean-events": CleanEvents,
+    kind.name: kind
+    for kind in (DailyConversion, DailySessions, FurthestStages, CheckoutOutcomes, UserTable, CleanEvents)
 }
 
 

@@ -72,9 +72,10 @@ def channel_label(source: Column, medium: Column) -> Column:
     return F.concat(F.coalesce(source, F.lit(DIRECT_SOURCE)), F.lit(" / "), F.coalesce(medium, F.lit(NO_MEDIUM)))
 
 
-def channel_of(first_touch: Column) -> Column:
-    """The channel label of an `origin` struct; direct for null."""
-    return channel_label(first_touch["source"], first_touch["medium"])
+@cache
+def first_touch_channel() -> Column:
+    """The channel label of the `origin` struct in column `first_touch`; direct for null."""
+    return channel_label(F.col("first_touch.source"), F.col("first_touch.medium"))
 
 
 @cache
@@ -90,15 +91,19 @@ def touch_channel() -> Column:
 
 
 @cache
-def is_web_view(rules: Rules) -> Column:
-    """Whether the event is a page view whose location is an absolute web address."""
-    return is_page_view(rules) & param("page_location").rlike("^https?://")
+def page_paths() -> Column:
+    """An array that holds the path of the event's location, if that is an absolute web address.
+
+    The path is as written: nothing is decoded or trimmed. Exploding the array filters and extracts
+    with a single match.
+    """
+    return F.regexp_extract_all(param("page_location"), F.lit("^https?://[^/?#]*([^?#]*)"), 1)
 
 
 @cache
-def page_path() -> Column:
-    """The path of an event that passed `is_web_view`, as written: nothing is decoded or trimmed."""
-    return F.regexp_extract(param("page_location"), "^https?://[^/?#]*([^?#]*)", 1)
+def viewed_path(rules: Rules) -> Column:
+    """The path that a page view shows; null for other events and for locations without a path."""
+    return F.when(is_page_view(rules), F.get(page_paths(), 0))
 
 
 @cache

@@ -1,11 +1,14 @@
 """Ratios, tiers and their display form."""
 
+from functools import cache
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from staylens.rules import Rules
 
 
+@cache
 def share(count: str, *group: str) -> Column:
     """A row's count over the total of its group; null when the total is 0. For aggregated rows."""
     return F.try_divide(count, F.sum(count).over(Window.partitionBy(*group)))
@@ -28,6 +31,7 @@ def percent_text(ratio: Column) -> Column:
     return F.concat(F.call_function("format_number", settled, F.lit("0.00")), F.lit("%"))
 
 
+@cache
 def percent_or_zero(column: str) -> Column:
     """The percent text of a column, under the same name, with "0.00%" for null."""
     return percent_text(F.zeroifnull(column)).alias(column)

@@ -1,8 +1,8 @@
 """Reading the repeated key/value parameters of an event.
 
 Keys may repeat or be null, so the array is never turned into a map. Lookups go by position in the
-array of keys: unlike `filter`, that stays inside whole-stage code generation and lets Parquet skip
-the value fields that are not asked for.
+array of keys: unlike `filter` and other functions that take a lambda, that stays inside whole-stage
+code generation, where the array is read in place from the Parquet batch.
 """
 
 from functools import cache
@@ -10,27 +10,47 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PARAMS = "event_params"
 PARAM_KEYS = "event_params.key"
 
 
+def _index_of(key: str, entries: Column) -> Column:
+    return F.array_position(entries["key"], key).cast("int") - 1
+
+
+def _first_text(key: str, entries: Column) -> Column:
+    return F.get(entries, _index_of(key, entries))["value"]["string_value"]
+
+
+def _first_number(key: str, field: str) -> Column:
+    # Taking the field before the entry lets Parquet skip the texts, which are most of the table.
+    return F.get(f"{PARAMS}.value.{field}", _index_of(key, F.col(PARAMS)))
+
+
 @cache
-def param(key: str, field: str = "string_value") -> Column:
-    """One field of the first entry with exactly this key. A null there hides later entries."""
-    position = F.array_position(PARAM_KEYS, key).cast("int")
-    return F.get(f"event_params.value.{field}", position - 1)
+def param(key: str) -> Column:
+    """The text of the first entry with exactly this key. A null there hides later entries."""
+    return _first_text(key, F.col(PARAMS))
 
 
 @cache
 def greatest_param(key: str) -> Column:
     """The greatest text, by code point, among all entries with exactly this key."""
-    matching = F.zip_with(PARAM_KEYS, "event_params.value.string_value", lambda name, text: F.when(name == key, text))
-    return F.when(F.array_contains(PARAM_KEYS, key), F.array_max(matching))
+    is_repeated = F.array_size(PARAMS) - F.array_size(F.array_remove(PARAM_KEYS, key)) > 1
+    greatest = F.when(is_repeated, _first_text(key, F.sort_array(PARAMS, asc=False))).otherwise(param(key))
+    return F.when(F.array_contains(PARAM_KEYS, key), greatest)
+
+
+@cache
+def integer_param(key: str) -> Column:
+    """The integer in the first entry with exactly this key."""
+    return _first_number(key, "int_value")
 
 
 @cache
 def numeric_param(key: str) -> Column:
     """The number in the first entry with this key, whichever of the two numeric fields holds it."""
-    return F.coalesce(param(key, "int_value").cast("double"), param(key, "double_value"))
+    return F.coalesce(integer_param(key).cast("double"), _first_number(key, "double_value"))
 
 
 @cache

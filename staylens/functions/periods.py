@@ -6,9 +6,11 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylens.dates import DateRange, Grain, micros
+from staylens.dates import DateRange, Grain, micros, shard_suffix
 
-# Every event's date is tested, and matching a pattern costs a third of what parsing does.
+MAX_LISTED_DAYS = 1000
+
+# Matching a pattern costs a third of what parsing a date does.
 _DAY_OF_ANY_YEAR = r"(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
 _LEAP_YEAR = r"\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
 _REAL_DAY = rf"\A(?!0000)(?:\d{{4}}(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})0229)\z"
@@ -20,6 +22,14 @@ def is_real_day(column: str = "event_date") -> Column:
     return F.col(column).rlike(_REAL_DAY)
 
 
+@cache
+def has_real_date(expected: DateRange) -> Column:
+    """`is_real_day` for events that are mostly dated within a range, whose days are simply looked up."""
+    count = min((expected.end - expected.start).days + 1, MAX_LISTED_DAYS)
+    days = ", ".join(f"'{shard_suffix(expected.start + timedelta(days=step))}'" for step in range(count))
+    return F.expr(f"event_date IN ({days})") | is_real_day()
+
+
 @cache
 def to_day(column: str = "event_date") -> Column:
     """The date for text that passed `is_real_day`."""
@@ -63,8 +73,9 @@ def is_quarter(period: Column) -> Column:
 
 def period_start(period: Column) -> Column:
     """The first day of a month or quarter label."""
-    first_month = F.when(is_quarter(period), period.substr(7, 1).cast("int") * 3 - 2)
-    return F.make_date(period.substr(1, 4).cast("int"), first_month.otherwise(period.substr(6, 2).cast("int")), F.lit(1))
+    quarter, month = period.substr(7, 1).cast("int"), period.substr(6, 2).cast("int")
+    first_month = F.when(is_quarter(period), quarter * 3 - 2).otherwise(month)
+    return F.make_date(period.substr(1, 4).cast("int"), first_month, F.lit(1))
 
 
 def month_number(month: Column) -> Column:

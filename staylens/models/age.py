@@ -6,7 +6,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.events import USER, has_user, is_web_view, page_path
+from staylens.functions.events import USER, has_user, viewed_path
 from staylens.functions.params import greatest_param, param
 from staylens.models.training import FEATURE_COUNT, fit_classifier, seen_before
 from staylens.rules import DEFAULT_RULES, Rules
@@ -21,7 +21,7 @@ TRAIT_HASHES = 65_536
 def _user_traits(events: DataFrame, learn_before: date, rules: Rules) -> DataFrame:
     traits = {
         "plan": param("item_id"),
-        "page": F.when(is_web_view(rules), page_path()),
+        "page": viewed_path(rules),
         "device": F.col("device.category"),
     }
     hashes = (

@@ -1,5 +1,8 @@
 """Analyses as functions from DataFrames to DataFrames.
 
-An argument named `events` expects rows that passed `scope.reporting_events`, and one named
-`activity` expects the result of `activity.user_activity`.
+Arguments are named for the table they expect:
+
+    events     rows that passed `scope.reporting_events`
+    activity   one row per user and period, from `activity.user_activity`
+    census     users counted by their traits, from `census.take_census`
 """

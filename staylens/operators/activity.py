@@ -1,4 +1,4 @@
-"""The activity table: one row per user and period, from which the core analyses are computed.
+"""The activity table: what each user did in each period.
 
 Every fact in it is a minimum or a maximum. Each scan task therefore shrinks its events to one row
 per user before anything is shuffled, however many a crawler sends, and tables built from separate
@@ -17,7 +17,7 @@ from staylens.dates import Grain
 from staylens.functions.events import (
     USER,
     acquisition,
-    channel_of,
+    first_touch_channel,
     has_user,
     in_stage,
     is_ad_medium,
@@ -29,7 +29,7 @@ from staylens.functions.periods import period_of
 from staylens.rules import DEFAULT_RULES, Rules, Stage
 
 ACTIVITY_KEY = (*USER, "period")
-_EARLIEST_FACTS = ("acquisition", "first_touch")
+EARLIEST_FACTS = ("acquisition", "first_touch")
 
 
 @cache
@@ -59,20 +59,27 @@ def user_activity(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules =
     return merge_activity(event_facts(events, grain, rules))
 
 
+@cache
+def _merged(fact: str) -> Column:
+    return (F.min if fact in EARLIEST_FACTS else F.max)(fact).alias(fact)
+
+
 def merge_activity(parts: DataFrame) -> DataFrame:
     """Combine activity rows of the same user and period. Merging a row twice changes nothing."""
-    facts = [name for name in parts.columns if name not in ACTIVITY_KEY]
-    merged = [(F.min if name in _EARLIEST_FACTS else F.max)(name).alias(name) for name in facts]
-    return parts.groupBy(*ACTIVITY_KEY).agg(*merged)
+    return parts.groupBy(*ACTIVITY_KEY).agg(*(_merged(name) for name in parts.columns if name not in ACTIVITY_KEY))
+
+
+@cache
+def _earliest_of_user(fact: str) -> Column:
+    return F.min(fact).over(Window.partitionBy(*USER))
 
 
 def with_channel(summaries: DataFrame) -> DataFrame:
-    """Add `source_medium`, the channel of the user's earliest `first_touch` in any of their periods."""
-    earliest = summaries.withColumn("first_touch", F.min("first_touch").over(Window.partitionBy(*USER)))
-    return earliest.withColumn("source_medium", channel_of(F.col("first_touch")))
+    """Add `source_medium`, the channel of the earliest `first_touch` in any of the user's few summary rows."""
+    earliest = summaries.withColumn("first_touch", _earliest_of_user("first_touch"))
+    return earliest.withColumn("source_medium", first_touch_channel())
 
 
-def with_ad_status(activity: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add `is_ad_user`: whether the user's earliest first visit, in any period, came from a display ad."""
-    earliest = F.min("acquisition").over(Window.partitionBy(*USER))
-    return activity.withColumn("is_ad_user", is_ad_medium(earliest["medium"], rules))
+def with_ad_status(summaries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add `is_ad_user`: whether the earliest `acquisition` in any of the user's rows came from a display ad."""
+    return summaries.withColumn("is_ad_user", is_ad_medium(_earliest_of_user("acquisition")["medium"], rules))

@@ -21,14 +21,19 @@ def user_profiles(activity: DataFrame) -> DataFrame:
     return profiles.select("dataset", "period", "user_pseudo_id", *DIMENSIONS.values(), "has_purchase")
 
 
-def audience_breakdown(activity: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSIONS) -> DataFrame:
+def with_dimensions(census: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSIONS) -> DataFrame:
+    """Drop the profile traits that the given demographic types do not need."""
+    return census.drop(*(column for name, column in DIMENSIONS.items() if name not in dimensions))
+
+
+def audience_breakdown(census: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSIONS) -> DataFrame:
     """Users, purchasers, CVR and share for each value of each demographic type.
 
     A profile without a value is left out of that type and of its shares. The profile of the events
     without an id is no user, but its purchase counts.
     """
-    attributes = user_profiles(activity).unpivot(
-        ["dataset", "period", "user_pseudo_id", "has_purchase"],
+    attributes = census.withColumn("purchasers", F.col("profile_purchased") * F.col("visitors")).unpivot(
+        ["dataset", "period", "users", "purchasers"],
         [F.col(DIMENSIONS[name]).alias(name) for name in dimensions],
         "demographic_type",
         "demographic_value",
@@ -36,12 +41,12 @@ def audience_breakdown(activity: DataFrame, dimensions: Sequence[str] = STANDARD
     return (
         attributes.where("demographic_value IS NOT NULL")
         .groupBy("dataset", "period", "demographic_type", "demographic_value")
-        .agg(F.count("user_pseudo_id").alias("total_users"), F.sum("has_purchase").alias("purchase_users"))
+        .agg(F.sum("users").alias("total_users"), F.sum("purchasers").alias("purchase_users"))
         .withColumn("cvr", F.try_divide("purchase_users", "total_users"))
         .withColumn("percentage", share("total_users", "dataset", "period", "demographic_type"))
     )
 
 
-def audience_by_city(activity: DataFrame) -> DataFrame:
+def audience_by_city(census: DataFrame) -> DataFrame:
     """The figures of `audience_breakdown` for each city."""
-    return audience_breakdown(activity, ["city"]).drop("demographic_type").withColumnRenamed("demographic_value", "city")
+    return audience_breakdown(census, ["city"]).drop("demographic_type").withColumnRenamed("demographic_value", "city")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from staylens.dates import Grain, micros
 from staylens.functions.events import (
+    DIRECT_CHANNEL,
     USER,
     acquisition,
-    channel_of,
+    first_touch_channel,
     has_user,
     in_stage,
     is_ad_medium,
@@ -22,19 +23,18 @@ from staylens.functions.events import (
 )
 from staylens.functions.metrics import share
 from staylens.functions.params import numeric_param, param
-from staylens.functions.periods import period_of
-from staylens.operators.activity import with_channel
-from staylens.operators.conversion import count_conversions
-from staylens.operators.ordering import exact_quantiles
-from staylens.operators.skew import HotKeys
+from staylens.functions.periods import period_of, time_slot
+from staylens.operators.activity import EARLIEST_FACTS, with_ad_status, with_channel
+from staylens.operators.conversion import sum_conversions
+from staylens.operators.ordering import TIME_BLOCK, exact_quantiles
 from staylens.rules import DEFAULT_RULES, Rules, Stage
 from staylens.runtime import checkpointed
 
 
-def _earliest_per_user(events: DataFrame, **values: Column) -> DataFrame:
+def _earliest_per_user(events: DataFrame, *keys: str, **values: Column) -> DataFrame:
     # Projecting first keeps the parameter arrays out of the sort that a minimum of structs needs.
-    narrow = events.where(has_user()).select(*USER, *(value.alias(name) for name, value in values.items()))
-    return narrow.groupBy(*USER).agg(*(F.min(name).alias(name) for name in values))
+    narrow = events.where(has_user()).select(*USER, *keys, *(value.alias(name) for name, value in values.items()))
+    return narrow.groupBy(*USER, *keys).agg(*(F.min(name).alias(name) for name in values))
 
 
 def first_medium(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -55,31 +55,34 @@ def first_touch(events: DataFrame) -> DataFrame:
         "dataset",
         "user_pseudo_id",
         *(F.col(f"first_touch.{field}").alias(f"first_{field}") for field in ("timestamp", "source", "medium")),
-        channel_of(F.col("first_touch")).alias("source_medium"),
+        first_touch_channel().alias("source_medium"),
     )
 
 
-def attach_first_touch(events: DataFrame, columns: tuple[str, ...], rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The given columns of every event, with its user's `source_medium` and `is_ad_user`.
+def attach_first_touch(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add each event's `source_medium` and `is_ad_user`, which are its user's. Without an id: direct, no ad.
 
-    Events without an id count as direct and as no ad.
+    Labels are kept once for each hour in which a user was active and joined on that hour too, so
+    a crawler's events, and those without an id, spread over as many tasks as there are hours.
     """
-    users = _earliest_per_user(events, first_touch=origin(), acquisition=acquisition(rules))
-    rows = events.select(*dict.fromkeys((*columns, *USER)))
-    return (
-        HotKeys.of(events, USER)
-        .join(rows, users, "left")
-        .select(
-            *columns,
-            channel_of(F.col("first_touch")).alias("source_medium"),
-            is_ad_medium(F.col("acquisition.medium"), rules).alias("is_ad_user"),
-        )
+    timed = events.withColumn("block", time_slot(F.col("event_timestamp"), TIME_BLOCK))
+    active_hours = _earliest_per_user(timed, "block", first_touch=origin(), acquisition=acquisition(rules))
+    labels = with_channel(with_ad_status(active_hours, rules)).drop(*EARLIEST_FACTS)
+    return timed.join(labels, [*USER, "block"], "left").select(
+        *events.columns,
+        F.coalesce("source_medium", F.lit(DIRECT_CHANNEL)).alias("source_medium"),
+        F.coalesce("is_ad_user", F.lit(False)).alias("is_ad_user"),
     )
 
 
-def traffic_sources(activity: DataFrame) -> DataFrame:
+def exclude_ad_users(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The events that remain without the users whom display ads brought in, for any analysis of events."""
+    return attach_first_touch(events, rules).where("NOT is_ad_user").select(*events.columns)
+
+
+def traffic_sources(census: DataFrame) -> DataFrame:
     """Users, purchasers, CVR and share of the period's users for each first-touch channel."""
-    return count_conversions(with_channel(activity), "dataset", "period", "source_medium").select(
+    return sum_conversions(census, "dataset", "period", "source_medium").select(
         "dataset",
         "period",
         "source_medium",
@@ -102,8 +105,9 @@ def cvr_change_by_channel(traffic: DataFrame) -> DataFrame:
     now = channels.selectExpr("dataset", "period", "source_medium", "user_percentage AS share", "cvr_by_source AS rate")
     before = now.toDF("dataset", "previous_period", "source_medium", "previous_share", "previous_rate")
     key = ["dataset", "period", "source_medium", "previous_period"]
-    compared = now.join(pairs, ["dataset", "period"]).join(before.join(pairs, ["dataset", "previous_period"]), key, "full")
-    return compared.fillna(0.0).selectExpr(
+    now, before = now.join(pairs, ["dataset", "period"]), before.join(pairs, ["dataset", "previous_period"])
+    compared = now.join(before, key, "full").fillna(0.0)
+    return compared.selectExpr(
         *key, "(share - previous_share) * previous_rate AS mix_effect", "share * (rate - previous_rate) AS rate_effect"
     )
 
@@ -116,7 +120,7 @@ def time_to_purchase(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     wait = F.col("bought_at").cast("decimal(20,0)") - F.col("first_touch.timestamp")
     waits = checkpointed(
         users.where("bought_at IS NOT NULL")
-        .groupBy("dataset", channel_of(F.col("first_touch")).alias("source_medium"), wait.cast("double").alias("value"))
+        .groupBy("dataset", first_touch_channel().alias("source_medium"), wait.cast("double").alias("value"))
         .count()
     )
     channel = ["dataset", "source_medium"]
@@ -143,7 +147,9 @@ def revenue_by_channel(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rul
     )
     # Events outside any booking share a null transaction, which is kept for the first touch it may hold.
     bookings = facts.groupBy(*USER, "transaction_id").agg(
-        F.max("amount").alias("amount"), F.min("event_date").alias("event_date"), F.min("first_touch").alias("first_touch")
+        F.max("amount").alias("amount"),
+        F.min("event_date").alias("event_date"),
+        F.min("first_touch").alias("first_touch"),
     )
     user_periods = bookings.groupBy(*USER, period_of(grain).alias("period")).agg(
         F.count("transaction_id").alias("bookings"),

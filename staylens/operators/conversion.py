@@ -1,14 +1,19 @@
 """Conversion rates (CVR): purchasing users over active users, and how they change."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.dates import Grain
+from staylens.dates import DateRange, Grain
 from staylens.functions.events import USER, device_label, has_user, is_purchase
 from staylens.functions.periods import period_of
-from staylens.operators.activity import with_ad_status
+from staylens.operators.census import without_ad_users
 from staylens.rules import DEFAULT_RULES, Rules
 
+FIGURES = ("active_users", "purchase_users", "cvr")
+
+# The label of a dimension that a subtotal leaves out.
 ALL = "(all)"
 
 
@@ -25,44 +30,48 @@ def count_conversions(users: DataFrame, *keys: str | Column, extra: tuple[Column
     return with_cvr(counts)
 
 
+def sum_conversions(census: DataFrame, *keys: str, extra: tuple[Column, ...] = ()) -> DataFrame:
+    """The figures of `count_conversions` from a census."""
+    counts = census.groupBy(*keys).agg(
+        *extra, F.sum("users").alias("active_users"), F.expr("sum(if(purchased, users, 0)) AS purchase_users")
+    )
+    return with_cvr(counts)
+
+
 def with_cvr(counts: DataFrame) -> DataFrame:
     """Add `cvr`, which is null without users."""
     return counts.withColumn("cvr", F.try_divide("purchase_users", "active_users"))
 
 
-def conversion_rate(activity: DataFrame) -> DataFrame:
+def conversion_rate(census: DataFrame) -> DataFrame:
     """Active users, purchasers and CVR for each dataset and period with events."""
-    return count_conversions(activity, "dataset", "period")
+    return sum_conversions(census, "dataset", "period")
 
 
-def conversion_series(activity: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """`conversion_rate` beside the same figures without ad users, in one pass.
+def conversion_rate_no_ads(census: DataFrame) -> DataFrame:
+    """Conversion of the users whom display ads did not bring in, for the periods that have such events."""
+    return conversion_rate(without_ad_users(census)).withColumnsRenamed({name: f"{name}_no_ads" for name in FIGURES})
+
+
+def conversion_series(census: DataFrame) -> DataFrame:
+    """`conversion_rate` beside `conversion_rate_no_ads`, in one pass and without a join.
 
     The `_no_ads` columns are null in a period in which every event came from an ad user.
     """
-    remains = ~F.col("is_ad_user")
     without_ads = (
-        F.sum(F.when(remains, has_user().cast("long"))).alias("active_users_no_ads"),
-        F.sum(F.when(remains, (has_user() & F.col("purchased")).cast("long"))).alias("purchase_users_no_ads"),
+        F.expr("sum(users) FILTER (WHERE NOT is_ad_user) AS active_users_no_ads"),
+        F.expr("sum(if(purchased, users, 0)) FILTER (WHERE NOT is_ad_user) AS purchase_users_no_ads"),
     )
-    return count_conversions(with_ad_status(activity, rules), "dataset", "period", extra=without_ads).select(
+    return sum_conversions(census, "dataset", "period", extra=without_ads).select(
         "dataset",
         "period",
-        "active_users",
-        "purchase_users",
-        "cvr",
+        *FIGURES,
         "active_users_no_ads",
         "purchase_users_no_ads",
         F.try_divide("purchase_users_no_ads", "active_users_no_ads").alias("cvr_no_ads"),
     )
 
 
-def conversion_rate_no_ads(activity: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Conversion of the users whom display ads did not bring in, for the periods that have such events."""
-    series = conversion_series(activity, rules).where("active_users_no_ads IS NOT NULL")
-    return series.drop("active_users", "purchase_users", "cvr")
-
-
 def change_rate(rate: str, *series: str | Column) -> Column:
     """A rate over that of the previous row of its series, across gaps; null if either is null or zero."""
     previous = F.lag(rate).over(Window.partitionBy(*series).orderBy("period"))
@@ -83,9 +92,9 @@ def with_changes(series: DataFrame) -> DataFrame:
     )
 
 
-def ad_conversion_gap(activity: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def ad_conversion_gap(census: DataFrame) -> DataFrame:
     """Ad users against all others per period, with the z-score of a pooled two-proportion test."""
-    series = conversion_series(activity, rules).where("active_users > 0")
+    series = conversion_series(census).where("active_users > 0")
     groups = series.selectExpr(
         "dataset",
         "period",
@@ -165,6 +174,26 @@ def portfolio_cube(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules =
     return with_cvr(labelled)
 
 
+def conversion_in_spans(
+    events: DataFrame, spans: Mapping[str, tuple[DateRange, Grain]], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Conversion figures for a few named shard ranges, each by its own grain, in one pass over the events."""
+    memberships = (
+        F.when(
+            F.col("table_suffix").between(*dates.suffixes),
+            F.struct(F.lit(name).alias("span"), period_of(grain).alias("period")),
+        )
+        for name, (dates, grain) in spans.items()
+    )
+    users = (
+        events.select(*USER, "event_name", F.inline(F.array(*memberships)))
+        .where("span IS NOT NULL")
+        .groupBy(*USER, "span", "period")
+        .agg(F.max(is_purchase(rules)).alias("purchased"))
+    )
+    return count_conversions(users, "span", "dataset", "period")
+
+
 def conversion_over_ranges(events: DataFrame, ranges: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Exact conversion figures for any number of shard ranges, in one pass over the events.
 
@@ -177,7 +206,7 @@ def conversion_over_ranges(events: DataFrame, ranges: DataFrame, rules: Rules =
     size of the calendar, so ranges never multiply user rows.
     """
     user_shards = events.groupBy(*USER, "table_suffix", "event_date").agg(F.max(is_purchase(rules)).alias("purchased"))
-    periods = F.array(*(F.struct(F.lit(grain.value).alias("grain"), period_of(grain).alias("period")) for grain in Grain))
+    periods = (F.struct(F.lit(grain.value).alias("grain"), period_of(grain).alias("period")) for grain in Grain)
     earlier = (
         Window.partitionBy(*USER, "period")
         .orderBy("table_suffix", "event_date")
@@ -185,7 +214,7 @@ def conversion_over_ranges(events: DataFrame, ranges: DataFrame, rules: Rules =
     )
     steps = (
         user_shards.repartition(*USER)
-        .select("*", F.inline(periods))
+        .select("*", F.inline(F.array(*periods)))
         .withColumns(
             {
                 "seen_before": F.max("table_suffix").over(earlier),

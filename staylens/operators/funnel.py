@@ -1,13 +1,13 @@
 """The booking funnel: who reached which stage, and where bookings are lost."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.dates import Grain
 from staylens.functions.events import USER, has_user, in_stage, stage_number
 from staylens.functions.params import param
-from staylens.functions.periods import follows_within, period_of
-from staylens.operators.activity import with_channel
+from staylens.functions.periods import follows_within, period_of, time_slot
+from staylens.operators.ordering import TIME_BLOCK
 from staylens.operators.skew import HotKeys
 from staylens.rules import DEFAULT_RULES, Rules, Stage
 from staylens.runtime import checkpointed
@@ -26,7 +26,7 @@ OVERALL_RATE = "overall_conversion_rate"
 
 
 def stage_events(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Keep the events of the funnel. Applied before `user_activity`, the filter reaches the scan."""
+    """Keep the events of the funnel. Applied before a census is taken, the filter reaches the scan."""
     return events.where(in_stage(rules, *Stage))
 
 
@@ -34,8 +34,9 @@ def _reached_any_stage() -> Column:
     return F.greatest(*STAGE_FLAGS) == 1
 
 
-def _count_stages(flags: DataFrame, *keys: str) -> DataFrame:
-    return flags.groupBy(*keys).agg(*(F.sum(stage.flag_column).alias(stage.count_column) for stage in Stage))
+def _count_stages(census: DataFrame, *keys: str, headcount: str = "visitors") -> DataFrame:
+    counts = (F.sum(F.col(stage.flag_column) * F.col(headcount)).alias(stage.count_column) for stage in Stage)
+    return census.where(_reached_any_stage()).groupBy(*keys).agg(*counts)
 
 
 def _overall_rate() -> Column:
@@ -47,21 +48,20 @@ def funnel_user_stages(activity: DataFrame) -> DataFrame:
     return activity.where(_reached_any_stage()).select("dataset", "period", "user_pseudo_id", *STAGE_FLAGS)
 
 
-def booking_funnel(activity: DataFrame) -> DataFrame:
+def booking_funnel(census: DataFrame) -> DataFrame:
     """Users per stage, step rates and the overall rate for each dataset and period.
 
     The funnel is open: a user counts in a stage whether or not they passed the earlier ones, so a
     rate can exceed 1. All events without an id together count as one user.
     """
-    counts = _count_stages(funnel_user_stages(activity), "dataset", "period")
-    steps = {rate: F.try_divide(stage.count_column, Stage(stage - 1).count_column) for rate, stage in STEP_RATES.items()}
-    return counts.withColumns({**steps, OVERALL_RATE: _overall_rate()})
+    steps = {rate: F.try_divide(stage.count_column, stage.previous.count_column) for rate, stage in STEP_RATES.items()}
+    return _count_stages(census, "dataset", "period").withColumns({**steps, OVERALL_RATE: _overall_rate()})
 
 
-def funnel_by_channel(activity: DataFrame) -> DataFrame:
+def funnel_by_channel(census: DataFrame) -> DataFrame:
     """Users per stage and the overall rate for each first-touch channel. Events without an id are ignored."""
-    users = with_channel(activity.where(has_user())).where(_reached_any_stage())
-    return _count_stages(users, "dataset", "period", "source_medium").withColumn(OVERALL_RATE, _overall_rate())
+    counts = _count_stages(census.where("users > 0"), "dataset", "period", "source_medium", headcount="users")
+    return counts.withColumn(OVERALL_RATE, _overall_rate())
 
 
 def ordered_funnel(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -103,36 +103,44 @@ def ordered_funnel(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules =
 
 
 def abandoned_bookings(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Users whose latest booking form was never followed by a completion, with the plan they chose last."""
-    known = events.where(has_user())
+    """Users whose latest booking form was never followed by a completion, with the plan they chose last.
+
+    A form finds its plan within its own hour, or else among one summary row for each earlier hour,
+    so no task orders a crawler's whole history.
+    """
     forms = (Stage.BOOKING_INPUT, Stage.PERSONAL_INFO)
-    step = F.struct("event_timestamp", stage_number(rules).alias("stage"))
-    abandoners = (
-        known.where(in_stage(rules, *forms, Stage.COMPLETION))
-        .groupBy(*USER)
+    moment, stage = F.col("event_timestamp"), F.col("stage")
+    steps = events.where(has_user() & in_stage(rules, Stage.PLAN_SELECTION, *forms, Stage.COMPLETION)).select(
+        *USER,
+        time_slot(moment, TIME_BLOCK).alias("block"),
+        moment,
+        stage_number(rules).alias("stage"),
+        F.when(in_stage(rules, Stage.PLAN_SELECTION), param("item_id")).alias("item_id"),
+    )
+    in_block = Window.partitionBy(*USER, "block").orderBy(moment, stage, F.desc("item_id"))
+    blocks = (
+        steps.distinct()
+        .withColumn("plan", F.last("item_id", ignorenulls=True).over(in_block))
+        .withColumn("place", F.row_number().over(in_block))
+        .groupBy(*USER, "block")
         .agg(
-            F.max(F.when(in_stage(rules, *forms), step)).alias("last_step"),
-            F.max(F.when(in_stage(rules, Stage.COMPLETION), F.col("event_timestamp"))).alias("completed_at"),
-        )
-        .where("last_step IS NOT NULL AND (completed_at IS NULL OR completed_at < last_step.event_timestamp)")
-        .selectExpr(
-            *USER,
-            "last_step.event_timestamp AS last_step_timestamp",
-            "last_step.stage AS last_stage",
-            "completed_at IS NOT NULL AS booked_before",
+            F.max(F.when(stage.isin(*map(int, forms)), F.struct(moment, stage, "plan"))).alias("form"),
+            F.max_by("plan", "place").alias("last_plan"),
+            F.max(F.when(stage == Stage.COMPLETION.value, moment)).alias("completed_at"),
         )
     )
-    selections = known.where(in_stage(rules, Stage.PLAN_SELECTION))
-    plans = selections.select(*USER, "event_timestamp", param("item_id").alias("item_id")).dropna().distinct()
-    # Inverting the bits reverses the order of timestamps, so one minimum finds the latest, then least, plan.
-    latest_plan = F.min(F.struct(F.bitwise_not("event_timestamp"), "item_id"))
-    chosen = (
-        HotKeys.of(selections, USER)
-        .join(plans, abandoners)
-        .where("event_timestamp <= last_step_timestamp")
+    earlier_blocks = Window.partitionBy(*USER).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    plan = F.coalesce("form.plan", F.last("last_plan", ignorenulls=True).over(earlier_blocks))
+    users = (
+        blocks.withColumn("form", F.col("form").withField("plan", plan))
         .groupBy(*USER)
-        .agg(latest_plan["item_id"].alias("item_id"))
+        .agg(F.max("form").alias("form"), F.max("completed_at").alias("completed_at"))
     )
-    return abandoners.join(chosen, list(USER), "left").select(
-        "dataset", "user_pseudo_id", "last_step_timestamp", "last_stage", "item_id", "booked_before"
+    return users.where("form IS NOT NULL AND (completed_at IS NULL OR completed_at < form.event_timestamp)").selectExpr(
+        "dataset",
+        "user_pseudo_id",
+        "form.event_timestamp AS last_step_timestamp",
+        "form.stage AS last_stage",
+        "form.plan AS item_id",
+        "completed_at IS NOT NULL AS booked_before",
     )

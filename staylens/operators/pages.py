@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.dates import Grain, micros
-from staylens.functions.events import USER, has_user, is_page_view, is_purchase, is_web_view, page_path
+from staylens.functions.events import USER, has_user, is_page_view, is_purchase, page_paths, viewed_path
 from staylens.functions.metrics import share
 from staylens.functions.periods import follows_within, period_of, time_slot
 from staylens.operators.graphs import page_rank
@@ -20,11 +20,16 @@ TOP_PAGES = 20
 GAPS_PER_BLOCK = 8
 
 
+def web_views(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The page views whose location is an absolute web address, with its `page_path`."""
+    return events.where(is_page_view(rules)).withColumn("page_path", F.explode(page_paths()))
+
+
 def page_views(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Views and distinct users of every page, per dataset and period."""
     return (
-        events.where(is_web_view(rules))
-        .groupBy("dataset", period_of(grain).alias("period"), page_path().alias("page_path"))
+        web_views(events, rules)
+        .groupBy("dataset", period_of(grain).alias("period"), "page_path")
         .agg(F.count("*").alias("page_views"), F.count_distinct("user_pseudo_id").alias("unique_users"))
     )
 
@@ -45,13 +50,14 @@ def page_moves(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     the end of its block is also lent to the next, where it can only start a move.
     """
     moment = F.col("event_timestamp")
-    views = events.where(has_user() & is_web_view(rules)).select(*USER, moment, page_path().alias("to_path")).distinct()
+    views = web_views(events.where(has_user()), rules).select(*USER, moment, F.col("page_path").alias("to_path"))
     width = rules.session_gap * GAPS_PER_BLOCK
     own_block = time_slot(moment, width)
     reached_block = time_slot(F.try_add(moment, F.lit(micros(rules.session_gap))), width)
     in_order = Window.partitionBy(*USER, "block").orderBy(moment, "to_path")
     neighbours = (
-        views.withColumn("own_block", own_block)
+        views.distinct()
+        .withColumn("own_block", own_block)
         .withColumn("block", F.explode(F.sequence("own_block", F.coalesce(reached_block, "own_block"))))
         .withColumns({"from_path": F.lag("to_path").over(in_order), "left_at": F.lag(moment).over(in_order)})
     )
@@ -71,11 +77,11 @@ def page_transitions(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def _frequent_page_baskets(events: DataFrame, min_users: int, min_share: float, rules: Rules) -> DataFrame:
     """Each distinct sorted list of frequent pages that users viewed, with its users and purchasers."""
-    # A row without a page stands for the user's purchases.
+    # A user's row without a page says whether they purchased.
     seen = stored(
-        events.where(has_user() & (is_web_view(rules) | is_purchase(rules)))
-        .select(*USER, F.when(is_page_view(rules), page_path()).alias("page"))
-        .distinct(),
+        events.where(has_user() & (is_page_view(rules) | is_purchase(rules)))
+        .groupBy(*USER, viewed_path(rules).alias("page"))
+        .agg(F.max(is_purchase(rules)).alias("purchased")),
         "user-pages",
     )
     views = seen.where("page IS NOT NULL")
@@ -92,7 +98,7 @@ def _frequent_page_baskets(events: DataFrame, min_users: int, min_share: float,
         .agg(
             F.sort_array(F.collect_list("page")).alias("rest"),
             F.max("threshold").alias("threshold"),
-            F.max(F.isnull("page")).alias("purchased"),
+            F.max("purchased").alias("purchased"),
         )
         .where("size(rest) >= 2")
         .groupBy("dataset", "threshold", "rest")

@@ -59,8 +59,8 @@ def _step_comparisons(funnel: DataFrame) -> DataFrame:
     steps = (
         F.struct(
             F.lit(rate).alias("subject"),
-            F.least(stage.count_column, Stage(stage - 1).count_column).alias("successes"),
-            F.col(Stage(stage - 1).count_column).alias("trials"),
+            F.least(stage.count_column, stage.previous.count_column).alias("successes"),
+            F.col(stage.previous.count_column).alias("trials"),
         )
         for rate, stage in STEP_RATES.items()
     )

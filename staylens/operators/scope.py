@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.dates import DateRange, shard_suffix
-from staylens.functions.periods import is_real_day
+from staylens.functions.periods import has_real_date
 
 # Up to this many values are named in a filter; a longer list is joined instead.
 MAX_LISTED_VALUES = 1000
@@ -52,7 +52,7 @@ def in_shards(events: DataFrame, dates: DateRange) -> DataFrame:
 
 def reporting_events(events: DataFrame, registry: DataFrame, dates: DateRange) -> DataFrame:
     """The events that reports count: of enabled properties, in the range's shards, with a real date."""
-    return of_enabled_properties(in_shards(events, dates), registry).where(is_real_day())
+    return of_enabled_properties(in_shards(events, dates), registry).where(has_real_date(dates))
 
 
 def single_shard(events: DataFrame, registry: DataFrame, day: date) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.dates import micros
-from staylens.functions.events import USER, has_user, is_page_view, is_purchase, is_web_view, page_path
+from staylens.functions.events import USER, has_user, is_page_view, is_purchase, page_paths
 from staylens.functions.periods import time_slot
 from staylens.rules import DEFAULT_RULES, Rules
 
@@ -61,8 +61,9 @@ def visit_sessions(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def landing_page_conversion(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Visits, bounces and purchases by the first page viewed. A bounce has a single distinct view."""
-    view = F.when(is_web_view(rules), F.struct("event_timestamp", page_path().alias("path")))
-    visits = unite_spans(activity_spans(events, rules, first_view=view, last_view=view), rules)
+    located = events.withColumn("path", F.explode_outer(F.when(is_page_view(rules), page_paths())))
+    view = F.when(F.col("path").isNotNull(), F.struct("event_timestamp", "path"))
+    visits = unite_spans(activity_spans(located, rules, first_view=view, last_view=view), rules)
     counts = (
         visits.where("first_view IS NOT NULL")
         .groupBy("dataset", F.col("first_view.path").alias("landing_path"))

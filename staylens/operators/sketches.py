@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.dates import Grain
-from staylens.functions.events import USER, device_label, has_user, is_purchase, is_web_view, page_path
-from staylens.functions.params import param
+from staylens.functions.events import USER, device_label, has_user, is_purchase
+from staylens.functions.params import integer_param, param
 from staylens.functions.periods import period_of, rollup_periods
 from staylens.operators.conversion import ALL, with_cvr
-from staylens.operators.pages import TOP_PAGES, most_viewed
+from staylens.operators.pages import TOP_PAGES, most_viewed, web_views
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import checkpointed
 
@@ -75,12 +75,12 @@ def approx_top_pages(
     A sketch names only pages that stand out from its error. Where too few do, that dataset's pages
     are counted exactly instead, so the list is never short.
     """
-    views = events.where(is_web_view(rules)).select("dataset", page_path().alias("page_path"))
+    views = web_views(events, rules)
     leaders = F.call_function("approx_top_k", F.col("page_path"), F.lit(limit), F.lit(tracked))
     sketched = checkpointed(views.groupBy("dataset").agg(F.count("*").alias("total_views"), leaders.alias("leaders")))
     named_views = F.aggregate("leaders.count", F.lit(0).cast("long"), lambda total, count: total + count)
     is_full = (F.size("leaders") == limit) | (named_views == F.col("total_views"))
-    pages = sketched.where(is_full).select("dataset", "total_views", F.inline("leaders").alias("page_path", "page_views"))
+    pages = sketched.where(is_full).selectExpr("dataset", "total_views", "inline(leaders) AS (page_path, page_views)")
     short = sketched.where(~is_full).drop("leaders")
     if not short.isEmpty():
         counted = views.groupBy("dataset", "page_path").agg(F.count("*").alias("page_views"))
@@ -93,7 +93,7 @@ def approx_engagement_quantiles(events: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of engagement time, per dataset and device."""
     percentiles = (50, 90, 99)
     readings = events.select(
-        "dataset", device_label().alias("device_category"), param("engagement_time_msec", "int_value").alias("msec")
+        "dataset", device_label().alias("device_category"), integer_param("engagement_time_msec").alias("msec")
     )
     quantiles = F.percentile_approx("msec", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
     return (
@@ -132,5 +132,6 @@ def approx_channel_overlap(events: DataFrame) -> DataFrame:
     return (
         rows.join(columns, ["dataset", "row", "col"])
         .where("medium_a < medium_b")
-        .select("dataset", "medium_a", "medium_b", either.alias("either_users"), F.least(both, either).alias("both_users"))
+        .withColumns({"either_users": either, "both_users": F.least(both, either)})
+        .select("dataset", "medium_a", "medium_b", "either_users", "both_users")
     )

@@ -22,28 +22,28 @@ WEEK = 7
 FOUR_WEEKS = 28
 
 
-def _count_users(activity: DataFrame, *keys: str) -> DataFrame:
-    is_new = has_user() & (F.col(Stage.FIRST_VISIT.flag_column) == 1)
-    counts = activity.groupBy(*keys).agg(
-        F.count("user_pseudo_id").alias("active_users"), F.count_if(is_new).alias("new_users")
-    )
+def _count_users(census: DataFrame, *keys: str) -> DataFrame:
+    new_users = F.sum(F.col("users") * F.col(Stage.FIRST_VISIT.flag_column))
+    counts = census.groupBy(*keys).agg(F.sum("users").alias("active_users"), new_users.alias("new_users"))
     return counts.withColumn("returning_users", F.col("active_users") - F.col("new_users"))
 
 
-def users_per_period(activity: DataFrame) -> DataFrame:
+def users_per_period(census: DataFrame) -> DataFrame:
     """Active users per dataset and period, split into those with a first visit in it and the rest."""
-    return _count_users(activity, "dataset", "period")
+    return _count_users(census, "dataset", "period")
 
 
 def active_users(monthly_activity: DataFrame) -> DataFrame:
     """`users_per_period` by month, by quarter and over the whole range. A user counts once in each."""
     flag = Stage.FIRST_VISIT.flag_column
+    # A user has one row per month. Bringing those together first shuffles them once rather than once per grain.
     user_periods = (
-        monthly_activity.select(*USER, flag, F.inline(rollup_periods(F.col("period"))))
+        monthly_activity.repartition(*USER)
+        .select(*USER, flag, F.inline(rollup_periods(F.col("period"))))
         .groupBy(*USER, "grain", "period")
         .agg(F.max(flag).alias(flag))
     )
-    return _count_users(user_periods, "dataset", "grain", "period")
+    return _count_users(user_periods.withColumn("users", has_user().cast("long")), "dataset", "grain", "period")
 
 
 def period_calendar(events: DataFrame, dates: DateRange) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staylens.dates import DateRange, Grain
 from staylens.functions.periods import to_suffix
-from staylens.operators.conversion import conversion_over_ranges
+from staylens.operators.conversion import conversion_in_spans, conversion_over_ranges
 from staylens.operators.scope import reporting_events
 from staylens.plans.runs import COMMAND_GRAINS, DEFAULT_COMMAND, DEFAULT_MONTHS_BACK
 from staylens.rules import DEFAULT_RULES, Rules
@@ -18,7 +18,6 @@ from staylens.sources.releases import REPLACED, Releases
 log = logging.getLogger(__name__)
 
 REQUEST = ("request_id",)
-FIGURES = ("dataset", "period", "active_users", "purchase_users", "cvr")
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def backfill(
         to_suffix(F.col("range_start")).alias("first_suffix"),
         to_suffix(F.col("range_end")).alias("last_suffix"),
     )
-    results = conversion_over_ranges(scoped, ranges, rules).select(*REQUEST, "range_start", "range_end", *FIGURES)
+    results = conversion_over_ranges(scoped, ranges, rules).drop("grain", "first_suffix", "last_suffix")
     writes = (
         ("results", results.repartition(*REQUEST), "parquet", REQUEST),
         ("rejected", rejected_requests(requests)),
@@ -85,15 +84,11 @@ def relative_periods(events: DataFrame, registry: DataFrame, as_of: date, rules:
 
     A span is a whole calendar period of shards. Late rows in those shards can add an earlier period.
     """
-    spans = [
-        (f"{when}_{grain}", grain, DateRange.period(as_of, grain, offset))
+    spans = {
+        f"{when}_{grain}": (DateRange.period(as_of, grain, offset), grain)
         for grain in Grain
         for when, offset in (("current", 0), ("previous", -1))
-    ]
-    ranges = events.sparkSession.createDataFrame(
-        [(name, grain.value, *dates.suffixes) for name, grain, dates in spans],
-        "span string, grain string, first_suffix string, last_suffix string",
-    )
-    overall = DateRange(min(dates.start for _, _, dates in spans), max(dates.end for _, _, dates in spans))
-    figures = conversion_over_ranges(reporting_events(events, registry, overall), F.broadcast(ranges), rules)
-    return figures.select("span", *FIGURES)
+    }
+    ranges = [dates for dates, _ in spans.values()]
+    overall = DateRange(min(dates.start for dates in ranges), max(dates.end for dates in ranges))
+    return conversion_in_spans(reporting_events(events, registry, overall), spans, rules)

@@ -25,9 +25,12 @@ SKIPPED = "skipped"
 def shard_totals(events: DataFrame, *keys: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Events, users, purchasers and the last timestamp for each shard, to reconcile a load with its source."""
     users = events.groupBy(*keys, "user_pseudo_id").agg(
-        F.count("*").alias("events"), F.max(is_purchase(rules)).alias("purchased"), F.max("event_timestamp").alias("last")
+        F.count("*").alias("events"),
+        F.max(is_purchase(rules)).alias("purchased"),
+        F.max("event_timestamp").alias("last_seen"),
     )
-    totals = count_conversions(users, *keys, extra=(F.sum("events").alias("event_count"), F.max("last").alias("last_timestamp")))
+    extent = (F.sum("events").alias("event_count"), F.max("last_seen").alias("last_timestamp"))
+    totals = count_conversions(users, *keys, extra=extent)
     return totals.select(*keys, "event_count", "active_users", "purchase_users", "last_timestamp")
 
 
@@ -81,7 +84,7 @@ def ingest_lines(store: EventStore, lines: DataFrame, registry: DataFrame) -> No
     line = ("line_id", "dataset", "shard_name", "status")
     with releases.draft() as draft:
         writes = (
-            lambda: store.write(draft, checked.where(status == "loaded")),
+            lambda: store.write(draft, checked.where(status == "loaded").hint("rebalance", *SHARD)),
             lambda: draft.write(QUARANTINE, checked.where(is_bad).select(*line, "payload").hint("rebalance")),
             lambda: draft.write(SKIPPED, checked.where(status == "skipped").select(*line).hint("rebalance")),
         )
@@ -107,7 +110,8 @@ def merge_restated_shards(store: EventStore, restated: DataFrame) -> None:
     newest = restated.groupBy(*shard).agg(F.max("exported_at").alias("exported_at"))
     if releases.ids(REPLACED):
         merged = releases.history(REPLACED).groupBy(*shard).agg(F.max("exported_at").alias("merged_at"))
-        newest = newest.join(merged, shard, "left").where("merged_at IS NULL OR merged_at < exported_at").drop("merged_at")
+        is_newer = "merged_at IS NULL OR merged_at < exported_at"
+        newest = newest.join(merged, shard, "left").where(is_newer).drop("merged_at")
     existing = store.read().select(*shard).distinct().withColumn("outcome", F.lit("replaced"))
     changes = stored(newest.join(existing, shard, "left").fillna({"outcome": "added"}), "restated-shards")
     if changes.isEmpty():

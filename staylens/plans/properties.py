@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.metrics import percent_or_zero
+from staylens.operators.census import HEADCOUNTS, condensed
 from staylens.operators.conversion import conversion_rate
 from staylens.operators.funnel import STAGE_COUNTS, STAGE_FLAGS, STEP_RATES, booking_funnel
 from staylens.operators.scope import enabled_entries, named_entries, per_entry
 from staylens.plans.runs import Outcome, ReportRun
-from staylens.runtime import checkpointed, concurrently, stored
+from staylens.runtime import stored
 from staylens.sources.releases import REPLACED, Releases
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,8 @@ def _unusable_names(registry: DataFrame, names: list[str]) -> list[str]:
     matches = named_entries(registry, names).select("dataset_name", "enabled").distinct().collect()
     known = {row.dataset_name for row in matches}
     enabled = {row.dataset_name for row in matches if row.enabled}
-    return [f"property {name!r} is {'disabled' if name in known else 'unknown'}" for name in names if name not in enabled]
+    unusable = (name for name in names if name not in enabled)
+    return [f"property {name!r} is {'disabled' if name in known else 'unknown'}" for name in unusable]
 
 
 def refresh_named_properties(run: ReportRun, names: Iterable[str]) -> Outcome:
@@ -42,7 +44,7 @@ def refresh_named_properties(run: ReportRun, names: Iterable[str]) -> Outcome:
     problems = _unusable_names(run.registry, names)
     chosen = enabled_entries(named_entries(run.registry, names))
     analyses = replace(run, registry=chosen).analyses()
-    tables = {name: per_entry(figures, chosen) for name, figures in vars(analyses).items()}
+    tables = {name: per_entry(figures, chosen) for name, figures in analyses.by_name().items()}
     releases, release = run.releases("figures"), None
     if analyses.is_empty():
         problems.append("the named properties have no events in the range; nothing was published")
@@ -111,14 +113,13 @@ class PropertyReports:
 
 def write_per_property(run: ReportRun) -> PropertyReports:
     """Publish a CVR report and a funnel report of its own for each enabled entry with events."""
-    activity = stored(run.activity().select("dataset", "period", "user_pseudo_id", "purchased", *STAGE_FLAGS), "activity")
-    cvr = per_entry(conversion_rate(activity), run.registry).select(
-        *ENTRY, "period", "active_users", "purchase_users", percent_or_zero("cvr")
-    )
-    funnel = per_entry(booking_funnel(activity), run.registry).select(
-        *ENTRY, "period", *STAGE_COUNTS, *map(percent_or_zero, STEP_RATES)
-    )
-    cvr, funnel = concurrently(activity.sparkSession, checkpointed, (cvr, funnel))
-    reports = {"cvr": cvr, "funnel": funnel}
+    traits = ("dataset", "period", "purchased", *STAGE_FLAGS)
+    census = stored(condensed(run.census().select(*traits, *HEADCOUNTS)), "census")
+    cvr = per_entry(conversion_rate(census), run.registry)
+    funnel = per_entry(booking_funnel(census), run.registry)
+    reports = {
+        "cvr": cvr.select(*ENTRY, "period", "active_users", "purchase_users", percent_or_zero("cvr")),
+        "funnel": funnel.select(*ENTRY, "period", *STAGE_COUNTS, *map(percent_or_zero, STEP_RATES)),
+    }
     releases = run.releases("properties")
     return PropertyReports(releases, reports, publish_each_property(releases, reports, run.file_format))

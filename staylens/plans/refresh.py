@@ -50,19 +50,18 @@ def refresh_comparison(run: ReportRun) -> Outcome:
 
 def refresh_site_reports(run: ReportRun) -> Outcome:
     """Publish the detailed set for a single site, which adds top pages, cities and total users."""
-    activity = stored(run.activity(), "activity")
-    analyses = Analyses.of(activity, run.rules, tuple(DIMENSIONS))
+    analyses = Analyses.of(run.census(), tuple(DIMENSIONS))
     reports = {
         **core_reports(analyses, run.registry),
         "top_pages": series.top_pages_report(page_views(run.scoped_events, run.grain, run.rules), run.registry),
-        "users": series.users_report(users_per_period(activity), run.registry),
+        "users": series.users_report(users_per_period(analyses.census), run.registry),
     }
     return run.publish("site", reports, analyses.is_empty())
 
 
 def refresh_trends(run: ReportRun) -> Outcome:
     """Publish the one-line summary of each property. It needs no event parameters, so it is the cheapest run."""
-    trends = stored(summaries.trends_report(conversion_rate(run.activity()), run.registry, run.rules), "trends")
+    trends = stored(summaries.trends_report(conversion_rate(run.census()), run.registry, run.rules), "trends")
     return run.publish("summary", {"trends": trends}, trends.isEmpty())
 
 

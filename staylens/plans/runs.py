@@ -9,14 +9,14 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from staylens.dates import DateRange, Grain
-from staylens.operators.activity import user_activity
-from staylens.operators.audience import STANDARD_DIMENSIONS, audience_breakdown
+from staylens.operators.audience import STANDARD_DIMENSIONS, audience_breakdown, with_dimensions
+from staylens.operators.census import condensed, take_census
 from staylens.operators.channels import traffic_sources
 from staylens.operators.conversion import conversion_series
 from staylens.operators.funnel import booking_funnel
 from staylens.operators.scope import reporting_events
 from staylens.rules import DEFAULT_RULES, Rules
-from staylens.runtime import checkpointed, concurrently, stored
+from staylens.runtime import stored
 from staylens.sources.releases import Releases
 
 log = logging.getLogger(__name__)
@@ -37,30 +37,38 @@ def grain_of_command(command: str | None) -> Grain:
 
 @dataclass(frozen=True)
 class Analyses:
-    """The core analyses of one run, computed and ready to be shown in any number of reports.
+    """The core analyses of one run. They are sums over a stored census, so any number of reports can show them."""
 
-    `conversion` holds the rates both with and without ad users.
-    """
-
-    conversion: DataFrame
-    funnel: DataFrame
-    traffic: DataFrame
-    audience: DataFrame
+    census: DataFrame
+    dimensions: Sequence[str] = STANDARD_DIMENSIONS
 
     @classmethod
-    def of(cls, activity: DataFrame, rules: Rules = DEFAULT_RULES, dimensions: Sequence[str] = STANDARD_DIMENSIONS) -> Self:
-        """Compute all four side by side from an activity table, which should be a stored one."""
-        tables = (
-            conversion_series(activity, rules),
-            booking_funnel(activity),
-            traffic_sources(activity),
-            audience_breakdown(activity, dimensions),
-        )
-        return cls(*concurrently(activity.sparkSession, checkpointed, tables))
+    def of(cls, census: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSIONS) -> Self:
+        """Condense and store a census. This is the run's only pass over the events and over their users."""
+        return cls(stored(condensed(with_dimensions(census, dimensions)), "census"), dimensions)
+
+    @cached_property
+    def conversion(self) -> DataFrame:
+        """The rates both with and without ad users."""
+        return conversion_series(self.census)
+
+    @cached_property
+    def funnel(self) -> DataFrame:
+        return booking_funnel(self.census)
+
+    @cached_property
+    def traffic(self) -> DataFrame:
+        return traffic_sources(self.census)
+
+    @cached_property
+    def audience(self) -> DataFrame:
+        return audience_breakdown(self.census, self.dimensions)
+
+    def by_name(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in ("conversion", "funnel", "traffic", "audience")}
 
     def is_empty(self) -> bool:
-        """Any event gives a conversion row, so without one the other analyses are empty too."""
-        return self.conversion.isEmpty()
+        return self.census.isEmpty()
 
 
 @dataclass(frozen=True)
@@ -106,12 +114,11 @@ class ReportRun:
     def scoped_events(self) -> DataFrame:
         return reporting_events(self.events, self.registry, self.dates)
 
-    def activity(self) -> DataFrame:
-        return user_activity(self.scoped_events, self.grain, self.rules)
+    def census(self) -> DataFrame:
+        return take_census(self.scoped_events, self.grain, self.rules)
 
     def analyses(self) -> Analyses:
-        """Scan the events once and compute the core analyses from the stored activity table."""
-        return Analyses.of(stored(self.activity(), "activity"), self.rules)
+        return Analyses.of(self.census())
 
     def releases(self, report_set: str) -> Releases:
         return Releases(self.registry.sparkSession, f"{self.output}/{report_set}/{self.grain}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.dates import DateRange
 from staylens.operators import audience, identities
-from staylens.queries.inputs import LAST_YEAR, activity_in, events_in
+from staylens.queries.inputs import LAST_YEAR, activity_in, census_in, events_in
 from staylens.queries.shared_sql import SCOPED
 
 AUDIENCE = """
@@ -41,7 +41,7 @@ USER_PROFILES_SQL = f"WITH {SCOPED}, {AUDIENCE} SELECT * FROM profiles"
 
 def audience_breakdown(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """Monthly users, purchasers, conversion rate and share by age, gender and device."""
-    return audience.audience_breakdown(activity_in(spark, folder, dates))
+    return audience.audience_breakdown(census_in(spark, folder, dates))
 
 
 AUDIENCE_BREAKDOWN_SQL = f"WITH {SCOPED}, {AUDIENCE} SELECT * FROM audience WHERE demographic_type <> 'city'"
@@ -49,7 +49,7 @@ AUDIENCE_BREAKDOWN_SQL = f"WITH {SCOPED}, {AUDIENCE} SELECT * FROM audience WHER
 
 def audience_by_city(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """Monthly users, purchasers, conversion rate and share by city."""
-    return audience.audience_by_city(activity_in(spark, folder, dates))
+    return audience.audience_by_city(census_in(spark, folder, dates))
 
 
 AUDIENCE_BY_CITY_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.dates import DateRange
 from staylens.operators import channels
-from staylens.queries.inputs import LAST_YEAR, activity_in, events_in
+from staylens.queries.inputs import LAST_YEAR, census_in, events_in
 from staylens.queries.shared_sql import HOUR, PURCHASERS, SCOPED, USERS, param_sql
 
 TRAFFIC = f"""
@@ -37,8 +37,9 @@ FIRST_TOUCH_SQL = f"WITH {SCOPED} SELECT * FROM first_touches"
 
 def attach_first_touch(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """Every event, labelled with its user's channel and ad status."""
-    columns = ("dataset", "event_date", "event_timestamp", "event_name", "user_pseudo_id")
-    return channels.attach_first_touch(events_in(spark, folder, dates), columns)
+    return channels.attach_first_touch(events_in(spark, folder, dates)).select(
+        "dataset", "event_date", "event_timestamp", "event_name", "user_pseudo_id", "source_medium", "is_ad_user"
+    )
 
 
 ATTACH_FIRST_TOUCH_SQL = f"""
@@ -51,7 +52,7 @@ FROM scoped LEFT JOIN first_touches USING (dataset, user_pseudo_id) LEFT JOIN ac
 
 def traffic_sources(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """Monthly users, purchasers, conversion rate and share of each first-touch channel."""
-    return channels.traffic_sources(activity_in(spark, folder, dates))
+    return channels.traffic_sources(census_in(spark, folder, dates))
 
 
 TRAFFIC_SOURCES_SQL = f"WITH {SCOPED}, {TRAFFIC} SELECT * FROM traffic"

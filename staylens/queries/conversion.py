@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.dates import DateRange, month_start
 from staylens.operators import conversion, trends
 from staylens.plans.backfill import relative_periods
-from staylens.queries.inputs import AS_OF, LAST_YEAR, activity_in, events_in
+from staylens.queries.inputs import AS_OF, LAST_YEAR, census_in, events_in
 from staylens.queries.shared_sql import CONVERSION_COLUMNS, PURCHASERS, SCOPED, USERS, scoped_sql
 from staylens.sources.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ latest AS (
 
 def conversion_rate(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """Each property's monthly users, purchasers and conversion rate."""
-    return conversion.conversion_rate(activity_in(spark, folder, dates))
+    return conversion.conversion_rate(census_in(spark, folder, dates))
 
 
 CONVERSION_RATE_SQL = f"WITH {SCOPED}, {CONVERSION_SERIES} SELECT * EXCLUDE (change_rate) FROM conversion"
@@ -46,7 +46,7 @@ CONVERSION_RATE_SQL = f"WITH {SCOPED}, {CONVERSION_SERIES} SELECT * EXCLUDE (cha
 
 def conversion_rate_no_ads(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """Monthly conversion among the users whom display ads did not bring in."""
-    return conversion.conversion_rate_no_ads(activity_in(spark, folder, dates))
+    return conversion.conversion_rate_no_ads(census_in(spark, folder, dates))
 
 
 CONVERSION_RATE_NO_ADS_SQL = f"WITH {SCOPED}, {CONVERSION_SERIES} SELECT * EXCLUDE (no_ads_change_rate) FROM without_ads"
@@ -54,7 +54,7 @@ CONVERSION_RATE_NO_ADS_SQL = f"WITH {SCOPED}, {CONVERSION_SERIES} SELECT * EXCLU
 
 def period_change(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """Both monthly conversion rates, each with its ratio to the one before."""
-    series = conversion.with_changes(conversion.conversion_series(activity_in(spark, folder, dates)))
+    series = conversion.with_changes(conversion.conversion_series(census_in(spark, folder, dates)))
     return series.select("dataset", "period", "cvr", "change_rate", "cvr_no_ads", "no_ads_change_rate")
 
 
@@ -91,7 +91,7 @@ FROM scoped JOIN spans ON table_suffix BETWEEN first_suffix AND last_suffix GROU
 
 def ad_conversion_gap(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """Whether users from display ads convert differently from the rest, month by month."""
-    return conversion.ad_conversion_gap(activity_in(spark, folder, dates))
+    return conversion.ad_conversion_gap(census_in(spark, folder, dates))
 
 
 AD_CONVERSION_GAP_SQL = f"""

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.dates import DateRange
 from staylens.operators import funnel
-from staylens.queries.inputs import LAST_YEAR, activity_in, events_in, funnel_activity_in
+from staylens.operators.activity import user_activity
+from staylens.operators.census import take_census
+from staylens.queries.inputs import LAST_YEAR, census_in, events_in
 from staylens.queries.shared_sql import BY_USER, HOUR, SCOPED, USERS, param_sql
 
 STAGE_SUMS = """
@@ -34,7 +36,7 @@ funnel AS (
 
 def funnel_user_stages(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """The booking stages that each user reached in each month."""
-    return funnel.funnel_user_stages(funnel_activity_in(spark, folder, dates))
+    return funnel.funnel_user_stages(user_activity(funnel.stage_events(events_in(spark, folder, dates))))
 
 
 FUNNEL_USER_STAGES_SQL = f"WITH {SCOPED}, {FUNNEL} SELECT * FROM user_stages"
@@ -42,7 +44,7 @@ FUNNEL_USER_STAGES_SQL = f"WITH {SCOPED}, {FUNNEL} SELECT * FROM user_stages"
 
 def booking_funnel(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """Users in each of the five booking stages per property and month, with the rates between them."""
-    return funnel.booking_funnel(funnel_activity_in(spark, folder, dates))
+    return funnel.booking_funnel(take_census(funnel.stage_events(events_in(spark, folder, dates))))
 
 
 BOOKING_FUNNEL_SQL = f"WITH {SCOPED}, {FUNNEL} SELECT * FROM funnel"
@@ -50,7 +52,7 @@ BOOKING_FUNNEL_SQL = f"WITH {SCOPED}, {FUNNEL} SELECT * FROM funnel"
 
 def funnel_by_channel(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """The monthly funnel of each first-touch channel."""
-    return funnel.funnel_by_channel(activity_in(spark, folder, dates))
+    return funnel.funnel_by_channel(census_in(spark, folder, dates))
 
 
 FUNNEL_BY_CHANNEL_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.dates import DateRange
 from staylens.operators.activity import user_activity
-from staylens.operators.funnel import stage_events
+from staylens.operators.census import take_census
 from staylens.operators.scope import reporting_events
 from staylens.runtime import scratch_folder
 from staylens.sources.warehouse import Warehouse
@@ -34,5 +34,5 @@ def activity_in(spark: SparkSession, folder: str, dates: DateRange) -> DataFrame
     return user_activity(events_in(spark, folder, dates))
 
 
-def funnel_activity_in(spark: SparkSession, folder: str, dates: DateRange) -> DataFrame:
-    return user_activity(stage_events(events_in(spark, folder, dates)))
+def census_in(spark: SparkSession, folder: str, dates: DateRange) -> DataFrame:
+    return take_census(events_in(spark, folder, dates))

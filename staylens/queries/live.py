@@ -1,7 +1,7 @@
-"""The live tables, built from history.
+"""The live tables, each returned as it stands after catching up with the event table.
 
-The stored events are replayed in order of delivery. The stream is started for each instalment and
-ends after it, as a scheduled run would, and the table is returned as it stands after the last.
+They are kept below `output`, where a later call takes up only the files that were added since, or
+else in a new scratch folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,10 @@ from staylens.operators.scope import reporting_events
 from staylens.queries.browsing import VISITS
 from staylens.queries.conversion import CONVERSION_SERIES
 from staylens.queries.exports import EVENT_LISTING, event_listing
-from staylens.queries.inputs import LAST_YEAR, registry_in
+from staylens.queries.inputs import LAST_YEAR, output_folder
 from staylens.queries.shared_sql import CONVERSION_COLUMNS, HOUR, SCOPED
 from staylens.runtime import scratch_folder
-from staylens.sources.warehouse import Warehouse
+from staylens.sources.warehouse import EVENT_TABLE, Warehouse
 from staylens.streaming.bookings import CheckoutOutcomes, FurthestStages
 from staylens.streaming.conversion import DailyConversion, LiveReports
 from staylens.streaming.deliveries import LiveTable, read_deliveries, replay
@@ -22,27 +22,42 @@ from staylens.streaming.events import CleanEvents, UserTable
 from staylens.streaming.sessions import DailySessions
 
 
-def _replayed(spark: SparkSession, folder: str, table: LiveTable, dates: DateRange | None) -> DataFrame:
+def _caught_up(
+    kind: type[LiveTable], spark: SparkSession, folder: str, dates: DateRange | None, output: str | None
+) -> DataFrame:
     """Feed a table the reporting events of a range, or all events if there is none."""
     warehouse = Warehouse(spark, folder)
-    for inbox in replay(warehouse.events()):
-        arriving = read_deliveries(spark, inbox)
-        table.catch_up(reporting_events(arriving, warehouse.registry(), dates) if dates else arriving)
+    table = kind(spark, f"{output_folder(spark, output)}/live/{kind.name}")
+    arriving = read_deliveries(spark, warehouse.location(EVENT_TABLE))
+    table.catch_up(reporting_events(arriving, warehouse.registry(), dates) if dates else arriving)
     return table.read()
 
 
-def incremental_refresh(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
-    """Republish the core reports after each delivery, and return the figures behind the last CVR report."""
-    reports = LiveReports(spark, scratch_folder(spark, "live-reports"), registry_in(spark, folder))
-    return _replayed(spark, folder, reports, dates)
+def incremental_refresh(
+    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, instalments: int = 3
+) -> DataFrame:
+    """Replay the exports in order of delivery, republishing the core reports after each instalment.
+
+    Every instalment is a run of its own that resumes from the last. Returns the figures behind the last CVR report.
+    """
+    warehouse = Warehouse(spark, folder)
+    registry = warehouse.registry()
+    reports = LiveReports(spark, scratch_folder(spark, "live-reports"), registry)
+    for inbox in replay(warehouse.events(), instalments):
+        reports.catch_up(reporting_events(read_deliveries(spark, inbox), registry, dates))
+    return reports.read()
 
 
-INCREMENTAL_REFRESH_SQL = f"WITH {SCOPED}, {CONVERSION_SERIES} SELECT * EXCLUDE (change_rate, no_ads_change_rate) FROM series"
+INCREMENTAL_REFRESH_SQL = f"""
+WITH {SCOPED}, {CONVERSION_SERIES} SELECT * EXCLUDE (change_rate, no_ads_change_rate) FROM series
+"""
 
 
-def stream_daily_conversion(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+def stream_daily_conversion(
+    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None
+) -> DataFrame:
     """Each property's daily events, users, purchasers and conversion rate."""
-    return _replayed(spark, folder, DailyConversion(spark, scratch_folder(spark, "daily-conversion")), dates)
+    return _caught_up(DailyConversion, spark, folder, dates, output)
 
 
 STREAM_DAILY_CONVERSION_SQL = f"""
@@ -50,9 +65,9 @@ WITH {SCOPED} SELECT dataset, day AS report_date, count(*) AS event_count, {CONV
 """
 
 
-def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every distinct event once, without resent rows and intraday copies."""
-    return event_listing(_replayed(spark, folder, CleanEvents(spark, scratch_folder(spark, "clean-events")), None))
+    return event_listing(_caught_up(CleanEvents, spark, folder, None, output))
 
 
 STREAM_DEDUP_EVENTS_SQL = f"""
@@ -60,9 +75,11 @@ SELECT {EVENT_LISTING} FROM (SELECT DISTINCT * EXCLUDE (table_suffix, exported_a
 """
 
 
-def stream_first_touch_upsert(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+def stream_first_touch_upsert(
+    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None
+) -> DataFrame:
     """The user table: each user's channel, first and last event, event count and purchase flag."""
-    return _replayed(spark, folder, UserTable(spark, scratch_folder(spark, "users")), dates)
+    return _caught_up(UserTable, spark, folder, dates, output)
 
 
 STREAM_FIRST_TOUCH_UPSERT_SQL = f"""
@@ -73,9 +90,11 @@ FROM known JOIN first_touches USING (dataset, user_pseudo_id) GROUP BY ALL
 """
 
 
-def stream_booking_funnel(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+def stream_booking_funnel(
+    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None
+) -> DataFrame:
     """How many users got no further than each booking stage, per property and month."""
-    return _replayed(spark, folder, FurthestStages(spark, scratch_folder(spark, "furthest-stages")), dates)
+    return _caught_up(FurthestStages, spark, folder, dates, output)
 
 
 STREAM_BOOKING_FUNNEL_SQL = f"""
@@ -86,9 +105,11 @@ GROUP BY ALL
 """
 
 
-def stream_session_counts(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+def stream_session_counts(
+    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None
+) -> DataFrame:
     """Each property's daily visits, with their purchases, events and total length."""
-    return _replayed(spark, folder, DailySessions(spark, scratch_folder(spark, "daily-sessions")), dates)
+    return _caught_up(DailySessions, spark, folder, dates, output)
 
 
 STREAM_SESSION_COUNTS_SQL = f"""
@@ -100,9 +121,11 @@ FROM visits GROUP BY ALL
 """
 
 
-def stream_checkout_outcomes(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+def stream_checkout_outcomes(
+    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None
+) -> DataFrame:
     """Every started booking, completed within the hour or abandoned."""
-    return _replayed(spark, folder, CheckoutOutcomes(spark, scratch_folder(spark, "checkouts")), dates)
+    return _caught_up(CheckoutOutcomes, spark, folder, dates, output)
 
 
 STREAM_CHECKOUT_OUTCOMES_SQL = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.dates import DateRange, Grain
+from staylens.operators.conversion import conversion_series
 from staylens.operators.recommendations import recommendations
 from staylens.plans.runs import Analyses
 from staylens.queries.audience import AUDIENCE, audience_breakdown
@@ -10,11 +11,10 @@ from staylens.queries.browsing import PAGE_COUNTS, page_views
 from staylens.queries.channels import TRAFFIC, traffic_sources
 from staylens.queries.conversion import CONVERSION_SERIES, conversion_rate
 from staylens.queries.funnel import FUNNEL, booking_funnel
-from staylens.operators.conversion import conversion_series
-from staylens.queries.inputs import LAST_YEAR, activity_in, registry_in
+from staylens.queries.inputs import LAST_YEAR, census_in, registry_in
 from staylens.queries.shared_sql import SCOPED, percent_sql
 from staylens.reports import pivots, series, summaries
-from staylens.runtime import checkpointed, stored
+from staylens.runtime import checkpointed
 
 CVR_ROWS = f"""
 SELECT row_number() OVER (ORDER BY ordinal, period)::INT AS row_no, ordinal, period, dataset_name,
@@ -38,7 +38,7 @@ MONTH_COLUMNS = ", ".join(
 
 def report_cvr(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """The CVR report: each property's monthly rate with and without ads, and the change of both."""
-    return series.cvr_report(conversion_series(activity_in(spark, folder, dates)), registry_in(spark, folder))
+    return series.cvr_report(conversion_series(census_in(spark, folder, dates)), registry_in(spark, folder))
 
 
 REPORT_CVR_SQL = f"WITH {SCOPED}, {CONVERSION_SERIES} {CVR_ROWS}"
@@ -186,5 +186,5 @@ FROM property_registry
 
 def dashboard_recommendations(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """What each property should improve first, ranked by the bookings at stake."""
-    analyses = Analyses.of(stored(activity_in(spark, folder, dates), "activity"))
+    analyses = Analyses.of(census_in(spark, folder, dates), dimensions=())
     return recommendations(analyses.conversion, analyses.funnel, analyses.traffic, registry_in(spark, folder))

@@ -54,16 +54,17 @@ def _newest_first(rows: DataFrame, *order: str | Column) -> DataFrame:
 
 
 def traffic_report(traffic: DataFrame, registry: DataFrame) -> DataFrame:
-    """Channels, newest period and most users first. `traffic` is read twice, so checkpoint it."""
+    """Channels, newest period and most users first. `traffic` is read twice, so it should be cheap."""
     rates = map(percent_or_zero, ("cvr_by_source", "user_percentage"))
     rows = entry_rows(traffic, registry, "source_medium", "total_users", "purchase_users", *rates)
     return _newest_first(rows, F.desc("total_users"), "source_medium")
 
 
 def audience_report(audience: DataFrame, registry: DataFrame) -> DataFrame:
-    """Groups by type, newest period and most users first. `audience` is read twice, so checkpoint it."""
+    """Groups by type, newest period and most users first. `audience` is read twice, so it should be cheap."""
     rates = map(percent_or_zero, ("cvr", "percentage"))
-    rows = entry_rows(audience, registry, "demographic_type", "demographic_value", "total_users", "purchase_users", *rates)
+    group = ("demographic_type", "demographic_value")
+    rows = entry_rows(audience, registry, *group, "total_users", "purchase_users", *rates)
     return _newest_first(rows, "demographic_type", F.desc("total_users"), "demographic_value")
 
 

@@ -14,6 +14,10 @@ class Stage(IntEnum):
     PERSONAL_INFO = 4
     COMPLETION = 5
 
+    @property
+    def previous(self) -> "Stage":
+        return Stage(self - 1)
+
     @property
     def flag_column(self) -> str:
         return f"stage_{self.value}_{self.name.lower()}"

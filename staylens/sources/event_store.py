@@ -48,9 +48,12 @@ class EventStore:
             self.write(draft, events)
 
     def write(self, draft: Draft, events: DataFrame) -> None:
-        """Add events to an open release. Rebalancing splits a huge shard over many files and tasks."""
+        """Add events to an open release.
+
+        Nothing is shuffled, because exports arrive in files of one shard each. Rows from any other
+        source should be rebalanced by `SHARD` first, or every task writes a file for every shard.
+        """
         if "line_id" not in events.columns:
             events = events.withColumn("line_id", F.lit(None).cast("bigint"))
         columns = StructType.fromDDL(STORED_SCHEMA).names
-        clustered = events.select(*columns).hint("rebalance", *SHARD).sortWithinPartitions(*SHARD)
-        draft.write(EVENTS, clustered, partition_by=self.partition_by)
+        draft.write(EVENTS, events.select(*columns).sortWithinPartitions(*SHARD), partition_by=self.partition_by)

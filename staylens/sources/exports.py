@@ -19,17 +19,21 @@ SHARD_FOLDERS = ("dataset", "shard_name")
 # Up to this many entries are spelt out as a partition filter; a longer registry relies on the join.
 MAX_LISTED_ENTRIES = 200
 
-# The declared schema of a line. Every field is first taken as text, because integers come quoted
-# or bare and one field of the wrong type must not cost the others.
-_TEXT_FIELDS = ("event_date", "event_name", "user_pseudo_id", "user_id")
-_STRUCT_FIELDS = {
+# The declared schema of a line. Numbers are taken as text, because they come quoted or bare.
+_PARAM = "struct<key: string, value: struct<string_value: string, int_value: string, double_value: string>>"
+_FIELDS = {
+    "event_date": "string",
+    "event_timestamp": "string",
+    "event_name": "string",
+    "user_pseudo_id": "string",
+    "user_id": "string",
+    "event_params": f"array<{_PARAM}>",
     "traffic_source": "struct<source: string, medium: string>",
     "geo": "struct<city: string>",
     "device": "struct<category: string>",
 }
-_PARAM = "struct<key: string, value: struct<string_value: string, int_value: string, double_value: string>>"
-_FIELDS = (*_TEXT_FIELDS, "event_timestamp", "event_params", *_STRUCT_FIELDS)
-_LINE = "struct<{}>".format(", ".join(f"{name}: string" for name in _FIELDS))
+_LINE = "struct<{}>".format(", ".join(f"{name}: {schema}" for name, schema in _FIELDS.items()))
+_LINE_OF_TEXTS = "struct<{}>".format(", ".join(f"{name}: string" for name in _FIELDS))
 
 
 def _whole_number(text: Column) -> Column:
@@ -46,31 +50,38 @@ def _typed_param(entry: Column) -> Column:
     return F.struct(entry["key"].alias("key"), F.when(value.isNotNull(), typed).alias("value"))
 
 
-def _object(text: Column, schema: str) -> Column:
-    return F.when(text.startswith("{"), F.from_json(text, schema))
-
-
-def _params(text: Column) -> Column:
-    """The typed entries of a JSON array. Only if one entry spoils the whole are they parsed one by one."""
-    all_at_once = F.from_json(text, f"array<{_PARAM}>")
-    one_by_one = F.transform(F.from_json(text, "array<string>"), lambda entry: _object(entry, _PARAM))
-    return F.when(text.startswith("["), F.transform(F.coalesce(all_at_once, one_by_one), _typed_param))
+def _salvaged(text: Column, schema: str) -> Column:
+    """JSON text as a value of the schema, with null for every part that has another shape."""
+    if schema.startswith("array<"):
+        element = schema.removeprefix("array<").removesuffix(">")
+        items = F.when(text.startswith("["), F.from_json(text, "array<string>"))
+        return F.transform(items, lambda item: _salvaged(item, element))
+    if schema.startswith("struct<"):
+        return F.when(text.startswith("{"), F.from_json(text, schema))
+    return text
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add the event fields of each `payload`, and `is_json`: whether it is one complete JSON object.
 
-    A field that is absent or unusable is null.
+    A field that is absent or unusable is null. Lines that fit the schema are parsed once. The rest
+    are parsed again field by field, so that one field of the wrong shape does not cost the others.
     """
-    line = F.col("line")
-    fields = {
-        **{name: line[name] for name in _TEXT_FIELDS},
-        "event_timestamp": _whole_number(line["event_timestamp"]),
-        "event_params": _params(line["event_params"]),
-        **{name: _object(line[name], schema) for name, schema in _STRUCT_FIELDS.items()},
-    }
+    line, texts = F.col("line"), F.col("texts")
     parsed = with_parsed_json(lines, F.col("payload"), _LINE, "line")
-    return parsed.withColumns({"is_json": line.isNotNull(), **fields}).drop("line")
+    reparsed = with_parsed_json(parsed, F.when(line.isNull(), F.col("payload")), _LINE_OF_TEXTS, "texts")
+    salvage = F.struct(*(_salvaged(texts[name], schema).alias(name) for name, schema in _FIELDS.items()))
+    decoded = reparsed.select(
+        *lines.columns,
+        (line.isNotNull() | texts.isNotNull()).alias("is_json"),
+        F.inline(F.array(F.when(texts.isNull(), line).otherwise(salvage))),
+    )
+    return decoded.withColumns(
+        {
+            "event_timestamp": _whole_number(F.col("event_timestamp")),
+            "event_params": F.transform("event_params", _typed_param),
+        }
+    )
 
 
 def shard_sources(registry: DataFrame) -> DataFrame:
@@ -96,7 +107,8 @@ def write_export_folders(lines: DataFrame, root: str) -> None:
     """Unpack a table of raw lines into a new tree of export folders."""
     # To JSON a tab is what a line break is, white space between tokens and illegal in a string.
     one_line = F.regexp_replace("payload", "[\r\n]", "\t").alias("payload")
-    lines.select(*SHARD_FOLDERS, one_line).hint("rebalance", *SHARD_FOLDERS).write.partitionBy(*SHARD_FOLDERS).text(root)
+    by_shard = lines.select(*SHARD_FOLDERS, one_line).hint("rebalance", *SHARD_FOLDERS)
+    by_shard.write.partitionBy(*SHARD_FOLDERS).text(root)
 
 
 def read_export_folders(spark: SparkSession, root: str, registry: DataFrame, dates: DateRange) -> DataFrame:

@@ -14,6 +14,9 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def is_file(self, name: str) -> bool:
+        return self._files.isFile(self._at(name))
+
     def list(self, name: str) -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self._files.exists(self._at(name)):

@@ -156,8 +156,3 @@ class Draft:
     def written(self, table: str) -> DataFrame:
         """What this draft wrote to a table."""
         return self.releases.read(table, [self.id], self.descriptions[table]).drop("release")
-
-    def history(self, table: str) -> DataFrame:
-        """What this draft and all finished releases wrote to a table."""
-        ids = [*self.releases.ids(table), self.id]
-        return self.releases.read(table, ids, self.descriptions[table]).drop("release")

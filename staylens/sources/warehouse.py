@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.sources import schemas
 
+EVENT_TABLE = "web_events"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -16,7 +18,7 @@ class Warehouse:
 
     def events(self) -> DataFrame:
         """One row per exported event, of all properties."""
-        return self._table("web_events", schemas.EVENT_SCHEMA)
+        return self._table(EVENT_TABLE, schemas.EVENT_SCHEMA)
 
     def restated_events(self) -> DataFrame:
         """Later re-exports of whole daily shards."""
@@ -38,5 +40,8 @@ class Warehouse:
         """Scheduled and manual triggers of the report run."""
         return self._table("run_requests", schemas.RUN_REQUEST_SCHEMA)
 
+    def location(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def _table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self.location(name))

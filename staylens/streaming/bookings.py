@@ -5,14 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.dates import Grain, micros
+from staylens.dates import Grain
 from staylens.functions.events import USER, has_user, in_stage, stage_number
 from staylens.functions.periods import follows_within, period_of, time_slot
 from staylens.operators.funnel import stage_events
-from staylens.operators.scope import restrict_to
 from staylens.rules import Stage
 from staylens.sources.releases import Draft
-from staylens.streaming.deliveries import LiveTable, within_time_of
+from staylens.streaming.deliveries import LiveTable
 
 CHECKOUT_TIMEOUT = timedelta(hours=1)
 
@@ -20,6 +19,8 @@ CHECKOUT_TIMEOUT = timedelta(hours=1)
 class FurthestStages(LiveTable):
     """Per dataset and month, how many users have each funnel stage as the highest they reached."""
 
+    name = "furthest-stages"
+
     def prepare(self, events: DataFrame) -> DataFrame:
         steps = stage_events(events.where(has_user()), self.rules)
         return steps.select(*USER, period_of(Grain.MONTH).alias("period"), stage_number(self.rules).alias("stage"))
@@ -28,17 +29,15 @@ class FurthestStages(LiveTable):
         def furthest(steps: DataFrame) -> DataFrame:
             return steps.groupBy(*USER, "period").agg(F.max("stage").alias("stage"))
 
-        draft.write("user_stages", furthest(batch))
-        touched_periods = draft.written("user_stages").select("period").distinct()
-        users = furthest(restrict_to(draft.history("user_stages"), touched_periods))
+        users = furthest(self.extend(draft, "user_stages", furthest(batch), "period"))
         # All of a period's counts are one row, so a stage that its last user has left is replaced too.
         counts = F.array(*(F.count_if(F.col("stage") == stage.value) for stage in Stage))
         draft.write("periods", users.groupBy("dataset", "period").agg(counts.alias("users_by_stage")))
 
     def read(self) -> DataFrame:
         periods = self.releases.upserted("periods", ("dataset", "period"))
-        stages = periods.selectExpr("dataset", "period", "posexplode(users_by_stage) AS (index, user_count)")
-        return stages.where("user_count > 0").selectExpr("dataset", "period", "index + 1 AS furthest_stage", "user_count")
+        stages = periods.selectExpr("*", "posexplode(users_by_stage) AS (index, user_count)").where("user_count > 0")
+        return stages.selectExpr("dataset", "period", "index + 1 AS furthest_stage", "user_count")
 
 
 class CheckoutOutcomes(LiveTable):
@@ -49,6 +48,8 @@ class CheckoutOutcomes(LiveTable):
     under the slot before its own, so each slot is decided alone and only when it gets a new row.
     """
 
+    name = "checkouts"
+
     def prepare(self, events: DataFrame) -> DataFrame:
         steps = events.where(has_user() & in_stage(self.rules, Stage.BOOKING_INPUT, Stage.COMPLETION))
         completes = in_stage(self.rules, Stage.COMPLETION)
@@ -57,13 +58,11 @@ class CheckoutOutcomes(LiveTable):
         return steps.select(*USER, F.explode(slots).alias("slot"), "event_timestamp", completes.alias("completes"))
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        draft.write("steps", batch.distinct())
-        fresh, slot = draft.written("steps"), [*USER, "slot"]
-        nearby = within_time_of(draft.history("steps"), fresh, margin=2 * micros(CHECKOUT_TIMEOUT))
-        moment = F.col("event_timestamp")
+        nearby = self.extend(draft, "steps", batch.distinct(), "slot")
+        moment, slot = F.col("event_timestamp"), [*USER, "slot"]
         from_now_on = Window.partitionBy(*slot).orderBy(moment.desc())
         checkouts = (
-            nearby.join(fresh.select(*slot), slot, "left_semi")
+            nearby.join(draft.written("steps").select(*slot), slot, "left_semi")
             .distinct()
             .withColumn("next_completion", F.min(F.when(F.col("completes"), moment)).over(from_now_on))
             .where("NOT completes")

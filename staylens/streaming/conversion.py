@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from staylens.dates import Grain
 from staylens.functions.events import USER
 from staylens.operators.activity import event_facts, merge_activity
-from staylens.operators.scope import restrict_to
+from staylens.operators.audience import with_dimensions
+from staylens.operators.census import census_of_activity, condensed, corrected
 from staylens.operators.users import daily_conversion, user_days
 from staylens.plans.refresh import core_reports
 from staylens.plans.runs import Analyses, in_reading_order
 from staylens.rules import DEFAULT_RULES, Rules
-from staylens.runtime import stored
 from staylens.sources.releases import Draft
 from staylens.streaming.deliveries import LiveTable
 
@@ -19,13 +19,13 @@ from staylens.streaming.deliveries import LiveTable
 class DailyConversion(LiveTable):
     """Each dataset's events, users, purchasers and CVR by day. A late row revises its own day only."""
 
+    name = "daily-conversion"
+
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.select(*USER, "event_date", "event_name")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        draft.write("user_days", user_days(batch, self.rules))
-        touched_days = draft.written("user_days").select("event_date").distinct()
-        days = restrict_to(draft.history("user_days"), touched_days).groupBy(*USER, "event_date")
+        days = self.extend(draft, "user_days", user_days(batch, self.rules), "event_date").groupBy(*USER, "event_date")
         merged = days.agg(F.sum("event_count").alias("event_count"), F.max("purchased").alias("purchased"))
         draft.write("days", daily_conversion(merged))
 
@@ -36,12 +36,15 @@ class DailyConversion(LiveTable):
 class LiveReports(LiveTable):
     """The CVR, funnel, traffic and audience reports of a fixed range, republished after each delivery.
 
-    Each event is read once, into the activity table. Reports are rebuilt from that whole table,
-    because one late first visit can change a user's channel or ad status in every period.
+    Each event is read once, into the activity table. One late first visit can change a user's
+    channel or ad status in every period, so the users of a delivery are taken out of the stored
+    census as they were and put back as they now are. All other users are left alone.
 
     The stored activity holds for one range, grain and set of properties; other settings need a new folder.
     """
 
+    name = "reports"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -61,10 +64,19 @@ class LiveReports(LiveTable):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         draft.write("activity", merge_activity(batch))
-        analyses = Analyses.of(stored(merge_activity(draft.history("activity")), "activity"), self.rules)
-        reports = in_reading_order(core_reports(analyses, self.registry))
-        draft.write_all({**reports, "figures": analyses.conversion}, self.file_format)
+        draft.write("census", self._census_with(draft.written("activity")))
+        reports = core_reports(Analyses(draft.written("census")), self.registry)
+        draft.write_all(in_reading_order(reports), self.file_format)
+
+    def _census_with(self, fresh: DataFrame) -> DataFrame:
+        if not self.releases.ids():
+            return condensed(with_dimensions(census_of_activity(fresh, self.rules)))
+        history = self.releases.history("activity").drop("release")
+        known = history.join(fresh, [history[key].eqNullSafe(fresh[key]) for key in USER], "left_semi")
+        before = census_of_activity(merge_activity(known), self.rules)
+        after = census_of_activity(merge_activity(known.unionByName(fresh)), self.rules)
+        return corrected(self.releases.latest("census"), before, after)
 
     def read(self) -> DataFrame:
         """The numbers behind the latest CVR report."""
-        return self.releases.latest("figures")
+        return Analyses(self.releases.latest("census")).conversion

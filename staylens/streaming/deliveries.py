@@ -3,10 +3,12 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.operators.scope import restrict_to
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import concurrently, scratch_folder
 from staylens.sources.files import Folder
@@ -15,13 +17,17 @@ from staylens.sources.schemas import EVENT_SCHEMA
 
 # Spark ignores files that are a week older than the newest it has seen, unless told otherwise.
 _ANY_AGE = "36500d"
+# A long backlog is taken in batches of this size, so that a stop loses little work.
+MAX_BYTES_PER_BATCH = 2**40
 
 
-def read_deliveries(spark: SparkSession, inbox: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive anywhere below `inbox`, as a stream of events."""
-    reader = spark.readStream.schema(EVENT_SCHEMA).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+def read_deliveries(spark: SparkSession, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+    """The Parquet files at `inbox` as a stream of events. It may be a table's folder, a pattern or one file."""
+    parent, _, name = inbox.rpartition("/")
+    if Folder(spark, parent or ".").is_file(name):
+        # A file source takes a single file only if it is named by a pattern.
+        inbox = f"{parent or '.'}/{{{name}}}"
+    reader = spark.readStream.schema(EVENT_SCHEMA).options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=max_bytes_per_batch)
     return reader.parquet(inbox)
 
 
@@ -49,7 +55,7 @@ def replay(events: DataFrame, instalments: int = 3) -> Iterator[str]:
     concurrently(spark, prepare, range(len(spans)))
     for index in range(len(spans)):
         root.rename(f"pending/{index}", f"inbox/{index}")
-        yield f"{root.path}/inbox"
+        yield f"{root.path}/inbox/*"
 
 
 class LiveTable(ABC):
@@ -57,9 +63,14 @@ class LiveTable(ABC):
 
     Batch n of the stream writes release n, with all of its tables at once. A batch that Spark
     repeats after a stop either finds its release finished and is skipped, or is written afresh.
+
+    Attributes:
+        name: What the table is called on the command line and in the output folder.
+        output_mode: Which rows of `prepare` reach `apply`, as Structured Streaming defines it.
     """
 
-    output_mode = "append"
+    name: ClassVar[str]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.releases = Releases(spark, folder)
@@ -98,18 +109,17 @@ class LiveTable(ABC):
             # A stateful stream commits its state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"batch {batch_id} does not follow the {applied} releases in {self.releases.folder.path}")
-
-
-def within_time_of(history: DataFrame, fresh: DataFrame, margin: int = 0, bounds: tuple[str, str] | None = None) -> DataFrame:
-    """The stored rows that come within `margin` microseconds of the time that `fresh` covers.
-
-    `bounds` names the columns in which a row starts and ends, `event_timestamp` by default. The
-    limits are literals, so Parquet statistics rule out the files of other days.
-    """
-    start, end = bounds or ("event_timestamp", "event_timestamp")
-    first, last = fresh.agg(F.min(start), F.max(end)).first()
-    if first is None:
-        return history.limit(0)
-    earliest, latest = max(first - margin, -(2**63)), min(last + margin, 2**63 - 1)
-    return history.where((F.col(end) >= earliest) & (F.col(start) <= latest))
+            folder = self.releases.folder.path
+            raise RuntimeError(f"batch {batch_id} does not follow the {applied} releases in {folder}")
+
+    def extend(self, draft: Draft, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Add rows to a stored table, and return them with the earlier rows that share a value of `key`.
+
+        The key is a stretch of time, so the files of deliveries about other times stay unopened.
+        """
+        draft.write(table, rows.sortWithinPartitions(key))
+        fresh = draft.written(table)
+        if not self.releases.ids():
+            return fresh
+        earlier = restrict_to(self.releases.history(table), fresh.select(key).distinct())
+        return fresh.unionByName(earlier.drop("release"))

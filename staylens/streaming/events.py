@@ -1,12 +1,15 @@
 """Live tables of events and of users."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.events import USER, channel_of, has_user, is_purchase, origin
-from staylens.runtime import checkpointed
+from staylens.functions.events import USER, first_touch_channel, has_user, is_purchase, origin
+from staylens.functions.periods import time_slot
+from staylens.operators.scope import restrict_to
 from staylens.sources.releases import Draft
-from staylens.streaming.deliveries import LiveTable, within_time_of
+from staylens.streaming.deliveries import LiveTable
 
 # These say how a row was delivered, not what happened.
 DELIVERY_COLUMNS = ("table_suffix", "exported_at")
@@ -16,23 +19,25 @@ class CleanEvents(LiveTable):
     """Every distinct event once, without resent rows and intraday copies, however far apart they arrive.
 
     Two rows are one event if they agree in everything but `DELIVERY_COLUMNS`. Copies therefore share
-    a timestamp, and a batch is compared only with the fingerprints stored for its own span of time.
+    a timestamp, and a batch is compared only with the stored events of its own days.
     """
 
+    name = "clean-events"
+
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.drop(*DELIVERY_COLUMNS)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        content = F.to_json(F.struct(*batch.columns))
-        fresh = batch.distinct().withColumn("fingerprint", F.unhex(F.sha2(content, 256)))
+        dated = batch.withColumn("day", time_slot(F.col("event_timestamp"), timedelta(days=1)))
+        # Copies collapse in the task that reads them, before any comparison brings them together.
+        fresh = dated.distinct()
         if self.releases.ids():
-            fresh = checkpointed(fresh)
-            known = within_time_of(self.releases.history("events"), fresh).select("fingerprint")
-            fresh = fresh.join(known, "fingerprint", "left_anti").select(*fresh.columns)
-        draft.write("events", fresh)
+            known = restrict_to(self.releases.history("events"), dated.select("day").distinct())
+            fresh = fresh.subtract(known.drop("release"))
+        draft.write("events", fresh.sortWithinPartitions("day"))
 
     def read(self) -> DataFrame:
-        return self.releases.history("events").drop("fingerprint", "release")
+        return self.releases.history("events").drop("day", "release")
 
 
 class UserTable(LiveTable):
@@ -41,17 +46,28 @@ class UserTable(LiveTable):
     Spark's state store holds the running values, so a batch costs only as much as the users in it.
     """
 
+    name = "users"
     output_mode = "update"
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        facts = events.where(has_user()).select(*USER, origin().alias("origin"), is_purchase(self.rules).alias("purchased"))
-        first_touch = F.min("origin")
-        return facts.groupBy(*USER).agg(
-            channel_of(first_touch).alias("source_medium"),
-            first_touch["timestamp"].alias("first_timestamp"),
-            F.max("origin.timestamp").alias("last_timestamp"),
-            F.count("*").alias("event_count"),
-            F.max("purchased").alias("has_purchase"),
+        users = (
+            events.where(has_user())
+            .select(*USER, origin().alias("origin"), is_purchase(self.rules).alias("purchased"))
+            .groupBy(*USER)
+            .agg(
+                F.min("origin").alias("first_touch"),
+                F.max("origin.timestamp").alias("last_timestamp"),
+                F.count("*").alias("event_count"),
+                F.max("purchased").alias("has_purchase"),
+            )
+        )
+        return users.select(
+            *USER,
+            first_touch_channel().alias("source_medium"),
+            F.col("first_touch.timestamp").alias("first_timestamp"),
+            "last_timestamp",
+            "event_count",
+            "has_purchase",
         )
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:

@@ -9,7 +9,7 @@ from staylens.functions.periods import local_day
 from staylens.operators.sessions import activity_spans, unite_spans
 from staylens.runtime import checkpointed
 from staylens.sources.releases import Draft
-from staylens.streaming.deliveries import LiveTable, within_time_of
+from staylens.streaming.deliveries import LiveTable
 
 # What one visit adds to each daily total.
 _TOTALS = {
@@ -28,6 +28,8 @@ class DailySessions(LiveTable):
     visit is ever closed for good.
     """
 
+    name = "daily-sessions"
+
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.select(*USER, "event_timestamp", "event_name")
 
@@ -48,12 +50,21 @@ class DailySessions(LiveTable):
         draft.write("days", days.where("session_count > 0"))
 
     def _stored_visits_near(self, spans: DataFrame) -> DataFrame:
+        """The standing visits of the batch's users that come within a gap of the time it covers."""
         if not self.releases.ids():
             return spans.limit(0)
+        first, last = spans.agg(F.zeroifnull(F.min("start_timestamp")), F.zeroifnull(F.max("end_timestamp"))).first()
         gap = micros(self.rules.session_gap)
-        ledger = within_time_of(self.releases.history("visits"), spans, gap, ("start_timestamp", "end_timestamp"))
-        balances = ledger.join(spans.select(*USER), list(USER), "left_semi").groupBy(*spans.columns).agg(F.sum("sign").alias("sign"))
-        return balances.where("sign > 0").drop("sign")
+        earliest, latest = max(first - gap, -(2**63)), min(last + gap, 2**63 - 1)
+        return (
+            self.releases.history("visits")
+            .where((F.col("end_timestamp") >= earliest) & (F.col("start_timestamp") <= latest))
+            .join(spans.select(*USER), list(USER), "left_semi")
+            .groupBy(*spans.columns)
+            .agg(F.sum("sign").alias("balance"))
+            .where("balance > 0")
+            .drop("balance")
+        )
 
     def read(self) -> DataFrame:
         return self.releases.latest("days")

@@ -7,8 +7,9 @@ import pytest
 from staylens import DateRange, Grain, Rules
 from staylens.operators.activity import merge_activity, user_activity
 from staylens.operators.audience import DIMENSIONS, audience_breakdown
-from staylens.operators.channels import first_medium, traffic_sources
-from staylens.operators.conversion import conversion_rate, conversion_series, with_changes
+from staylens.operators.census import condensed, corrected, take_census
+from staylens.operators.channels import exclude_ad_users, first_medium, traffic_sources
+from staylens.operators.conversion import conversion_rate, conversion_rate_no_ads, conversion_series, with_changes
 from staylens.operators.funnel import STAGE_COUNTS, booking_funnel
 from staylens.operators.scope import reporting_events, restrict_to
 from staylens.operators.trends import comparison_summary
@@ -55,14 +56,14 @@ def events(spark):
     return reporting_events(events_of(spark, rows), registry, DateRange(date(2024, 1, 1), date(2024, 5, 31)))
 
 
-@pytest.fixture(scope="module")
-def activity(events):
-    return user_activity(events)
+@pytest.fixture(scope="module", params=["one row per user", "condensed"])
+def census(events, request):
+    return condensed(take_census(events)) if request.param == "condensed" else take_census(events)
 
 
-def test_conversion_with_and_without_ads(activity):
+def test_conversion_with_and_without_ads(census):
     assert_rows(
-        with_changes(conversion_series(activity)),
+        with_changes(conversion_series(census)),
         [
             ("a", "2024-01", 4, 2, 0.5, 3, 2, 2 / 3, None, None),
             ("a", "2024-03", 1, 1, 1.0, None, None, None, 2.0, None),
@@ -76,14 +77,14 @@ def test_conversion_with_and_without_ads(activity):
 
 def test_a_quarter_is_not_the_sum_of_its_months(events):
     assert_rows(
-        conversion_rate(user_activity(events, Grain.QUARTER)),
+        conversion_rate(take_census(events, Grain.QUARTER)),
         [("a", "2024-Q1", 4, 3, 0.75), ("a", "2024-Q2", 1, 1, 1.0), ("b", "2024-Q1", 2, 0, 0.0)],
     )
 
 
-def test_funnel_stages_are_independent(activity):
+def test_funnel_stages_are_independent(census):
     assert_rows(
-        booking_funnel(activity).select("dataset", "period", *STAGE_COUNTS, "hp_to_plan_rate", "overall_conversion_rate"),
+        booking_funnel(census).select("dataset", "period", *STAGE_COUNTS, "hp_to_plan_rate", "overall_conversion_rate"),
         [
             ("a", "2024-01", 3, 1, 0, 0, 4, 1 / 3, 4 / 3),
             ("a", "2024-03", 0, 0, 0, 0, 1, None, None),
@@ -94,9 +95,9 @@ def test_funnel_stages_are_independent(activity):
     )
 
 
-def test_first_touch_holds_in_every_period(activity):
+def test_first_touch_holds_in_every_period(census):
     assert_rows(
-        traffic_sources(activity).drop("cvr_by_source"),
+        traffic_sources(census).drop("cvr_by_source"),
         [
             ("a", "2024-01", "search / organic", 1, 1, 0.25),
             ("a", "2024-01", "social / display_cpm", 1, 0, 0.25),
@@ -113,9 +114,9 @@ def test_first_touch_holds_in_every_period(activity):
     )
 
 
-def test_audience_takes_the_greatest_value_of_events_with_parameters(activity):
+def test_audience_takes_the_greatest_value_of_events_with_parameters(census):
     assert_rows(
-        audience_breakdown(activity, list(DIMENSIONS)).drop("dataset", "period", "cvr", "percentage"),
+        audience_breakdown(census, list(DIMENSIONS)).drop("dataset", "period", "cvr", "percentage"),
         [
             ("age", "35-44", 1, 1),
             ("gender", "f", 1, 1),
@@ -130,8 +131,8 @@ def test_audience_takes_the_greatest_value_of_events_with_parameters(activity):
 
 def test_summary_takes_the_latest_period_of_each_series(spark):
     rows = [event("u1", "add_payment_info", "20240101"), event("u2", "add_payment_info", "20240101")]
-    activity = user_activity(events_of(spark, [*rows, event("u1", "purchase", "20240101"), event("u3", day="20240201")]))
-    assert_rows(comparison_summary(conversion_rate(activity), booking_funnel(activity)), [("a", 0.0, 1, 0, 0.5)])
+    census = take_census(events_of(spark, [*rows, event("u1", "purchase", "20240101"), event("u3", day="20240201")]))
+    assert_rows(comparison_summary(conversion_rate(census), booking_funnel(census)), [("a", 0.0, 1, 0, 0.5)])
 
 
 def test_change_without_ads_skips_periods_with_ad_users_only(spark):
@@ -141,7 +142,7 @@ def test_change_without_ads_skips_periods_with_ad_users_only(spark):
         event("ad", "first_visit", "20240201", medium="cpm"),
         event("u1", "purchase", "20240301"),
     ]
-    changes = with_changes(conversion_series(user_activity(events_of(spark, rows))))
+    changes = with_changes(conversion_series(take_census(events_of(spark, rows))))
     assert_rows(
         changes.select("period", "change_rate", "no_ads_change_rate"),
         [("2024-01", None, None), ("2024-02", None, None), ("2024-03", None, 2.0)],
@@ -165,13 +166,23 @@ def test_ties_take_the_least_medium_and_repeated_keys_the_first_entry(spark):
 
 def test_rules_change_what_counts(events):
     rules = Rules(purchase_events=("purchase", "予約完了"), ad_marker="CPM")
-    january = conversion_series(user_activity(events, rules=rules), rules).where("dataset = 'a' AND period = '2024-01'")
+    january = conversion_series(take_census(events, rules=rules)).where("dataset = 'a' AND period = '2024-01'")
     assert_rows(january, [("a", "2024-01", 4, 3, 0.75, 3, 2, 2 / 3)])
 
 
-def test_activity_of_overlapping_parts_merges_into_that_of_the_whole(events, activity):
+def test_activity_of_overlapping_parts_merges_into_that_of_the_whole(events):
     parts = user_activity(events.where("event_timestamp < 8")).union(user_activity(events.where("event_timestamp > 2")))
-    assert_rows(merge_activity(parts), activity.collect())
+    assert_rows(merge_activity(parts), user_activity(events).collect())
+
+
+def test_correcting_a_census_for_late_events_gives_that_of_all_events(events):
+    in_time = events.where("event_timestamp != 4")
+    before, after = (take_census(rows.where("user_pseudo_id = 'u2'")) for rows in (in_time, events))
+    assert_rows(corrected(take_census(in_time), before, after), condensed(take_census(events)).collect())
+
+
+def test_excluding_the_events_of_ad_users_gives_the_rates_without_ads(events, census):
+    assert_rows(conversion_rate(take_census(exclude_ad_users(events))), conversion_rate_no_ads(census).collect())
 
 
 def test_a_long_list_of_datasets_selects_the_same_rows_as_a_short_one(spark, events):
