@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,10 @@ from staylens.operators.scope import reporting_events
 from staylens.plans import backfill, loading, properties, refresh
 from staylens.plans.runs import COMMAND_GRAINS, DEFAULT_COMMAND, DEFAULT_MONTHS_BACK, Outcome, ReportRun
 from staylens.queries.catalog import all_queries
-from staylens.rules import DEFAULT_RULES
+from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import build_session
 from staylens.sources.event_store import EventStore
+from staylens.sources.exports import read_export_folders
 from staylens.sources.registry import load_registry
 from staylens.sources.releases import FILE_FORMATS, Releases
 from staylens.sources.warehouse import Warehouse
@@ -59,7 +61,7 @@ class Invocation:
 
     @property
     def dates(self) -> DateRange:
-        end = self.options.as_of or datetime.now(timezone(DEFAULT_RULES.utc_offset)).date()
+        end = self.options.as_of or datetime.now(timezone(self.options.rules.utc_offset)).date()
         if self.options.start:
             return DateRange(self.options.start, end)
         return DateRange.trailing(end, self.options.months)
@@ -69,13 +71,17 @@ class Invocation:
         """The range of a stream. Its start is fixed, because stored state cannot forget a day."""
         return DateRange(self.required("start"), self.options.as_of or date.max)
 
+    def events(self, dates: DateRange) -> DataFrame:
+        if self.options.exports:
+            return read_export_folders(self.spark, self.options.exports, self.registry, dates)
+        return self.store.read() if self.options.event_store else self.warehouse.events()
+
     @property
     def run(self) -> ReportRun:
-        events = self.store.read() if self.options.event_store else self.warehouse.events()
-        output, options = self.required("output"), self.options
-        return ReportRun(events, self.registry, output, self.dates, options.grain, file_format=options.format)
+        output, dates, options = self.required("output"), self.dates, self.options
+        return ReportRun(self.events(dates), self.registry, output, dates, options.grain, options.rules, options.format)
 
-    def required(self, option: str):
+    def required(self, option: str) -> Any:
         value = getattr(self.options, option)
         if not value:
             raise ValueError(f"{self.options.command} needs --{option.replace('_', '-')}")
@@ -88,7 +94,7 @@ class Invocation:
 
 
 def _status(outcome: Outcome) -> dict:
-    return {"folder": outcome.releases.folder.path, "release": outcome.release, "problems": list(outcome.problems)}
+    return {"reports": outcome.locations(), "problems": list(outcome.problems)}
 
 
 def _standard(call: Invocation) -> dict:
@@ -132,8 +138,17 @@ def _per_property(call: Invocation) -> dict:
 
 def _backfill(call: Invocation) -> dict:
     """replay all report triggers of the warehouse"""
-    run = call.run
-    return {"folder": backfill.backfill(run.events, run.registry, call.warehouse.run_requests(), run.output).folder.path}
+    events, requests = call.events(DateRange(date.min, date.max)), call.warehouse.run_requests()
+    releases = backfill.backfill(events, call.registry, requests, call.required("output"), call.options.rules)
+    return {"folder": releases.folder.path}
+
+
+def _seed(call: Invocation) -> dict:
+    """start a new --event-store from the warehouse's events"""
+    if call.store.releases.ids():
+        raise ValueError(f"{call.options.event_store} already holds events")
+    call.store.append(call.warehouse.events())
+    return {"folder": call.options.event_store}
 
 
 def _ingest(call: Invocation) -> dict:
@@ -150,8 +165,9 @@ def _merge(call: Invocation) -> dict:
 
 def _incremental(call: Invocation) -> dict:
     """fold what is new in the --inbox into the core reports"""
-    folder = f"{call.required('output')}/live/reports/{call.options.grain}"
-    reports = LiveReports(call.spark, folder, call.registry, call.options.grain, call.options.format)
+    options = call.options
+    folder = f"{call.required('output')}/live/{LiveReports.name}/{options.grain}"
+    reports = LiveReports(call.spark, folder, call.registry, options.grain, options.format, options.rules)
     arriving = read_deliveries(call.spark, call.required("inbox"))
     reports.catch_up(reporting_events(arriving, call.registry, call.open_range))
     return {"folder": folder}
@@ -160,7 +176,7 @@ def _incremental(call: Invocation) -> dict:
 def _live(call: Invocation) -> dict:
     """fold what is new in the --inbox into the named live table"""
     name = call.one_name_of(list(LIVE_TABLES))
-    table = LIVE_TABLES[name](call.spark, f"{call.required('output')}/live/{name}")
+    table = LIVE_TABLES[name](call.spark, f"{call.required('output')}/live/{name}", call.options.rules)
     arriving = read_deliveries(call.spark, call.required("inbox"))
     if not isinstance(table, CleanEvents):
         arriving = reporting_events(arriving, call.registry, call.open_range)
@@ -170,6 +186,8 @@ def _live(call: Invocation) -> dict:
 
 def _query(call: Invocation) -> dict:
     """publish the result of the named ready-made query"""
+    if call.options.rules != DEFAULT_RULES:
+        raise ValueError("the ready-made queries follow the default rules")
     queries = all_queries()
     name = call.one_name_of(list(queries))
     result = queries[name].run_for(call.spark, call.required("warehouse"), call.dates)
@@ -186,6 +204,7 @@ COMMANDS: dict[str, Callable[[Invocation], dict]] = {
     "specific": _specific,
     "per-property": _per_property,
     "backfill": _backfill,
+    "seed": _seed,
     "ingest": _ingest,
     "merge": _merge,
     "incremental": _incremental,
@@ -210,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--warehouse", help="the input tables")
     add("--output", help="where results are published")
     add("--event-store", help="loaded events; reports read them instead of the warehouse's")
+    add("--exports", help="raw JSON-lines export folders; reports read them instead of loaded events")
     add("--inbox", help="where export files arrive")
 
     add = parser.add_argument_group("registry", "the first that is given replaces the warehouse's").add_argument
@@ -222,8 +242,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--as-of", "--end", type=date.fromisoformat, help="the last day (default: today at the sites)")
     add("--months", type=int, default=DEFAULT_MONTHS_BACK, help="months to look back (default: %(default)s)")
     add("--start", type=date.fromisoformat, help="the first day, instead of --months")
-    add("--grain", type=Grain, choices=list(Grain), default=Grain.MONTH)
-    add("--format", choices=FILE_FORMATS, default="csv")
+    add("--grain", type=Grain, choices=list(Grain), default=Grain.MONTH, help="unless the command names one")
+    add("--format", choices=FILE_FORMATS, default="csv", help="default: %(default)s")
+    add("--rules", type=Rules.from_json, default=DEFAULT_RULES, help="a JSON object of business rules to change")
     return parser
 
 

@@ -12,6 +12,9 @@ from staylens.rules import Rules, Stage
 # prefix of the leading key, and ids differ in their first bytes while dataset names do not.
 USER = ("user_pseudo_id", "dataset")
 
+# One dataset's export of one day.
+SHARD = ("dataset", "table_suffix")
+
 # Labels for a missing source, medium and device.
 DIRECT_SOURCE = "(direct)"
 NO_MEDIUM = "(none)"

@@ -26,7 +26,8 @@ def _with_weekday_factor(days: DataFrame) -> DataFrame:
     own_weekday = Window.partitionBy("dataset", F.dayofweek("report_date"))
     mean_when_known = F.when(F.col("known").isNotNull(), F.avg("known").over(Window.partitionBy("dataset")))
     portfolio = (F.sum("known").over(weekday) + PRIOR_USERS) / (F.sum("mean").over(weekday) + PRIOR_USERS)
-    own = (F.sum("known").over(own_weekday) + F.col("portfolio") * PRIOR_USERS) / (F.sum("mean").over(own_weekday) + PRIOR_USERS)
+    own_users, own_mean = F.sum("known").over(own_weekday), F.sum("mean").over(own_weekday)
+    own = (own_users + F.col("portfolio") * PRIOR_USERS) / (own_mean + PRIOR_USERS)
     return (
         days.withColumn("mean", mean_when_known)
         .withColumn("portfolio", portfolio)
@@ -69,7 +70,8 @@ def forecast_daily_users(events: DataFrame, dates: DateRange, horizon_days: int
     cutoff = dates.end - timedelta(days=horizon_days)
     is_known = F.col("report_date").between(F.col("first_day"), F.lit(cutoff))
     days = daily_users(events, dates).where(F.col("first_day") <= cutoff)
-    shaped = _with_season_factor(_with_weekday_factor(days.withColumn("known", F.when(is_known, F.col("active_users")))))
+    history = days.withColumn("known", F.when(is_known, F.col("active_users")))
+    shaped = _with_season_factor(_with_weekday_factor(history))
 
     site = Window.partitionBy("dataset")
     shape = F.col("weekday") * F.col("season")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from staylens.functions.events import USER, has_user, in_stage, is_page_view, is_purchase
 from staylens.functions.params import param
-from staylens.functions.periods import follows_within
+from staylens.functions.periods import follows_within, time_slot
 from staylens.models.training import FEATURE_COUNT, fit_classifier, seen_before
-from staylens.operators.skew import HotKeys
 from staylens.rules import DEFAULT_RULES, Rules, Stage
 from staylens.runtime import checkpointed
 
@@ -21,9 +20,10 @@ FEATURES = ["dataset", "medium", "device", "is_member", "chose_plan", "log_page_
 
 def _opening_features(events: DataFrame, users: DataFrame, opening: timedelta, rules: Rules) -> DataFrame:
     """Describe each user by their early browsing. Booking forms are left out: they would give the answer away."""
-    browsing = events.where(has_user() & (is_page_view(rules) | in_stage(rules, Stage.FIRST_VISIT, Stage.PLAN_SELECTION)))
-    signals = browsing.select(
+    is_browsing = is_page_view(rules) | in_stage(rules, Stage.FIRST_VISIT, Stage.PLAN_SELECTION)
+    signals = events.where(has_user() & is_browsing).select(
         *USER,
+        time_slot(F.col("event_timestamp"), opening).alias("slot"),
         "event_timestamp",
         F.coalesce(param("medium"), "traffic_source.medium").alias("medium"),
         F.col("device.category").alias("device"),
@@ -31,9 +31,11 @@ def _opening_features(events: DataFrame, users: DataFrame, opening: timedelta, r
         in_stage(rules, Stage.PLAN_SELECTION).alias("chose_plan"),
         is_page_view(rules).alias("is_view"),
     )
+    # An opening lies within two slots of its own length. Joining on the slot spreads a crawler's other events.
+    first_slot = time_slot(F.col("arrived_at"), opening)
+    openings = users.select(*USER, "arrived_at", F.explode(F.array(first_slot, first_slot + 1)).alias("slot"))
     return (
-        HotKeys.of(browsing, USER)
-        .join(signals, users.select(*USER, "arrived_at"))
+        signals.join(openings, [*USER, "slot"])
         .where(follows_within(F.col("event_timestamp"), F.col("arrived_at"), opening))
         .groupBy(*USER)
         .agg(

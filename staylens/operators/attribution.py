@@ -1,4 +1,4 @@
-"""Crediting purchases to the channels that led to them, by fixed rules.
+"""Crediting purchases to the channels and plans that led to them, by fixed rules.
 
 A touch is an event whose own parameters name a source other than direct. Purchasers without a touch
 are credited to the direct channel, and events without an id are ignored.
@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.dates import micros
-from staylens.functions.events import DIRECT_CHANNEL, USER, has_user, is_purchase, is_touch, touch_channel
+from staylens.functions.events import DIRECT_CHANNEL, USER, has_user, in_stage, is_purchase, is_touch, touch_channel
 from staylens.functions.metrics import share
+from staylens.functions.params import param
 from staylens.functions.periods import follows_within
 from staylens.operators.conversion import count_conversions
 from staylens.operators.ordering import with_preceding
 from staylens.operators.skew import HotKeys
-from staylens.rules import DEFAULT_RULES, Rules
+from staylens.rules import DEFAULT_RULES, Rules, Stage
 from staylens.runtime import checkpointed
 
 CREDIT_HALF_LIFE = timedelta(days=7)
@@ -41,18 +42,25 @@ def first_purchases(moments: DataFrame) -> DataFrame:
     return moments.where("purchased").groupBy(*USER).agg(F.min("event_timestamp").alias("bought_at"))
 
 
+def _labelled_moments(rows: DataFrame, label: str) -> DataFrame:
+    """One row per user and instant, with the least label and whether the user bought."""
+    moments = rows.groupBy(*USER, "event_timestamp")
+    return checkpointed(moments.agg(F.min(label).alias(label), F.max("purchased").alias("purchased")))
+
+
+def _credit_latest(moments: DataFrame, label: str, rules: Rules) -> DataFrame:
+    """The purchases, with `credited`: the user's latest labelled moment within the conversion window, if any."""
+    labelled = F.when(F.col(label).isNotNull(), F.struct("event_timestamp", label))
+    purchases = with_preceding(moments, USER, (), labelled, "earlier").where("purchased")
+    latest = F.coalesce(labelled, "earlier")
+    is_recent = follows_within(F.col("event_timestamp"), latest["event_timestamp"], rules.conversion_window)
+    return purchases.withColumn("credited", F.when(is_recent, latest))
+
+
 def last_touch_attribution(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Credit each instant at which a user bought to their latest touch within the conversion window."""
-    moments = checkpointed(
-        _touches_and_purchases(events, rules)
-        .groupBy(*USER, "event_timestamp")
-        .agg(F.min("source_medium").alias("source_medium"), F.max("purchased").alias("purchased"))
-    )
-    touch = F.when(F.col("source_medium").isNotNull(), F.struct("event_timestamp", "source_medium"))
-    purchases = with_preceding(moments, USER, (), touch, "earlier_touch").where("purchased")
-    latest = F.coalesce(touch, "earlier_touch")
-    is_recent = follows_within(F.col("event_timestamp"), latest["event_timestamp"], rules.conversion_window)
-    return purchases.withColumn("credited", F.when(is_recent, latest)).select(
+    moments = _labelled_moments(_touches_and_purchases(events, rules), "source_medium")
+    return _credit_latest(moments, "source_medium", rules).select(
         "dataset",
         "user_pseudo_id",
         F.col("event_timestamp").alias("purchase_timestamp"),
@@ -61,6 +69,29 @@ def last_touch_attribution(events: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     )
 
 
+def plan_performance(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each stay plan, the users who selected it and those who then bought.
+
+    A purchase names no plan, so it is credited to the plan that its user selected last.
+    """
+    selects = in_stage(rules, Stage.PLAN_SELECTION)
+    steps = events.where(has_user() & (selects | is_purchase(rules))).select(
+        *USER,
+        "event_timestamp",
+        F.when(selects, param("item_id")).alias("item_id"),
+        is_purchase(rules).alias("purchased"),
+    )
+    purchases = _credit_latest(_labelled_moments(steps, "item_id"), "item_id", rules)
+    users = (
+        steps.selectExpr(*USER, "item_id", "false AS purchased")
+        .union(purchases.select(*USER, "credited.item_id", "purchased"))
+        .where("item_id IS NOT NULL")
+        .groupBy(*USER, "item_id")
+        .agg(F.max("purchased").alias("purchased"))
+    )
+    return count_conversions(users, "dataset", "item_id").withColumnRenamed("active_users", "total_users")
+
+
 def multi_touch_attribution(
     events: DataFrame, half_life: timedelta = CREDIT_HALF_LIFE, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -110,7 +141,10 @@ def conversion_paths(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     user_channels = (
         _classified(events, rules)
         .groupBy(*USER, "source_medium")
-        .agg(F.min("event_timestamp").alias("first_seen"), F.expr("min(if(purchased, event_timestamp, NULL)) AS bought_at"))
+        .agg(
+            F.min("event_timestamp").alias("first_seen"),
+            F.min(F.when(F.col("purchased"), F.col("event_timestamp"))).alias("bought_at"),
+        )
     )
     touch = F.when(F.col("source_medium").isNotNull(), F.struct("first_seen", "source_medium"))
     users = user_channels.groupBy(*USER).agg(

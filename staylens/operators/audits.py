@@ -21,6 +21,10 @@ from staylens.rules import DEFAULT_RULES, Rules, Stage
 REQUIRED_FIELDS = ("dataset_name", "dataset", "table_prefix")
 EXPECTED_DELAY_HOURS = 48
 
+# Where n users were expected, seeing none has a chance of about e^-n: 1 in 20 and 1 in 8,000 for these.
+SUSPECT_USERS = 3
+OUTAGE_USERS = 9
+
 
 def _utc_midnight(day: Column) -> Column:
     return F.unix_date(day).cast("long") * micros(timedelta(days=1))
@@ -70,7 +74,7 @@ def result_audit(
     found = events.groupBy("dataset", period_of(grain).alias("period")).agg(
         *(F.max(test).alias(name) for name, test in evidence.items())
     )
-    expected = enabled_entries(registry).select("ordinal", "dataset", F.explode(F.lit(dates.periods(grain))).alias("period"))
+    expected = enabled_entries(registry).withColumn("period", F.explode(F.lit(dates.periods(grain))))
     flags = expected.join(found, ["dataset", "period"], "left").fillna(False)
     return flags.select("ordinal", "period", *evidence, F.least(*evidence).alias("is_complete"))
 
@@ -159,6 +163,40 @@ def late_data_restatement(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     )
 
 
+def tag_outages(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Runs of days on which a site had users but none of them sent a funnel stage, as when its tag breaks.
+
+    `expected_users` is how many would have sent it at the site's usual rate. A run is listed as
+    "suspect" from `SUSPECT_USERS` on and as an "outage" from `OUTAGE_USERS` on. Days without any
+    users neither end a run nor count in it.
+    """
+    reached = F.array(*(F.max(in_stage(rules, stage)) for stage in Stage))
+    senders = F.array(*(F.count_if(F.col("reached")[stage - 1]) for stage in Stage))
+    days = (
+        events.where(has_user())
+        .groupBy(*USER, "event_date")
+        .agg(reached.alias("reached"))
+        .groupBy("dataset", to_day().alias("day"))
+        .agg(F.count("*").alias("users"), senders.alias("by_stage"))
+        .selectExpr("dataset", "day", "users", "posexplode(by_stage) AS (index, senders)")
+    )
+    tag = Window.partitionBy("dataset", "index")
+    usual_rate = F.sum("senders").over(tag) / F.sum("users").over(tag)
+    runs = (
+        days.withColumns({"usual_rate": usual_rate, "sent_so_far": F.sum("senders").over(tag.orderBy("day"))})
+        .where("senders = 0")
+        .groupBy("dataset", F.expr("index + 1 AS stage"), "sent_so_far")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("silent_days"),
+            (F.sum("users") * F.max("usual_rate")).alias("expected_users"),
+        )
+    )
+    verdict = F.when(F.col("expected_users") >= OUTAGE_USERS, "outage").otherwise("suspect")
+    return runs.where(F.col("expected_users") >= SUSPECT_USERS).withColumn("verdict", verdict).drop("sent_so_far")
+
+
 def event_name_audit(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every event name in use, with its funnel `stage` or else the `near_stage` that it just misses.
 

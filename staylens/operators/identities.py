@@ -20,7 +20,9 @@ def stitch_identities(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     logins = checkpointed(
         events.where(has_user()).groupBy(*USER, "user_id").agg(F.max(is_purchase(rules)).alias("purchased"))
     )
-    users = checkpointed(logins.groupBy(*USER).agg(F.min("user_id").alias("node"), F.max("purchased").alias("purchased")))
+    users = checkpointed(
+        logins.groupBy(*USER).agg(F.min("user_id").alias("node"), F.max("purchased").alias("purchased"))
+    )
     members = users.where("node IS NOT NULL")
     links = (
         HotKeys.of(logins, USER)

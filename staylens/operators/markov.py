@@ -33,6 +33,7 @@ BOUGHT = "bought"
 MEDIUM_PREFIX = "medium:"
 
 CELL = ["dataset", "origin", "target"]
+_MATRIX_SCHEMA = "dataset string, origin string, target string, value double"
 
 
 def _count_steps(events: DataFrame, rules: Rules) -> DataFrame:
@@ -91,7 +92,7 @@ def _dense_visits(identity: DataFrame, chain: DataFrame) -> DataFrame:
         return pd.DataFrame({"dataset": cells["dataset"].iloc[0], **found})
 
     cells = _summed(identity.withColumn("value", F.lit(0.0)).union(chain))
-    return cells.groupBy("dataset").applyInPandas(sum_walks, "dataset string, origin string, target string, value double")
+    return cells.groupBy("dataset").applyInPandas(sum_walks, _MATRIX_SCHEMA)
 
 
 def _expected_visits(states: DataFrame, chain: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_preceding(rows: DataFrame, keys: Sequence[str], ties: Sequence[str | Column], value: Column, name: str) -> DataFrame:
+def with_preceding(
+    rows: DataFrame, keys: Sequence[str], ties: Sequence[str | Column], value: Column, name: str
+) -> DataFrame:
     """Add column `name`: the last non-null `value` among the earlier rows of the same key.
 
     Rows are ordered by `event_timestamp`, then by `ties`. With a value on every row this is `lag`;

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.dates import Grain
-from staylens.functions.params import PARAM_KEYS, param
+from staylens.functions.params import PARAM_KEYS, PARAMS, param
 from staylens.functions.periods import period_of
 from staylens.operators.scope import per_entry
 
@@ -29,14 +29,14 @@ def extract_event_params(events: DataFrame, registry: DataFrame, keys: Sequence[
 def explode_event_params(events: DataFrame) -> DataFrame:
     """One row per parameter entry. Events without parameters give none."""
     event = ("dataset", "event_timestamp", "event_name", "user_pseudo_id")
-    entries = events.select(*event, F.posexplode("event_params").alias("param_index", "entry"))
+    entries = events.select(*event, F.posexplode(PARAMS).alias("param_index", "entry"))
     return entries.select(*event, "param_index", F.col("entry.key").alias("param_key"), "entry.value.*")
 
 
 def event_param_catalog(events: DataFrame) -> DataFrame:
     """For each dataset, event name and parameter key: how often it is sent and with which value types."""
     entries = events.select(
-        "dataset", "event_name", F.col(PARAM_KEYS).alias("keys"), F.posexplode_outer("event_params").alias("index", "entry")
+        "dataset", "event_name", F.col(PARAM_KEYS).alias("keys"), F.posexplode_outer(PARAMS).alias("index", "entry")
     )
     key = F.col("entry.key")
     # Every event has exactly one row that opens it, even without parameters, so one pass gives the totals too.

@@ -23,7 +23,7 @@ ADVICE = {
     "tier": "CVR in %1$s is %2$s, under the %3$s floor: review prices, availability and the booking path.",
     "trend": "CVR fell to %2$s in %1$s from %3$s: check what changed on the site and in its campaigns.",
     "funnel": "%1$s is %2$s against %3$s at the other properties: simplify this step and check its tag.",
-    "channel": "Visitors from %1$s convert at %2$s against %3$s from other channels: review targeting and landing pages.",
+    "channel": "%1$s converts at %2$s against %3$s for the other channels: review its targeting and landing pages.",
     "on_track": "Nothing lags by more than chance explains: keep the current course.",
     "no_data": "No events arrived in the range: check the dataset and its export.",
 }
@@ -95,7 +95,8 @@ def _channel_comparisons(traffic: DataFrame) -> DataFrame:
 
 def _findings(comparisons: DataFrame, min_z_score: float) -> DataFrame:
     """Each dataset's costliest significant shortfall per topic. A benchmark without trials is a fixed target."""
-    pooled = F.expr("coalesce(try_divide(successes + benchmark * benchmark_trials, trials + benchmark_trials), benchmark)")
+    both_together = F.expr("try_divide(successes + benchmark * benchmark_trials, trials + benchmark_trials)")
+    pooled = F.coalesce(both_together, "benchmark")
     variance = pooled * (1 - pooled) * F.expr("try_divide(1, trials) + zeroifnull(try_divide(1, benchmark_trials))")
     shortfall = F.col("benchmark") - F.col("observed")
     costliest_first = Window.partitionBy("dataset", "topic").orderBy(F.desc("bookings_at_stake"), "subject")
@@ -123,7 +124,11 @@ def recommendations(
     before), "funnel" (a step against the other properties) and "channel" (a channel against the
     property's others). An entry without a finding is "on_track", or has "no_data".
     """
-    comparisons = [*_latest_period_comparisons(conversion, rules), _step_comparisons(funnel), _channel_comparisons(traffic)]
+    comparisons = [
+        *_latest_period_comparisons(conversion, rules),
+        _step_comparisons(funnel),
+        _channel_comparisons(traffic),
+    ]
     fallback = F.when(F.col("latest_period").isNull(), "no_data").otherwise("on_track")
     advised = (
         enabled_entries(registry)

@@ -75,5 +75,9 @@ def cvr_trend_fit(monthly_conversion: DataFrame, target_month: date) -> DataFram
         F.count("*").alias("month_count"), F.try_divide(covariance, variance).alias("slope")
     )
     return lines.where(F.col("month_count") >= MIN_TREND_MONTHS).selectExpr(
-        "dataset", "month_count", "slope", "mean_cvr", "least(1, greatest(0, mean_cvr - slope * mean_x)) AS projected_cvr"
+        "dataset",
+        "month_count",
+        "slope",
+        "mean_cvr",
+        "least(1, greatest(0, mean_cvr - slope * mean_x)) AS projected_cvr",
     )

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.dates import DateRange
-from staylens.functions.events import is_purchase
+from staylens.functions.events import SHARD, is_purchase
 from staylens.functions.periods import is_real_day
 from staylens.operators.conversion import count_conversions
 from staylens.operators.scope import enabled_entries
+from staylens.operators.shards import newest_exports
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import concurrently, stored
-from staylens.sources.event_store import SHARD, EventStore
+from staylens.sources.event_store import EventStore
 from staylens.sources.exports import decode_lines, read_export_folders, with_table_suffix
 from staylens.sources.releases import REPLACED
 
@@ -59,6 +60,11 @@ def check_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
     return decode_lines(with_table_suffix(lines, registry)).withColumn("status", status)
 
 
+def loadable_events(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """The events that `ingest_lines` would store, without storing them."""
+    return check_lines(lines, registry).where("status = 'loaded'").drop("shard_name", "payload", "is_json", "status")
+
+
 def ingest_lines(store: EventStore, lines: DataFrame, registry: DataFrame) -> None:
     """Load the lines that the store has not seen yet, and quarantine the bad ones with payload and reason.
 
@@ -103,11 +109,11 @@ def line_statuses(store: EventStore) -> DataFrame:
 def merge_restated_shards(store: EventStore, restated: DataFrame) -> None:
     """Let the newest re-export of each shard replace the stored shard whole, or add it.
 
-    The rows of one re-export share an `exported_at`. A re-export that is no newer than one already
-    merged is ignored, so merging the same rows again changes nothing.
+    A re-export that is no newer than one already merged is ignored, so merging the same rows again
+    changes nothing.
     """
     releases, shard = store.releases, list(SHARD)
-    newest = restated.groupBy(*shard).agg(F.max("exported_at").alias("exported_at"))
+    newest = newest_exports(restated)
     if releases.ids(REPLACED):
         merged = releases.history(REPLACED).groupBy(*shard).agg(F.max("exported_at").alias("merged_at"))
         is_newer = "merged_at IS NULL OR merged_at < exported_at"

@@ -13,12 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.metrics import percent_or_zero
-from staylens.operators.census import HEADCOUNTS, condensed
-from staylens.operators.conversion import conversion_rate
-from staylens.operators.funnel import STAGE_COUNTS, STAGE_FLAGS, STEP_RATES, booking_funnel
+from staylens.operators.funnel import STAGE_COUNTS, STEP_RATES
 from staylens.operators.scope import enabled_entries, named_entries, per_entry
-from staylens.plans.runs import Outcome, ReportRun
-from staylens.runtime import stored
+from staylens.plans.runs import Outcome, ReportRun, conversion_and_funnel
 from staylens.sources.releases import REPLACED, Releases
 
 log = logging.getLogger(__name__)
@@ -113,10 +110,7 @@ class PropertyReports:
 
 def write_per_property(run: ReportRun) -> PropertyReports:
     """Publish a CVR report and a funnel report of its own for each enabled entry with events."""
-    traits = ("dataset", "period", "purchased", *STAGE_FLAGS)
-    census = stored(condensed(run.census().select(*traits, *HEADCOUNTS)), "census")
-    cvr = per_entry(conversion_rate(census), run.registry)
-    funnel = per_entry(booking_funnel(census), run.registry)
+    cvr, funnel = (per_entry(figures, run.registry) for figures in conversion_and_funnel(run.census()))
     reports = {
         "cvr": cvr.select(*ENTRY, "period", "active_users", "purchase_users", percent_or_zero("cvr")),
         "funnel": funnel.select(*ENTRY, "period", *STAGE_COUNTS, *map(percent_or_zero, STEP_RATES)),

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from staylens.dates import DateRange, Grain
 from staylens.operators.audience import STANDARD_DIMENSIONS, audience_breakdown, with_dimensions
-from staylens.operators.census import condensed, take_census
+from staylens.operators.census import HEADCOUNTS, condensed, take_census
 from staylens.operators.channels import traffic_sources
-from staylens.operators.conversion import conversion_series
-from staylens.operators.funnel import booking_funnel
+from staylens.operators.conversion import conversion_rate, conversion_series
+from staylens.operators.funnel import STAGE_FLAGS, booking_funnel
 from staylens.operators.scope import reporting_events
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import stored
@@ -71,6 +71,12 @@ class Analyses:
         return self.census.isEmpty()
 
 
+def conversion_and_funnel(census: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two analyses that need no event parameters, from one pass that leaves those unread."""
+    counts = stored(condensed(census.select("dataset", "period", "purchased", *STAGE_FLAGS, *HEADCOUNTS)), "census")
+    return conversion_rate(counts), booking_funnel(counts)
+
+
 @dataclass(frozen=True)
 class Outcome:
     """What a run published. `release` is None if there was nothing to publish."""
@@ -80,6 +86,10 @@ class Outcome:
     reports: Mapping[str, DataFrame]
     problems: Sequence[str] = ()
 
+    def locations(self) -> dict[str, str]:
+        """The folder of each report that this run published."""
+        return {name: self.releases.location(name, self.release) for name in self.reports if self.release}
+
     def read(self, report: str) -> DataFrame:
         """Read one of this run's reports back from storage; it has no rows if nothing was published."""
         if self.release is None:

@@ -1,15 +1,16 @@
-"""Crediting purchases to channels."""
+"""Crediting purchases to channels and plans."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.dates import DateRange
 from staylens.operators import attribution, markov
 from staylens.queries.inputs import LAST_YEAR, events_in
-from staylens.queries.shared_sql import BY_USER, HOUR, SCOPED
+from staylens.queries.shared_sql import BY_USER, HOUR, SCOPED, param_sql
 
 TOUCHES = """
 touches AS (
-    SELECT DISTINCT dataset, user_pseudo_id, event_timestamp AS touched_at, source || ' / ' || coalesce(medium, '(none)') AS label
+    SELECT DISTINCT dataset, user_pseudo_id, event_timestamp AS touched_at,
+        source || ' / ' || coalesce(medium, '(none)') AS label
     FROM known WHERE source <> '(direct)'
 )"""
 
@@ -25,7 +26,9 @@ def last_touch_attribution(spark: SparkSession, folder: str, dates: DateRange =
 
 LAST_TOUCH_ATTRIBUTION_SQL = f"""
 WITH {SCOPED}, {TOUCHES},
-purchases AS (SELECT DISTINCT dataset, user_pseudo_id, event_timestamp AS bought_at FROM known WHERE event_name = 'purchase')
+purchases AS (
+    SELECT DISTINCT dataset, user_pseudo_id, event_timestamp AS bought_at FROM known WHERE event_name = 'purchase'
+)
 SELECT dataset, user_pseudo_id, bought_at AS purchase_timestamp,
     coalesce(label, '(direct) / (none)') AS source_medium, touched_at AS touch_timestamp
 FROM (SELECT purchases.*, touched_at, label FROM purchases LEFT JOIN touches ON {RECENT_TOUCH})
@@ -45,7 +48,9 @@ weighted AS (
         coalesce(pow(0.5, (bought_at - touched_at) / {HOUR} / 168), 1) AS weight
     FROM first_purchases AS purchases LEFT JOIN touches ON {RECENT_TOUCH}
 ),
-credits AS (SELECT *, 1 / count(*) OVER ({BY_USER}) AS linear, weight / sum(weight) OVER ({BY_USER}) AS decay FROM weighted)
+credits AS (
+    SELECT *, 1 / count(*) OVER ({BY_USER}) AS linear, weight / sum(weight) OVER ({BY_USER}) AS decay FROM weighted
+)
 SELECT dataset, source_medium, count(DISTINCT user_pseudo_id) AS assisted_users,
     sum(linear) AS linear_credit, sum(decay) AS decay_credit
 FROM credits GROUP BY ALL
@@ -64,10 +69,13 @@ steps AS (
     FROM touches LEFT JOIN first_purchases USING (dataset, user_pseudo_id)
     WHERE bought_at IS NULL OR touched_at <= bought_at GROUP BY ALL
 ),
-paths AS (SELECT dataset, user_pseudo_id, string_agg(label, ' > ' ORDER BY first_seen, label) AS path FROM steps GROUP BY ALL)
+paths AS (
+    SELECT dataset, user_pseudo_id, string_agg(label, ' > ' ORDER BY first_seen, label) AS path FROM steps GROUP BY ALL
+)
 SELECT dataset, coalesce(path, '(direct) / (none)') AS channel_path, count(*) AS total_users,
     count(bought_at) AS purchase_users, count(bought_at) / count(*) AS cvr
-FROM first_touches LEFT JOIN paths USING (dataset, user_pseudo_id) LEFT JOIN first_purchases USING (dataset, user_pseudo_id)
+FROM first_touches
+LEFT JOIN paths USING (dataset, user_pseudo_id) LEFT JOIN first_purchases USING (dataset, user_pseudo_id)
 GROUP BY ALL
 """
 
@@ -75,3 +83,26 @@ GROUP BY ALL
 def markov_attribution(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """How much of each property's chance of a purchase would be lost without each medium."""
     return markov.markov_attribution(events_in(spark, folder, dates))
+
+
+def plan_performance(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+    """Which stay plans are selected, and which of them are then booked."""
+    return attribution.plan_performance(events_in(spark, folder, dates))
+
+
+PLAN_PERFORMANCE_SQL = f"""
+WITH {SCOPED},
+selections AS (
+    SELECT dataset, user_pseudo_id, event_timestamp AS selected_at, {param_sql("item_id")} AS item_id
+    FROM known WHERE stage = 2 AND item_id IS NOT NULL
+),
+booked AS (
+    SELECT dataset, user_pseudo_id, item_id, true AS bought
+    FROM known JOIN selections USING (dataset, user_pseudo_id)
+    WHERE event_name = 'purchase' AND selected_at BETWEEN event_timestamp - 720 * {HOUR} AND event_timestamp
+    QUALIFY row_number() OVER ({BY_USER}, event_timestamp ORDER BY selected_at DESC, item_id) = 1
+)
+SELECT dataset, item_id, count(DISTINCT user_pseudo_id) AS total_users,
+    count(DISTINCT user_pseudo_id) FILTER (bought) AS purchase_users, purchase_users / total_users AS cvr
+FROM selections LEFT JOIN booked USING (dataset, user_pseudo_id, item_id) GROUP BY dataset, item_id
+"""

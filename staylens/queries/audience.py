@@ -12,7 +12,8 @@ profiles AS (
     SELECT dataset, period, user_pseudo_id,
         max(entry.value.string_value) FILTER (entry.key = 'age') AS age_group,
         max(entry.value.string_value) FILTER (entry.key = 'gender') AS gender,
-        max(geo.city) AS city, max(device.category) AS device_category, max((event_name = 'purchase')::INT) AS has_purchase
+        max(geo.city) AS city, max(device.category) AS device_category,
+        max((event_name = 'purchase')::INT) AS has_purchase
     FROM (SELECT *, unnest(event_params) AS entry FROM scoped) GROUP BY ALL
 ),
 attributes AS (
@@ -70,7 +71,8 @@ members AS (
     SELECT dataset, user_id, bool_or(event_name = 'purchase') AS bought, count(*) OVER (PARTITION BY dataset) AS size
     FROM scoped WHERE user_id IS NOT NULL GROUP BY dataset, user_id
 )
-SELECT a.dataset AS dataset_a, b.dataset AS dataset_b, a.size AS members_a, b.size AS members_b, count(*) AS shared_members,
+SELECT a.dataset AS dataset_a, b.dataset AS dataset_b, a.size AS members_a, b.size AS members_b,
+    count(*) AS shared_members,
     count(*) FILTER (a.bought AND b.bought) AS shared_purchasers, count(*) / (a.size + b.size - count(*)) AS jaccard
 FROM members AS a JOIN members AS b ON a.user_id = b.user_id AND a.dataset < b.dataset
 GROUP BY a.dataset, b.dataset, a.size, b.size
@@ -92,10 +94,12 @@ links AS (
 reach AS (
     SELECT dataset, user_pseudo_id, user_pseudo_id AS reached_from FROM logins
     UNION
-    SELECT dataset, linked_id, reached_from FROM reach JOIN links USING (dataset, user_pseudo_id) WHERE reached_from < linked_id
+    SELECT dataset, linked_id, reached_from
+    FROM reach JOIN links USING (dataset, user_pseudo_id) WHERE reached_from < linked_id
 ),
 persons AS (SELECT dataset, user_pseudo_id, min(reached_from) AS person_id FROM reach GROUP BY ALL)
-SELECT dataset, user_pseudo_id, person_id, count(*) OVER person AS person_size, count(bought_at) OVER person > 0 AS person_purchased
+SELECT dataset, user_pseudo_id, person_id, count(*) OVER person AS person_size,
+    count(bought_at) OVER person > 0 AS person_purchased
 FROM persons LEFT JOIN first_purchases USING (dataset, user_pseudo_id)
 WINDOW person AS (PARTITION BY dataset, person_id)
 """

@@ -3,13 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.dates import DateRange
-from staylens.operators import audits, parameters
-from staylens.queries.inputs import LAST_YEAR, events_in, registry_in
-from staylens.queries.shared_sql import CONVERSION_COLUMNS, HOUR, IN_RANGE, IS_ENABLED, SCOPED, USERS, real_day_sql
+from staylens.operators import audits, parameters, shards
+from staylens.operators.scope import reporting_events
 from staylens.queries.audience import AUDIENCE
 from staylens.queries.channels import TRAFFIC
 from staylens.queries.conversion import CONVERSION_SERIES
+from staylens.queries.exports import NEWEST_EXPORTS
 from staylens.queries.funnel import FUNNEL
+from staylens.queries.inputs import LAST_YEAR, events_in, registry_in
+from staylens.queries.shared_sql import (
+    CONVERSION_COLUMNS,
+    HOUR,
+    IN_RANGE,
+    IS_ENABLED,
+    SCOPED,
+    USERS,
+    real_day_sql,
+    scoped_sql,
+)
 from staylens.queries.users import CALENDAR
 from staylens.sources.warehouse import Warehouse
 
@@ -21,7 +32,9 @@ def source_audit(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR)
 
 
 SOURCE_AUDIT_SQL = f"""
-WITH exports AS (SELECT *, list_transform(event_params, lambda entry: entry.key) AS keys FROM web_events WHERE {IN_RANGE})
+WITH exports AS (
+    SELECT *, list_transform(event_params, lambda entry: entry.key) AS keys FROM web_events WHERE {IN_RANGE}
+)
 SELECT ordinal, dataset_name, enabled IS TRUE AS enabled,
     (3 - list_count([nullif(dataset_name, ''), nullif(dataset, ''), nullif(table_prefix, '')]))::INT AS missing_fields,
     dataset_name <> '' IS TRUE AND count(*) OVER (PARTITION BY dataset_name) > 1 AS duplicate_name,
@@ -92,7 +105,8 @@ shards AS (
         count(*) FILTER ({real_day_sql("event_date")} AND event_date < table_suffix) AS late
     FROM exports GROUP BY ALL
 )
-SELECT dataset, strftime(day, '%Y-%m') AS period, count(*) AS shard_count, count(*) FILTER (delay > 48) AS overdue_shards,
+SELECT dataset, strftime(day, '%Y-%m') AS period, count(*) AS shard_count,
+    count(*) FILTER (delay > 48) AS overdue_shards,
     median(delay) AS median_delay_hours, max(delay) AS max_delay_hours,
     sum(stragglers)::BIGINT AS straggler_rows, sum(late)::BIGINT AS late_rows
 FROM shards GROUP BY ALL
@@ -115,6 +129,54 @@ GROUP BY dataset, period
 """
 
 
+def restatement_impact(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+    """How each month's figures would change if the re-exported shards were merged."""
+    warehouse = Warehouse(spark, folder)
+    versions = shards.before_and_after(warehouse.events(), warehouse.restated_events())
+    return shards.restatement_impact(reporting_events(versions, warehouse.registry(), dates))
+
+
+RESTATEMENT_IMPACT_SQL = f"""
+WITH {NEWEST_EXPORTS},
+versions AS (
+    SELECT *, 'kept' AS fate FROM web_events ANTI JOIN newest USING (dataset, table_suffix)
+    UNION ALL SELECT *, 'removed' FROM web_events SEMI JOIN newest USING (dataset, table_suffix)
+    UNION ALL SELECT *, 'added' FROM newest
+),
+{scoped_sql(events="versions")}
+SELECT dataset, period,
+    {USERS} FILTER (fate <> 'added') AS active_users_before,
+    {USERS} FILTER (fate <> 'added' AND event_name = 'purchase') AS purchase_users_before,
+    {USERS} FILTER (fate <> 'removed') AS active_users_after,
+    {USERS} FILTER (fate <> 'removed' AND event_name = 'purchase') AS purchase_users_after,
+    purchase_users_before / nullif(active_users_before, 0) AS cvr_before,
+    purchase_users_after / nullif(active_users_after, 0) AS cvr_after
+FROM scoped GROUP BY dataset, period HAVING bool_or(fate <> 'kept')
+"""
+
+
+def tag_outages(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+    """The stretches of days in which a booking stage went silent although the property had visitors."""
+    return audits.tag_outages(events_in(spark, folder, dates))
+
+
+TAG_OUTAGES_SQL = f"""
+WITH {SCOPED},
+days AS (
+    SELECT dataset, tag, day, {USERS} AS users, {USERS} FILTER (stage = tag) AS senders
+    FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS tag FROM known) GROUP BY ALL
+),
+marked AS (
+    SELECT *, sum(senders) OVER whole / sum(users) OVER whole AS usual_rate,
+        max(day) FILTER (senders > 0) OVER (PARTITION BY dataset, tag ORDER BY day) AS last_heard
+    FROM days WINDOW whole AS (PARTITION BY dataset, tag)
+)
+SELECT dataset, tag AS stage, min(day) AS first_day, max(day) AS last_day, count(*) AS silent_days,
+    sum(users) * usual_rate AS expected_users, if(expected_users >= 9, 'outage', 'suspect') AS verdict
+FROM marked WHERE senders = 0 GROUP BY dataset, tag, usual_rate, last_heard HAVING expected_users >= 3
+"""
+
+
 def event_name_audit(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """Each property's event names, with the misspelt ones that the funnel misses."""
     return audits.event_name_audit(events_in(spark, folder, dates))
@@ -127,7 +189,9 @@ def event_param_catalog(spark: SparkSession, folder: str, dates: DateRange = LAS
 
 EVENT_PARAM_CATALOG_SQL = f"""
 WITH {SCOPED},
-numbered AS (SELECT *, row_number() OVER () AS event_no, count(*) OVER (PARTITION BY dataset, event_name) AS total FROM scoped)
+numbered AS (
+    SELECT *, row_number() OVER () AS event_no, count(*) OVER (PARTITION BY dataset, event_name) AS total FROM scoped
+)
 SELECT dataset, event_name, entry.key AS param_key, count(*) AS entry_count, count(DISTINCT event_no) AS event_count,
     count(DISTINCT event_no) / max(total) AS coverage, count(entry.value.string_value) AS string_entries,
     count(entry.value.int_value) AS int_entries, count(entry.value.double_value) AS double_entries,

@@ -23,7 +23,21 @@ from staylens.queries import (
     users,
 )
 
-_MODULES = (conversion, funnel, channels, attribution, audience, users, browsing, reports, runs, exports, audits, live, estimates)
+_MODULES = (
+    conversion,
+    funnel,
+    channels,
+    attribution,
+    audience,
+    users,
+    browsing,
+    reports,
+    runs,
+    exports,
+    audits,
+    live,
+    estimates,
+)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,8 @@ from staylens.operators import channels
 from staylens.queries.inputs import LAST_YEAR, census_in, events_in
 from staylens.queries.shared_sql import HOUR, PURCHASERS, SCOPED, USERS, param_sql
 
+EVENT_COLUMNS = ("dataset", "event_date", "event_timestamp", "event_name", "user_pseudo_id")
+
 TRAFFIC = f"""
 traffic AS (
     SELECT *, purchase_users / nullif(total_users, 0) AS cvr_by_source,
@@ -37,16 +39,28 @@ FIRST_TOUCH_SQL = f"WITH {SCOPED} SELECT * FROM first_touches"
 
 def attach_first_touch(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """Every event, labelled with its user's channel and ad status."""
-    return channels.attach_first_touch(events_in(spark, folder, dates)).select(
-        "dataset", "event_date", "event_timestamp", "event_name", "user_pseudo_id", "source_medium", "is_ad_user"
-    )
+    labelled = channels.attach_first_touch(events_in(spark, folder, dates))
+    return labelled.select(*EVENT_COLUMNS, "source_medium", "is_ad_user")
 
 
 ATTACH_FIRST_TOUCH_SQL = f"""
 WITH {SCOPED}
 SELECT dataset, event_date, event_timestamp, event_name, user_pseudo_id,
     coalesce(source_medium, '(direct) / (none)') AS source_medium, is_ad_user IS TRUE AS is_ad_user
-FROM scoped LEFT JOIN first_touches USING (dataset, user_pseudo_id) LEFT JOIN acquisitions USING (dataset, user_pseudo_id)
+FROM scoped
+LEFT JOIN first_touches USING (dataset, user_pseudo_id) LEFT JOIN acquisitions USING (dataset, user_pseudo_id)
+"""
+
+
+def exclude_ad_users(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+    """The events that remain without the users whom display ads brought in."""
+    return channels.exclude_ad_users(events_in(spark, folder, dates)).select(*EVENT_COLUMNS)
+
+
+EXCLUDE_AD_USERS_SQL = f"""
+WITH {SCOPED}
+SELECT dataset, event_date, event_timestamp, event_name, user_pseudo_id
+FROM scoped LEFT JOIN acquisitions USING (dataset, user_pseudo_id) WHERE is_ad_user IS NOT TRUE
 """
 
 

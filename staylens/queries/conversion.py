@@ -30,7 +30,8 @@ series AS (SELECT * FROM conversion LEFT JOIN without_ads USING (dataset, period
 latest AS (
     SELECT dataset, period AS latest_period, coalesce(cvr, 0) AS latest_cvr, active_users AS latest_users,
         purchase_users AS latest_conversions,
-        CASE WHEN latest_cvr > 0.05 THEN 'High' WHEN latest_cvr < 0.02 THEN 'Low' ELSE 'Average' END AS performance_rank,
+        CASE WHEN latest_cvr > 0.05 THEN 'High' WHEN latest_cvr < 0.02 THEN 'Low' ELSE 'Average' END
+            AS performance_rank,
         change_rate
     FROM conversion QUALIFY period = max(period) OVER (PARTITION BY dataset)
 )"""
@@ -49,7 +50,9 @@ def conversion_rate_no_ads(spark: SparkSession, folder: str, dates: DateRange =
     return conversion.conversion_rate_no_ads(census_in(spark, folder, dates))
 
 
-CONVERSION_RATE_NO_ADS_SQL = f"WITH {SCOPED}, {CONVERSION_SERIES} SELECT * EXCLUDE (no_ads_change_rate) FROM without_ads"
+CONVERSION_RATE_NO_ADS_SQL = f"""
+WITH {SCOPED}, {CONVERSION_SERIES} SELECT * EXCLUDE (no_ads_change_rate) FROM without_ads
+"""
 
 
 def period_change(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
@@ -108,7 +111,8 @@ counts AS (
 )
 SELECT * EXCLUDE (p), ad_purchase_users / nullif(ad_users, 0) AS ad_cvr,
     other_purchase_users / nullif(other_users, 0) AS other_cvr,
-    CASE WHEN p > 0 AND p < 1 THEN (ad_cvr - other_cvr) / sqrt(p * (1 - p) * (1 / ad_users + 1 / other_users)) END AS z_score
+    CASE WHEN p > 0 AND p < 1 THEN (ad_cvr - other_cvr) / sqrt(p * (1 - p) * (1 / ad_users + 1 / other_users)) END
+        AS z_score
 FROM counts
 """
 
@@ -124,7 +128,8 @@ bots AS (
     SELECT DISTINCT dataset, user_pseudo_id, true AS bot
     FROM known GROUP BY dataset, user_pseudo_id, event_date HAVING count(*) > 100
 )
-SELECT dataset, period, {USERS} FILTER (bot) AS bot_users, count(bot) AS bot_rows, count(bot) / count(*) AS bot_row_share,
+SELECT dataset, period, {USERS} FILTER (bot) AS bot_users, count(bot) AS bot_rows,
+    count(bot) / count(*) AS bot_row_share,
     {USERS} FILTER (bot IS NULL) AS human_users,
     {USERS} FILTER (bot IS NULL AND event_name = 'purchase') AS human_purchase_users,
     human_purchase_users / nullif(human_users, 0) AS human_cvr
@@ -142,7 +147,8 @@ WITH {SCOPED},
 cells AS (
     SELECT grouping(dataset, period, category)::INT AS rollup_level, dataset, period, category, {CONVERSION_COLUMNS}
     FROM (
-        SELECT * REPLACE ((dataset, user_pseudo_id) AS user_pseudo_id), coalesce(device.category, '(not set)') AS category
+        SELECT * REPLACE ((dataset, user_pseudo_id) AS user_pseudo_id),
+            coalesce(device.category, '(not set)') AS category
         FROM known
     )
     GROUP BY CUBE (dataset, period, category) HAVING count(*) > 0
@@ -161,7 +167,8 @@ def cvr_trend_fit(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR
 CVR_TREND_FIT_SQL = f"""
 WITH {SCOPED},
 users AS (
-    SELECT dataset, user_pseudo_id, datediff('month', DATE '2024-01-01', day) AS x, {PURCHASERS} AS y FROM known GROUP BY ALL
+    SELECT dataset, user_pseudo_id, datediff('month', DATE '2024-01-01', day) AS x, {PURCHASERS} AS y
+    FROM known GROUP BY ALL
 )
 SELECT dataset, count(DISTINCT x) AS month_count, regr_slope(y, x) AS slope, avg(y) AS mean_cvr,
     least(1, greatest(0, regr_intercept(y, x) + 13 * regr_slope(y, x))) AS projected_cvr

@@ -19,7 +19,9 @@ def approx_conversion_rate(spark: SparkSession, folder: str, dates: DateRange =
     return sketches.approx_conversion_rate(events_in(spark, folder, dates))
 
 
-def user_sketch_rollup(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None) -> DataFrame:
+def user_sketch_rollup(
+    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None
+) -> DataFrame:
     """Store the range's daily user sketches, then estimate users for all periods from the stored sketches alone."""
     releases = Releases(spark, f"{output_folder(spark, output)}/sketches")
     releases.publish({"days": sketches.daily_user_sketches(events_in(spark, folder, dates))})

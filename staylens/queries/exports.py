@@ -8,10 +8,22 @@ from pyspark.sql import functions as F
 from staylens.dates import DateRange
 from staylens.functions.params import param_count
 from staylens.operators import parameters
-from staylens.operators.scope import single_shard
+from staylens.operators.census import take_census
+from staylens.operators.conversion import conversion_rate
+from staylens.operators.scope import reporting_events, single_shard
+from staylens.operators.shards import union_exports, with_intraday_stand_ins
 from staylens.plans import loading
 from staylens.queries.inputs import LAST_YEAR, events_in, output_folder, registry_in
-from staylens.queries.shared_sql import IS_ENABLED, PURCHASERS, SCOPED, USERS, param_sql, real_day_sql
+from staylens.queries.shared_sql import (
+    CONVERSION_COLUMNS,
+    IS_ENABLED,
+    PURCHASERS,
+    SCOPED,
+    USERS,
+    param_sql,
+    real_day_sql,
+    scoped_sql,
+)
 from staylens.runtime import scratch_folder
 from staylens.sources.event_store import EventStore
 from staylens.sources.exports import write_export_folders
@@ -22,7 +34,8 @@ INSPECTED_DAY = date(2024, 8, 17)
 PENDING_DAYS = DateRange(date(2025, 1, 30), date(2025, 2, 10))
 
 EVENT_LISTING = """
-    dataset, event_date, event_timestamp, event_name, user_pseudo_id, coalesce(len(event_params), 0)::INT AS param_count"""
+    dataset, event_date, event_timestamp, event_name, user_pseudo_id,
+    coalesce(len(event_params), 0)::INT AS param_count"""
 
 CLAIMED_LINES = """
 lines AS (
@@ -35,6 +48,34 @@ claims AS (
     FROM export_lines JOIN property_registry USING (dataset) WHERE enabled AND starts_with(shard_name, table_prefix)
 )"""
 
+CHECKED_LINES = f"""
+first_claims AS (SELECT line_id, arg_min(table_suffix, ordinal) AS table_suffix FROM claims GROUP BY ALL),
+decoded AS (
+    SELECT line_id, event, table_suffix, event ->> 'event_date' AS event_date,
+        try_cast(regexp_extract(event ->> 'event_timestamp', '^-?[0-9]+$') AS BIGINT) AS event_timestamp,
+        event_name, user_pseudo_id, coalesce(json_array_length(event, '$.event_params'), 0)::INT AS param_count,
+        list_sum(list_transform(
+            event ->> '$.event_params[*].value.int_value',
+            lambda text: try_cast(regexp_extract(text, '^-?[0-9]+$') AS BIGINT)
+        ))::BIGINT AS int_total,
+        event ->> '$.geo.city' AS city
+    FROM lines LEFT JOIN first_claims USING (line_id)
+),
+statuses AS (
+    SELECT line_id, CASE
+        WHEN table_suffix IS NULL THEN 'skipped'
+        WHEN event IS NULL THEN 'bad_json'
+        WHEN event_name IS NULL OR event_timestamp IS NULL THEN 'missing_field'
+        WHEN NOT {real_day_sql("event_date")} THEN 'bad_date'
+        ELSE 'loaded' END AS status
+    FROM decoded
+)"""
+
+NEWEST_EXPORTS = """
+newest AS (
+    SELECT * FROM restated_events QUALIFY exported_at = max(exported_at) OVER (PARTITION BY dataset, table_suffix)
+)"""
+
 
 def event_listing(events: DataFrame) -> DataFrame:
     """The columns by which a person recognises an event."""
@@ -61,7 +102,8 @@ def scan_event_shards(spark: SparkSession, folder: str, dates: DateRange = PENDI
 
 SCAN_EVENT_SHARDS_SQL = f"""
 WITH {CLAIMED_LINES}
-SELECT ordinal, dataset_name, table_suffix, count(*) AS event_count, {USERS} AS active_users, {PURCHASERS} AS purchase_users
+SELECT ordinal, dataset_name, table_suffix, count(*) AS event_count,
+    {USERS} AS active_users, {PURCHASERS} AS purchase_users
 FROM lines JOIN claims USING (line_id)
 WHERE event IS NOT NULL AND table_suffix BETWEEN '20250130' AND '20250210' GROUP BY ALL
 """
@@ -91,31 +133,40 @@ def ingest_export_files(spark: SparkSession, folder: str, output: str | None = N
 
 
 INGEST_EXPORT_FILES_SQL = f"""
-WITH {CLAIMED_LINES},
-decoded AS (
-    SELECT line_id, event, table_suffix, event ->> 'event_date' AS event_date,
-        try_cast(regexp_extract(event ->> 'event_timestamp', '^-?[0-9]+$') AS BIGINT) AS event_timestamp,
-        event_name, user_pseudo_id, coalesce(json_array_length(event, '$.event_params'), 0)::INT AS param_count,
-        list_sum(list_transform(
-            event ->> '$.event_params[*].value.int_value', lambda text: try_cast(regexp_extract(text, '^-?[0-9]+$') AS BIGINT)
-        ))::BIGINT AS int_total,
-        event ->> '$.geo.city' AS city
-    FROM lines LEFT JOIN (SELECT line_id, arg_min(table_suffix, ordinal) AS table_suffix FROM claims GROUP BY ALL) USING (line_id)
-),
-statuses AS (
-    SELECT line_id, CASE
-        WHEN table_suffix IS NULL THEN 'skipped'
-        WHEN event IS NULL THEN 'bad_json'
-        WHEN event_name IS NULL OR event_timestamp IS NULL THEN 'missing_field'
-        WHEN NOT {real_day_sql("event_date")} THEN 'bad_date'
-        ELSE 'loaded' END AS status
-    FROM decoded
-)
+WITH {CLAIMED_LINES}, {CHECKED_LINES}
 SELECT statuses.*, decoded.* EXCLUDE (line_id, event)
 FROM statuses LEFT JOIN decoded ON decoded.line_id = if(status = 'loaded', statuses.line_id, NULL)
 """
 
 
+def provisional_conversion(spark: SparkSession, folder: str, as_of: date = PENDING_DAYS.end) -> DataFrame:
+    """Monthly conversion up to the minute: stored events, lines not loaded yet and intraday shards together."""
+    warehouse = Warehouse(spark, folder)
+    registry = warehouse.registry()
+    exports = union_exports(warehouse.events(), loading.loadable_events(warehouse.export_lines(), registry))
+    events = reporting_events(with_intraday_stand_ins(exports), registry, DateRange.trailing(as_of))
+    return conversion_rate(take_census(events))
+
+
+PROVISIONAL_CONVERSION_SQL = f"""
+WITH {CLAIMED_LINES}, {CHECKED_LINES},
+exports AS (
+    SELECT * FROM web_events
+    UNION ALL BY NAME
+    SELECT dataset, table_suffix, event_date, event_name, user_pseudo_id
+    FROM decoded JOIN statuses USING (line_id) JOIN export_lines USING (line_id) WHERE status = 'loaded'
+),
+best AS (
+    SELECT * REPLACE (regexp_replace(table_suffix, '^intraday_', '') AS table_suffix) FROM exports AS shard
+    QUALIFY 1 = rank() OVER (
+        PARTITION BY dataset, regexp_replace(shard.table_suffix, '^intraday_', '') ORDER BY length(shard.table_suffix)
+    )
+),
+{scoped_sql(events="best", shards="table_suffix BETWEEN '20240210' AND '20250210'")}
+SELECT dataset, period, {CONVERSION_COLUMNS} FROM scoped GROUP BY ALL
+"""
+
+
 def merge_restated_shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the re-exported shards into a stored copy of the events, and return every shard's totals."""
     warehouse = Warehouse(spark, folder)
@@ -127,9 +178,7 @@ def merge_restated_shards(spark: SparkSession, folder: str, output: str | None =
 
 
 MERGE_RESTATED_SHARDS_SQL = f"""
-WITH newest AS (
-    SELECT * FROM restated_events QUALIFY exported_at = max(exported_at) OVER (PARTITION BY dataset, table_suffix)
-),
+WITH {NEWEST_EXPORTS},
 merged AS (
     SELECT *, 'kept' AS outcome FROM web_events ANTI JOIN newest USING (dataset, table_suffix)
     UNION ALL SELECT *, 'replaced' FROM newest SEMI JOIN web_events USING (dataset, table_suffix)
@@ -148,7 +197,8 @@ def property_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 PROPERTY_DIMENSION_SQL = """
 WITH lists AS (
-    SELECT config_id, CASE WHEN json_valid(datasets_json) THEN datasets_json::JSON -> '$[*]' END AS entries FROM registry_configs
+    SELECT config_id, CASE WHEN json_valid(datasets_json) THEN datasets_json::JSON -> '$[*]' END AS entries
+    FROM registry_configs
 ),
 listed AS (
     SELECT config_id, generate_subscripts(entries, 1) - 1 AS ordinal, unnest(entries) AS entry
@@ -171,7 +221,8 @@ def extract_event_params(spark: SparkSession, folder: str, dates: DateRange = LA
 
 EXTRACT_EVENT_PARAMS_SQL = f"""
 WITH {SCOPED}
-SELECT ordinal, dataset_name, period AS month_period, quarter AS quarter_period, event_timestamp, event_name, user_pseudo_id,
+SELECT ordinal, dataset_name, period AS month_period, quarter AS quarter_period,
+    event_timestamp, event_name, user_pseudo_id,
     source, medium, {param_sql("age")} AS age, {param_sql("gender")} AS gender, page_location,
     geo.city, device.category AS device_category
 FROM scoped JOIN entries USING (dataset)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.dates import DateRange
 from staylens.operators import funnel
 from staylens.operators.activity import user_activity
-from staylens.operators.census import take_census
+from staylens.operators.census import take_census, without_ad_users
 from staylens.queries.inputs import LAST_YEAR, census_in, events_in
 from staylens.queries.shared_sql import BY_USER, HOUR, SCOPED, USERS, param_sql
 
@@ -16,6 +16,13 @@ STAGE_SUMS = """
     sum(stage_4_personal_info)::BIGINT AS personal_info_users,
     sum(stage_5_completion)::BIGINT AS completion_users"""
 
+STAGE_RATES = """
+    plan_selection_users / nullif(first_visit_users, 0) AS hp_to_plan_rate,
+    booking_input_users / nullif(plan_selection_users, 0) AS plan_to_booking_rate,
+    personal_info_users / nullif(booking_input_users, 0) AS booking_to_personal_rate,
+    completion_users / nullif(personal_info_users, 0) AS personal_to_completion_rate,
+    completion_users / nullif(first_visit_users, 0) AS overall_conversion_rate"""
+
 FUNNEL = f"""
 user_stages AS (
     SELECT dataset, period, user_pseudo_id,
@@ -25,12 +32,7 @@ user_stages AS (
     FROM scoped WHERE stage IS NOT NULL GROUP BY ALL
 ),
 funnel AS (
-    SELECT *, plan_selection_users / nullif(first_visit_users, 0) AS hp_to_plan_rate,
-        booking_input_users / nullif(plan_selection_users, 0) AS plan_to_booking_rate,
-        personal_info_users / nullif(booking_input_users, 0) AS booking_to_personal_rate,
-        completion_users / nullif(personal_info_users, 0) AS personal_to_completion_rate,
-        completion_users / nullif(first_visit_users, 0) AS overall_conversion_rate
-    FROM (SELECT dataset, period, {STAGE_SUMS} FROM user_stages GROUP BY ALL)
+    SELECT *, {STAGE_RATES} FROM (SELECT dataset, period, {STAGE_SUMS} FROM user_stages GROUP BY ALL)
 )"""
 
 
@@ -50,6 +52,20 @@ def booking_funnel(spark: SparkSession, folder: str, dates: DateRange = LAST_YEA
 BOOKING_FUNNEL_SQL = f"WITH {SCOPED}, {FUNNEL} SELECT * FROM funnel"
 
 
+def booking_funnel_no_ads(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+    """The monthly funnel of the users whom display ads did not bring in."""
+    return funnel.booking_funnel(without_ad_users(take_census(funnel.stage_events(events_in(spark, folder, dates)))))
+
+
+BOOKING_FUNNEL_NO_ADS_SQL = f"""
+WITH {SCOPED}, {FUNNEL}
+SELECT *, {STAGE_RATES} FROM (
+    SELECT dataset, period, {STAGE_SUMS}
+    FROM user_stages LEFT JOIN acquisitions USING (dataset, user_pseudo_id) WHERE is_ad_user IS NOT TRUE GROUP BY ALL
+)
+"""
+
+
 def funnel_by_channel(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """The monthly funnel of each first-touch channel."""
     return funnel.funnel_by_channel(census_in(spark, folder, dates))

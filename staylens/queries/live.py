@@ -100,7 +100,9 @@ def stream_booking_funnel(
 STREAM_BOOKING_FUNNEL_SQL = f"""
 WITH {SCOPED}
 SELECT dataset, period, furthest_stage, count(*) AS user_count
-FROM (SELECT dataset, period, user_pseudo_id, max(stage) AS furthest_stage FROM known WHERE stage IS NOT NULL GROUP BY ALL)
+FROM (
+    SELECT dataset, period, user_pseudo_id, max(stage) AS furthest_stage FROM known WHERE stage IS NOT NULL GROUP BY ALL
+)
 GROUP BY ALL
 """
 

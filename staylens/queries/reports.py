@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.dates import DateRange, Grain
 from staylens.operators.conversion import conversion_series
 from staylens.operators.recommendations import recommendations
-from staylens.plans.runs import Analyses
+from staylens.plans.runs import Analyses, conversion_and_funnel
 from staylens.queries.audience import AUDIENCE, audience_breakdown
 from staylens.queries.browsing import PAGE_COUNTS, page_views
 from staylens.queries.channels import TRAFFIC, traffic_sources
@@ -44,6 +44,14 @@ def report_cvr(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -
 REPORT_CVR_SQL = f"WITH {SCOPED}, {CONVERSION_SERIES} {CVR_ROWS}"
 
 
+def report_cvr_comparison(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+    """Each property's monthly rate with and without ads, for comparing properties."""
+    return series.cvr_comparison_report(conversion_series(census_in(spark, folder, dates)), registry_in(spark, folder))
+
+
+REPORT_CVR_COMPARISON_SQL = f"SELECT * EXCLUDE (cvr_change_rate, cvr_no_ads_change_rate) FROM ({REPORT_CVR_SQL})"
+
+
 def report_funnel(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """The funnel report: a row of counts and a row of rates for each property and month."""
     return series.funnel_report(booking_funnel(spark, folder, dates), registry_in(spark, folder))
@@ -89,7 +97,8 @@ REPORT_TRAFFIC_SQL = f"""
 WITH {SCOPED}, {TRAFFIC}
 SELECT row_number() OVER (ORDER BY ordinal, period DESC, total_users DESC, source_medium)::INT AS row_no,
     ordinal, period, dataset_name, source_medium, total_users, purchase_users,
-    {percent_sql("cvr_by_source")} AS cvr_by_source, {percent_sql("user_percentage")} AS user_percentage, dataset_description
+    {percent_sql("cvr_by_source")} AS cvr_by_source, {percent_sql("user_percentage")} AS user_percentage,
+    dataset_description
 FROM traffic JOIN entries USING (dataset)
 """
 
@@ -101,7 +110,8 @@ def report_audience(spark: SparkSession, folder: str, dates: DateRange = LAST_YE
 
 REPORT_AUDIENCE_SQL = f"""
 WITH {SCOPED}, {AUDIENCE}
-SELECT row_number() OVER (ORDER BY ordinal, period DESC, demographic_type, total_users DESC, demographic_value)::INT AS row_no,
+SELECT row_number() OVER (ORDER BY ordinal, period DESC, demographic_type, total_users DESC, demographic_value)::INT
+        AS row_no,
     ordinal, period, dataset_name, demographic_type, demographic_value, total_users, purchase_users,
     {percent_sql("cvr")} AS cvr, {percent_sql("percentage")} AS percentage, dataset_description
 FROM audience JOIN entries USING (dataset) WHERE demographic_type <> 'city'
@@ -124,19 +134,23 @@ FROM page_counts JOIN entries USING (dataset) QUALIFY page_rank <= 20
 
 def pivot_cvr(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """Conversion rates with properties down and the range's months across."""
-    return pivots.cvr_pivot(conversion_rate(spark, folder, dates), registry_in(spark, folder), dates.periods(Grain.MONTH))
+    months = dates.periods(Grain.MONTH)
+    return pivots.cvr_pivot(conversion_rate(spark, folder, dates), registry_in(spark, folder), months)
 
 
 PIVOT_CVR_SQL = f"""
 WITH {SCOPED}, {CONVERSION_SERIES}
-SELECT row_number() OVER (ORDER BY dataset_name NULLS LAST, ordinal)::INT AS row_no, ordinal, dataset_name, {MONTH_COLUMNS}
-FROM (SELECT *, {percent_sql("cvr")} AS cell FROM conversion) JOIN entries USING (dataset) GROUP BY ordinal, dataset_name
+SELECT row_number() OVER (ORDER BY dataset_name NULLS LAST, ordinal)::INT AS row_no, ordinal, dataset_name,
+    {MONTH_COLUMNS}
+FROM (SELECT *, {percent_sql("cvr")} AS cell FROM conversion) JOIN entries USING (dataset)
+GROUP BY ordinal, dataset_name
 """
 
 
 def pivot_funnel(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """Six funnel metrics with properties down and the range's months across."""
-    return pivots.funnel_pivot(booking_funnel(spark, folder, dates), registry_in(spark, folder), dates.periods(Grain.MONTH))
+    months = dates.periods(Grain.MONTH)
+    return pivots.funnel_pivot(booking_funnel(spark, folder, dates), registry_in(spark, folder), months)
 
 
 PIVOT_FUNNEL_SQL = f"""
@@ -149,7 +163,8 @@ cells AS (
             booking_to_personal_rate, personal_to_completion_rate]) AS cell
     FROM (SELECT dataset, period, {percent_sql("overall_conversion_rate")} AS overall, {FUNNEL_CELLS} FROM funnel)
 )
-SELECT row_number() OVER (ORDER BY block, dataset_name NULLS LAST, ordinal)::INT AS row_no, metric, ordinal, dataset_name,
+SELECT row_number() OVER (ORDER BY block, dataset_name NULLS LAST, ordinal)::INT AS row_no,
+    metric, ordinal, dataset_name,
     {MONTH_COLUMNS}
 FROM cells JOIN entries USING (dataset) GROUP BY block, metric, ordinal, dataset_name
 """
@@ -172,6 +187,23 @@ SELECT {BEST_FIRST}, * FROM (
 """
 
 
+def report_comparison(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+    """The league table: each property's latest conversion rate and last funnel step, best first."""
+    conversion, funnel = conversion_and_funnel(census_in(spark, folder, dates))
+    return summaries.comparison_report(conversion, funnel, registry_in(spark, folder))
+
+
+REPORT_COMPARISON_SQL = f"""
+WITH {SCOPED}, {CONVERSION_SERIES}, {FUNNEL},
+latest_funnel AS (SELECT * FROM funnel QUALIFY period = max(period) OVER (PARTITION BY dataset))
+SELECT {BEST_FIRST}, * FROM (
+    SELECT ordinal, dataset_name, {percent_sql("latest_cvr")} AS latest_cvr, latest_users, latest_conversions,
+        {percent_sql("personal_to_completion_rate")} AS funnel_completion_rate
+    FROM latest JOIN entries USING (dataset) LEFT JOIN latest_funnel USING (dataset)
+)
+"""
+
+
 def report_properties(spark: SparkSession, folder: str) -> DataFrame:
     """The property list, with disabled entries too."""
     return summaries.property_list(registry_in(spark, folder))

@@ -15,7 +15,7 @@ from staylens.queries.browsing import PAGE_COUNTS
 from staylens.queries.conversion import CONVERSION_SERIES
 from staylens.queries.funnel import FUNNEL
 from staylens.queries.inputs import AS_OF, LAST_YEAR, output_folder
-from staylens.queries.reports import BEST_FIRST, CVR_ROWS, FUNNEL_CELLS, REPORT_CVR_SQL
+from staylens.queries.reports import CVR_ROWS, FUNNEL_CELLS, REPORT_COMPARISON_SQL, REPORT_CVR_SQL
 from staylens.queries.shared_sql import CONVERSION_COLUMNS, SCOPED, percent_sql, scoped_sql
 from staylens.sources.registry import load_registry
 from staylens.sources.warehouse import Warehouse
@@ -25,7 +25,9 @@ WATCHED_NAMES = ("Quillmoor Huts & Spa", "雲綴りの宿 Velmora", "Hollowmarl
 MAIN_DATASET = "site_101"
 
 
-def _run(spark: SparkSession, folder: str, output: str | None, dates: DateRange, grain: Grain = Grain.MONTH) -> ReportRun:
+def _run(
+    spark: SparkSession, folder: str, output: str | None, dates: DateRange, grain: Grain = Grain.MONTH
+) -> ReportRun:
     warehouse = Warehouse(spark, folder)
     return ReportRun(warehouse.events(), warehouse.registry(), output_folder(spark, output), dates, grain)
 
@@ -50,24 +52,22 @@ QUARTERLY_REFRESH_SQL = f"WITH {scoped_sql(period='quarter')}, {CONVERSION_SERIE
 
 
 def comparison_refresh(
-    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, grain: Grain = Grain.MONTH, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    dates: DateRange = LAST_YEAR,
+    grain: Grain = Grain.MONTH,
+    output: str | None = None,
 ) -> DataFrame:
     """Publish the comparison reports, and return the ranked summary."""
     return refresh.refresh_comparison(_run(spark, folder, output, dates, grain)).read("summary")
 
 
-COMPARISON_REFRESH_SQL = f"""
-WITH {SCOPED}, {CONVERSION_SERIES}, {FUNNEL},
-latest_funnel AS (SELECT * FROM funnel QUALIFY period = max(period) OVER (PARTITION BY dataset))
-SELECT {BEST_FIRST}, * FROM (
-    SELECT ordinal, dataset_name, {percent_sql("latest_cvr")} AS latest_cvr, latest_users, latest_conversions,
-        {percent_sql("personal_to_completion_rate")} AS funnel_completion_rate
-    FROM latest JOIN entries USING (dataset) LEFT JOIN latest_funnel USING (dataset)
-)
-"""
+COMPARISON_REFRESH_SQL = REPORT_COMPARISON_SQL
 
 
-def report_trends(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None) -> DataFrame:
+def report_trends(
+    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None
+) -> DataFrame:
     """Publish and return each property's latest conversion rate, tier and direction."""
     return refresh.refresh_trends(_run(spark, folder, output, dates)).read("trends")
 
@@ -80,7 +80,9 @@ FROM latest JOIN entries USING (dataset)
 """
 
 
-def write_per_property(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None) -> DataFrame:
+def write_per_property(
+    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None
+) -> DataFrame:
     """Publish a CVR and a funnel report for each property, and return them side by side."""
     published = properties.write_per_property(_run(spark, folder, output, dates))
     return published.read("cvr").join(published.read("funnel"), ["ordinal", "period"], "left")
@@ -114,10 +116,15 @@ FROM conversion JOIN entries USING (dataset) WHERE dataset_name IN {WATCHED_NAME
 
 
 def single_property_refresh(
-    spark: SparkSession, folder: str, dataset: str = MAIN_DATASET, dates: DateRange = LAST_YEAR, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    dataset: str = MAIN_DATASET,
+    dates: DateRange = LAST_YEAR,
+    output: str | None = None,
 ) -> DataFrame:
     """Publish the detailed reports of one dataset, without a registry, and return each month's headline figures."""
-    run = ReportRun(Warehouse(spark, folder).events(), load_registry(spark, dataset=dataset), output_folder(spark, output), dates)
+    registry = load_registry(spark, dataset=dataset)
+    run = ReportRun(Warehouse(spark, folder).events(), registry, output_folder(spark, output), dates)
     outcome = refresh.refresh_site_reports(run)
     top_page = outcome.read("top_pages").where("page_rank = 1").select("period", "page_path", "page_views")
     return (
@@ -147,7 +154,8 @@ QUALIFY row_number() OVER (PARTITION BY period ORDER BY page_views DESC, page_pa
 def scheduled_run_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replay every report trigger over its own range and grain, and return the stored results."""
     warehouse = Warehouse(spark, folder)
-    releases = backfill.backfill(warehouse.events(), warehouse.registry(), warehouse.run_requests(), output_folder(spark, output))
+    root = output_folder(spark, output)
+    releases = backfill.backfill(warehouse.events(), warehouse.registry(), warehouse.run_requests(), root)
     return releases.current("results", backfill.REQUEST)
 
 

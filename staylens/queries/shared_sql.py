@@ -4,7 +4,8 @@ IN_RANGE = "table_suffix BETWEEN '20240124' AND '20250124'"
 IS_ENABLED = "dataset IN (SELECT dataset FROM property_registry WHERE enabled)"
 USERS = "count(DISTINCT user_pseudo_id)"
 PURCHASERS = "count(DISTINCT user_pseudo_id) FILTER (event_name = 'purchase')"
-CONVERSION_COLUMNS = f"{USERS} AS active_users, {PURCHASERS} AS purchase_users, {PURCHASERS} / nullif({USERS}, 0) AS cvr"
+CONVERSION_COLUMNS = f"""
+    {USERS} AS active_users, {PURCHASERS} AS purchase_users, {PURCHASERS} / nullif({USERS}, 0) AS cvr"""
 BY_USER = "PARTITION BY dataset, user_pseudo_id"
 HOUR = 3_600_000_000
 
@@ -37,7 +38,9 @@ def percent_sql(ratio: str, default: str = "0.00%") -> str:
     return f"coalesce(printf('%.2f%%', {nudged}), '{default}')"
 
 
-def scoped_sql(datasets: str = IS_ENABLED, shards: str = IN_RANGE, period: str = "month") -> str:
+def scoped_sql(
+    datasets: str = IS_ENABLED, shards: str = IN_RANGE, period: str = "month", events: str = "web_events"
+) -> str:
     """Common table expressions for the events of a run and for what is known of their users and pages."""
     return f"""
 entries AS (SELECT * FROM property_registry WHERE enabled),
@@ -53,7 +56,7 @@ scoped AS (
         {param_sql("page_location")} AS page_location,
         CASE WHEN event_name = 'page_view' AND (page_location LIKE 'http://%' OR page_location LIKE 'https://%')
             THEN regexp_extract(page_location, '^https?://[^/?#]*([^?#]*)', 1) END AS page_path
-    FROM web_events
+    FROM {events}
     WHERE {datasets} AND {shards} AND {real_day_sql("event_date")}
 ),
 known AS (SELECT * FROM scoped WHERE user_pseudo_id IS NOT NULL),
@@ -69,7 +72,9 @@ first_touches AS (
         coalesce(medium, traffic_source.medium) AS first_medium,
         coalesce(first_source, '(direct)') || ' / ' || coalesce(first_medium, '(none)') AS source_medium
     FROM known
-    QUALIFY row_number() OVER ({BY_USER} ORDER BY event_timestamp, first_source NULLS FIRST, first_medium NULLS FIRST) = 1
+    QUALIFY 1 = row_number() OVER (
+        {BY_USER} ORDER BY event_timestamp, first_source NULLS FIRST, first_medium NULLS FIRST
+    )
 ),
 first_purchases AS (
     SELECT dataset, user_pseudo_id, min(event_timestamp) AS bought_at

@@ -8,7 +8,9 @@ from staylens.queries.inputs import LAST_YEAR, activity_in, events_in
 from staylens.queries.shared_sql import PURCHASERS, SCOPED, USERS
 
 CALENDAR = """
-calendar AS (SELECT unnest(generate_series(DATE '2024-01-24', DATE '2025-01-24', INTERVAL 1 DAY))::DATE AS report_date)"""
+calendar AS (
+    SELECT unnest(generate_series(DATE '2024-01-24', DATE '2025-01-24', INTERVAL 1 DAY))::DATE AS report_date
+)"""
 
 
 def active_users(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
@@ -39,14 +41,15 @@ both_grains AS (
 ),
 periods AS (
     SELECT dataset, label AS period, first_day, (first_day + to_months(length))::DATE - 1 AS last_day,
-        if(length = 1, strftime(first_day - 1, '%Y-%m'), strftime(first_day - 1, '%Y') || '-Q' || quarter(first_day - 1))
+        if(length = 1, strftime(first_day - 1, '%Y-%m'), strftime(first_day - 1, '%Y-Q') || quarter(first_day - 1))
             AS previous_period,
         first_day < DATE '2024-01-24' OR last_day > DATE '2025-01-24' AS is_partial,
         count(DISTINCT day) AS days_with_events, {USERS} AS active_users
     FROM both_grains GROUP BY dataset, label, first_day, length
 )
 SELECT now.*, earlier.active_users AS previous_active_users
-FROM periods AS now LEFT JOIN periods AS earlier ON earlier.dataset = now.dataset AND earlier.period = now.previous_period
+FROM periods AS now
+LEFT JOIN periods AS earlier ON earlier.dataset = now.dataset AND earlier.period = now.previous_period
 """
 
 

@@ -35,7 +35,8 @@ def cvr_pivot(conversion: DataFrame, registry: DataFrame, periods: Sequence[str]
 def funnel_pivot(funnel: DataFrame, registry: DataFrame, periods: Sequence[str] | None = None) -> DataFrame:
     """First visits, the overall rate and the four step rates by period, one block of properties per metric."""
     visits = Stage.FIRST_VISIT.count_column
-    metrics = {visits: F.col(visits).cast("string"), **{rate: percent_or_zero(rate) for rate in (OVERALL_RATE, *STEP_RATES)}}
+    rates = {rate: percent_or_zero(rate) for rate in (OVERALL_RATE, *STEP_RATES)}
+    metrics = {visits: F.col(visits).cast("string"), **rates}
     by_name = F.map_from_arrays(F.lit(list(metrics)), F.array(*metrics.values()))
     cells = per_entry(funnel, registry).select("*", F.posexplode(by_name).alias("block", "metric", "cell"))
     shown = distinct_periods(funnel) if periods is None else periods

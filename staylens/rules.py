@@ -1,8 +1,10 @@
 """The business definitions that every analysis shares."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, fields
 from datetime import timedelta
 from enum import IntEnum
+from typing import Self
 
 
 class Stage(IntEnum):
@@ -37,6 +39,17 @@ STAGE_EVENTS = (
 )
 
 
+def _shaped_like(default: object, value: object) -> object:
+    """A JSON value as the type of a rule's default."""
+    if isinstance(default, tuple) and isinstance(value, list):
+        return tuple(_shaped_like(default[0], item) for item in value)
+    if isinstance(default, timedelta) and isinstance(value, dict):
+        return timedelta(**value)
+    if isinstance(value, (int, float) if isinstance(default, float) else type(default)):
+        return value
+    raise ValueError(f"{value!r} cannot stand for a rule such as {default!r}")
+
+
 @dataclass(frozen=True)
 class Rules:
     """What counts as a purchase, a funnel stage, an ad, a visit and a good conversion rate.
@@ -74,6 +87,15 @@ class Rules:
         if self.session_gap <= timedelta(0):
             raise ValueError("session_gap must be positive")
 
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """Rules from a JSON object of the attributes to change. A duration is written like {"minutes": 20}."""
+        changes = json.loads(text)
+        defaults = {field.name: field.default for field in fields(cls)}
+        if not isinstance(changes, dict) or not changes.keys() <= defaults.keys():
+            raise ValueError(f"rules must be a JSON object with any of these keys: {', '.join(defaults)}")
+        return cls(**{name: _shaped_like(defaults[name], value) for name, value in changes.items()})
+
     def events_of(self, *stages: Stage) -> tuple[str, ...]:
         """All event names of the given stages."""
         return tuple(name for stage in stages for name in self.stage_events[stage - 1])

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# The default state store keeps every user of a stream on the executors' heaps.
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -25,6 +28,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

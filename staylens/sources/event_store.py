@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staylens.functions.events import SHARD
 from staylens.sources.releases import Draft, Releases
 from staylens.sources.schemas import EVENT_SCHEMA
 
-SHARD = ("dataset", "table_suffix")
 EVENTS = "events"
 
 # `line_id` ties an event to the raw line it was loaded from, and is null for other events.

@@ -54,7 +54,9 @@ def parameter(key: str | None, value: str | float | None) -> dict:
     return {"key": key, "value": {field: value}}
 
 
-def event(user: str | None = "u1", name: str = "page_view", day: str | None = "20240301", at: int = 0, **fields) -> dict:
+def event(
+    user: str | None = "u1", name: str = "page_view", day: str | None = "20240301", at: int = 0, **fields
+) -> dict:
     """An event of dataset "a". Keywords that name no column become its parameters."""
     row = {
         "dataset": "a",
@@ -74,7 +76,8 @@ def view(user: str | None, path: str, at: int = 0, **fields) -> dict:
 
 
 def entry(ordinal: int, dataset: str | None, enabled: bool | None = True, **fields) -> dict:
-    row = {"ordinal": ordinal, "dataset_name": dataset and dataset.upper(), "dataset": dataset, "table_prefix": "events_"}
+    name = dataset and dataset.upper()
+    row = {"ordinal": ordinal, "dataset_name": name, "dataset": dataset, "table_prefix": "events_"}
     return row | {"dataset_description": "", "enabled": enabled} | fields
 
 

@@ -47,3 +47,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
     rows = expected.fetchall()
     assert_rows(result, rows)
     return len(rows)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The text that `explain("formatted")` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

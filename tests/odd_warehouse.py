@@ -12,9 +12,11 @@ TEXTS = (None, "", " ", "a", "B", 'x,"y"\n', "ｚ", "😀")
 DATASETS = ("site_101", "site_101", "site_101", "b/1%", "", "off", "stray")
 USERS = (None, "", "ｚ", "😀", *(f"u{number}" for number in range(50)))
 NAMES = (*(name for stage in STAGE_EVENTS for name in stage), *["page_view"] * 8, "Purchase", "scroll", "")
-DAYS = ("20240123", "20240124", "20240229", "20240301", "20240331", "20240401", "20240817", "20241231", "20250124", "20250125")
-ODD_DAYS = (None, "", "20240230", "20230229", "2024-03-01", "20240301\n", "２０２４０３０１", "00000101", "19991231", "20990101")
-PAUSES = (0, 0, 1, 10 * MINUTE, 30 * MINUTE, 30 * MINUTE + 1, HOUR, HOUR + 1, 4 * HOUR - 1, 4 * HOUR, 30 * DAY, 30 * DAY + 1)
+DAYS = "20240123 20240124 20240229 20240301 20240331 20240401 20240817 20241231 20250124 20250125".split()
+BAD_DAYS = (None, "", "20240230", "20230229", "2024-03-01", "20240301\n", "２０２４０３０１", "00000101")
+ODD_DAYS = (*BAD_DAYS, "19991231", "20990101")
+SHORT_PAUSES = (0, 0, 1, 10 * MINUTE, 30 * MINUTE, 30 * MINUTE + 1)
+PAUSES = (*SHORT_PAUSES, HOUR, HOUR + 1, 4 * HOUR - 1, 4 * HOUR, 30 * DAY, 30 * DAY + 1)
 PARAMETER_VALUES = {
     "source": (None, "", "(direct)", "search", "mail", "a / b", "😀", 3),
     "medium": (None, "", "cpm", "display_cpm", "CPM", "cpc", "ｚ", 1.5),
@@ -72,14 +74,16 @@ def _events(random: Random, visits: int) -> list[dict]:
     for _ in range(visits):
         visit = random.choice(DATASETS), random.choice(USERS), random.choice(DAYS)
         rows += [_event(random, *visit) for _ in range(random.choice((1, 2, 4, 20)))]
-    resent = [row | {"exported_at": row["exported_at"] + timedelta(days=200)} for row in random.sample(rows, visits // 5)]
+    delay = timedelta(days=200)
+    resent = [row | {"exported_at": row["exported_at"] + delay} for row in random.sample(rows, visits // 5)]
     return rows + resent + random.sample(rows, visits // 5)
 
 
 def _line(random: Random, row: dict) -> str:
     fields = {name: value for name, value in row.items() if name not in ("dataset", "table_suffix", "exported_at")}
     fields["event_timestamp"] = random.choices((7, "8", "-9", None, "n/a", 1.5, 2**63), (9, 9, 1, 1, 1, 1, 1))[0]
-    fields |= random.choice(({}, {}, {}, {"geo": "nowhere"}, {"event_params": 5}, {"event_name": None}, {"extra": [{}]}))
+    flaws = ({"geo": "nowhere"}, {"event_params": 5}, {"event_name": None}, {"extra": [{}]})
+    fields |= random.choice(({}, {}, {}, *flaws))
     text = json.dumps(fields, ensure_ascii=random.random() < 0.5, indent=random.choice((None, None, 1)))
     broken = ("", "null", "[]", f"[{text}]", text[:-1], text[1:], f"{text} x", text + text, text.replace('"', "'"))
     return text if random.random() < 0.8 else random.choice(broken)
@@ -88,12 +92,15 @@ def _line(random: Random, row: dict) -> str:
 def odd_tables(seed: int = 7) -> dict[str, list]:
     random = Random(seed)
     crawler = [_event(random, "site_101", "crawler", day) for day in ("20240301", "20240817") for _ in range(150)]
-    shards = ("events_20250129", "events_20250130", "events_20250210", "events_intraday_20250201", "20250201", "x_20250201", "")
+    broken_tags = [_event(random, "site_101", user, "20240610") | {"event_name": "scroll"} for user in USERS]
+    suffixes = ("20250129", "20250130", "20250210", "intraday_20250201", "intraday_20250210")
+    shards = (*(f"events_{suffix}" for suffix in suffixes), "20250201", "x_20250201", "")
     return {
-        "web_events": _events(random, 300) + crawler,
+        "web_events": _events(random, 300) + crawler + broken_tags,
         "restated_events": _events(random, 20),
         "export_lines": [
-            (number, row["dataset"], random.choice(shards), _line(random, row)) for number, row in enumerate(_events(random, 60))
+            (number, row["dataset"], random.choice(shards), _line(random, row))
+            for number, row in enumerate(_events(random, 60))
         ],
         "property_registry": [
             entry(9, "site_101", dataset_name="Hollowmarl Domes", dataset_description='two\r\nlines, "quoted" '),
@@ -106,7 +113,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
             entry(7, "silent", table_prefix=None),
         ],
         "registry_configs": [
-            (1, '[{"name": "A", "dataset": "a", "enabled": true}, {"enabled": "true", "x": [1]}, {"enabled": 1}, {}]', "z", None),
+            (0, '[{"enabled": "true", "x": [1]}, {"enabled": 1}, {}]', "z", None),
+            (1, '[{"name": "A", "dataset": "a", "enabled": true}, {"name": "A", "dataset": "a"}]', "z", None),
             (2, '{"name": "A", "dataset": "a"}', "z", None),
             (3, '[{"name": "A"}, null]', None, None),
             (4, '[{"name": "A"}] trailing', None, None),

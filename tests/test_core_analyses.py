@@ -21,7 +21,7 @@ MAIL, ADS = {"source": "mail", "medium": "email"}, {"source": "ads", "medium": "
 
 STORY = [
     event("u1", "first_visit", "20231231", medium="cpm"),
-    event("u1", "page_view", "20240101", source="search", medium="organic", age="35-44", geo={"city": "Kyoto"}, device=MOBILE),
+    event("u1", day="20240101", source="search", medium="organic", age="35-44", geo={"city": "Kyoto"}, device=MOBILE),
     event("u1", "purchase", "20240102", age="25-34", gender="f", geo={"city": "Osaka"}, device=DESKTOP),
     event("u1", "purchase", "20240103", gender="f"),
     event("u2", "first_visit", "20240105", source="social", medium="display_cpm", traffic_source=MAIL, device=MOBILE),

@@ -34,7 +34,8 @@ def test_real_days_are_those_of_the_calendar(spark):
     candidates += [(year, month, day) for year in (0, 1, 2023, 2024, 9999) for month in range(21) for day in range(41)]
     texts = [f"{year:04d}{month:02d}{day:02d}" for year, month, day in candidates]
     assert evaluate(spark, texts, is_real_day("x")) == [day_or_none(*parts) is not None for parts in candidates]
-    assert evaluate(spark, texts, F.when(is_real_day("x"), to_day("x"))) == [day_or_none(*parts) for parts in candidates]
+    days = evaluate(spark, texts, F.when(is_real_day("x"), to_day("x")))
+    assert days == [day_or_none(*parts) for parts in candidates]
 
 
 def test_real_days_have_exactly_eight_ascii_digits(spark):
@@ -62,7 +63,8 @@ def test_percent_text_examples(spark):
 
 
 def test_percent_text_follows_the_exact_binary_value(spark):
-    ratios = [part / whole - shift for whole in (32, 800, 4000, 20_000, 997) for part in range(4000) for shift in (0, 1)]
+    wholes = (32, 800, 4000, 20_000, 997)
+    ratios = [part / whole - shift for whole in wholes for part in range(4000) for shift in (0, 1)]
     expected = [f"{Decimal(ratio * 100).quantize(Decimal('0.01'), ROUND_HALF_UP)}%" for ratio in ratios]
     assert evaluate(spark, ratios, percent_text(F.col("x"))) == expected
 
@@ -93,6 +95,11 @@ def test_calendar_periods_tile_the_calendar(day, grain):
     assert previous.periods(grain) < current.periods(grain) == [grain.label(day)]
 
 
+def test_rules_are_read_from_json():
+    rules = Rules.from_json('{"stage_events": [["a"], ["b"], ["c"], ["d"], ["e", "f"]], "session_gap": {"minutes": 5}}')
+    assert rules == Rules(stage_events=(("a",), ("b",), ("c",), ("d",), ("e", "f")), session_gap=timedelta(minutes=5))
+
+
 @pytest.mark.parametrize(
     "build",
     [
@@ -103,6 +110,9 @@ def test_calendar_periods_tile_the_calendar(day, grain):
         lambda: Rules(stage_events=(("a",),) * 5),
         lambda: Rules(low_cvr=0.1, high_cvr=0.05),
         lambda: Rules(session_gap=timedelta(0)),
+        lambda: Rules.from_json("[]"),
+        lambda: Rules.from_json('{"purchase_events": "purchase"}'),
+        lambda: Rules.from_json('{"session_gap": 30}'),
     ],
 )
 def test_impossible_settings_are_rejected(build):

@@ -39,7 +39,8 @@ def solved_page_ranks(edges, damping=0.85):
         for origin, target, weight in links:
             moves[index[origin], index[target]] = weight
         moves[moves.sum(axis=1) == 0] = 1 / len(index)
-        ranks = np.linalg.solve(np.identity(len(index)) - damping * moves.T, np.full(len(index), (1 - damping) / len(index)))
+        jumps = np.full(len(index), (1 - damping) / len(index))
+        ranks = np.linalg.solve(np.identity(len(index)) - damping * moves.T, jumps)
         yield from ((dataset, node, float(ranks[place])) for node, place in index.items())
 
 
@@ -58,7 +59,8 @@ def solved_removal_effects(all_journeys):
     for dataset, journeys in by_dataset(all_journeys):
         if any(buys for _, buys in journeys):
             base = chance_of_buying(journeys)
-            without = {medium: chance_of_buying(journeys, medium) for medium in {m for media, _ in journeys for m in media}}
+            all_media = {medium for media, _ in journeys for medium in media}
+            without = {medium: chance_of_buying(journeys, medium) for medium in all_media}
             total = sum(1 - chance / base for chance in without.values())
             for medium, chance in without.items():
                 yield dataset, medium, base, chance, 1 - chance / base, (1 - chance / base) / total

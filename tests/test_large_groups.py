@@ -41,7 +41,10 @@ def test_preceding_value_is_carried_across_blocks_and_gaps(spark):
     random = Random(1)
     moments = [hour * HOUR + offset for hour in (-2, -1, 0, 1, 2, 50, 900) for offset in (-1, 0, 1)]
     rows = spark.createDataFrame(
-        [(random.randrange(12), random.choice(moments), tie, random.choice((None, None, None, tie))) for tie in range(300)],
+        [
+            (random.randrange(12), random.choice(moments), tie, random.choice((None, None, None, tie)))
+            for tie in range(300)
+        ],
         "key int, event_timestamp long, tie int, value int",
     )
     before = Window.partitionBy("key").orderBy("event_timestamp", "tie").rowsBetween(Window.unboundedPreceding, -1)
@@ -52,7 +55,8 @@ def test_preceding_value_is_carried_across_blocks_and_gaps(spark):
 def test_row_numbers_run_on_through_blocks(spark):
     rows = spark.range(200).selectExpr("id % 7 AS site", "id * id % 5 AS period", "id")
     expected = rows.select(F.row_number().over(Window.orderBy("site", F.desc("period"), F.desc("id"))), "*")
-    assert_rows(with_row_numbers(rows, ["site", "period"], ["site", F.desc("period")], [F.desc("id")]), expected.collect())
+    numbered = with_row_numbers(rows, ["site", "period"], ["site", F.desc("period")], [F.desc("id")])
+    assert_rows(numbered, expected.collect())
 
 
 def test_quantiles_are_exact(spark):
@@ -64,7 +68,8 @@ def test_quantiles_are_exact(spark):
         "one block": 1e9 + random.integers(0, 50, 200),
         "spread": random.lognormal(10, 4, 1000),
     }
-    values = spark.createDataFrame([(key, float(value)) for key in groups for value in groups[key]], "key string, value double")
+    readings = [(key, float(value)) for key in groups for value in groups[key]]
+    values = spark.createDataFrame(readings, "key string, value double")
     quantiles = {"least": 0.0, "median": 0.5, "p90": 0.9, "greatest": 1.0}
     expected = [(key, *np.quantile(groups[key], list(quantiles.values())).tolist()) for key in groups]
     assert_rows(exact_quantiles(values.groupBy("key", "value").count(), ["key"], quantiles), expected)

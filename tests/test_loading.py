@@ -82,7 +82,8 @@ def test_bad_lines_are_quarantined_with_payload_and_reason(ingest, store):
         "bad_date": line(3, event_date="20250229"),
     }
     ingest(*bad.values(), line(4, "not even claimed", shard="hits_20250201"))
-    quarantine = store.releases.history(loading.QUARANTINE).select("line_id", "dataset", "shard_name", "payload", "status")
+    columns = ("line_id", "dataset", "shard_name", "payload", "status")
+    quarantine = store.releases.history(loading.QUARANTINE).select(*columns)
     assert_rows(quarantine, [(*row, reason) for reason, row in bad.items()])
     assert store.read().isEmpty()
 
@@ -141,7 +142,8 @@ def test_only_matching_export_folders_are_opened(spark, tmp_path, caplog):
 def test_registry_comes_from_text_then_file_then_a_single_dataset(spark, tmp_path):
     file = tmp_path / "properties.json"
     file.write_text('[\n{"dataset": "second"},\n{"dataset": "first", "enabled": true}\n]')
-    assert_rows(load_registry(spark, '[{"dataset": "inline"}]', str(file), "a"), [(0, None, "inline", None, None, False)])
+    from_text = load_registry(spark, '[{"dataset": "inline"}]', str(file), "a")
+    assert_rows(from_text, [(0, None, "inline", None, None, False)])
     assert_rows(load_registry(spark, None, str(file), "a").select("ordinal", "dataset"), [(0, "second"), (1, "first")])
     assert_rows(load_registry(spark, dataset="a"), [(0, "Default", "a", "events_", "Default dataset", True)])
 
@@ -153,7 +155,13 @@ def test_unusable_settings_fail(spark, settings):
 
 
 def test_unusable_configurations_are_listed_with_their_reason(spark):
-    configs = [(1, "name=A", "a", None), (2, "[]", "a", None), (3, None, None, None), (4, "[{}]", None, None), (5, "", "a", None)]
+    configs = [
+        (1, "name=A", "a", None),
+        (2, "[]", "a", None),
+        (3, None, None, None),
+        (4, "[{}]", None, None),
+        (5, "", "a", None),
+    ]
     assert_rows(
         config_problems(frame(spark, "registry_configs", configs)),
         [

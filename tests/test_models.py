@@ -4,7 +4,6 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from staylens import DateRange
 from staylens.models.age import estimate_missing_age
@@ -36,7 +35,8 @@ def users(sample_folder):
 
 def test_propensity_ranks_and_is_calibrated_on_later_users(spark, sample_folder, users):
     result = estimates.purchase_propensity(spark, sample_folder)
-    assert_rows(result.drop("score"), users.filter("NOT is_early").select("dataset, user_pseudo_id, purchased").fetchall())
+    later_users = users.filter("NOT is_early").select("dataset, user_pseudo_id, purchased")
+    assert_rows(result.drop("score"), later_users.fetchall())
     scored = result.toPandas()
     buyers = scored["purchased"].sum()
     wins = scored["score"].rank()[scored["purchased"]].sum() - buyers * (buyers + 1) / 2
@@ -55,7 +55,8 @@ def test_propensity_sees_only_early_browsing(spark):
         event("books", "purchase", "20241101", 1, user_id="m1", medium="email"),
         event("no browsing", "scroll", "20241101"),
     ]
-    scores = {row.user_pseudo_id: row.score for row in purchase_propensity(events_of(spark, history + later), OCTOBER).collect()}
+    scored = purchase_propensity(events_of(spark, history + later), OCTOBER)
+    scores = {row.user_pseudo_id: row.score for row in scored.collect()}
     assert scores["keen"] > scores["plain"] == scores["slow"] == scores["books"]
     assert 0 < scores["no browsing"] < 1
 
@@ -75,19 +76,22 @@ def test_age_estimates_beat_the_most_common_age_on_later_users(spark, sample_fol
     predicted = result.toPandas()
     stated = predicted.dropna(subset="stated_age")
     assert predicted["predicted_age"].isin(learned).all()
-    assert (stated["predicted_age"] == stated["stated_age"]).mean() >= (stated["stated_age"] == most_common).mean() + 0.06
+    accuracy = (stated["predicted_age"] == stated["stated_age"]).mean()
+    assert accuracy >= (stated["stated_age"] == most_common).mean() + 0.06
 
 
 def test_age_estimates_ignore_the_stated_age(spark):
     plans = {"18-24": "hostel", "65+": "spa"}
     history = [event(f"{age}{n}", age=age, item_id=plan) for age, plan in plans.items() for n in range(10)]
-    result = estimate_missing_age(events_of(spark, [*history, event("new", day="20241101", age="65+", item_id="hostel")]), OCTOBER)
+    newcomer = event("new", day="20241101", age="65+", item_id="hostel")
+    result = estimate_missing_age(events_of(spark, [*history, newcomer]), OCTOBER)
     assert_rows(result, [("a", "new", "65+", "18-24")])
 
 
 @pytest.mark.parametrize(("history", "predicted"), [([], None), ([event("old", age="")], "")])
 def test_age_estimates_with_no_choice(spark, history, predicted):
-    assert_rows(estimate_missing_age(events_of(spark, [*history, event("new")]), OCTOBER), [("a", "new", None, predicted)])
+    result = estimate_missing_age(events_of(spark, [*history, event("new")]), OCTOBER)
+    assert_rows(result, [("a", "new", None, predicted)])
 
 
 def test_segments_are_compact_and_stable(spark, sample_folder, users):
@@ -116,7 +120,8 @@ def test_forecast_beats_repeating_the_last_week(spark, sample_folder):
     datasets = {dataset for dataset, day in actual if day <= date(2024, 12, 27)}
     horizon = [(dataset, last_week + timedelta(days=step)) for dataset in datasets for step in range(7, 35)]
     assert sorted(row[:3] for row in rows) == sorted((*key, actual.get(key, 0)) for key in horizon)
-    repeated = [actual.get((row.dataset, last_week + (row.forecast_date - last_week) % timedelta(weeks=1)), 0) for row in rows]
+    same_weekdays = [(row.dataset, last_week + (row.forecast_date - last_week) % timedelta(weeks=1)) for row in rows]
+    repeated = [actual.get(key, 0) for key in same_weekdays]
     naive_error = sum(abs(row.actual_users - guess) for row, guess in zip(rows, repeated, strict=True))
     assert sum(abs(row.actual_users - row.forecast_users) for row in rows) <= naive_error
 

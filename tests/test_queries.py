@@ -7,15 +7,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from staylens.queries.catalog import all_queries
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 SETTINGS = {"sample_folder": "spark", "odd_folder": "unusual_spark", "empty_folder": "spark"}
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def check(spark: SparkSession, folder: str, name: str, is_empty: bool) -> None:
     query = QUERIES[name]
     result = query.run(spark, folder)
+    plan = plan_of(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
     found = assert_matches_sql(result, query.sql, folder) if query.sql else len(result.collect())
     assert (found == 0) == is_empty
 

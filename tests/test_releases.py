@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from staylens.sources.releases import FILE_FORMATS, REPLACED, Releases
 from tests.comparing import assert_rows
 
-AWKWARD_TEXTS = (None, "", " ", " a ", '"', '""', 'a"b,c', "a\nb", "a\r\nb", "a\r", "\\", '\\"', "#", "null", "\\N", "\t", "宿　😀")
+BLANK_TEXTS = (None, "", " ", " a ", "\t", "null", "\\N")
+AWKWARD_TEXTS = (*BLANK_TEXTS, '"', '""', 'a"b,c', "a\nb", "a\r\nb", "a\r", "\\", '\\"', "#", "宿　😀")
 
 
 @pytest.fixture
@@ -25,7 +26,8 @@ def table(spark, *rows):
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_any_text_comes_back_unchanged(spark, releases, file_format):
     rows = [(first, last, 1 / 3, None) for first in AWKWARD_TEXTS for last in AWKWARD_TEXTS]
-    written = spark.createDataFrame(rows, "first string, last string, rate double, count long").select("first", "rate", "count", "last")
+    schema = "first string, last string, rate double, count long"
+    written = spark.createDataFrame(rows, schema).select("first", "rate", "count", "last")
     releases.publish({"texts": written}, file_format)
     assert releases.latest("texts").dtypes == written.dtypes
     assert_rows(releases.latest("texts"), written.collect())

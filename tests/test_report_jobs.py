@@ -16,8 +16,9 @@ from tests.building import YEAR_2024, entry, event, events_of, frame, registry_o
 from tests.comparing import assert_rows
 
 STANDARD_REPORTS = ["audience", "cvr", "cvr_pivot", "funnel", "funnel_pivot", "properties", "scorecard", "traffic"]
+MOBILE = {"category": "mobile"}
 ROWS = [
-    event("u1", "first_visit", "20240110", medium="cpc", age="25-34", geo={"city": "Nara"}, device={"category": "mobile"}),
+    event("u1", "first_visit", "20240110", medium="cpc", age="25-34", geo={"city": "Nara"}, device=MOBILE),
     event("u1", "purchase", "20240111"),
     view("u2", "/rooms", day="20240112", gender="f"),
     event("u3", "purchase", "20240405"),
@@ -28,7 +29,8 @@ TWIN = '宿 "24/7" 100%'
 
 @pytest.fixture
 def run(spark, tmp_path):
-    entries = entry(0, "a", dataset_name=TWIN), entry(1, "b"), entry(2, "c", False), entry(3, "d"), entry(4, "b", dataset_name=TWIN)
+    twins = entry(0, "a", dataset_name=TWIN), entry(4, "b", dataset_name=TWIN)
+    entries = *twins, entry(1, "b"), entry(2, "c", False), entry(3, "d")
     return ReportRun(events_of(spark, ROWS), registry_of(spark, *entries), str(tmp_path), YEAR_2024)
 
 
@@ -114,13 +116,15 @@ def test_named_run_replaces_only_the_named_properties(spark, run):
     outcome = properties.refresh_named_properties(changed, ["B", "B", "C", "b"])
     assert outcome.problems == ["property 'C' is disabled", "property 'b' is unknown"]
     others = [(0, "2024-01"), (0, "2024-04"), (4, "2024-01")]
-    assert_rows(outcome.releases.current("conversion", properties.ENTRY).select("ordinal", "period"), [*others, (1, "2024-06")])
+    conversion = outcome.releases.current("conversion", properties.ENTRY)
+    assert_rows(conversion.select("ordinal", "period"), [*others, (1, "2024-06")])
     assert_rows(outcome.releases.current("funnel", properties.ENTRY).select("ordinal", "period"), others)
 
 
 def test_each_property_has_its_own_files_and_is_rewritten_alone(spark, run):
     before = properties.write_per_property(run).location("cvr", 4)
-    changed = replace(run, events=events_of(spark, [event("u9", day="20240601")]), registry=run.registry.where("ordinal = 0"))
+    june = events_of(spark, [event("u9", day="20240601")])
+    changed = replace(run, events=june, registry=run.registry.where("ordinal = 0"))
     published = properties.write_per_property(changed)
     header = "period,active_users,purchase_users,cvr"
     assert lines_in(published.location("cvr", 0)) == [header, "2024-06,1,0,0.00%"]
@@ -148,16 +152,25 @@ def test_backfill_rejects_with_reasons_and_replays_one_request_alone(spark, run)
     releases = backfill.backfill(run.events.where("dataset = 'b'"), run.registry, replayed, run.output)
     assert_rows(
         releases.current("results", backfill.REQUEST),
-        [(1, date(2023, 12, 31), end, "b", "2024-Q1", 1, 0, 0.0), (2, *[date(2024, 4, 5)] * 2, "a", "2024-04", 1, 1, 1.0)],
+        [
+            (1, date(2023, 12, 31), end, "b", "2024-Q1", 1, 0, 0.0),
+            (2, date(2024, 4, 5), date(2024, 4, 5), "a", "2024-04", 1, 1, 1.0),
+        ],
     )
     assert_rows(
         releases.current("rejected", backfill.REQUEST).select("request_id", "reason"),
-        [(3, "unknown command"), (4, "no as_of date"), (5, "negative months_back"), (6, "range starts before the year 1")],
+        [
+            (3, "unknown command"),
+            (4, "no as_of date"),
+            (5, "negative months_back"),
+            (6, "range starts before the year 1"),
+        ],
     )
 
 
 def test_relative_periods_follow_the_given_day(run):
+    figures = backfill.relative_periods(run.events.where("dataset = 'a'"), run.registry, date(2024, 4, 1))
     assert_rows(
-        backfill.relative_periods(run.events.where("dataset = 'a'"), run.registry, date(2024, 4, 1)).select("span", "period"),
+        figures.select("span", "period"),
         [("current_month", "2024-04"), ("current_quarter", "2024-Q2"), ("previous_quarter", "2024-Q1")],
     )

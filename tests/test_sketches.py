@@ -64,19 +64,22 @@ def test_storing_the_same_days_again_changes_no_estimate(spark, odd_folder, tmp_
 
 def test_the_empty_id_is_a_user_and_the_null_id_is_not(spark):
     events = events_of(spark, [event("", "purchase"), event(None, "purchase", "20240401")])
-    assert_rows(sketches.approx_conversion_rate(events), [("a", "2024-03", 1, 1, 1, 1.0), ("a", "2024-04", 1, 0, 0, None)])
+    expected = [("a", "2024-03", 1, 1, 1, 1.0), ("a", "2024-04", 1, 0, 0, None)]
+    assert_rows(sketches.approx_conversion_rate(events), expected)
 
 
 def test_full_user_sketches_stay_small_and_close(spark):
     events = generated(spark, 600_000, "id % 300000", "if(id < 40000, 'purchase', 'page_view')")
     days = sketches.daily_user_sketches(events)
     assert days.agg(F.max(F.length("users"))).first()[0] < 17_000
-    for row in sketches.roll_up_user_sketches(days.union(days)).collect() + sketches.approx_conversion_rate(events).collect():
+    rolled_up = sketches.roll_up_user_sketches(days.union(days))
+    for row in rolled_up.collect() + sketches.approx_conversion_rate(events).collect():
         assert (row.active_users, row.purchase_users) == (near(300_000), near(40_000))
 
 
 def test_top_pages_are_exact_while_the_sketch_has_room(spark, folder):
-    views = {row[:2]: row[2] for row in exact(folder, "SELECT dataset, page_path, count(page_path) FROM scoped GROUP BY ALL")}
+    statement = "SELECT dataset, page_path, count(page_path) FROM scoped GROUP BY ALL"
+    views = {row[:2]: row[2] for row in exact(folder, statement)}
     found = estimates.approx_top_pages(spark, folder).orderBy("page_rank").collect()
     for dataset in {dataset for dataset, _ in views}:
         counts = sorted((count for (site, _), count in views.items() if site == dataset and count), reverse=True)
@@ -102,7 +105,8 @@ def test_top_pages_count_repeats_and_the_empty_path(spark):
 
 def test_engagement_quantiles_are_readings_of_about_the_right_rank(spark, folder):
     reading = param_sql("engagement_time_msec", "int_value")
-    statement = f"SELECT dataset, coalesce(device.category, '(not set)'), list({reading}) FROM scoped WHERE {reading} NOTNULL"
+    device = "coalesce(device.category, '(not set)')"
+    statement = f"SELECT dataset, {device}, list({reading}) FROM scoped WHERE {reading} NOTNULL"
     groups = {row[:2]: sorted(row[2]) for row in exact(folder, f"{statement} GROUP BY ALL")}
     found = estimates.approx_engagement_quantiles(spark, folder).collect()
     assert {row[:2]: row.reading_count for row in found} == {key: len(values) for key, values in groups.items()}
@@ -110,7 +114,8 @@ def test_engagement_quantiles_are_readings_of_about_the_right_rank(spark, folder
         values, slack = groups[row[:2]], 0.005 * row.reading_count + 1
         for quantile, value in zip((0.5, 0.9, 0.99), row[3:], strict=True):
             assert value in values
-            assert bisect_left(values, value) + 1 - slack <= quantile * len(values) <= bisect_right(values, value) + slack
+            first, last = bisect_left(values, value) + 1, bisect_right(values, value)
+            assert first - slack <= quantile * len(values) <= last + slack
 
 
 def test_engagement_quantiles_of_many_readings(spark):
@@ -119,7 +124,8 @@ def test_engagement_quantiles_of_many_readings(spark):
 
 
 def test_channel_overlap_covers_every_pair(spark, folder):
-    reach = sorted(exact(folder, "SELECT dataset, medium, list(user_pseudo_id) FROM known WHERE medium NOTNULL GROUP BY ALL"))
+    statement = "SELECT dataset, medium, list(user_pseudo_id) FROM known WHERE medium NOTNULL GROUP BY ALL"
+    reach = sorted(exact(folder, statement))
     expected = {}
     for (site, medium, users), (other_site, other_medium, other_users) in combinations(reach, 2):
         if site == other_site:

@@ -18,7 +18,7 @@ from staylens.streaming.conversion import DailyConversion, LiveReports
 from staylens.streaming.deliveries import read_deliveries
 from staylens.streaming.events import CleanEvents, UserTable
 from staylens.streaming.sessions import DailySessions
-from tests.building import HOUR, MINUTE, deliver, event, events_of, parameter
+from tests.building import HOUR, MINUTE, deliver, entry, event, events_of, parameter, registry_of
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.odd_warehouse import odd_tables
 
@@ -82,7 +82,8 @@ def test_shuffled_deliveries_and_stops_give_the_batch_result(spark, odd_folder,
     catch_up()
 
     assert len(table.releases.ids()) == 3
-    assert_matches_sql(event_listing(table.read()) if kind is CleanEvents else table.read(), DEFINITIONS[kind], odd_folder)
+    result = event_listing(table.read()) if kind is CleanEvents else table.read()
+    assert_matches_sql(result, DEFINITIONS[kind], odd_folder)
     if kind is LiveReports:
         for name in ("cvr", "funnel", "traffic", "audience"):
             assert_matches_sql(table.releases.latest(name), getattr(reports, f"REPORT_{name.upper()}_SQL"), odd_folder)
@@ -126,6 +127,34 @@ def test_events_differ_by_any_detail_but_their_delivery(feed):
     assert feed(CleanEvents, *(row | {"table_suffix": "intraday_20240301"} for row in variants)).count() == 8
 
 
+def test_a_late_first_visit_revises_every_period_of_its_user(spark, tmp_path):
+    reports = LiveReports(spark, str(tmp_path / "table"), registry_of(spark, entry(0, "a")))
+    for rows in (
+        [event("u1", "first_visit", at=5), event("u1", "purchase", "20240401", 9), event("u2"), event(None)],
+        [event("u1", "first_open", at=1, medium="cpm"), event(None)],
+    ):
+        deliver(tmp_path / "inbox", rows)
+        reports.catch_up(read_deliveries(spark, str(tmp_path / "inbox")))
+    assert_rows(reports.read(), [("a", "2024-03", 2, 0, 0.0, 1, 0, 0.0), ("a", "2024-04", 1, 1, 1.0, None, None, None)])
+
+
+def test_a_live_query_resumes_in_its_output_folder(spark, tmp_path):
+    for user in ("u1", "u2", "u1"):
+        deliver(tmp_path / "web_events.parquet", [event(user)])
+        result = live.stream_dedup_events(spark, str(tmp_path), output=str(tmp_path / "output"))
+    assert_rows(result.select("user_pseudo_id"), [("u1",), ("u2",)])
+    assert len(CleanEvents(spark, f"{tmp_path}/output/live/{CleanEvents.name}").releases.ids()) == 3
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):
+    for user in ("u1", "u2", "u1"):
+        deliver(tmp_path / "inbox", [event(user)])
+    table = DailyConversion(spark, str(tmp_path / "table"))
+    table.catch_up(read_deliveries(spark, str(tmp_path / "inbox"), max_bytes_per_batch=1))
+    assert len(table.releases.ids()) == 3
+    assert_rows(table.read(), [("a", date(2024, 3, 1), 3, 2, 0, 0.0)])
+
+
 def test_a_table_refuses_batches_that_do_not_follow_its_releases(spark, tmp_path):
     with pytest.raises(RuntimeError, match="does not follow"):
         DailyConversion(spark, str(tmp_path)).apply_once(events_of(spark, []), 5)
