@@ -42,16 +42,16 @@ def first_purchases(moments: DataFrame) -> DataFrame:
     return moments.where("purchased").groupBy(*USER).agg(F.min("event_timestamp").alias("bought_at"))
 
 
-def _labelled_moments(rows: DataFrame, label: str) -> DataFrame:
-    """One row per user and instant, with the least label and whether the user bought."""
-    moments = rows.groupBy(*USER, "event_timestamp")
-    return checkpointed(moments.agg(F.min(label).alias(label), F.max("purchased").alias("purchased")))
+def _credit_latest(rows: DataFrame, label: str, rules: Rules) -> DataFrame:
+    """Each instant at which a user bought, with `credited`: their latest label within the conversion window.
 
-
-def _credit_latest(moments: DataFrame, label: str, rules: Rules) -> DataFrame:
-    """The purchases, with `credited`: the user's latest labelled moment within the conversion window, if any."""
+    Of several labels at one instant, the least counts.
+    """
+    moments = rows.groupBy(*USER, "event_timestamp").agg(
+        F.min(label).alias(label), F.max("purchased").alias("purchased")
+    )
     labelled = F.when(F.col(label).isNotNull(), F.struct("event_timestamp", label))
-    purchases = with_preceding(moments, USER, (), labelled, "earlier").where("purchased")
+    purchases = with_preceding(moments, USER, ["event_timestamp"], labelled, "earlier").where("purchased")
     latest = F.coalesce(labelled, "earlier")
     is_recent = follows_within(F.col("event_timestamp"), latest["event_timestamp"], rules.conversion_window)
     return purchases.withColumn("credited", F.when(is_recent, latest))
@@ -59,8 +59,7 @@ def _credit_latest(moments: DataFrame, label: str, rules: Rules) -> DataFrame:
 
 def last_touch_attribution(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Credit each instant at which a user bought to their latest touch within the conversion window."""
-    moments = _labelled_moments(_touches_and_purchases(events, rules), "source_medium")
-    return _credit_latest(moments, "source_medium", rules).select(
+    return _credit_latest(_touches_and_purchases(events, rules), "source_medium", rules).select(
         "dataset",
         "user_pseudo_id",
         F.col("event_timestamp").alias("purchase_timestamp"),
@@ -81,7 +80,7 @@ def plan_performance(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         F.when(selects, param("item_id")).alias("item_id"),
         is_purchase(rules).alias("purchased"),
     )
-    purchases = _credit_latest(_labelled_moments(steps, "item_id"), "item_id", rules)
+    purchases = _credit_latest(steps, "item_id", rules)
     users = (
         steps.selectExpr(*USER, "item_id", "false AS purchased")
         .union(purchases.select(*USER, "credited.item_id", "purchased"))

@@ -26,7 +26,7 @@ from staylens.functions.params import numeric_param, param
 from staylens.functions.periods import period_of, time_slot
 from staylens.operators.activity import EARLIEST_FACTS, with_ad_status, with_channel
 from staylens.operators.conversion import sum_conversions
-from staylens.operators.ordering import TIME_BLOCK, exact_quantiles
+from staylens.operators.ordering import exact_quantiles
 from staylens.rules import DEFAULT_RULES, Rules, Stage
 from staylens.runtime import checkpointed
 
@@ -65,10 +65,10 @@ def attach_first_touch(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     Labels are kept once for each hour in which a user was active and joined on that hour too, so
     a crawler's events, and those without an id, spread over as many tasks as there are hours.
     """
-    timed = events.withColumn("block", time_slot(F.col("event_timestamp"), TIME_BLOCK))
-    active_hours = _earliest_per_user(timed, "block", first_touch=origin(), acquisition=acquisition(rules))
+    timed = events.withColumn("hour", time_slot(F.col("event_timestamp"), timedelta(hours=1)))
+    active_hours = _earliest_per_user(timed, "hour", first_touch=origin(), acquisition=acquisition(rules))
     labels = with_channel(with_ad_status(active_hours, rules)).drop(*EARLIEST_FACTS)
-    return timed.join(labels, [*USER, "block"], "left").select(
+    return timed.join(labels, [*USER, "hour"], "left").select(
         *events.columns,
         F.coalesce("source_medium", F.lit(DIRECT_CHANNEL)).alias("source_medium"),
         F.coalesce("is_ad_user", F.lit(False)).alias("is_ad_user"),

@@ -1,13 +1,13 @@
 """The booking funnel: who reached which stage, and where bookings are lost."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.dates import Grain
 from staylens.functions.events import USER, has_user, in_stage, stage_number
 from staylens.functions.params import param
-from staylens.functions.periods import follows_within, period_of, time_slot
-from staylens.operators.ordering import TIME_BLOCK
+from staylens.functions.periods import follows_within, period_of
+from staylens.operators.ordering import with_preceding
 from staylens.operators.skew import HotKeys
 from staylens.rules import DEFAULT_RULES, Rules, Stage
 from staylens.runtime import checkpointed
@@ -103,39 +103,25 @@ def ordered_funnel(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules =
 
 
 def abandoned_bookings(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Users whose latest booking form was never followed by a completion, with the plan they chose last.
-
-    A form finds its plan within its own hour, or else among one summary row for each earlier hour,
-    so no task orders a crawler's whole history.
-    """
+    """Users whose latest booking form was never followed by a completion, with the plan they chose last."""
     forms = (Stage.BOOKING_INPUT, Stage.PERSONAL_INFO)
     moment, stage = F.col("event_timestamp"), F.col("stage")
-    steps = events.where(has_user() & in_stage(rules, Stage.PLAN_SELECTION, *forms, Stage.COMPLETION)).select(
-        *USER,
-        time_slot(moment, TIME_BLOCK).alias("block"),
-        moment,
-        stage_number(rules).alias("stage"),
-        F.when(in_stage(rules, Stage.PLAN_SELECTION), param("item_id")).alias("item_id"),
+    plan = F.when(in_stage(rules, Stage.PLAN_SELECTION), param("item_id"))
+    steps = (
+        events.where(has_user() & in_stage(rules, Stage.PLAN_SELECTION, *forms, Stage.COMPLETION))
+        .select(*USER, moment, stage_number(rules).alias("stage"), plan.alias("item_id"))
+        .groupBy(*USER, moment, stage)
+        .agg(F.min("item_id").alias("item_id"))
     )
-    in_block = Window.partitionBy(*USER, "block").orderBy(moment, stage, F.desc("item_id"))
-    blocks = (
-        steps.distinct()
-        .withColumn("plan", F.last("item_id", ignorenulls=True).over(in_block))
-        .withColumn("place", F.row_number().over(in_block))
-        .groupBy(*USER, "block")
+    users = (
+        with_preceding(steps, USER, ["event_timestamp", "stage"], F.col("item_id"), "plan")
+        .where(stage != Stage.PLAN_SELECTION.value)
+        .groupBy(*USER)
         .agg(
-            F.max(F.when(stage.isin(*map(int, forms)), F.struct(moment, stage, "plan"))).alias("form"),
-            F.max_by("plan", "place").alias("last_plan"),
+            F.max(F.when(stage != Stage.COMPLETION.value, F.struct(moment, stage, "plan"))).alias("form"),
             F.max(F.when(stage == Stage.COMPLETION.value, moment)).alias("completed_at"),
         )
     )
-    earlier_blocks = Window.partitionBy(*USER).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    plan = F.coalesce("form.plan", F.last("last_plan", ignorenulls=True).over(earlier_blocks))
-    users = (
-        blocks.withColumn("form", F.col("form").withField("plan", plan))
-        .groupBy(*USER)
-        .agg(F.max("form").alias("form"), F.max("completed_at").alias("completed_at"))
-    )
     return users.where("form IS NOT NULL AND (completed_at IS NULL OR completed_at < form.event_timestamp)").selectExpr(
         "dataset",
         "user_pseudo_id",

@@ -45,6 +45,7 @@ def _of_dataset(values: Mapping[str, float]) -> Column:
 def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Power iteration. A node's rank is what flows in along edges plus an equal share of all the rest."""
     hubs = HotKeys.of(edges, ORIGIN)
+    edges = stored(hubs.with_share(edges, "weight", "chance").drop("weight"), "edges")
     nodes = edges.selectExpr("dataset", "explode(array(origin, target)) AS node").distinct()
     step = nodes.selectExpr("*", "0D AS inflow", "1D AS previous_inflow")
     while True:
@@ -58,7 +59,7 @@ def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> D
         if all(graph.change < tolerance for graph in graphs):
             return ranks
         passed_on = hubs.join(edges, ranks.withColumnRenamed("node", "origin")).select(
-            "dataset", F.col("target").alias("node"), (F.col("weight") * F.col("rank") * damping).alias("flow")
+            "dataset", F.col("target").alias("node"), (F.col("chance") * F.col("rank") * damping).alias("flow")
         )
         step = (
             passed_on.unionByName(step.drop("previous_inflow"), allowMissingColumns=True)
@@ -73,8 +74,9 @@ def page_rank(
     """The PageRank (Page et al., 1999) of every node, as (dataset, node, rank).
 
     Args:
-        edges: Distinct (dataset, origin, target) with a `weight`; the weights of an origin add up to 1.
-        damping: The chance of following an edge. Otherwise, and from dead ends, the walk jumps anywhere.
+        edges: Distinct (dataset, origin, target) with a positive `weight`.
+        damping: The chance of following an edge, chosen by weight. Otherwise, and from dead ends, the walk
+            jumps to any node.
         tolerance: Iteration ends when a dataset's ranks change by less than this in total.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
@@ -83,10 +85,11 @@ def page_rank(
     def in_task(graph: pd.DataFrame) -> pd.DataFrame:
         codes, nodes = pd.factorize(pd.concat([graph["origin"], graph["target"]]), sort=True)
         origins, targets = np.split(codes, 2)
-        weights = damping * graph["weight"].to_numpy()
+        weights = graph["weight"].to_numpy()
+        chances = damping * weights / np.bincount(origins, weights)[origins]
         ranks, change = np.full(len(nodes), 1 / len(nodes)), np.inf
         while change >= tolerance:
-            inflow = np.bincount(targets, weights * ranks[origins], len(nodes))
+            inflow = np.bincount(targets, chances * ranks[origins], len(nodes))
             previous, ranks = ranks, inflow + (1 - inflow.sum()) / len(nodes)
             change = np.abs(ranks - previous).sum()
         return pd.DataFrame({"dataset": graph["dataset"].iloc[0], "node": nodes, "rank": ranks})

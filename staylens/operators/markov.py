@@ -51,10 +51,10 @@ def _count_steps(events: DataFrame, rules: Rules) -> DataFrame:
         .where("bought_at IS NULL OR event_timestamp <= bought_at")
         .select(*USER, "event_timestamp", "target")
     )
-    journeys = checkpointed(touches.union(purchases.select(*USER, "bought_at", F.lit(BOUGHT))))
-    is_end = F.col("target") == BOUGHT
-    steps = with_preceding(journeys, USER, (is_end, "target"), F.col("target"), "origin")
-    return steps.where(F.col("origin").isNotNull() | ~is_end).groupBy(*CELL).count()
+    ends = purchases.select(*USER, "bought_at", F.lit(BOUGHT))
+    journeys = touches.union(ends).withColumn("is_end", F.col("target") == BOUGHT)
+    steps = with_preceding(journeys, USER, ["event_timestamp", "is_end", "target"], F.col("target"), "origin")
+    return steps.where("origin IS NOT NULL OR NOT is_end").groupBy(*CELL).count()
 
 
 def _summed(cells: DataFrame) -> DataFrame:

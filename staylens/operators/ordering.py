@@ -1,19 +1,16 @@
 """Order-dependent work on groups that are too large for one task.
 
 Each function cuts a group into blocks, works inside the blocks in parallel and passes only one
-summary row per block through a window over the whole group. They read their input twice, so an
-input that is costly to compute should be checkpointed first.
+summary row per block through a window over the whole group.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from staylens.functions.periods import time_slot
+from staylens.runtime import checkpointed
 
-TIME_BLOCK = timedelta(hours=1)
 BLOCKS_PER_DOUBLING = 64
 
 
@@ -21,34 +18,36 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_preceding(
-    rows: DataFrame, keys: Sequence[str], ties: Sequence[str | Column], value: Column, name: str
-) -> DataFrame:
+def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add column `name`: the last non-null `value` among the earlier rows of the same key.
 
-    Rows are ordered by `event_timestamp`, then by `ties`. With a value on every row this is `lag`;
-    with a value on some rows only it is an as-of join of the other rows to those. Keys must not be null.
+    With a value on every row this is `lag`; with a value on some rows only it is an as-of join of
+    the other rows to those. Rows must be distinct in `keys` and `order`, and keys must not be null.
+
+    The blocks are range partitions, so they are about equal in size however many rows one key has
+    and however these bunch in time. Only the key at a block's start needs a value from before it.
     """
-    block = [*keys, "block"]
-    in_order = Window.partitionBy(*block).orderBy("event_timestamp", *ties)
-    blocked = rows.withColumn("block", time_slot(F.col("event_timestamp"), TIME_BLOCK)).withColumns(
-        {
-            name: F.last(value, ignorenulls=True).over(_before(in_order)),
-            "ends_block": F.lead("event_timestamp").over(in_order).isNull(),
-        }
-    )
-    earlier_blocks = _before(Window.partitionBy(*keys).orderBy("block"))
-    carried = blocked.where("ends_block").select(
-        *block, F.last(F.coalesce(value, name), ignorenulls=True).over(earlier_blocks).alias("carried")
-    )
-    joined = blocked.join(carried.where("carried IS NOT NULL"), block, "left")
-    return joined.select(*rows.columns, F.coalesce(name, "carried").alias(name))
+    ranged = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
+    key = F.struct(*keys)
+    valued_row = F.when(value.isNotNull(), F.struct(key.alias("key"), *order, value.alias("value")))
+    last_rows = ranged.groupBy("block").agg(F.max(valued_row).alias("last"))
+    carried = F.last("last", ignorenulls=True).over(_before(Window.orderBy("block")))
+    # This has one row per shuffle partition, whatever the size of the data.
+    hand_overs = F.broadcast(last_rows.select("block", carried.alias("carried")))
+    within_block = F.last(value, ignorenulls=True).over(_before(Window.partitionBy(*keys, "block").orderBy(*order)))
+    preceding = F.coalesce(name, F.when(F.col("carried.key") == key, F.col("carried.value")))
+    # Each block keeps a task of its own. Hashing would now and then give one task several blocks of a hot key.
+    blocks = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "block")
+    return blocks.withColumn(name, within_block).join(hand_overs, "block").select(*rows.columns, preceding.alias(name))
 
 
 def with_row_numbers(
     rows: DataFrame, blocks: Sequence[str], block_order: Sequence[str | Column], order: Sequence[str | Column]
 ) -> DataFrame:
-    """Add `row_no`, counting from 1 through the non-null `blocks` in `block_order`, and by `order` within each."""
+    """Add `row_no`, counting from 1 through the non-null `blocks` in `block_order`, and by `order` within each.
+
+    `rows` is read twice.
+    """
     sizes = rows.groupBy(*blocks).count()
     offsets = sizes.select(*blocks, F.sum("count").over(_before(Window.orderBy(*block_order))).alias("offset"))
     placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*blocks).orderBy(*order)))
@@ -60,7 +59,7 @@ def exact_quantiles(histogram: DataFrame, keys: Sequence[str], quantiles: Mappin
     """Exact, linearly interpolated quantiles for each key, one column per entry of `quantiles`.
 
     Args:
-        histogram: One row per non-null key and non-negative `value`, with its `count`.
+        histogram: One row per non-null key and non-negative `value`, with its `count`. It is read twice.
 
     Spark's `percentile` holds all values of a group in one buffer. Here values are counted in
     logarithmic blocks, and only the few blocks that hold a wanted position are ever sorted.

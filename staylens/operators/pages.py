@@ -6,19 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.dates import Grain, micros
+from staylens.dates import Grain
 from staylens.functions.events import USER, has_user, is_page_view, is_purchase, page_paths, viewed_path
-from staylens.functions.metrics import share
-from staylens.functions.periods import follows_within, period_of, time_slot
+from staylens.functions.periods import follows_within, period_of
 from staylens.operators.graphs import page_rank
+from staylens.operators.ordering import with_preceding
+from staylens.operators.skew import HotKeys
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import checkpointed, stored
 
 TOP_PAGES = 20
 
-# Views are ordered within blocks that are this many session gaps long.
-GAPS_PER_BLOCK = 8
-
 
 def web_views(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The page views whose location is an absolute web address, with its `page_path`."""
@@ -44,35 +42,24 @@ def most_viewed(views: DataFrame, *group: str, limit: int = TOP_PAGES) -> DataFr
 
 
 def page_moves(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per move: two consecutive distinct views of a user, no more than the session gap apart.
-
-    Views are ordered within blocks of time, so no task sorts a crawler's whole history. A view near
-    the end of its block is also lent to the next, where it can only start a move.
-    """
-    moment = F.col("event_timestamp")
-    views = web_views(events.where(has_user()), rules).select(*USER, moment, F.col("page_path").alias("to_path"))
-    width = rules.session_gap * GAPS_PER_BLOCK
-    own_block = time_slot(moment, width)
-    reached_block = time_slot(F.try_add(moment, F.lit(micros(rules.session_gap))), width)
-    in_order = Window.partitionBy(*USER, "block").orderBy(moment, "to_path")
-    neighbours = (
-        views.distinct()
-        .withColumn("own_block", own_block)
-        .withColumn("block", F.explode(F.sequence("own_block", F.coalesce(reached_block, "own_block"))))
-        .withColumns({"from_path": F.lag("to_path").over(in_order), "left_at": F.lag(moment).over(in_order)})
+    """One row per move: two consecutive distinct views of a user, no more than the session gap apart."""
+    view = ["event_timestamp", "page_path"]
+    views = web_views(events.where(has_user()), rules).select(*USER, *view).distinct()
+    return (
+        with_preceding(views, USER, view, F.struct(*view), "previous")
+        .where(follows_within(F.col("event_timestamp"), F.col("previous.event_timestamp"), rules.session_gap))
+        .selectExpr("dataset", "user_pseudo_id", "previous.page_path AS from_path", "page_path AS to_path")
     )
-    is_move = (F.col("block") == F.col("own_block")) & follows_within(moment, F.col("left_at"), rules.session_gap)
-    return neighbours.where(is_move).select("dataset", "user_pseudo_id", "from_path", "to_path")
 
 
 def page_transitions(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Moves and users for each pair of pages, and the pair's share of all moves out of its first page."""
-    return (
+    transitions = checkpointed(
         page_moves(events, rules)
         .groupBy("dataset", "from_path", "to_path")
         .agg(F.count("*").alias("move_count"), F.count_distinct("user_pseudo_id").alias("user_count"))
-        .withColumn("move_share", share("move_count", "dataset", "from_path"))
     )
+    return HotKeys.of(transitions, ["dataset", "from_path"]).with_share(transitions, "move_count", "move_share")
 
 
 def _frequent_page_baskets(events: DataFrame, min_users: int, min_share: float, rules: Rules) -> DataFrame:
@@ -144,7 +131,6 @@ def frequent_page_sets(
 
 def page_importance(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each page's PageRank in its dataset's graph of moves: where navigation leads in the long run."""
-    edges = page_transitions(events, rules).selectExpr(
-        "dataset", "from_path AS origin", "to_path AS target", "move_share AS weight"
-    )
+    moves = page_moves(events, rules).selectExpr("dataset", "from_path AS origin", "to_path AS target")
+    edges = moves.groupBy(*moves.columns).agg(F.count("*").alias("weight"))
     return page_rank(edges).toDF("dataset", "page_path", "importance")

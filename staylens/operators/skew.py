@@ -48,3 +48,8 @@ class HotKeys:
         salted_rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
         salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted_rows.join(salted_table, [*self.keys, "salt"], how).drop("salt")
+
+    def with_share(self, rows: DataFrame, amount: str, name: str) -> DataFrame:
+        """Add column `name`: each row's `amount` over the total of its key, without gathering a key's rows."""
+        totals = rows.groupBy(*self.keys).agg(F.sum(amount).alias(name))
+        return self.join(rows, totals).select(*rows.columns, F.try_divide(amount, name).alias(name))

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.dates import Grain
 from staylens.functions.events import USER, has_user, in_stage, stage_number
 from staylens.functions.periods import follows_within, period_of, time_slot
 from staylens.operators.funnel import stage_events
+from staylens.operators.ordering import with_preceding
 from staylens.rules import Stage
 from staylens.sources.releases import Draft
 from staylens.streaming.deliveries import LiveTable
@@ -60,15 +61,13 @@ class CheckoutOutcomes(LiveTable):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         nearby = self.extend(draft, "steps", batch.distinct(), "slot")
         moment, slot = F.col("event_timestamp"), [*USER, "slot"]
-        from_now_on = Window.partitionBy(*slot).orderBy(moment.desc())
-        checkouts = (
-            nearby.join(draft.written("steps").select(*slot), slot, "left_semi")
-            .distinct()
-            .withColumn("next_completion", F.min(F.when(F.col("completes"), moment)).over(from_now_on))
-            .where("NOT completes")
-        )
+        touched = nearby.distinct().join(draft.written("steps").select(*slot).distinct(), slot, "left_semi")
+        # Going back in time, the completion that precedes a checkout is the next one after it.
+        backwards = touched.withColumns({"age": F.bitwise_not(moment), "is_checkout": ~F.col("completes")})
+        completion = F.when(F.col("completes"), moment)
+        steps = with_preceding(backwards, slot, ["age", "is_checkout"], completion, "next_completion")
         in_time = follows_within(F.col("next_completion"), moment, CHECKOUT_TIMEOUT)
-        outcomes = checkouts.select(
+        outcomes = steps.where("is_checkout").select(
             *USER,
             moment.alias("checkout_timestamp"),
             F.when(in_time, F.col("next_completion")).alias("completion_timestamp"),

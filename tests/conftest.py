@@ -23,9 +23,10 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def unusual_spark(spark: SparkSession) -> SparkSession:
-    """A session that never broadcasts by itself, salts even small groups and lives far from UTC."""
+    """A session that treats small tables like huge ones, by splitting, salting and shuffling, far from UTC."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     session.conf.set(ROWS_PER_SALT_SETTING, "5")
     return session

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from staylens.operators.ordering import exact_quantiles, with_preceding, with_row_numbers
 from staylens.operators.skew import HotKeys
-from tests.building import HOUR
 from tests.comparing import assert_rows
 
 
@@ -19,6 +18,20 @@ def lopsided(unusual_spark):
     return unusual_spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key", "id")
 
 
+@pytest.fixture(scope="module")
+def unadapted(spark):
+    """A session in which Spark itself does nothing about skew."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    return session
+
+
+def task_sizes(rows):
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_plain_join(lopsided, how):
     table = lopsided.where("id < 600").groupBy("key").agg(F.min("id").alias("least"))
@@ -26,30 +39,40 @@ def test_salted_join_equals_plain_join(lopsided, how):
     assert_rows(HotKeys.of(repeated, ["key"]).join(repeated, table, how), repeated.join(table, "key", how).collect())
 
 
-def test_salted_join_spreads_a_hot_key_over_all_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = session.range(1_500_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id")
-    joined = HotKeys.of(rows, ["key"]).join(rows, rows.groupBy("key").count())
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+def test_salted_join_spreads_a_hot_key_over_all_tasks(unadapted):
+    rows = unadapted.range(1_500_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "id")
+    sizes = task_sizes(HotKeys.of(rows, ["key"]).join(rows, rows.groupBy("key").count()))
     assert sum(sizes) == 1_500_000
-    assert max(sizes) < 0.2 * sum(sizes)
+    assert max(sizes) < 0.1 * sum(sizes)
 
 
-def test_preceding_value_is_carried_across_blocks_and_gaps(spark):
+@pytest.mark.parametrize("valued_share", [1, 0.25, 0.01])
+def test_preceding_value_is_carried_across_blocks_but_not_across_keys(unusual_spark, valued_share):
     random = Random(1)
-    moments = [hour * HOUR + offset for hour in (-2, -1, 0, 1, 2, 50, 900) for offset in (-1, 0, 1)]
-    rows = spark.createDataFrame(
+    keys = [*range(12), *[5] * 24]
+    rows = unusual_spark.createDataFrame(
         [
-            (random.randrange(12), random.choice(moments), tie, random.choice((None, None, None, tie)))
-            for tie in range(300)
+            (random.choice(keys), random.randrange(-20, 20), tie, tie if random.random() < valued_share else None)
+            for tie in range(400)
         ],
-        "key int, event_timestamp long, tie int, value int",
+        "key int, moment long, tie int, value int",
     )
-    before = Window.partitionBy("key").orderBy("event_timestamp", "tie").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("key").orderBy("moment", "tie").rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumn("earlier", F.last("value", ignorenulls=True).over(before))
-    assert_rows(with_preceding(rows, ["key"], ["tie"], F.col("value"), "earlier"), expected.collect())
+    assert_rows(with_preceding(rows, ["key"], ["moment", "tie"], F.col("value"), "earlier"), expected.collect())
+
+
+def test_a_burst_of_one_key_is_ordered_by_many_tasks(unadapted):
+    rows = unadapted.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "0 AS moment", "id")
+    sizes = task_sizes(with_preceding(rows, ["key"], ["moment", "id"], F.col("id"), "earlier").where("earlier < id"))
+    assert sum(sizes) == 300_000 - 1001
+    assert max(sizes) < 0.03 * sum(sizes)
+
+
+def test_shares_of_hot_keys_equal_those_of_a_window(lopsided):
+    rows = lopsided.dropna()
+    expected = rows.withColumn("share", F.col("id") / F.sum("id").over(Window.partitionBy("key")))
+    assert_rows(HotKeys.of(rows, ["key"]).with_share(rows, "id", "share"), expected.collect())
 
 
 def test_row_numbers_run_on_through_blocks(spark):
