@@ -12,7 +12,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.dates import DateRange, Grain
-from staylens.operators.scope import reporting_events
 from staylens.plans import backfill, loading, properties, refresh
 from staylens.plans.runs import COMMAND_GRAINS, DEFAULT_COMMAND, DEFAULT_MONTHS_BACK, Outcome, ReportRun
 from staylens.queries.catalog import all_queries
@@ -168,8 +167,7 @@ def _incremental(call: Invocation) -> dict:
     options = call.options
     folder = f"{call.required('output')}/live/{LiveReports.name}/{options.grain}"
     reports = LiveReports(call.spark, folder, call.registry, options.grain, options.format, options.rules)
-    arriving = read_deliveries(call.spark, call.required("inbox"))
-    reports.catch_up(reporting_events(arriving, call.registry, call.open_range))
+    reports.follow(call.required("inbox"), call.registry, call.open_range)
     return {"folder": folder}
 
 
@@ -177,10 +175,10 @@ def _live(call: Invocation) -> dict:
     """fold what is new in the --inbox into the named live table"""
     name = call.one_name_of(list(LIVE_TABLES))
     table = LIVE_TABLES[name](call.spark, f"{call.required('output')}/live/{name}", call.options.rules)
-    arriving = read_deliveries(call.spark, call.required("inbox"))
-    if not isinstance(table, CleanEvents):
-        arriving = reporting_events(arriving, call.registry, call.open_range)
-    table.catch_up(arriving)
+    if isinstance(table, CleanEvents):
+        table.catch_up(read_deliveries(call.spark, call.required("inbox")))
+    else:
+        table.follow(call.required("inbox"), call.registry, call.open_range)
     return {"folder": table.releases.folder.path}
 
 

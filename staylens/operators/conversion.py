@@ -212,13 +212,14 @@ def conversion_over_ranges(events: DataFrame, ranges: DataFrame, rules: Rules =
         .orderBy("table_suffix", "event_date")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    purchased = F.col("purchased")
     steps = (
         user_shards.repartition(*USER)
         .select("*", F.inline(F.array(*periods)))
         .withColumns(
             {
                 "seen_before": F.max("table_suffix").over(earlier),
-                "bought_before": F.max(F.when(F.col("purchased"), F.col("table_suffix"))).over(earlier),
+                "bought_before": F.when(purchased, F.max(F.when(purchased, F.col("table_suffix"))).over(earlier)),
             }
         )
     )

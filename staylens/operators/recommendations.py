@@ -22,10 +22,12 @@ MIN_Z_SCORE = 2.0
 ADVICE = {
     "tier": "CVR in %1$s is %2$s, under the %3$s floor: review prices, availability and the booking path.",
     "trend": "CVR fell to %2$s in %1$s from %3$s: check what changed on the site and in its campaigns.",
-    "funnel": "%1$s is %2$s against %3$s at the other properties: simplify this step and check its tag.",
+    "funnel": "%2$s get from %1$s, against %3$s at the other properties: simplify this step and check its tag.",
     "channel": "%1$s converts at %2$s against %3$s for the other channels: review its targeting and landing pages.",
-    "on_track": "Nothing lags by more than chance explains: keep the current course.",
+    "stale": "No events have arrived since %1$s, while other properties have them: check the export.",
     "no_data": "No events arrived in the range: check the dataset and its export.",
+    "watch": "CVR is in the Low tier, but on too few users to be sure: look again next period.",
+    "on_track": "Nothing lags by more than chance explains: keep the current course.",
 }
 
 
@@ -58,11 +60,11 @@ def _step_comparisons(funnel: DataFrame) -> DataFrame:
     totals = funnel.groupBy("dataset").agg(*(F.sum(name).alias(name) for name in STAGE_COUNTS))
     steps = (
         F.struct(
-            F.lit(rate).alias("subject"),
+            F.lit(f"{stage.previous.label} to {stage.label}").alias("subject"),
             F.least(stage.count_column, stage.previous.count_column).alias("successes"),
             F.col(stage.previous.count_column).alias("trials"),
         )
-        for rate, stage in STEP_RATES.items()
+        for stage in STEP_RATES.values()
     )
     completions = Stage.COMPLETION.count_column
     portfolio = Window.partitionBy("subject")
@@ -110,6 +112,13 @@ def _findings(comparisons: DataFrame, min_z_score: float) -> DataFrame:
     )
 
 
+def _stopped_exports(conversion: DataFrame) -> DataFrame:
+    """The datasets whose latest period lies before that of the typical dataset, which a stray date cannot move."""
+    latest = conversion.groupBy("dataset").agg(F.max("period").alias("subject"))
+    ranked = latest.withColumn("as_early", F.cume_dist().over(Window.orderBy("subject")))
+    return ranked.where("as_early <= 0.5").select("dataset", F.lit("stale").alias("topic"), "subject")
+
+
 def recommendations(
     conversion: DataFrame,
     funnel: DataFrame,
@@ -118,33 +127,36 @@ def recommendations(
     min_z_score: float = MIN_Z_SCORE,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Up to four pieces of advice for each enabled entry, numbered by `priority`, and always at least one.
+    """Advice for each enabled entry, at most one piece per topic and at least one in all, numbered by `priority`.
 
     The topics are "tier" (latest CVR against the low threshold), "trend" (against the period
     before), "funnel" (a step against the other properties) and "channel" (a channel against the
-    property's others). An entry without a finding is "on_track", or has "no_data".
+    property's others). A "stale" export comes first, because it puts the rest in doubt. An entry
+    without a finding has "no_data", is one to "watch" or is "on_track".
     """
     comparisons = [
         *_latest_period_comparisons(conversion, rules),
         _step_comparisons(funnel),
         _channel_comparisons(traffic),
     ]
-    fallback = F.when(F.col("latest_period").isNull(), "no_data").otherwise("on_track")
+    findings = _findings(reduce(DataFrame.unionByName, comparisons), min_z_score)
+    tier = F.col("performance_rank")
+    fallback = F.when(tier.isNull(), "no_data").when(tier == "Low", "watch").otherwise("on_track")
     advised = (
         enabled_entries(registry)
         .join(latest_performance(conversion, rules), "dataset", "left")
-        .join(_findings(reduce(DataFrame.unionByName, comparisons), min_z_score), "dataset", "left")
+        .join(findings.unionByName(_stopped_exports(conversion), allowMissingColumns=True), "dataset", "left")
         .withColumn("topic", F.coalesce("topic", fallback))
     )
     template = F.map_from_arrays(F.lit(list(ADVICE)), F.lit(list(ADVICE.values())))[F.col("topic")]
     advice = F.printf(template, F.col("subject"), percent_text(F.col("observed")), percent_text(F.col("benchmark")))
-    priority = F.row_number().over(Window.partitionBy("ordinal").orderBy(F.desc("bookings_at_stake"), "topic"))
+    most_urgent_first = Window.partitionBy("ordinal").orderBy(F.desc_nulls_first("bookings_at_stake"), "topic")
     return advised.select(
         "ordinal",
         "dataset_name",
         "latest_period",
         "performance_rank",
-        priority.alias("priority"),
+        F.row_number().over(most_urgent_first).alias("priority"),
         "topic",
         "subject",
         "observed",

@@ -9,7 +9,7 @@ from staylens.dates import DateRange
 from staylens.functions.events import SHARD, is_purchase
 from staylens.functions.periods import is_real_day
 from staylens.operators.conversion import count_conversions
-from staylens.operators.scope import enabled_entries
+from staylens.operators.scope import enabled_entries, restrict_to
 from staylens.operators.shards import newest_exports
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import concurrently, stored
@@ -65,6 +65,10 @@ def loadable_events(lines: DataFrame, registry: DataFrame) -> DataFrame:
     return check_lines(lines, registry).where("status = 'loaded'").drop("shard_name", "payload", "is_json", "status")
 
 
+def _settled_lines(store: EventStore) -> DataFrame:
+    return store.line_ids().union(store.releases.history(QUARANTINE).select("line_id"))
+
+
 def ingest_lines(store: EventStore, lines: DataFrame, registry: DataFrame) -> None:
     """Load the lines that the store has not seen yet, and quarantine the bad ones with payload and reason.
 
@@ -75,8 +79,9 @@ def ingest_lines(store: EventStore, lines: DataFrame, registry: DataFrame) -> No
     releases = store.releases
     has_loaded_before = bool(releases.ids(QUARANTINE))
     if has_loaded_before:
-        settled = store.line_ids().union(releases.history(QUARANTINE).select("line_id"))
-        lines = lines.join(settled, "line_id", "left_anti")
+        # As literals, the bounds of the offered ids let Parquet statistics rule out the files of other loads.
+        is_offered = F.col("line_id").between(*lines.agg(F.min("line_id"), F.max("line_id")).first())
+        lines = lines.join(_settled_lines(store).where(is_offered), "line_id", "left_anti")
     status = F.col("status")
     is_bad = ~status.isin("loaded", "skipped")
     checked = check_lines(lines, registry).withColumns(
@@ -101,8 +106,10 @@ def line_statuses(store: EventStore) -> DataFrame:
     """Every line that was offered to the store, with its `status` and, if loaded, its stored event."""
     loaded = store.read().where("line_id IS NOT NULL").withColumn("status", F.lit("loaded"))
     quarantined = store.releases.history(QUARANTINE).select("line_id", "status")
-    settled = store.line_ids().union(quarantined.select("line_id"))
-    skipped = store.releases.history(SKIPPED).join(settled, "line_id", "left_anti").select("line_id", "status")
+    skipped = store.releases.history(SKIPPED).select("line_id", "status")
+    if len(store.releases.ids(SKIPPED)) > 1:
+        # A later load may have taken up a line that an earlier one skipped.
+        skipped = skipped.join(_settled_lines(store), "line_id", "left_anti")
     return loaded.unionByName(quarantined.union(skipped), allowMissingColumns=True)
 
 
@@ -118,7 +125,8 @@ def merge_restated_shards(store: EventStore, restated: DataFrame) -> None:
         merged = releases.history(REPLACED).groupBy(*shard).agg(F.max("exported_at").alias("merged_at"))
         is_newer = "merged_at IS NULL OR merged_at < exported_at"
         newest = newest.join(merged, shard, "left").where(is_newer).drop("merged_at")
-    existing = store.read().select(*shard).distinct().withColumn("outcome", F.lit("replaced"))
+    same_days = restrict_to(store.read(), restated.select("table_suffix").distinct())
+    existing = same_days.select(*shard).distinct().withColumn("outcome", F.lit("replaced"))
     changes = stored(newest.join(existing, shard, "left").fillna({"outcome": "added"}), "restated-shards")
     if changes.isEmpty():
         return

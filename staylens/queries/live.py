@@ -7,7 +7,6 @@ else in a new scratch folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.dates import DateRange
-from staylens.operators.scope import reporting_events
 from staylens.queries.browsing import VISITS
 from staylens.queries.conversion import CONVERSION_SERIES
 from staylens.queries.exports import EVENT_LISTING, event_listing
@@ -22,14 +21,13 @@ from staylens.streaming.events import CleanEvents, UserTable
 from staylens.streaming.sessions import DailySessions
 
 
-def _caught_up(
-    kind: type[LiveTable], spark: SparkSession, folder: str, dates: DateRange | None, output: str | None
-) -> DataFrame:
-    """Feed a table the reporting events of a range, or all events if there is none."""
-    warehouse = Warehouse(spark, folder)
-    table = kind(spark, f"{output_folder(spark, output)}/live/{kind.name}")
-    arriving = read_deliveries(spark, warehouse.location(EVENT_TABLE))
-    table.catch_up(reporting_events(arriving, warehouse.registry(), dates) if dates else arriving)
+def _table(kind: type[LiveTable], spark: SparkSession, output: str | None) -> LiveTable:
+    return kind(spark, f"{output_folder(spark, output)}/live/{kind.name}")
+
+
+def _caught_up(table: LiveTable, folder: str, dates: DateRange) -> DataFrame:
+    warehouse = Warehouse(table.releases.spark, folder)
+    table.follow(warehouse.location(EVENT_TABLE), warehouse.registry(), dates)
     return table.read()
 
 
@@ -44,7 +42,7 @@ def incremental_refresh(
     registry = warehouse.registry()
     reports = LiveReports(spark, scratch_folder(spark, "live-reports"), registry)
     for inbox in replay(warehouse.events(), instalments):
-        reports.catch_up(reporting_events(read_deliveries(spark, inbox), registry, dates))
+        reports.follow(inbox, registry, dates)
     return reports.read()
 
 
@@ -57,7 +55,7 @@ def stream_daily_conversion(
     spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None
 ) -> DataFrame:
     """Each property's daily events, users, purchasers and conversion rate."""
-    return _caught_up(DailyConversion, spark, folder, dates, output)
+    return _caught_up(_table(DailyConversion, spark, output), folder, dates)
 
 
 STREAM_DAILY_CONVERSION_SQL = f"""
@@ -67,7 +65,9 @@ WITH {SCOPED} SELECT dataset, day AS report_date, count(*) AS event_count, {CONV
 
 def stream_dedup_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every distinct event once, without resent rows and intraday copies."""
-    return event_listing(_caught_up(CleanEvents, spark, folder, None, output))
+    table = _table(CleanEvents, spark, output)
+    table.catch_up(read_deliveries(spark, Warehouse(spark, folder).location(EVENT_TABLE)))
+    return event_listing(table.read())
 
 
 STREAM_DEDUP_EVENTS_SQL = f"""
@@ -79,7 +79,7 @@ def stream_first_touch_upsert(
     spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None
 ) -> DataFrame:
     """The user table: each user's channel, first and last event, event count and purchase flag."""
-    return _caught_up(UserTable, spark, folder, dates, output)
+    return _caught_up(_table(UserTable, spark, output), folder, dates)
 
 
 STREAM_FIRST_TOUCH_UPSERT_SQL = f"""
@@ -94,7 +94,7 @@ def stream_booking_funnel(
     spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None
 ) -> DataFrame:
     """How many users got no further than each booking stage, per property and month."""
-    return _caught_up(FurthestStages, spark, folder, dates, output)
+    return _caught_up(_table(FurthestStages, spark, output), folder, dates)
 
 
 STREAM_BOOKING_FUNNEL_SQL = f"""
@@ -111,7 +111,7 @@ def stream_session_counts(
     spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None
 ) -> DataFrame:
     """Each property's daily visits, with their purchases, events and total length."""
-    return _caught_up(DailySessions, spark, folder, dates, output)
+    return _caught_up(_table(DailySessions, spark, output), folder, dates)
 
 
 STREAM_SESSION_COUNTS_SQL = f"""
@@ -127,7 +127,7 @@ def stream_checkout_outcomes(
     spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, output: str | None = None
 ) -> DataFrame:
     """Every started booking, completed within the hour or abandoned."""
-    return _caught_up(CheckoutOutcomes, spark, folder, dates, output)
+    return _caught_up(_table(CheckoutOutcomes, spark, output), folder, dates)
 
 
 STREAM_CHECKOUT_OUTCOMES_SQL = f"""

@@ -20,6 +20,10 @@ class Stage(IntEnum):
     def previous(self) -> "Stage":
         return Stage(self - 1)
 
+    @property
+    def label(self) -> str:
+        return self.name.lower().replace("_", " ")
+
     @property
     def flag_column(self) -> str:
         return f"stage_{self.value}_{self.name.lower()}"

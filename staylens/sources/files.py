@@ -1,5 +1,8 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is configured for."""
 
+import uuid
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +14,7 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _at(self, name: str):
+    def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def is_file(self, name: str) -> bool:
@@ -32,7 +35,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a new file that appears whole or not at all."""
-        unfinished = f"{name}.unfinished"
+        unfinished = f"{name}.{uuid.uuid4().hex[:8]}.unfinished"
         stream = self._files.create(self._at(unfinished), False)
         try:
             stream.write(text.encode())

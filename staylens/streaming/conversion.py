@@ -39,8 +39,6 @@ class LiveReports(LiveTable):
     Each event is read once, into the activity table. One late first visit can change a user's
     channel or ad status in every period, so the users of a delivery are taken out of the stored
     census as they were and put back as they now are. All other users are left alone.
-
-    The stored activity holds for one range, grain and set of properties; other settings need a new folder.
     """
 
     name = "reports"
@@ -59,6 +57,9 @@ class LiveReports(LiveTable):
         self.grain = grain
         self.file_format = file_format
 
+    def settings(self) -> dict[str, str]:
+        return {**super().settings(), "grain": self.grain}
+
     def prepare(self, events: DataFrame) -> DataFrame:
         return event_facts(events, self.grain, self.rules)
 

@@ -1,5 +1,6 @@
 """Reading delivered export files as a stream, and applying each batch exactly once."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from itertools import pairwise
@@ -8,7 +9,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators.scope import restrict_to
+from staylens.dates import DateRange
+from staylens.operators.scope import enabled_datasets, reporting_events, restrict_to
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import concurrently, scratch_folder
 from staylens.sources.files import Folder
@@ -20,6 +22,8 @@ _ANY_AGE = "36500d"
 # A long backlog is taken in batches of this size, so that a stop loses little work.
 MAX_BYTES_PER_BATCH = 2**40
 
+_SETTINGS_FILE = "_settings.json"
+
 
 def read_deliveries(spark: SparkSession, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """The Parquet files at `inbox` as a stream of events. It may be a table's folder, a pattern or one file."""
@@ -88,6 +92,29 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as it stands."""
 
+    def settings(self) -> dict[str, str]:
+        """Whatever shapes the stored rows, and so must stay the same from run to run."""
+        return {"table": self.name, "rules": repr(self.rules)}
+
+    def follow(self, inbox: str, registry: DataFrame, dates: DateRange) -> None:
+        """Catch up with the reporting events in an inbox.
+
+        Raises:
+            ValueError: If the table was started with other settings. Files are read only once, so
+                the rows that those settings left out would be missing for good.
+        """
+        datasets = sorted({row.dataset for row in enabled_datasets(registry).collect()})
+        self._keep_to({**self.settings(), "range": list(dates.suffixes), "enabled datasets": datasets})
+        self.catch_up(reporting_events(read_deliveries(self.releases.spark, inbox), registry, dates))
+
+    def _keep_to(self, settings: dict) -> None:
+        folder = self.releases.folder
+        if not folder.is_file(_SETTINGS_FILE):
+            folder.create_text(_SETTINGS_FILE, json.dumps(settings))
+        original = json.loads(folder.read_text(_SETTINGS_FILE))
+        if changed := [name for name, value in settings.items() if original.get(name) != value]:
+            raise ValueError(f"{folder.path} was started with other settings ({', '.join(changed)}); use a new folder")
+
     def catch_up(self, events: DataFrame) -> None:
         """Process what the stream has delivered since the last call, then return."""
         (

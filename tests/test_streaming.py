@@ -18,7 +18,7 @@ from staylens.streaming.conversion import DailyConversion, LiveReports
 from staylens.streaming.deliveries import read_deliveries
 from staylens.streaming.events import CleanEvents, UserTable
 from staylens.streaming.sessions import DailySessions
-from tests.building import HOUR, MINUTE, deliver, entry, event, events_of, parameter, registry_of
+from tests.building import HOUR, MINUTE, YEAR_2024, deliver, entry, event, events_of, parameter, registry_of
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.odd_warehouse import odd_tables
 
@@ -155,6 +155,16 @@ def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):
     assert_rows(table.read(), [("a", date(2024, 3, 1), 3, 2, 0, 0.0)])
 
 
+def test_a_table_refuses_other_settings_than_it_was_started_with(spark, tmp_path):
+    inbox, folder = str(deliver(tmp_path / "inbox", [event(), event(dataset="b")])), str(tmp_path / "table")
+    DailyConversion(spark, folder).follow(inbox, registry_of(spark, entry(0, "a")), LAST_YEAR)
+    DailyConversion(spark, folder).follow(inbox, registry_of(spark, entry(5, "a", dataset_name="Renamed")), LAST_YEAR)
+    with pytest.raises(ValueError, match=r"\(enabled datasets\)"):
+        DailyConversion(spark, folder).follow(inbox, registry_of(spark, entry(0, "a"), entry(1, "b")), LAST_YEAR)
+    with pytest.raises(ValueError, match=r"\(table, range\)"):
+        UserTable(spark, folder).follow(inbox, registry_of(spark, entry(0, "a")), YEAR_2024)
+
+
 def test_a_table_refuses_batches_that_do_not_follow_its_releases(spark, tmp_path):
     with pytest.raises(RuntimeError, match="does not follow"):
         DailyConversion(spark, str(tmp_path)).apply_once(events_of(spark, []), 5)
