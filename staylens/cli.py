@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.dates import DateRange, Grain
-from staylens.plans import backfill, loading, properties, refresh
+from staylens.plans import backfill, incremental, loading, properties, refresh
 from staylens.plans.runs import COMMAND_GRAINS, DEFAULT_COMMAND, DEFAULT_MONTHS_BACK, Outcome, ReportRun
 from staylens.queries.catalog import all_queries
 from staylens.rules import DEFAULT_RULES, Rules
@@ -23,7 +23,7 @@ from staylens.sources.registry import load_registry
 from staylens.sources.releases import FILE_FORMATS, Releases
 from staylens.sources.warehouse import Warehouse
 from staylens.streaming.bookings import CheckoutOutcomes, FurthestStages
-from staylens.streaming.conversion import DailyConversion, LiveReports
+from staylens.streaming.conversion import DailyConversion
 from staylens.streaming.deliveries import read_deliveries
 from staylens.streaming.events import CleanEvents, UserTable
 from staylens.streaming.sessions import DailySessions
@@ -58,7 +58,7 @@ class Invocation:
             return load_registry(self.spark, *settings, self.options.table_prefix)
         return self.warehouse.registry()
 
-    @property
+    @cached_property
     def dates(self) -> DateRange:
         end = self.options.as_of or datetime.now(timezone(self.options.rules.utc_offset)).date()
         if self.options.start:
@@ -67,7 +67,7 @@ class Invocation:
 
     @property
     def open_range(self) -> DateRange:
-        """The range of a stream. Its start is fixed, because stored state cannot forget a day."""
+        """The range of a live table. Its start is fixed, because the table cannot forget a day."""
         return DateRange(self.required("start"), self.options.as_of or date.max)
 
     def events(self, dates: DateRange) -> DataFrame:
@@ -75,10 +75,13 @@ class Invocation:
             return read_export_folders(self.spark, self.options.exports, self.registry, dates)
         return self.store.read() if self.options.event_store else self.warehouse.events()
 
+    def run_over(self, events: DataFrame) -> ReportRun:
+        output, options = self.required("output"), self.options
+        return ReportRun(events, self.registry, output, self.dates, options.grain, options.rules, options.format)
+
     @property
     def run(self) -> ReportRun:
-        output, dates, options = self.required("output"), self.dates, self.options
-        return ReportRun(self.events(dates), self.registry, output, dates, options.grain, options.rules, options.format)
+        return self.run_over(self.events(self.dates))
 
     def required(self, option: str) -> Any:
         value = getattr(self.options, option)
@@ -116,6 +119,11 @@ def _dashboard(call: Invocation) -> dict:
     return _status(refresh.refresh_dashboard(call.run))
 
 
+def _audit(call: Invocation) -> dict:
+    """publish the checks on registry, exports and tags"""
+    return _status(refresh.refresh_audits(call.run))
+
+
 def _single(call: Invocation) -> dict:
     """publish the detailed reports of one --dataset"""
     call.required("dataset")
@@ -163,12 +171,9 @@ def _merge(call: Invocation) -> dict:
 
 
 def _incremental(call: Invocation) -> dict:
-    """fold what is new in the --inbox into the core reports"""
-    options = call.options
-    folder = f"{call.required('output')}/live/{LiveReports.name}/{options.grain}"
-    reports = LiveReports(call.spark, folder, call.registry, options.grain, options.format, options.rules)
-    reports.follow(call.required("inbox"), call.registry, call.open_range)
-    return {"folder": folder}
+    """fold what is new in the --inbox into the eight standard reports"""
+    run = call.run_over(read_deliveries(call.spark, call.required("inbox")))
+    return _status(incremental.refresh_incrementally(run, refresh.standard_reports))
 
 
 def _live(call: Invocation) -> dict:
@@ -198,6 +203,7 @@ COMMANDS: dict[str, Callable[[Invocation], dict]] = {
     "comparison": _comparison,
     "summary": _summary,
     "dashboard": _dashboard,
+    "audit": _audit,
     "single": _single,
     "specific": _specific,
     "per-property": _per_property,

@@ -25,7 +25,7 @@ from staylens.functions.events import (
     origin,
 )
 from staylens.functions.params import greatest_param, param_count
-from staylens.functions.periods import period_of
+from staylens.functions.periods import enclosing_period, period_of
 from staylens.rules import DEFAULT_RULES, Rules, Stage
 
 ACTIVITY_KEY = (*USER, "period")
@@ -49,9 +49,20 @@ def _fact_columns(rules: Rules) -> tuple[Column, ...]:
     )
 
 
-def event_facts(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES) -> DataFrame:
+@cache
+def _merged(fact: str) -> Column:
+    return (F.min if fact in EARLIEST_FACTS else F.max)(fact).alias(fact)
+
+
+def merge_activity(parts: DataFrame, *also_by: str) -> DataFrame:
+    """Combine activity rows of the same user and period. Merging a row twice changes nothing."""
+    key = (*ACTIVITY_KEY, *also_by)
+    return parts.groupBy(*key).agg(*(_merged(name) for name in parts.columns if name not in key))
+
+
+def event_facts(events: DataFrame, grain: Grain, rules: Rules, *also_by: str) -> DataFrame:
     """Each event as an activity row of its own."""
-    return events.select(*USER, period_of(grain).alias("period"), *_fact_columns(rules))
+    return events.select(*USER, period_of(grain).alias("period"), *also_by, *_fact_columns(rules))
 
 
 def user_activity(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -59,14 +70,9 @@ def user_activity(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules =
     return merge_activity(event_facts(events, grain, rules))
 
 
-@cache
-def _merged(fact: str) -> Column:
-    return (F.min if fact in EARLIEST_FACTS else F.max)(fact).alias(fact)
-
-
-def merge_activity(parts: DataFrame) -> DataFrame:
-    """Combine activity rows of the same user and period. Merging a row twice changes nothing."""
-    return parts.groupBy(*ACTIVITY_KEY).agg(*(_merged(name) for name in parts.columns if name not in ACTIVITY_KEY))
+def rolled_up(by_shard: DataFrame, grain: Grain) -> DataFrame:
+    """Turn monthly activity that is kept apart by `table_suffix` into the `user_activity` of any grain."""
+    return merge_activity(by_shard.drop("table_suffix").withColumn("period", enclosing_period(F.col("period"), grain)))
 
 
 @cache

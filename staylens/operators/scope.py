@@ -28,6 +28,11 @@ def enabled_datasets(registry: DataFrame) -> DataFrame:
     return enabled_entries(registry).select("dataset").dropna()
 
 
+def enabled_dataset_names(registry: DataFrame) -> list[str]:
+    """The distinct enabled datasets in order, for noting down what a stored result covers."""
+    return sorted({row.dataset for row in enabled_datasets(registry).collect()})
+
+
 def restrict_to(rows: DataFrame, values: DataFrame, max_listed: int = MAX_LISTED_VALUES) -> DataFrame:
     """Keep the rows that match the one column of `values`, each once however often its value is there.
 

@@ -40,16 +40,14 @@ def refresh_named_properties(run: ReportRun, names: Iterable[str]) -> Outcome:
     names = list(dict.fromkeys(names))
     problems = _unusable_names(run.registry, names)
     chosen = enabled_entries(named_entries(run.registry, names))
-    analyses = replace(run, registry=chosen).analyses()
+    run = replace(run, registry=chosen)
+    analyses, releases = run.analyses(), run.releases("figures")
     tables = {name: per_entry(figures, chosen) for name, figures in analyses.by_name().items()}
-    releases, release = run.releases("figures"), None
-    if analyses.is_empty():
+    if analyses.census.isEmpty():
         problems.append("the named properties have no events in the range; nothing was published")
-    else:
-        release = releases.publish({**tables, REPLACED: chosen.select(*ENTRY)}, run.file_format)
-    for problem in problems:
-        log.warning(problem)
-    return Outcome(releases, release, tables, problems)
+        return Outcome(releases, None, tables, problems)
+    release = releases.publish({**tables, REPLACED: chosen.select(*ENTRY)}, run.file_format)
+    return Outcome(releases, release, tables, problems + run.skipped_properties(analyses.census))
 
 
 def publish_each_property(releases: Releases, reports: Mapping[str, DataFrame], file_format: str) -> dict[int, str]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from staylens.operators import audits
 from staylens.operators.audience import DIMENSIONS
 from staylens.operators.conversion import conversion_rate
 from staylens.operators.pages import page_views
@@ -11,28 +12,42 @@ from staylens.plans.runs import Analyses, Outcome, ReportRun
 from staylens.reports import pivots, series, summaries
 from staylens.runtime import stored
 
+# The rows of each audit that call for action.
+AUDIT_FINDINGS = {
+    "sources": "enabled AND (missing_fields > 0 OR duplicate_name OR event_count = 0)",
+    "results": "NOT is_complete",
+    "shard_gaps": "missing_days > 0",
+    "export_lag": "overdue_shards > 0",
+    "event_names": "near_stage IS NOT NULL",
+    "tags": "verdict = 'outage'",
+}
 
-def core_reports(analyses: Analyses, registry: DataFrame) -> dict[str, DataFrame]:
+
+def core_reports(analyses: Analyses, run: ReportRun) -> dict[str, DataFrame]:
     """The report of each core analysis."""
     return {
-        "cvr": series.cvr_report(analyses.conversion, registry),
-        "funnel": series.funnel_report(analyses.funnel, registry),
-        "traffic": series.traffic_report(analyses.traffic, registry),
-        "audience": series.audience_report(analyses.audience, registry),
+        "cvr": series.cvr_report(analyses.conversion, run.registry),
+        "funnel": series.funnel_report(analyses.funnel, run.registry),
+        "traffic": series.traffic_report(analyses.traffic, run.registry),
+        "audience": series.audience_report(analyses.audience, run.registry),
     }
 
 
-def refresh_reports(run: ReportRun) -> Outcome:
-    """The scheduled run: publish the eight standard reports for all enabled properties."""
-    analyses = run.analyses()
-    reports = {
-        **core_reports(analyses, run.registry),
+def standard_reports(analyses: Analyses, run: ReportRun) -> dict[str, DataFrame]:
+    """The core reports, two pivots, the property list and the scorecard."""
+    return {
+        **core_reports(analyses, run),
         "cvr_pivot": pivots.cvr_pivot(analyses.conversion, run.registry),
         "funnel_pivot": pivots.funnel_pivot(analyses.funnel, run.registry),
         "properties": summaries.property_list(run.registry),
         "scorecard": summaries.scorecard(analyses.conversion, run.registry, run.rules),
     }
-    return run.publish("standard", reports, analyses.is_empty())
+
+
+def refresh_reports(run: ReportRun) -> Outcome:
+    """The scheduled run: publish the eight standard reports for all enabled properties."""
+    analyses = run.analyses()
+    return run.publish("standard", standard_reports(analyses, run), analyses.census)
 
 
 def refresh_comparison(run: ReportRun) -> Outcome:
@@ -45,33 +60,50 @@ def refresh_comparison(run: ReportRun) -> Outcome:
         "audience": series.audience_report(analyses.audience, run.registry),
         "summary": summaries.comparison_report(analyses.conversion, analyses.funnel, run.registry),
     }
-    return run.publish("comparison", reports, analyses.is_empty())
+    return run.publish("comparison", reports, analyses.census)
 
 
 def refresh_site_reports(run: ReportRun) -> Outcome:
     """Publish the detailed set for a single site, which adds top pages, cities and total users."""
     analyses = Analyses.of(run.census(), tuple(DIMENSIONS))
     reports = {
-        **core_reports(analyses, run.registry),
+        **core_reports(analyses, run),
         "top_pages": series.top_pages_report(page_views(run.scoped_events, run.grain, run.rules), run.registry),
         "users": series.users_report(users_per_period(analyses.census), run.registry),
     }
-    return run.publish("site", reports, analyses.is_empty())
+    return run.publish("site", reports, analyses.census)
 
 
 def refresh_trends(run: ReportRun) -> Outcome:
     """Publish the one-line summary of each property. It needs no event parameters, so it is the cheapest run."""
-    trends = stored(summaries.trends_report(conversion_rate(run.census()), run.registry, run.rules), "trends")
-    return run.publish("summary", {"trends": trends}, trends.isEmpty())
+    conversion = stored(conversion_rate(run.census()), "conversion")
+    return run.publish("summary", {"trends": summaries.trends_report(conversion, run.registry, run.rules)}, conversion)
 
 
 def refresh_dashboard(run: ReportRun) -> Outcome:
     """Publish the combined dashboard: the scorecard, the trends and advice for each property."""
-    analyses = run.analyses()
+    analyses = Analyses.of(run.census(), dimensions=())
     advice = recommendations(analyses.conversion, analyses.funnel, analyses.traffic, run.registry, rules=run.rules)
     reports = {
         "scorecard": summaries.scorecard(analyses.conversion, run.registry, run.rules),
         "trends": summaries.trends_report(analyses.conversion, run.registry, run.rules),
         "recommendations": advice,
     }
-    return run.publish("dashboard", reports, analyses.is_empty())
+    return run.publish("dashboard", reports, analyses.census)
+
+
+def refresh_audits(run: ReportRun) -> Outcome:
+    """Publish the checks on registry, exports and tags, also if there are no events, and count their findings."""
+    tables = {
+        "sources": audits.source_audit(run.events, run.registry, run.dates),
+        "results": audits.result_audit(run.scoped_events, run.registry, run.dates, run.grain, run.rules),
+        "shard_gaps": audits.missing_shard_gaps(run.events, run.registry, run.dates),
+        "export_lag": audits.export_lag(run.events, run.registry, run.dates, rules=run.rules),
+        "event_names": audits.event_name_audit(run.scoped_events, run.rules),
+        "tags": audits.tag_outages(run.scoped_events, run.rules),
+    }
+    releases = run.releases("audit")
+    release = releases.publish(tables, run.file_format)
+    findings = {name: releases.at(name, release).where(test).count() for name, test in AUDIT_FINDINGS.items()}
+    problems = [f"findings in {name}: {count}" for name, count in findings.items() if count]
+    return Outcome(releases, release, tables, problems)

@@ -14,7 +14,7 @@ from staylens.operators.census import HEADCOUNTS, condensed, take_census
 from staylens.operators.channels import traffic_sources
 from staylens.operators.conversion import conversion_rate, conversion_series
 from staylens.operators.funnel import STAGE_FLAGS, booking_funnel
-from staylens.operators.scope import reporting_events
+from staylens.operators.scope import enabled_entries, reporting_events
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import stored
 from staylens.sources.releases import Releases
@@ -67,9 +67,6 @@ class Analyses:
     def by_name(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in ("conversion", "funnel", "traffic", "audience")}
 
-    def is_empty(self) -> bool:
-        return self.census.isEmpty()
-
 
 def conversion_and_funnel(census: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two analyses that need no event parameters, from one pass that leaves those unread."""
@@ -79,13 +76,17 @@ def conversion_and_funnel(census: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a run published. `release` is None if there was nothing to publish."""
+    """What a run published. `release` is None if there was nothing to publish. Problems are also logged."""
 
     releases: Releases
     release: str | None
     reports: Mapping[str, DataFrame]
     problems: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        for problem in self.problems:
+            log.warning(problem)
+
     def locations(self) -> dict[str, str]:
         """The folder of each report that this run published."""
         return {name: self.releases.location(name, self.release) for name in self.reports if self.release}
@@ -102,7 +103,7 @@ class ReportRun:
     """The inputs and settings of a report job.
 
     Attributes:
-        events: The raw event table of all properties.
+        events: The raw events of all properties: a table, or a stream for the incremental job.
         registry: The property entries. Disabled ones and those without events get no rows.
         output: The root folder. Each report set and grain has its own folder below it.
         dates: The daily shards to read.
@@ -133,16 +134,28 @@ class ReportRun:
     def releases(self, report_set: str) -> Releases:
         return Releases(self.registry.sparkSession, f"{self.output}/{report_set}/{self.grain}")
 
-    def publish(self, report_set: str, reports: Mapping[str, DataFrame], is_empty: bool) -> Outcome:
-        """Replace a report set whole. An empty run leaves the last good reports in place instead."""
+    def publish(self, report_set: str, reports: Mapping[str, DataFrame], figures: DataFrame) -> Outcome:
+        """Replace a report set whole, and name the enabled properties that are missing from it.
+
+        Args:
+            figures: The stored table, by dataset, that the reports show. If it is empty, the last
+                good reports stay in place.
+        """
+        if figures.isEmpty():
+            return self.nothing_published(report_set, reports)
         releases = self.releases(report_set)
-        if is_empty:
-            problem = f"no events from {self.dates.start} to {self.dates.end}; nothing was published"
-            log.warning(problem)
-            return Outcome(releases, None, reports, [problem])
         release = releases.publish(in_reading_order(reports), self.file_format)
         log.info("published %s as release %s in %s", ", ".join(reports), release, releases.folder.path)
-        return Outcome(releases, release, reports)
+        return Outcome(releases, release, reports, self.skipped_properties(figures))
+
+    def nothing_published(self, report_set: str, reports: Mapping[str, DataFrame]) -> Outcome:
+        problem = f"no events from {self.dates.start} to {self.dates.end}; nothing was published"
+        return Outcome(self.releases(report_set), None, reports, [problem])
+
+    def skipped_properties(self, figures: DataFrame) -> list[str]:
+        missing = enabled_entries(self.registry).join(figures.select("dataset").distinct(), "dataset", "left_anti")
+        entries = sorted(missing.select("ordinal", "dataset_name").collect())
+        return [f"property {ordinal} ({name}) has no events in the range and was skipped" for ordinal, name in entries]
 
 
 def in_reading_order(reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

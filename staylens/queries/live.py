@@ -7,6 +7,8 @@ else in a new scratch folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.dates import DateRange
+from staylens.plans.incremental import current_analyses, refresh_incrementally
+from staylens.plans.runs import ReportRun
 from staylens.queries.browsing import VISITS
 from staylens.queries.conversion import CONVERSION_SERIES
 from staylens.queries.exports import EVENT_LISTING, event_listing
@@ -15,7 +17,7 @@ from staylens.queries.shared_sql import CONVERSION_COLUMNS, HOUR, SCOPED
 from staylens.runtime import scratch_folder
 from staylens.sources.warehouse import EVENT_TABLE, Warehouse
 from staylens.streaming.bookings import CheckoutOutcomes, FurthestStages
-from staylens.streaming.conversion import DailyConversion, LiveReports
+from staylens.streaming.conversion import DailyConversion
 from staylens.streaming.deliveries import LiveTable, read_deliveries, replay
 from staylens.streaming.events import CleanEvents, UserTable
 from staylens.streaming.sessions import DailySessions
@@ -39,11 +41,11 @@ def incremental_refresh(
     Every instalment is a run of its own that resumes from the last. Returns the figures behind the last CVR report.
     """
     warehouse = Warehouse(spark, folder)
-    registry = warehouse.registry()
-    reports = LiveReports(spark, scratch_folder(spark, "live-reports"), registry)
+    registry, output = warehouse.registry(), scratch_folder(spark, "output")
     for inbox in replay(warehouse.events(), instalments):
-        reports.follow(inbox, registry, dates)
-    return reports.read()
+        run = ReportRun(read_deliveries(spark, inbox), registry, output, dates)
+        refresh_incrementally(run)
+    return current_analyses(run).conversion
 
 
 INCREMENTAL_REFRESH_SQL = f"""

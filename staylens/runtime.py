@@ -12,8 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
-# The default state store keeps every user of a stream on the executors' heaps.
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where that costs another shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default state store would keep every user of a stream on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A report run plans dozens of small queries. These three cut what each of them costs to prepare.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -21,19 +36,7 @@ Result = TypeVar("Result")
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs of this package. Sizing is left to `spark-submit`."""
-    builder = SparkSession.builder.appName("staylens").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("staylens").config(map=SESSION_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

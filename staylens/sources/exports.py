@@ -115,11 +115,12 @@ def read_export_folders(spark: SparkSession, root: str, registry: DataFrame, dat
     """The events in the enabled properties' daily shards of a range, with `table_prefix` and `table_suffix`.
 
     Only folders that match a prefix and the range are read. Lines that are no JSON object are
-    ignored. A shard appears once for each distinct prefix that selects it.
+    ignored. A shard appears once for each distinct prefix that selects it. `exported_at` is the time
+    at which the file was last changed.
     """
     files = spark.read.schema("payload string, dataset string, shard_name string").text(root)
     # An empty name comes back from a folder name as null.
-    lines = files.fillna("", list(SHARD_FOLDERS))
+    lines = files.withColumn("exported_at", F.col("_metadata.file_modification_time")).fillna("", list(SHARD_FOLDERS))
     sources = shard_sources(registry).select("dataset", "table_prefix").distinct()
     first, last = dates.suffixes
     listed = sources.take(MAX_LISTED_ENTRIES + 1)

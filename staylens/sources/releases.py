@@ -54,19 +54,32 @@ class Releases:
         written = set(self.folder.list(table))
         return [release for release in finished if f"release={release}" in written]
 
+    def next_number(self) -> int:
+        """The number of the next release. It keeps rising when old releases are expired."""
+        finished = self.ids()
+        return int(finished[-1].partition("-")[0]) + 1 if finished else 0
+
     def location(self, table: str, release: str) -> str:
         return f"{self.folder.path}/{table}/release={release}"
 
     def description(self, table: str, release: str) -> dict:
         """The format, schema and partition columns with which a release wrote a table."""
-        return json.loads(self.folder.read_text(f"_releases/{release}.json"))[table]
+        return self._marker(release)["tables"][table]
+
+    def latest_notes(self) -> dict:
+        """What the job that wrote the newest release noted for its next run."""
+        return self._marker(self.ids()[-1])["notes"]
+
+    def _marker(self, release: str) -> dict:
+        return json.loads(self.folder.read_text(f"_releases/{release}.json"))
 
     @contextmanager
-    def draft(self) -> Iterator["Draft"]:
+    def draft(self, notes: Mapping | None = None) -> Iterator["Draft"]:
         """Open a release. It becomes visible if the block ends without an error."""
-        draft = Draft(self, f"{len(self.ids()):08d}-{uuid.uuid4().hex[:8]}")
+        draft = Draft(self, f"{self.next_number():08d}-{uuid.uuid4().hex[:8]}")
         yield draft
-        self.folder.create_text(f"_releases/{draft.id}.json", json.dumps(draft.descriptions))
+        marker = {"tables": draft.descriptions, "notes": notes or {}}
+        self.folder.create_text(f"_releases/{draft.id}.json", json.dumps(marker))
 
     def publish(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> str:
         """Write the tables as one release, and return its id."""

@@ -1,17 +1,12 @@
-"""Live conversion figures and reports."""
+"""Live tables behind the conversion figures and the reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.dates import Grain
 from staylens.functions.events import USER
 from staylens.operators.activity import event_facts, merge_activity
-from staylens.operators.audience import with_dimensions
-from staylens.operators.census import census_of_activity, condensed, corrected
 from staylens.operators.users import daily_conversion, user_days
-from staylens.plans.refresh import core_reports
-from staylens.plans.runs import Analyses, in_reading_order
-from staylens.rules import DEFAULT_RULES, Rules
 from staylens.sources.releases import Draft
 from staylens.streaming.deliveries import LiveTable
 
@@ -33,51 +28,16 @@ class DailyConversion(LiveTable):
         return self.releases.upserted("days", ("dataset", "report_date"))
 
 
-class LiveReports(LiveTable):
-    """The CVR, funnel, traffic and audience reports of a fixed range, republished after each delivery.
+class ShardActivity(LiveTable):
+    """Users' monthly activity, kept apart by shard and `release`, so that it rolls up to any range and grain."""
 
-    Each event is read once, into the activity table. One late first visit can change a user's
-    channel or ad status in every period, so the users of a delivery are taken out of the stored
-    census as they were and put back as they now are. All other users are left alone.
-    """
-
-    name = "reports"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        registry: DataFrame,
-        grain: Grain = Grain.MONTH,
-        file_format: str = "csv",
-        rules: Rules = DEFAULT_RULES,
-    ) -> None:
-        super().__init__(spark, folder, rules)
-        self.registry = registry
-        self.grain = grain
-        self.file_format = file_format
-
-    def settings(self) -> dict[str, str]:
-        return {**super().settings(), "grain": self.grain}
+    name = "activity"
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return event_facts(events, self.grain, self.rules)
+        return event_facts(events, Grain.MONTH, self.rules, "table_suffix")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        draft.write("activity", merge_activity(batch))
-        draft.write("census", self._census_with(draft.written("activity")))
-        reports = core_reports(Analyses(draft.written("census")), self.registry)
-        draft.write_all(in_reading_order(reports), self.file_format)
-
-    def _census_with(self, fresh: DataFrame) -> DataFrame:
-        if not self.releases.ids():
-            return condensed(with_dimensions(census_of_activity(fresh, self.rules)))
-        history = self.releases.history("activity").drop("release")
-        known = history.join(fresh, [history[key].eqNullSafe(fresh[key]) for key in USER], "left_semi")
-        before = census_of_activity(merge_activity(known), self.rules)
-        after = census_of_activity(merge_activity(known.unionByName(fresh)), self.rules)
-        return corrected(self.releases.latest("census"), before, after)
+        draft.write("activity", merge_activity(batch, "table_suffix").sortWithinPartitions("table_suffix"))
 
     def read(self) -> DataFrame:
-        """The numbers behind the latest CVR report."""
-        return Analyses(self.releases.latest("census")).conversion
+        return self.releases.history("activity")

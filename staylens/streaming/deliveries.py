@@ -2,7 +2,7 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
 from typing import ClassVar
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.dates import DateRange
-from staylens.operators.scope import enabled_datasets, reporting_events, restrict_to
+from staylens.operators.scope import enabled_dataset_names, reporting_events, restrict_to
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import concurrently, scratch_folder
 from staylens.sources.files import Folder
@@ -92,31 +92,22 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as it stands."""
 
-    def settings(self) -> dict[str, str]:
-        """Whatever shapes the stored rows, and so must stay the same from run to run."""
-        return {"table": self.name, "rules": repr(self.rules)}
-
     def follow(self, inbox: str, registry: DataFrame, dates: DateRange) -> None:
-        """Catch up with the reporting events in an inbox.
+        """Catch up with the reporting events in an inbox."""
+        events = reporting_events(read_deliveries(self.releases.spark, inbox), registry, dates)
+        self.catch_up(events, {"range": list(dates.suffixes), "enabled datasets": enabled_dataset_names(registry)})
 
-        Raises:
-            ValueError: If the table was started with other settings. Files are read only once, so
-                the rows that those settings left out would be missing for good.
-        """
-        datasets = sorted({row.dataset for row in enabled_datasets(registry).collect()})
-        self._keep_to({**self.settings(), "range": list(dates.suffixes), "enabled datasets": datasets})
-        self.catch_up(reporting_events(read_deliveries(self.releases.spark, inbox), registry, dates))
+    def catch_up(self, events: DataFrame, scope: Mapping[str, object] | None = None) -> None:
+        """Process what the stream has delivered since the last call, then return.
 
-    def _keep_to(self, settings: dict) -> None:
-        folder = self.releases.folder
-        if not folder.is_file(_SETTINGS_FILE):
-            folder.create_text(_SETTINGS_FILE, json.dumps(settings))
-        original = json.loads(folder.read_text(_SETTINGS_FILE))
-        if changed := [name for name, value in settings.items() if original.get(name) != value]:
-            raise ValueError(f"{folder.path} was started with other settings ({', '.join(changed)}); use a new folder")
+        Args:
+            scope: How `events` was filtered.
 
-    def catch_up(self, events: DataFrame) -> None:
-        """Process what the stream has delivered since the last call, then return."""
+        Raises:
+            ValueError: If the table was started with another scope or other rules. Files are read
+                only once, so what those left out would be missing for good.
+        """
+        self._keep_to({"table": self.name, "rules": repr(self.rules), **(scope or {})})
         (
             self.prepare(events)
             .writeStream.outputMode(self.output_mode)
@@ -127,8 +118,16 @@ class LiveTable(ABC):
             .awaitTermination()
         )
 
+    def _keep_to(self, settings: Mapping[str, object]) -> None:
+        folder = self.releases.folder
+        if not folder.is_file(_SETTINGS_FILE):
+            folder.create_text(_SETTINGS_FILE, json.dumps(settings))
+        original = json.loads(folder.read_text(_SETTINGS_FILE))
+        if changed := [name for name in {**original, **settings} if original.get(name) != settings.get(name)]:
+            raise ValueError(f"{folder.path} was started with other settings ({', '.join(changed)}); use a new folder")
+
     def apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        applied = len(self.releases.ids())
+        applied = self.releases.next_number()
         if batch_id == applied:
             with self.releases.draft() as draft:
                 self.apply(batch, draft)

@@ -49,6 +49,6 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
     return len(rows)
 
 
-def plan_of(result: DataFrame) -> str:
-    """The text that `explain("formatted")` prints."""
-    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    """The text that `explain` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)

@@ -88,10 +88,20 @@ def test_live_commands_take_up_only_what_is_new(spark, run, tmp_path):
         deliver(tmp_path / "inbox", [event(name=name), event(dataset="unregistered")])
         status = run("live", "users", *inbox)
     assert_rows(UserTable(spark, status["folder"]).read().select("event_count", "has_purchase"), [(2, True)])
-    reports = Releases(spark, run("incremental", *inbox)["folder"])
-    run("incremental", *inbox)
-    assert len(reports.ids()) == 1
-    assert_rows(reports.latest("cvr").select("cvr"), [("100.00%",)])
+    first, second = run("incremental", *inbox, *YEAR), run("incremental", *inbox, *YEAR)
+    assert (len(first["reports"]), len(second["reports"])) == (8, 0)
+    assert_rows(published(spark, first, "cvr", "cvr"), [("100.00%",)])
+
+
+def test_the_audit_counts_its_findings(run):
+    status = run("audit", "--start", "2024-03-01", "--end", "2024-03-02")
+    assert len(status["reports"]) == 6
+    assert status["problems"] == [
+        "findings in sources: 1",
+        "findings in results: 2",
+        "findings in shard_gaps: 2",
+        "findings in export_lag: 1",
+    ]
 
 
 def test_a_ready_made_query_runs_over_the_given_range(spark, run):
@@ -107,7 +117,8 @@ def test_a_ready_made_query_runs_over_the_given_range(spark, run):
         (["query", "nonsense"], "needs one of these names"),
         (["comparison", "--start", "2024-02-01", "--end", "2024-01-01"], "after its end"),
         (["monthly", "--registry-json", "[{"], "not a JSON array"),
-        (["incremental", "--inbox", "."], "needs --start"),
+        (["incremental"], "needs --inbox"),
+        (["live", "users", "--inbox", "deliveries"], "needs --start"),
     ],
 )
 def test_a_failed_job_says_why(run, arguments, error):

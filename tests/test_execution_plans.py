@@ -6,11 +6,14 @@ import pytest
 
 from staylens.operators.scope import reporting_events
 from staylens.queries import audience, browsing, channels, conversion, funnel, live, reports
-from staylens.queries.inputs import LAST_YEAR
+from staylens.queries.inputs import LAST_YEAR, activity_in
 from staylens.sources.warehouse import EVENT_TABLE, Warehouse
 from tests.building import entry, event, events_of, registry_of
 from tests.comparing import assert_rows, plan_of
 
+# The JVM leaves longer methods to its interpreter.
+JIT_LIMIT_BYTES = 8000
+
 
 def event_scans(result):
     return [step for step in plan_of(result).split("\n\n") if "ReadSchema" in step and "event_date" in step]
@@ -46,6 +49,14 @@ def test_the_funnel_reads_only_funnel_events(spark, odd_folder):
     assert "In(event_name" in scan
 
 
+def test_the_widest_scan_is_one_generated_method_that_the_jvm_still_compiles(spark, odd_folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    activity = activity_in(session, odd_folder, LAST_YEAR)
+    assert "+- Project" not in plan_of(activity, "simple")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(activity, "codegen")))) < JIT_LIMIT_BYTES
+
+
 def test_top_pages_are_cut_before_they_are_gathered(spark, odd_folder):
     assert "row_number(), 20, Partial" in plan_of(reports.top_pages(spark, odd_folder))
 
@@ -55,6 +66,7 @@ def test_a_partitioned_table_is_pruned_to_the_wanted_shards(spark, tmp_path):
     rows = [event(), event(day="20230101"), event(dataset="off")]
     events_of(spark, rows).write.partitionBy("dataset", "table_suffix").parquet(warehouse.location(EVENT_TABLE))
     registry_of(spark, entry(0, "a"), entry(1, "off", False)).write.parquet(warehouse.location("property_registry"))
+    # These files are made up to be unreadable.
     for shard in ("dataset=a/table_suffix=20230101", "dataset=off/table_suffix=20240301"):
         (tmp_path / f"{EVENT_TABLE}.parquet" / shard / "unreadable.parquet").write_text("opening this fails")
     assert reporting_events(warehouse.events(), warehouse.registry(), LAST_YEAR).count() == 1

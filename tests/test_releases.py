@@ -65,6 +65,14 @@ def test_replacing_a_key_drops_all_its_earlier_rows_and_no_others(spark, release
     assert_rows(releases.current("rows", ["key"]), [("a", 5), ("a", 6), ("c", 4)])
 
 
+def test_a_new_release_is_the_latest_also_after_old_ones_expired(spark, releases, tmp_path):
+    old = [releases.publish({"rows": table(spark, ("a", value))}) for value in (1, 2, 3)]
+    for release in old[:2]:
+        (tmp_path / "_releases" / f"{release}.json").unlink()
+    releases.publish({"rows": table(spark, ("a", 4))})
+    assert_rows(releases.latest("rows"), [("a", 4)])
+
+
 def test_files_of_others_are_left_alone(spark, releases, tmp_path):
     (tmp_path / "rows").mkdir()
     (tmp_path / "rows" / "notes.txt").write_text("keep me")

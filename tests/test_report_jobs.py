@@ -47,6 +47,7 @@ def test_scheduled_run_publishes_eight_reports_per_grain(run):
     published = latest_reports(monthly.releases)
     assert sorted(monthly.reports) == STANDARD_REPORTS
     assert all(published.values())
+    assert monthly.problems == ["property 3 (D) has no events in the range and was skipped"]
     assert lines_in(monthly.releases.location("cvr_pivot", monthly.release)) == [
         "row_no,ordinal,dataset_name,p2024_01,p2024_04",
         '1,1,B,0.00%,""',

@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from staylens.operators.scope import reporting_events
-from staylens.queries import live, reports
+from staylens.queries import live
 from staylens.queries.exports import event_listing
 from staylens.queries.inputs import LAST_YEAR, registry_in
 from staylens.sources.files import Folder
 from staylens.streaming.bookings import CheckoutOutcomes, FurthestStages
-from staylens.streaming.conversion import DailyConversion, LiveReports
+from staylens.streaming.conversion import DailyConversion
 from staylens.streaming.deliveries import read_deliveries
 from staylens.streaming.events import CleanEvents, UserTable
 from staylens.streaming.sessions import DailySessions
@@ -23,7 +23,6 @@ from tests.comparing import assert_matches_sql, assert_rows
 from tests.odd_warehouse import odd_tables
 
 DEFINITIONS = {
-    LiveReports: live.INCREMENTAL_REFRESH_SQL,
     DailyConversion: live.STREAM_DAILY_CONVERSION_SQL,
     CleanEvents: live.STREAM_DEDUP_EVENTS_SQL,
     UserTable: live.STREAM_FIRST_TOUCH_UPSERT_SQL,
@@ -38,10 +37,12 @@ def stopping(monkeypatch, after_release):
     """Make the stream fail just before or just after its release is finished."""
     finish = Folder.create_text
 
-    def fail(*arguments):
-        if after_release:
-            finish(*arguments)
-        raise OSError("stopped")
+    def fail(folder, name, text):
+        is_marker = name.startswith("_releases/")
+        if after_release or not is_marker:
+            finish(folder, name, text)
+        if is_marker:
+            raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(Folder, "create_text", fail)
@@ -62,7 +63,7 @@ def feed(spark, tmp_path):
 @pytest.mark.parametrize("kind", DEFINITIONS, ids=lambda kind: kind.__name__)
 def test_shuffled_deliveries_and_stops_give_the_batch_result(spark, odd_folder, tmp_path, monkeypatch, kind):
     registry, inbox = registry_in(spark, odd_folder), tmp_path / "inbox"
-    table = kind(spark, str(tmp_path / "table"), *([registry] if kind is LiveReports else []))
+    table = kind(spark, str(tmp_path / "table"))
     rows = odd_tables()["web_events"]
     Random(1).shuffle(rows)
 
@@ -84,9 +85,6 @@ def test_shuffled_deliveries_and_stops_give_the_batch_result(spark, odd_folder,
     assert len(table.releases.ids()) == 3
     result = event_listing(table.read()) if kind is CleanEvents else table.read()
     assert_matches_sql(result, DEFINITIONS[kind], odd_folder)
-    if kind is LiveReports:
-        for name in ("cvr", "funnel", "traffic", "audience"):
-            assert_matches_sql(table.releases.latest(name), getattr(reports, f"REPORT_{name.upper()}_SQL"), odd_folder)
 
 
 def test_a_late_event_unites_two_visits_across_midnight(feed):
@@ -127,17 +125,6 @@ def test_events_differ_by_any_detail_but_their_delivery(feed):
     assert feed(CleanEvents, *(row | {"table_suffix": "intraday_20240301"} for row in variants)).count() == 8
 
 
-def test_a_late_first_visit_revises_every_period_of_its_user(spark, tmp_path):
-    reports = LiveReports(spark, str(tmp_path / "table"), registry_of(spark, entry(0, "a")))
-    for rows in (
-        [event("u1", "first_visit", at=5), event("u1", "purchase", "20240401", 9), event("u2"), event(None)],
-        [event("u1", "first_open", at=1, medium="cpm"), event(None)],
-    ):
-        deliver(tmp_path / "inbox", rows)
-        reports.catch_up(read_deliveries(spark, str(tmp_path / "inbox")))
-    assert_rows(reports.read(), [("a", "2024-03", 2, 0, 0.0, 1, 0, 0.0), ("a", "2024-04", 1, 1, 1.0, None, None, None)])
-
-
 def test_a_live_query_resumes_in_its_output_folder(spark, tmp_path):
     for user in ("u1", "u2", "u1"):
         deliver(tmp_path / "web_events.parquet", [event(user)])
