@@ -215,6 +215,14 @@ COMMANDS: dict[str, Callable[[Invocation], dict]] = {
     "live": _live,
     "query": _query,
 }
+COMMANDS_WITH_NAMES = ("specific", "live", "query")
+
+
+def _rules(text: str) -> Rules:
+    try:
+        return Rules.from_json(text)
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -248,12 +256,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--start", type=date.fromisoformat, help="the first day, instead of --months")
     add("--grain", type=Grain, choices=list(Grain), default=Grain.MONTH, help="unless the command names one")
     add("--format", choices=FILE_FORMATS, default="csv", help="default: %(default)s")
-    add("--rules", type=Rules.from_json, default=DEFAULT_RULES, help="a JSON object of business rules to change")
+    add("--rules", type=_rules, default=DEFAULT_RULES, help="a JSON object of business rules to change")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_intermixed_args(arguments)
+    parser = _parser()
+    options = parser.parse_intermixed_args(arguments)
+    if options.names and options.command not in COMMANDS_WITH_NAMES:
+        parser.error(f"{options.command} takes no names; only {', '.join(COMMANDS_WITH_NAMES)} do")
     if options.list_queries:
         for name, query in all_queries().items():
             print(f"{name:<30}{query.summary}")

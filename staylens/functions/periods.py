@@ -83,6 +83,19 @@ def month_number(month: Column) -> Column:
     return month.substr(1, 4).try_cast("int") * 12 + month.substr(6, 2).try_cast("int")
 
 
+def suffix_bucket(column: str) -> Column:
+    """A number for the month of a shard suffix that never falls as the text rises, whatever the text is.
+
+    All suffixes between two others therefore lie in the buckets between theirs. Where the leading
+    digits break off, they are filled up to the nearest number on that side.
+    """
+    digits = F.regexp_extract(column, "^[0-9]{0,6}", 0)
+    filler = F.when(F.col(column) >= F.concat(digits, F.lit("9")), "9").otherwise("0")
+    number = F.rpad(digits, 6, filler)
+    # Besides its twelve months, a year has a bucket for what sorts before them and one for what sorts after.
+    return number.substr(1, 4).cast("int") * 14 + F.least(number.substr(5, 2).cast("int"), F.lit(13))
+
+
 def each_day(dates: DateRange) -> Column:
     """A generator of one row for each day of the range."""
     return F.explode(F.sequence(F.lit(dates.start), F.lit(dates.end)))

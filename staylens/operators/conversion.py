@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.dates import DateRange, Grain
 from staylens.functions.events import USER, device_label, has_user, is_purchase
-from staylens.functions.periods import period_of
+from staylens.functions.periods import period_of, suffix_bucket
 from staylens.operators.census import without_ad_users
 from staylens.rules import DEFAULT_RULES, Rules
 
@@ -203,7 +203,7 @@ def conversion_over_ranges(events: DataFrame, ranges: DataFrame, rules: Rules =
 
     A user counts in a range through their first shard in it, which is the one shard whose
     predecessor lies before the range. Counting users by (shard, predecessor) leaves a table the
-    size of the calendar, so ranges never multiply user rows.
+    size of the calendar, to which the ranges are joined month by month. They never multiply user rows.
     """
     user_shards = events.groupBy(*USER, "table_suffix", "event_date").agg(F.max(is_purchase(rules)).alias("purchased"))
     periods = (F.struct(F.lit(grain.value).alias("grain"), period_of(grain).alias("period")) for grain in Grain)
@@ -224,7 +224,12 @@ def conversion_over_ranges(events: DataFrame, ranges: DataFrame, rules: Rules =
         )
     )
     calendar = count_conversions(steps, "dataset", "grain", "period", "table_suffix", "seen_before", "bought_before")
-    in_range = calendar.join(ranges, "grain").where("table_suffix BETWEEN first_suffix AND last_suffix")
+    buckets = F.explode(F.sequence(suffix_bucket("first_suffix"), suffix_bucket("last_suffix")))
+    in_range = (
+        calendar.withColumn("bucket", suffix_bucket("table_suffix"))
+        .join(ranges.withColumn("bucket", buckets), ["grain", "bucket"])
+        .where("table_suffix BETWEEN first_suffix AND last_suffix")
+    )
     counts = in_range.groupBy(*ranges.columns, "dataset", "period").agg(
         F.expr("sum(if(seen_before >= first_suffix, 0, active_users)) AS active_users"),
         F.expr("sum(if(bought_before >= first_suffix, 0, purchase_users)) AS purchase_users"),

@@ -1,4 +1,4 @@
-"""Joining rows to a per-key table when a few keys, such as a crawler's id, hold most of the rows."""
+"""Joining and writing when a few keys, such as a crawler's id, hold most of the rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +14,15 @@ MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 
 
+def in_even_ranges(table: DataFrame, *order: str) -> DataFrame:
+    """Cut a stored table into equal ranges for a partitioned write, one for each input split or core.
+
+    If `order` ends in a unique column, a huge partition is written by many tasks and a small one by one.
+    """
+    tasks = max(table.rdd.getNumPartitions(), table.sparkSession.sparkContext.defaultParallelism)
+    return table.repartitionByRange(tasks, *order)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The busiest keys of a table, by hash, and the number of parts to split each of them into."""

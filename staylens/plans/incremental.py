@@ -20,6 +20,7 @@ from staylens.operators.census import census_of_activity, condensed, corrected
 from staylens.operators.scope import enabled_dataset_names
 from staylens.plans.refresh import core_reports
 from staylens.plans.runs import Analyses, Outcome, ReportRun, in_reading_order
+from staylens.runtime import stored
 from staylens.streaming.conversion import ShardActivity
 
 REPORT_SET = "incremental"
@@ -69,7 +70,7 @@ def refresh_incrementally(
     if now == before:
         return Outcome(releases, None, {})
     if before:
-        changed = _of_changed_users(activity.read(), before, now)
+        changed = stored(_of_changed_users(activity.read(), before, now), "changed-users")
         census = corrected(releases.latest("census"), _census(run, changed, before), _census(run, changed, now))
     else:
         census = condensed(_census(run, activity.read(), now))
@@ -81,7 +82,7 @@ def refresh_incrementally(
             return run.nothing_published(REPORT_SET, {})
         reports = report_set(analyses, run)
         draft.write_all(in_reading_order(reports), run.file_format)
-    return Outcome(releases, draft.id, reports)
+    return Outcome(releases, draft.id, reports, run.skipped_properties(analyses.census))
 
 
 def current_analyses(run: ReportRun) -> Analyses:

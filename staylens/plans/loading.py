@@ -11,6 +11,7 @@ from staylens.functions.periods import is_real_day
 from staylens.operators.conversion import count_conversions
 from staylens.operators.scope import enabled_entries, restrict_to
 from staylens.operators.shards import newest_exports
+from staylens.operators.skew import in_even_ranges
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import concurrently, stored
 from staylens.sources.event_store import EventStore
@@ -95,7 +96,7 @@ def ingest_lines(store: EventStore, lines: DataFrame, registry: DataFrame) -> No
     line = ("line_id", "dataset", "shard_name", "status")
     with releases.draft() as draft:
         writes = (
-            lambda: store.write(draft, checked.where(status == "loaded").hint("rebalance", *SHARD)),
+            lambda: store.write(draft, in_even_ranges(checked.where(status == "loaded"), *SHARD, "line_id")),
             lambda: draft.write(QUARANTINE, checked.where(is_bad).select(*line, "payload").hint("rebalance")),
             lambda: draft.write(SKIPPED, checked.where(status == "skipped").select(*line).hint("rebalance")),
         )

@@ -51,7 +51,7 @@ class EventStore:
         """Add events to an open release.
 
         Nothing is shuffled, because exports arrive in files of one shard each. Rows from any other
-        source should be rebalanced by `SHARD` first, or every task writes a file for every shard.
+        source should be arranged by `SHARD` first, or every task writes a file for every shard.
         """
         if "line_id" not in events.columns:
             events = events.withColumn("line_id", F.lit(None).cast("bigint"))

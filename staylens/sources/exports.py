@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from staylens.dates import DateRange
 from staylens.functions.json_text import with_parsed_json
 from staylens.operators.scope import enabled_entries
+from staylens.operators.skew import in_even_ranges
 
 SHARD_FOLDERS = ("dataset", "shard_name")
 
@@ -107,7 +108,7 @@ def write_export_folders(lines: DataFrame, root: str) -> None:
     """Unpack a table of raw lines into a new tree of export folders."""
     # To JSON a tab is what a line break is, white space between tokens and illegal in a string.
     one_line = F.regexp_replace("payload", "[\r\n]", "\t").alias("payload")
-    by_shard = lines.select(*SHARD_FOLDERS, one_line).hint("rebalance", *SHARD_FOLDERS)
+    by_shard = in_even_ranges(lines, *SHARD_FOLDERS, "line_id").select(*SHARD_FOLDERS, one_line)
     by_shard.write.partitionBy(*SHARD_FOLDERS).text(root)
 
 

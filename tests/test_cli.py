@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -125,10 +126,19 @@ def test_a_failed_job_says_why(run, arguments, error):
     assert error in run(*arguments)["error"]
 
 
-@pytest.mark.parametrize("arguments", [["weekly"], ["--grain", "week"], ["--rules", '{"colour": "red"}']])
-def test_unknown_commands_and_settings_are_rejected(arguments):
+@pytest.mark.parametrize(
+    ("arguments", "error"),
+    [
+        (["weekly"], "invalid choice"),
+        (["--grain", "week"], "--grain"),
+        (["--rules", '{"colour": "red"}'], "any of these keys"),
+        (["monthly", "Harbour Inn"], "takes no names"),
+    ],
+)
+def test_unknown_commands_and_settings_are_rejected(arguments, error, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(arguments)
+    assert error in capsys.readouterr().err
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -136,3 +146,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(all_queries())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_documented_list_of_queries_is_complete():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in all_queries().items() if f"| `{name}` | {query.summary} |" not in documented] == []

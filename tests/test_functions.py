@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staylens import DEFAULT_RULES, DateRange, Grain, Rules
 from staylens.functions.metrics import percent_text, performance_tier
-from staylens.functions.periods import is_real_day, local_day, period_of, time_slot, to_day
+from staylens.functions.periods import is_real_day, local_day, period_of, suffix_bucket, time_slot, to_day
 from tests.building import HOUR
 
 DAYS = st.dates(date(1900, 1, 1), date(2200, 1, 1))
@@ -50,6 +50,14 @@ def test_period_labels_agree_between_columns_and_arguments(spark, grain):
     assert evaluate(spark, texts, period_of(grain, "x")) == [grain.label(day) for day in days]
 
 
+def test_suffix_buckets_follow_the_order_of_any_text(spark):
+    starts = ("", "1", "199", "2023", "20231", "202312", "202313", "2024", "20240", "202401", "20240131", "999999")
+    texts = sorted({start + end for start in starts for end in ("", " ", "-01", "0", "9", ":", "_old", "😀")})
+    buckets = evaluate(spark, texts, suffix_bucket("x"))
+    assert buckets == sorted(buckets)
+    assert len(set(evaluate(spark, ["20231231", "20240101", "20240131", "20240201"], suffix_bucket("x")))) == 3
+
+
 def test_time_slots_and_local_days_are_exact_around_1970(spark):
     moments = [-(2**62), -HOUR - 1, -HOUR, -1, 0, HOUR - 1, HOUR, 2**63 - 1]
     assert evaluate(spark, moments, time_slot(F.col("x"), timedelta(hours=1))) == [moment // HOUR for moment in moments]
