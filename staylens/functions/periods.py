@@ -55,6 +55,24 @@ def period_of(grain: Grain, column: str = "event_date") -> Column:
     return _label(text.substr(1, 4), text.substr(5, 2), grain)
 
 
+@cache
+def month_key() -> Column:
+    """The month of `event_date` as the number YYYYMM, which is much cheaper to group events by than a label."""
+    return F.expr("CAST(try_cast(event_date AS int) DIV 100 AS int)")
+
+
+def period_key(month: Column, grain: Grain) -> Column:
+    """The `month_key` of the first month in a month's period."""
+    return month if grain == Grain.MONTH else month - (month % 100 - 1) % Grain(grain).months
+
+
+@cache
+def period_of_key(grain: Grain, column: str = "period") -> Column:
+    """The label of a `period_key`."""
+    text = F.lpad(F.col(column).cast("string"), 6, "0")
+    return _label(text.substr(1, 4), text.substr(5, 2), grain)
+
+
 def enclosing_period(day_or_month: Column, grain: Grain) -> Column:
     """The period label of a date or of a YYYY-MM label."""
     text = day_or_month.cast("string")

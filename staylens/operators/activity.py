@@ -25,7 +25,7 @@ from staylens.functions.events import (
     origin,
 )
 from staylens.functions.params import greatest_param, param_count
-from staylens.functions.periods import enclosing_period, period_of
+from staylens.functions.periods import month_key, period_key, period_of_key
 from staylens.rules import DEFAULT_RULES, Rules, Stage
 
 ACTIVITY_KEY = (*USER, "period")
@@ -39,8 +39,8 @@ def _fact_columns(rules: Rules) -> tuple[Column, ...]:
     return (
         is_purchase(rules).alias("purchased"),
         *(in_stage(rules, stage).cast("int").alias(stage.flag_column) for stage in Stage),
-        F.when(has_user(), acquisition(rules)).alias("acquisition"),
-        F.when(has_user(), origin()).alias("first_touch"),
+        acquisition(rules).alias("acquisition"),
+        origin().alias("first_touch"),
         greatest_param("age").alias("age_group"),
         greatest_param("gender").alias("gender"),
         F.when(in_profile, F.col("geo.city")).alias("city"),
@@ -60,24 +60,26 @@ def merge_activity(parts: DataFrame, *also_by: str) -> DataFrame:
     return parts.groupBy(*key).agg(*(_merged(name) for name in parts.columns if name not in key))
 
 
-def event_facts(events: DataFrame, grain: Grain, rules: Rules, *also_by: str) -> DataFrame:
-    """Each event as an activity row of its own."""
-    return events.select(*USER, period_of(grain).alias("period"), *also_by, *_fact_columns(rules))
+def event_facts(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each event as an activity row of its own, with its `table_suffix` and with a `month_key` as its `period`."""
+    return events.select(*USER, month_key().alias("period"), "table_suffix", *_fact_columns(rules))
 
 
-def user_activity(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Summarise events into one row per user and period of `event_date`."""
-    return merge_activity(event_facts(events, grain, rules))
+def rolled_up(facts: DataFrame, grain: Grain) -> DataFrame:
+    """The activity table of any grain from `event_facts`, which may already be merged in part."""
+    by_period = facts.drop("table_suffix").withColumn("period", period_key(F.col("period"), grain))
+    return merge_activity(by_period).withColumn("period", period_of_key(grain))
 
 
-def rolled_up(by_shard: DataFrame, grain: Grain) -> DataFrame:
-    """Turn monthly activity that is kept apart by `table_suffix` into the `user_activity` of any grain."""
-    return merge_activity(by_shard.drop("table_suffix").withColumn("period", enclosing_period(F.col("period"), grain)))
+def user_activity(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Summarise events into one row per user and period of `event_date`."""
+    return rolled_up(event_facts(events, rules), grain)
 
 
 @cache
 def _earliest_of_user(fact: str) -> Column:
-    return F.min(fact).over(Window.partitionBy(*USER))
+    """Null without an id: those events are no one user's history."""
+    return F.when(has_user(), F.min(fact).over(Window.partitionBy(*USER)))
 
 
 def with_channel(summaries: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staylens.dates import Grain
 from staylens.functions.events import USER, has_user, in_stage, stage_number
 from staylens.functions.params import param
-from staylens.functions.periods import follows_within, period_of
+from staylens.functions.periods import follows_within, month_key, period_key, period_of_key
 from staylens.operators.ordering import with_preceding
 from staylens.operators.skew import HotKeys
 from staylens.rules import DEFAULT_RULES, Rules, Stage
@@ -73,14 +73,14 @@ def ordered_funnel(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules =
     steps = checkpointed(
         stage_events(events.where(has_user()), rules)
         .groupBy(*USER, stage_number(rules).alias("stage"), "event_timestamp")
-        .agg(F.min(F.col("event_date").cast("int")).alias("day"))
+        .agg(F.min(period_key(month_key(), grain)).alias("period"))
     )
     hot_users = HotKeys.of(steps, USER)
-    entry = F.min(F.struct("event_timestamp", "day"))
+    entry = F.min(F.struct("event_timestamp", "period"))
     reached = (
         steps.where(F.col("stage") == Stage.FIRST_VISIT.value)
         .groupBy(*USER, "stage")
-        .agg(entry["day"].alias("entry_day"), entry["event_timestamp"].alias("entered_at"))
+        .agg(entry["period"].alias("entry_period"), entry["event_timestamp"].alias("entered_at"))
         .withColumn("reached_at", F.col("entered_at"))
     )
     progress = reached
@@ -90,14 +90,12 @@ def ordered_funnel(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules =
         reached = (
             hot_users.join(steps.where(F.col("stage") == stage.value), reached.drop("stage"))
             .where(in_time)
-            .groupBy(*USER, "stage", "entry_day", "entered_at")
+            .groupBy(*USER, "stage", "entry_period", "entered_at")
             .agg(F.min(moment).alias("reached_at"))
         )
         progress = progress.unionByName(reached)
-    counts = (
-        progress.withColumn("event_date", F.lpad(F.col("entry_day").cast("string"), 8, "0"))
-        .groupBy("dataset", period_of(grain).alias("period"))
-        .agg(*(F.count_if(F.col("stage") == stage.value).alias(stage.count_column) for stage in Stage))
+    counts = progress.groupBy("dataset", period_of_key(grain, "entry_period").alias("period")).agg(
+        *(F.count_if(F.col("stage") == stage.value).alias(stage.count_column) for stage in Stage)
     )
     return counts.withColumn("completion_rate", _overall_rate())
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.dates import Grain
 from staylens.functions.events import USER
 from staylens.operators.activity import event_facts, merge_activity
 from staylens.operators.users import daily_conversion, user_days
@@ -34,7 +33,7 @@ class ShardActivity(LiveTable):
     name = "activity"
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return event_facts(events, Grain.MONTH, self.rules, "table_suffix")
+        return event_facts(events, self.rules)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         draft.write("activity", merge_activity(batch, "table_suffix").sortWithinPartitions("table_suffix"))
