@@ -9,6 +9,7 @@ have this package installed.
 """
 
 from collections.abc import Callable, Mapping
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,8 @@ from staylens.operators.skew import HotKeys
 from staylens.runtime import stored
 
 MAX_TASK_EDGES = 500_000
+# An edge counts once more for every so many bytes in its two names, so the limit also bounds a task's memory.
+BYTES_PER_EDGE = 256
 
 ORIGIN = ("dataset", "origin")
 
@@ -31,7 +34,8 @@ def _solve_each_graph(
     max_task_edges: int,
 ) -> DataFrame:
     edges = stored(edges, "edges")
-    oversized = edges.groupBy("dataset").count().where(F.col("count") > max_task_edges)
+    size = F.sum(F.floor((F.octet_length("origin") + F.octet_length("target")) / BYTES_PER_EDGE) + 1)
+    oversized = edges.groupBy("dataset").agg(size.alias("size")).where(F.col("size") > max_task_edges)
     large = [row.dataset for row in oversized.collect()]
     is_large = F.col("dataset").isin(large)
     solved = edges.where(~is_large).groupBy("dataset").applyInPandas(in_task, schema)
@@ -48,7 +52,7 @@ def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> D
     edges = stored(hubs.with_share(edges, "weight", "chance").drop("weight"), "edges")
     nodes = edges.selectExpr("dataset", "explode(array(origin, target)) AS node").distinct()
     step = nodes.selectExpr("*", "0D AS inflow", "1D AS previous_inflow")
-    while True:
+    for passes in count():
         step = stored(step, "ranks")
         totals = step.groupBy("dataset").agg(
             F.expr("(1 - sum(inflow)) / count(*) AS jump"), F.expr("sum(abs(inflow - previous_inflow)) AS change")
@@ -56,7 +60,8 @@ def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> D
         graphs = totals.collect()
         rank = F.col("inflow") + _of_dataset({graph.dataset: graph.jump for graph in graphs})
         ranks = step.select("dataset", "node", rank.alias("rank"))
-        if all(graph.change < tolerance for graph in graphs):
+        # The error shrinks by `damping` or more with each pass, even where rounding in huge sums hides that.
+        if all(graph.change < tolerance for graph in graphs) or 2 * damping**passes < tolerance:
             return ranks
         passed_on = hubs.join(edges, ranks.withColumnRenamed("node", "origin")).select(
             "dataset", F.col("target").alias("node"), (F.col("chance") * F.col("rank") * damping).alias("flow")

@@ -1,4 +1,4 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and that they outlive the executors."""
 
 from functools import partial
 from pathlib import Path
@@ -6,7 +6,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from staylens.queries.catalog import all_queries
 from staylens.runtime import CHECKPOINT_SETTING, checkpoint_folder, checkpointed, concurrently, stored
+from tests.comparing import assert_rows
 
 
 def cluster_session(settings):
@@ -39,6 +41,17 @@ def test_kept_rows_depend_on_shared_storage_alone(spark, tmp_path, keep):
     assert set(shared.iterdir()) - before
 
 
+@pytest.mark.parametrize("name", ["last_touch_attribution", "ordered_funnel", "stitch_identities"])
+def test_results_are_the_same_after_all_that_executors_held_is_lost(unusual_spark, odd_folder, name):
+    result = all_queries()[name].run(unusual_spark, odd_folder)
+    undisturbed = result.collect()
+    context = unusual_spark.sparkContext._jsc
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_rows(result, undisturbed)
+
+
 def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert concurrently(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
