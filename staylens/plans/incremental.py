@@ -19,7 +19,7 @@ from staylens.operators.audience import with_dimensions
 from staylens.operators.census import census_of_activity, condensed, corrected
 from staylens.operators.scope import enabled_dataset_names
 from staylens.plans.refresh import core_reports
-from staylens.plans.runs import Analyses, Outcome, ReportRun, in_reading_order
+from staylens.plans.runs import Analyses, Outcome, ReportRun, ReportSet
 from staylens.runtime import stored
 from staylens.streaming.conversion import ShardActivity
 
@@ -40,6 +40,11 @@ class Coverage:
         return F.col("dataset").isin(self.datasets) & in_range & (F.col("release") <= self.last_release)
 
 
+def _fingerprint(registry: DataFrame) -> int | None:
+    """A number that changes with any edit, such as a new name that the reports must show."""
+    return registry.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+
+
 def _census(run: ReportRun, activity: DataFrame, coverage: Coverage) -> DataFrame:
     counted = activity.where(coverage.includes_row()).drop("release")
     return with_dimensions(census_of_activity(rolled_up(counted, run.grain), run.rules))
@@ -53,12 +58,13 @@ def _of_changed_users(activity: DataFrame, before: Coverage, now: Coverage) -> D
 
 
 def refresh_incrementally(
-    run: ReportRun, report_set: Callable[[Analyses, ReportRun], dict[str, DataFrame]] = core_reports
+    run: ReportRun, report_set: Callable[[Analyses, ReportRun], ReportSet] = core_reports
 ) -> Outcome:
     """Take up what is new in `run.events`, which is a stream, and republish the reports.
 
-    The result equals that of a full refresh, also when the range has moved on or other properties
-    are enabled. A run that finds nothing changed publishes nothing.
+    The result equals that of a full refresh, also when the range has moved on or the registry was
+    edited. A run that finds nothing changed publishes nothing. Either way, each current report is
+    `outcome.releases.latest(name)`.
     """
     activity = ShardActivity(run.registry.sparkSession, f"{run.output}/live/{ShardActivity.name}", run.rules)
     activity.catch_up(run.events.where(has_real_date(run.dates)))
@@ -66,22 +72,24 @@ def refresh_incrementally(
     if not deliveries:
         return Outcome(releases, None, {}, ["nothing has been delivered yet"])
     now = Coverage(enabled_dataset_names(run.registry), *run.dates.suffixes, deliveries[-1])
-    before = Coverage(**releases.latest_notes()) if releases.ids() else None
-    if now == before:
+    notes = {"coverage": asdict(now), "registry": _fingerprint(run.registry), "format": run.file_format}
+    last_notes = releases.latest_notes()
+    if notes == last_notes:
         return Outcome(releases, None, {})
-    if before:
+    if last_notes:
+        before = Coverage(**last_notes["coverage"])
         changed = stored(_of_changed_users(activity.read(), before, now), "changed-users")
         census = corrected(releases.latest("census"), _census(run, changed, before), _census(run, changed, now))
     else:
         census = condensed(_census(run, activity.read(), now))
 
-    with releases.draft(notes=asdict(now)) as draft:
+    with releases.draft(notes) as draft:
         draft.write("census", census)
         analyses = Analyses(draft.written("census"))
         if analyses.census.isEmpty():
-            return run.nothing_published(REPORT_SET, {})
-        reports = report_set(analyses, run)
-        draft.write_all(in_reading_order(reports), run.file_format)
+            return run.nothing_published(releases, {})
+        reports = run.build(report_set(analyses, run))
+        draft.write_all(reports, run.file_format)
     return Outcome(releases, draft.id, reports, run.skipped_properties(analyses.census))
 
 

@@ -1,6 +1,6 @@
 """The jobs that replace a whole set of reports."""
 
-from pyspark.sql import DataFrame
+from functools import partial
 
 from staylens.operators import audits
 from staylens.operators.audience import DIMENSIONS
@@ -8,7 +8,7 @@ from staylens.operators.conversion import conversion_rate
 from staylens.operators.pages import page_views
 from staylens.operators.recommendations import recommendations
 from staylens.operators.users import users_per_period
-from staylens.plans.runs import Analyses, Outcome, ReportRun
+from staylens.plans.runs import Analyses, Outcome, ReportRun, ReportSet
 from staylens.reports import pivots, series, summaries
 from staylens.runtime import stored
 
@@ -23,24 +23,24 @@ AUDIT_FINDINGS = {
 }
 
 
-def core_reports(analyses: Analyses, run: ReportRun) -> dict[str, DataFrame]:
+def core_reports(analyses: Analyses, run: ReportRun) -> ReportSet:
     """The report of each core analysis."""
     return {
-        "cvr": series.cvr_report(analyses.conversion, run.registry),
-        "funnel": series.funnel_report(analyses.funnel, run.registry),
-        "traffic": series.traffic_report(analyses.traffic, run.registry),
-        "audience": series.audience_report(analyses.audience, run.registry),
+        "cvr": partial(series.cvr_report, analyses.conversion, run.registry),
+        "funnel": partial(series.funnel_report, analyses.funnel, run.registry),
+        "traffic": partial(series.traffic_report, analyses.traffic, run.registry),
+        "audience": partial(series.audience_report, analyses.audience, run.registry),
     }
 
 
-def standard_reports(analyses: Analyses, run: ReportRun) -> dict[str, DataFrame]:
+def standard_reports(analyses: Analyses, run: ReportRun) -> ReportSet:
     """The core reports, two pivots, the property list and the scorecard."""
     return {
         **core_reports(analyses, run),
-        "cvr_pivot": pivots.cvr_pivot(analyses.conversion, run.registry),
-        "funnel_pivot": pivots.funnel_pivot(analyses.funnel, run.registry),
-        "properties": summaries.property_list(run.registry),
-        "scorecard": summaries.scorecard(analyses.conversion, run.registry, run.rules),
+        "cvr_pivot": partial(pivots.cvr_pivot, analyses.conversion, run.registry),
+        "funnel_pivot": partial(pivots.funnel_pivot, analyses.funnel, run.registry),
+        "properties": partial(summaries.property_list, run.registry),
+        "scorecard": partial(summaries.scorecard, analyses.conversion, run.registry, run.rules),
     }
 
 
@@ -54,11 +54,11 @@ def refresh_comparison(run: ReportRun) -> Outcome:
     """Publish the reports that set properties side by side, with a summary that ranks them."""
     analyses = run.analyses()
     reports = {
-        "cvr": series.cvr_comparison_report(analyses.conversion, run.registry),
-        "funnel": series.funnel_comparison_report(analyses.funnel, run.registry),
-        "traffic": series.traffic_report(analyses.traffic, run.registry),
-        "audience": series.audience_report(analyses.audience, run.registry),
-        "summary": summaries.comparison_report(analyses.conversion, analyses.funnel, run.registry),
+        "cvr": partial(series.cvr_comparison_report, analyses.conversion, run.registry),
+        "funnel": partial(series.funnel_comparison_report, analyses.funnel, run.registry),
+        "traffic": partial(series.traffic_report, analyses.traffic, run.registry),
+        "audience": partial(series.audience_report, analyses.audience, run.registry),
+        "summary": partial(summaries.comparison_report, analyses.conversion, analyses.funnel, run.registry),
     }
     return run.publish("comparison", reports, analyses.census)
 
@@ -66,10 +66,11 @@ def refresh_comparison(run: ReportRun) -> Outcome:
 def refresh_site_reports(run: ReportRun) -> Outcome:
     """Publish the detailed set for a single site, which adds top pages, cities and total users."""
     analyses = Analyses.of(run.census(), tuple(DIMENSIONS))
+    views = page_views(run.scoped_events, run.grain, run.rules)
     reports = {
         **core_reports(analyses, run),
-        "top_pages": series.top_pages_report(page_views(run.scoped_events, run.grain, run.rules), run.registry),
-        "users": series.users_report(users_per_period(analyses.census), run.registry),
+        "top_pages": partial(series.top_pages_report, views, run.registry),
+        "users": partial(series.users_report, users_per_period(analyses.census), run.registry),
     }
     return run.publish("site", reports, analyses.census)
 
@@ -77,17 +78,18 @@ def refresh_site_reports(run: ReportRun) -> Outcome:
 def refresh_trends(run: ReportRun) -> Outcome:
     """Publish the one-line summary of each property. It needs no event parameters, so it is the cheapest run."""
     conversion = stored(conversion_rate(run.census()), "conversion")
-    return run.publish("summary", {"trends": summaries.trends_report(conversion, run.registry, run.rules)}, conversion)
+    reports = {"trends": partial(summaries.trends_report, conversion, run.registry, run.rules)}
+    return run.publish("summary", reports, conversion)
 
 
 def refresh_dashboard(run: ReportRun) -> Outcome:
     """Publish the combined dashboard: the scorecard, the trends and advice for each property."""
     analyses = Analyses.of(run.census(), dimensions=())
-    advice = recommendations(analyses.conversion, analyses.funnel, analyses.traffic, run.registry, rules=run.rules)
+    figures = (analyses.conversion, analyses.funnel, analyses.traffic)
     reports = {
-        "scorecard": summaries.scorecard(analyses.conversion, run.registry, run.rules),
-        "trends": summaries.trends_report(analyses.conversion, run.registry, run.rules),
-        "recommendations": advice,
+        "scorecard": partial(summaries.scorecard, analyses.conversion, run.registry, run.rules),
+        "trends": partial(summaries.trends_report, analyses.conversion, run.registry, run.rules),
+        "recommendations": partial(recommendations, *figures, run.registry, rules=run.rules),
     }
     return run.publish("dashboard", reports, analyses.census)
 

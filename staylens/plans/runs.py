@@ -1,7 +1,7 @@
 """What the report jobs share: their settings, the core analyses and the rule for publishing."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -16,8 +16,8 @@ from staylens.operators.conversion import conversion_rate, conversion_series
 from staylens.operators.funnel import STAGE_FLAGS, booking_funnel
 from staylens.operators.scope import enabled_entries, reporting_events
 from staylens.rules import DEFAULT_RULES, Rules
-from staylens.runtime import stored
-from staylens.sources.releases import Releases
+from staylens.runtime import concurrently, stored
+from staylens.sources.releases import Releases, check_format
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +26,9 @@ COMMAND_GRAINS = {"monthly": Grain.MONTH, "quarterly": Grain.QUARTER, "all": Gra
 DEFAULT_COMMAND = "monthly"
 DEFAULT_MONTHS_BACK = 12
 
+# Each report's name, with the function that builds it.
+ReportSet = Mapping[str, Callable[[], DataFrame]]
+
 
 def grain_of_command(command: str | None) -> Grain:
     """The grain of a run command. No command means monthly; an unknown one is an error."""
@@ -120,6 +123,7 @@ class ReportRun:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "grain", Grain(self.grain))
+        check_format(self.file_format)
 
     @cached_property
     def scoped_events(self) -> DataFrame:
@@ -131,26 +135,31 @@ class ReportRun:
     def analyses(self) -> Analyses:
         return Analyses.of(self.census())
 
-    def releases(self, report_set: str) -> Releases:
-        return Releases(self.registry.sparkSession, f"{self.output}/{report_set}/{self.grain}")
+    def releases(self, name: str) -> Releases:
+        return Releases(self.registry.sparkSession, f"{self.output}/{name}/{self.grain}")
+
+    def build(self, report_set: ReportSet) -> dict[str, DataFrame]:
+        """Plan the reports side by side, ready for writing. In turn, that takes as long as writing them."""
+        reports = concurrently(self.registry.sparkSession, lambda make: _in_reading_order(make()), report_set.values())
+        return dict(zip(report_set, reports, strict=True))
 
-    def publish(self, report_set: str, reports: Mapping[str, DataFrame], figures: DataFrame) -> Outcome:
+    def publish(self, name: str, report_set: ReportSet, figures: DataFrame) -> Outcome:
         """Replace a report set whole, and name the enabled properties that are missing from it.
 
         Args:
             figures: The stored table, by dataset, that the reports show. If it is empty, the last
                 good reports stay in place.
         """
+        releases, reports = self.releases(name), self.build(report_set)
         if figures.isEmpty():
-            return self.nothing_published(report_set, reports)
-        releases = self.releases(report_set)
-        release = releases.publish(in_reading_order(reports), self.file_format)
+            return self.nothing_published(releases, reports)
+        release = releases.publish(reports, self.file_format)
         log.info("published %s as release %s in %s", ", ".join(reports), release, releases.folder.path)
         return Outcome(releases, release, reports, self.skipped_properties(figures))
 
-    def nothing_published(self, report_set: str, reports: Mapping[str, DataFrame]) -> Outcome:
+    def nothing_published(self, releases: Releases, reports: Mapping[str, DataFrame]) -> Outcome:
         problem = f"no events from {self.dates.start} to {self.dates.end}; nothing was published"
-        return Outcome(self.releases(report_set), None, reports, [problem])
+        return Outcome(releases, None, reports, [problem])
 
     def skipped_properties(self, figures: DataFrame) -> list[str]:
         missing = enabled_entries(self.registry).join(figures.select("dataset").distinct(), "dataset", "left_anti")
@@ -158,7 +167,7 @@ class ReportRun:
         return [f"property {ordinal} ({name}) has no events in the range and was skipped" for ordinal, name in entries]
 
 
-def in_reading_order(reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Sort each report by its row numbers, or by its keys if it has none."""
+def _in_reading_order(report: DataFrame) -> DataFrame:
+    """Sort a report by its row numbers, or by its keys if it has none."""
     keys = ("row_no", "ordinal", "period", "page_rank", "priority")
-    return {name: rows.orderBy(*(key for key in keys if key in rows.columns)) for name, rows in reports.items()}
+    return report.orderBy(*(key for key in keys if key in report.columns))

@@ -33,9 +33,13 @@ _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "lineSep":
 FILE_FORMATS = tuple(_WRITE_OPTIONS)
 
 
-def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+def check_format(file_format: str) -> None:
     if file_format not in FILE_FORMATS:
         raise ValueError(f"unknown file format {file_format!r}; use one of {', '.join(FILE_FORMATS)}")
+
+
+def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    check_format(file_format)
     return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
 
 
@@ -67,8 +71,9 @@ class Releases:
         return self._marker(release)["tables"][table]
 
     def latest_notes(self) -> dict:
-        """What the job that wrote the newest release noted for its next run."""
-        return self._marker(self.ids()[-1])["notes"]
+        """What the job that wrote the newest release noted for its next run; empty before the first."""
+        finished = self.ids()
+        return self._marker(finished[-1])["notes"] if finished else {}
 
     def _marker(self, release: str) -> dict:
         return json.loads(self.folder.read_text(f"_releases/{release}.json"))

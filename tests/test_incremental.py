@@ -79,6 +79,13 @@ def test_the_range_can_slide_and_properties_can_change(spark, odd_folder, tmp_pa
         assert_rows(current_analyses(run).census, full_refresh.census.collect())
 
 
+def test_a_renamed_property_is_republished_without_a_delivery(spark, run, inbox):
+    deliver(inbox, [event()])
+    refresh_incrementally(run)
+    outcome = refresh_incrementally(replace(run, registry=registry_of(spark, entry(0, "a", dataset_name="Renamed"))))
+    assert_rows(outcome.read("cvr").select("dataset_name", "active_users"), [("Renamed", 1)])
+
+
 def test_a_run_without_events_leaves_the_last_reports(run, inbox):
     assert refresh_incrementally(run).problems == ["nothing has been delivered yet"]
     deliver(inbox, [event()])

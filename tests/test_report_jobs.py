@@ -88,12 +88,14 @@ def test_an_empty_scheduled_run_writes_no_files(run):
     assert not list(Path(run.output).iterdir())
 
 
-def test_unknown_commands_and_grains_fail(run):
+def test_unknown_commands_grains_and_formats_fail_before_any_work(run):
     assert [grain_of_command(name) for name in (None, "all", "quarterly")] == ["month", "month", "quarter"]
     with pytest.raises(ValueError, match="unknown command"):
         grain_of_command("weekly")
     with pytest.raises(ValueError):
         replace(run, grain="week")
+    with pytest.raises(ValueError, match="unknown file format"):
+        replace(run, file_format="xlsx")
 
 
 def test_comparison_fills_in_the_rate_without_ads(run):
