@@ -76,8 +76,8 @@ class Invocation:
         return self.store.read() if self.options.event_store else self.warehouse.events()
 
     def run_over(self, events: DataFrame) -> ReportRun:
-        output, options = self.required("output"), self.options
-        return ReportRun(events, self.registry, output, self.dates, options.grain, options.rules, options.format)
+        form = (self.options.grain, self.options.rules, self.options.format, self.options.headings)
+        return ReportRun(events, self.registry, self.required("output"), self.dates, *form)
 
     @property
     def run(self) -> ReportRun:
@@ -189,8 +189,6 @@ def _live(call: Invocation) -> dict:
 
 def _query(call: Invocation) -> dict:
     """publish the result of the named ready-made query"""
-    if call.options.rules != DEFAULT_RULES:
-        raise ValueError("the ready-made queries follow the default rules")
     queries = all_queries()
     name = call.one_name_of(list(queries))
     result = queries[name].run_for(call.spark, call.required("warehouse"), call.dates)
@@ -217,6 +215,9 @@ COMMANDS: dict[str, Callable[[Invocation], dict]] = {
 }
 COMMANDS_WITH_NAMES = ("specific", "live", "query")
 
+# A ready-made query takes only a warehouse and a range.
+NOT_FOR_QUERIES = ("event_store", "exports", "registry_json", "registry_file", "dataset", "grain", "rules", "headings")
+
 
 def _rules(text: str) -> Rules:
     try:
@@ -225,6 +226,13 @@ def _rules(text: str) -> Rules:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _headings(text: str) -> dict[str, str]:
+    headings = json.loads(text)
+    if not isinstance(headings, dict) or not all(isinstance(heading, str) for heading in headings.values()):
+        raise argparse.ArgumentTypeError("headings must be a JSON object from column names to texts")
+    return headings
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="staylens",
@@ -257,6 +265,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--grain", type=Grain, choices=list(Grain), default=Grain.MONTH, help="unless the command names one")
     add("--format", choices=FILE_FORMATS, default="csv", help="default: %(default)s")
     add("--rules", type=_rules, default=DEFAULT_RULES, help="a JSON object of business rules to change")
+    add("--headings", type=_headings, default={}, help="a JSON object of other names for the reports' columns")
     return parser
 
 
@@ -265,6 +274,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_intermixed_args(arguments)
     if options.names and options.command not in COMMANDS_WITH_NAMES:
         parser.error(f"{options.command} takes no names; only {', '.join(COMMANDS_WITH_NAMES)} do")
+    for option in NOT_FOR_QUERIES:
+        if options.command == "query" and getattr(options, option) != parser.get_default(option):
+            parser.error(f"query does not take --{option.replace('_', '-')}")
     if options.list_queries:
         for name, query in all_queries().items():
             print(f"{name:<30}{query.summary}")

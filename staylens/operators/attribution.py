@@ -74,11 +74,9 @@ def plan_performance(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     A purchase names no plan, so it is credited to the plan that its user selected last.
     """
     selects = in_stage(rules, Stage.PLAN_SELECTION)
-    steps = events.where(has_user() & (selects | is_purchase(rules))).select(
-        *USER,
-        "event_timestamp",
-        F.when(selects, param("item_id")).alias("item_id"),
-        is_purchase(rules).alias("purchased"),
+    facts = (F.when(selects, param("item_id")).alias("item_id"), is_purchase(rules).alias("purchased"))
+    steps = checkpointed(
+        events.where(has_user() & (selects | is_purchase(rules))).select(*USER, "event_timestamp", *facts)
     )
     purchases = _credit_latest(steps, "item_id", rules)
     users = (

@@ -193,7 +193,7 @@ def _median(values: Column, length: int) -> Column:
 def traffic_anomalies(
     events: DataFrame, dates: DateRange, history_days: int = FOUR_WEEKS, tolerance: float = 5
 ) -> DataFrame:
-    """Judge each day's users against the days before, once the range holds `history_days` of them.
+    """Compare each day's users with the days before, once the range holds `history_days` of them.
 
     A day is a "spike" or a "drop" if it is further from their median than `tolerance` times their
     median absolute deviation, taken as at least 1. Medians keep one outage from hiding the next.

@@ -72,7 +72,7 @@ def refresh_incrementally(
     if not deliveries:
         return Outcome(releases, None, {}, ["nothing has been delivered yet"])
     now = Coverage(enabled_dataset_names(run.registry), *run.dates.suffixes, deliveries[-1])
-    notes = {"coverage": asdict(now), "registry": _fingerprint(run.registry), "format": run.file_format}
+    notes = {"coverage": asdict(now), "form": [_fingerprint(run.registry), run.file_format, dict(run.headings)]}
     last_notes = releases.latest_notes()
     if notes == last_notes:
         return Outcome(releases, None, {})

@@ -21,6 +21,7 @@ from staylens.sources.releases import REPLACED, Releases
 log = logging.getLogger(__name__)
 
 ENTRY = ("ordinal",)
+PER_PROPERTY = "properties"
 
 
 def _unusable_names(registry: DataFrame, names: list[str]) -> list[str]:
@@ -42,7 +43,7 @@ def refresh_named_properties(run: ReportRun, names: Iterable[str]) -> Outcome:
     chosen = enabled_entries(named_entries(run.registry, names))
     run = replace(run, registry=chosen)
     analyses, releases = run.analyses(), run.releases("figures")
-    tables = {name: per_entry(figures, chosen) for name, figures in analyses.by_name().items()}
+    tables = {name: run.with_headings(per_entry(figures, chosen)) for name, figures in analyses.by_name().items()}
     if analyses.census.isEmpty():
         problems.append("the named properties have no events in the range; nothing was published")
         return Outcome(releases, None, tables, problems)
@@ -50,38 +51,6 @@ def refresh_named_properties(run: ReportRun, names: Iterable[str]) -> Outcome:
     return Outcome(releases, release, tables, problems + run.skipped_properties(analyses.census))
 
 
-def publish_each_property(releases: Releases, reports: Mapping[str, DataFrame], file_format: str) -> dict[int, str]:
-    """Write every report into one folder per entry, and return the error of each entry that failed.
-
-    All entries are written by one job per report. Only if that fails are they split in halves and
-    tried again, until the failing entries stand alone. The first report decides which entries exist.
-    """
-
-    def attempt(ordinals: list[int]) -> dict[int, str]:
-        is_included = F.col("ordinal").between(ordinals[0], ordinals[-1])
-        parts = {
-            name: rows.where(is_included).repartition(*ENTRY).sortWithinPartitions(*ENTRY, "period")
-            for name, rows in reports.items()
-        }
-        try:
-            with releases.draft() as draft:
-                draft.write_all(parts, file_format, ENTRY)
-                for name in parts:
-                    draft.fill_partitions(name, "ordinal", ordinals)
-                draft.write(REPLACED, parts[leading].select(*ENTRY).distinct())
-        except (PySparkException, Py4JJavaError, OSError) as error:
-            if len(ordinals) == 1:
-                log.error("property %d was not published: %s", ordinals[0], error)
-                return {ordinals[0]: str(error)}
-            middle = len(ordinals) // 2
-            return attempt(ordinals[:middle]) | attempt(ordinals[middle:])
-        return {}
-
-    leading = next(iter(reports))
-    entries = sorted(row.ordinal for row in reports[leading].select(*ENTRY).distinct().collect())
-    return attempt(entries) if entries else {}
-
-
 @dataclass(frozen=True)
 class PropertyReports:
     """The per-property reports after a run, and the error of each entry that it could not write."""
@@ -106,6 +75,43 @@ class PropertyReports:
         return f"{self.releases.location(report, release)}/ordinal={ordinal}"
 
 
+def _publish_entries(run: ReportRun, reports: Mapping[str, DataFrame], ordinals: list[int]) -> None:
+    """Replace the reports of the given entries in one release."""
+    parts = {
+        name: rows.where(F.col("ordinal").isin(ordinals)).repartition(*ENTRY).sortWithinPartitions(*ENTRY, "period")
+        for name, rows in reports.items()
+    }
+    releases = run.releases(PER_PROPERTY)
+    with releases.draft() as draft:
+        draft.write_all({name: run.with_headings(rows) for name, rows in parts.items()}, run.file_format, ENTRY)
+        for name in parts:
+            draft.fill_partitions(name, "ordinal", ordinals)
+        draft.write(REPLACED, run.registry.select(*ENTRY).where(F.col("ordinal").isin(ordinals)))
+
+
+def publish_each_property(run: ReportRun, reports: Mapping[str, DataFrame]) -> PropertyReports:
+    """Write every report into one folder per entry. The first report decides which entries exist.
+
+    All entries are written by one job per report. Only if that fails are they split in halves and
+    tried again, until the failing entries stand alone.
+    """
+
+    def failures_among(ordinals: list[int]) -> dict[int, str]:
+        try:
+            _publish_entries(run, reports, ordinals)
+        except (PySparkException, Py4JJavaError, OSError) as error:
+            if len(ordinals) == 1:
+                log.error("property %d was not published: %s", ordinals[0], error)
+                return {ordinals[0]: str(error)}
+            middle = len(ordinals) // 2
+            return failures_among(ordinals[:middle]) | failures_among(ordinals[middle:])
+        return {}
+
+    first_report = next(iter(reports.values()))
+    entries = sorted(row.ordinal for row in first_report.select(*ENTRY).distinct().collect())
+    return PropertyReports(run.releases(PER_PROPERTY), reports, failures_among(entries) if entries else {})
+
+
 def write_per_property(run: ReportRun) -> PropertyReports:
     """Publish a CVR report and a funnel report of its own for each enabled entry with events."""
     cvr, funnel = (per_entry(figures, run.registry) for figures in conversion_and_funnel(run.census()))
@@ -113,5 +119,4 @@ def write_per_property(run: ReportRun) -> PropertyReports:
         "cvr": cvr.select(*ENTRY, "period", "active_users", "purchase_users", percent_or_zero("cvr")),
         "funnel": funnel.select(*ENTRY, "period", *STAGE_COUNTS, *map(percent_or_zero, STEP_RATES)),
     }
-    releases = run.releases("properties")
-    return PropertyReports(releases, reports, publish_each_property(releases, reports, run.file_format))
+    return publish_each_property(run, reports)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Self
 
@@ -111,6 +111,7 @@ class ReportRun:
         output: The root folder. Each report set and grain has its own folder below it.
         dates: The daily shards to read.
         file_format: "csv", with a header line, or "parquet".
+        headings: Other names for the reports' columns, such as in their readers' language.
     """
 
     events: DataFrame
@@ -120,6 +121,7 @@ class ReportRun:
     grain: Grain = Grain.MONTH
     rules: Rules = DEFAULT_RULES
     file_format: str = "csv"
+    headings: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "grain", Grain(self.grain))
@@ -138,10 +140,14 @@ class ReportRun:
     def releases(self, name: str) -> Releases:
         return Releases(self.registry.sparkSession, f"{self.output}/{name}/{self.grain}")
 
+    def with_headings(self, report: DataFrame) -> DataFrame:
+        """Rename a finished report's columns. `ordinal` stays, because stored results are keyed by it."""
+        return report.toDF(*(name if name == "ordinal" else self.headings.get(name, name) for name in report.columns))
+
     def build(self, report_set: ReportSet) -> dict[str, DataFrame]:
         """Plan the reports side by side, ready for writing. In turn, that takes as long as writing them."""
         reports = concurrently(self.registry.sparkSession, lambda make: _in_reading_order(make()), report_set.values())
-        return dict(zip(report_set, reports, strict=True))
+        return {name: self.with_headings(report) for name, report in zip(report_set, reports, strict=True)}
 
     def publish(self, name: str, report_set: ReportSet, figures: DataFrame) -> Outcome:
         """Replace a report set whole, and name the enabled properties that are missing from it.

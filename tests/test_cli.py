@@ -132,7 +132,9 @@ def test_a_failed_job_says_why(run, arguments, error):
         (["weekly"], "invalid choice"),
         (["--grain", "week"], "--grain"),
         (["--rules", '{"colour": "red"}'], "any of these keys"),
+        (["--headings", "[]"], "must be a JSON object"),
         (["monthly", "Harbour Inn"], "takes no names"),
+        (["query", "conversion_rate", "--grain", "quarter"], "does not take --grain"),
     ],
 )
 def test_unknown_commands_and_settings_are_rejected(arguments, error, capsys):

@@ -83,6 +83,16 @@ def test_a_new_run_replaces_whole_and_an_empty_one_publishes_nothing(run):
     assert_rows(outcome.releases.latest("trends"), [(0, TWIN, "2024-04", "100.00%", "High", "100.00%", 1)])
 
 
+def test_reports_carry_their_readers_headings(run):
+    run = replace(run, headings={"period": "月", "latest_period": "月", "cvr": "予約率 (approx.)", "ordinal": "No."})
+    assert refresh.refresh_trends(run).read("trends").columns[:3] == ["ordinal", "dataset_name", "月"]
+    assert lines_in(properties.write_per_property(run).location("cvr", 0)) == [
+        "月,active_users,purchase_users,予約率 (approx.)",
+        "2024-01,2,1,50.00%",
+        "2024-04,1,1,100.00%",
+    ]
+
+
 def test_an_empty_scheduled_run_writes_no_files(run):
     assert refresh.refresh_reports(replace(run, events=run.events.limit(0))).release is None
     assert not list(Path(run.output).iterdir())
@@ -140,10 +150,9 @@ def test_each_property_has_its_own_files_and_is_rewritten_alone(spark, run):
 def test_a_property_that_cannot_be_written_does_not_stop_the_others(spark, run):
     cell = F.when(F.col("id") == 2, F.raise_error("cannot be written").cast("string")).otherwise("fine")
     report = spark.range(4).select(F.col("id").alias("ordinal"), F.lit("2024-01").alias("period"), cell.alias("cell"))
-    releases = run.releases("properties")
-    failures = properties.publish_each_property(releases, {"cvr": report}, "csv")
-    assert list(failures) == [2] and "cannot be written" in failures[2]
-    assert_rows(releases.current("cvr", properties.ENTRY).select("ordinal"), [(0,), (1,), (3,)])
+    published = properties.publish_each_property(run, {"cvr": report})
+    assert list(published.failures) == [2] and "cannot be written" in published.problems[0]
+    assert_rows(published.read("cvr").select("ordinal"), [(0,), (1,), (3,)])
 
 
 def test_backfill_rejects_with_reasons_and_replays_one_request_alone(spark, run):
