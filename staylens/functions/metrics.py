@@ -1,19 +1,13 @@
-"""Ratios, tiers and their display form."""
+"""Tiers, and the display form of ratios."""
 
 from functools import cache
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staylens.rules import Rules
 
 
-@cache
-def share(count: str, *group: str) -> Column:
-    """A row's count over the total of its group; null when the total is 0. For aggregated rows."""
-    return F.try_divide(count, F.sum(count).over(Window.partitionBy(*group)))
-
-
 def performance_tier(cvr: Column, rules: Rules) -> Column:
     """The tier of an exact conversion rate. Null counts as 0 and both thresholds are "Average"."""
     rate = F.zeroifnull(cvr)

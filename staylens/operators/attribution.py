@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from staylens.dates import micros
 from staylens.functions.events import DIRECT_CHANNEL, USER, has_user, in_stage, is_purchase, is_touch, touch_channel
-from staylens.functions.metrics import share
 from staylens.functions.params import param
 from staylens.functions.periods import follows_within
 from staylens.operators.conversion import count_conversions
 from staylens.operators.ordering import with_preceding
-from staylens.operators.skew import HotKeys
+from staylens.operators.skew import HotKeys, with_totals
 from staylens.rules import DEFAULT_RULES, Rules, Stage
 from staylens.runtime import checkpointed
 
@@ -113,11 +112,11 @@ def multi_touch_attribution(
     user_channels = leading.groupBy(*USER, "source_medium").agg(
         F.count("source_medium").alias("touches"), F.sum(weight).alias("weight")
     )
-    credits = user_channels.select(
+    credits = with_totals(user_channels, USER, "touches", "weight").select(
         "dataset",
         F.coalesce("source_medium", F.lit(DIRECT_CHANNEL)).alias("source_medium"),
-        F.coalesce(share("touches", *USER), F.lit(1.0)).alias("linear"),
-        F.coalesce(share("weight", *USER), F.lit(1.0)).alias("decay"),
+        F.coalesce(F.try_divide("touches", "total_touches"), F.lit(1.0)).alias("linear"),
+        F.coalesce(F.try_divide("weight", "total_weight"), F.lit(1.0)).alias("decay"),
     )
     return (
         credits.where("linear > 0")

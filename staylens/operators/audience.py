@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.metrics import share
+from staylens.operators.skew import with_share
 
 # The profile column behind each demographic type.
 DIMENSIONS = {"age": "age_group", "gender": "gender", "city": "city", "device": "device_category"}
@@ -26,8 +26,8 @@ def with_dimensions(census: DataFrame, dimensions: Sequence[str] = STANDARD_DIME
     return census.drop(*(column for name, column in DIMENSIONS.items() if name not in dimensions))
 
 
-def audience_breakdown(census: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSIONS) -> DataFrame:
-    """Users, purchasers, CVR and share for each value of each demographic type.
+def audience_counts(census: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSIONS) -> DataFrame:
+    """Users, purchasers and CVR for each value of each demographic type.
 
     A profile without a value is left out of that type and of its shares. The profile of the events
     without an id is no user, but its purchase counts.
@@ -43,10 +43,15 @@ def audience_breakdown(census: DataFrame, dimensions: Sequence[str] = STANDARD_D
         .groupBy("dataset", "period", "demographic_type", "demographic_value")
         .agg(F.sum("users").alias("total_users"), F.sum("purchasers").alias("purchase_users"))
         .withColumn("cvr", F.try_divide("purchase_users", "total_users"))
-        .withColumn("percentage", share("total_users", "dataset", "period", "demographic_type"))
     )
 
 
+def audience_breakdown(census: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSIONS) -> DataFrame:
+    """`audience_counts` with each value's share of its type's users in the period."""
+    group = ["dataset", "period", "demographic_type"]
+    return with_share(audience_counts(census, dimensions), group, "total_users", "percentage")
+
+
 def audience_by_city(census: DataFrame) -> DataFrame:
     """The figures of `audience_breakdown` for each city."""
     return audience_breakdown(census, ["city"]).drop("demographic_type").withColumnRenamed("demographic_value", "city")

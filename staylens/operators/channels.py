@@ -21,12 +21,12 @@ from staylens.functions.events import (
     is_purchase,
     origin,
 )
-from staylens.functions.metrics import share
 from staylens.functions.params import numeric_param, param
 from staylens.functions.periods import period_of, time_slot
 from staylens.operators.activity import EARLIEST_FACTS, with_ad_status, with_channel
 from staylens.operators.conversion import sum_conversions
 from staylens.operators.ordering import exact_quantiles
+from staylens.operators.skew import with_share
 from staylens.rules import DEFAULT_RULES, Rules, Stage
 from staylens.runtime import checkpointed
 
@@ -80,17 +80,15 @@ def exclude_ad_users(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return attach_first_touch(events, rules).where("NOT is_ad_user").select(*events.columns)
 
 
+def channel_counts(census: DataFrame) -> DataFrame:
+    """Users, purchasers and CVR for each dataset, period and first-touch channel."""
+    counts = sum_conversions(census, "dataset", "period", "source_medium")
+    return counts.withColumnsRenamed({"active_users": "total_users", "cvr": "cvr_by_source"})
+
+
 def traffic_sources(census: DataFrame) -> DataFrame:
-    """Users, purchasers, CVR and share of the period's users for each first-touch channel."""
-    return sum_conversions(census, "dataset", "period", "source_medium").select(
-        "dataset",
-        "period",
-        "source_medium",
-        F.col("active_users").alias("total_users"),
-        "purchase_users",
-        F.col("cvr").alias("cvr_by_source"),
-        share("active_users", "dataset", "period").alias("user_percentage"),
-    )
+    """`channel_counts` with each channel's share of the period's users."""
+    return with_share(channel_counts(census), ["dataset", "period"], "total_users", "user_percentage")
 
 
 def cvr_change_by_channel(traffic: DataFrame) -> DataFrame:
@@ -99,7 +97,7 @@ def cvr_change_by_channel(traffic: DataFrame) -> DataFrame:
     `mix_effect` is what a channel's changed share did at its previous rate, `rate_effect` what its
     changed rate did at its new share. Over all channels they add up to the difference in CVR.
     """
-    channels = checkpointed(traffic.where("total_users > 0"))
+    channels = traffic.where("total_users > 0")
     previous_period = F.lag("period").over(Window.partitionBy("dataset").orderBy("period"))
     pairs = channels.select("dataset", "period").distinct().withColumn("previous_period", previous_period).dropna()
     now = channels.selectExpr("dataset", "period", "source_medium", "user_percentage AS share", "cvr_by_source AS rate")

@@ -49,7 +49,8 @@ def _of_dataset(values: Mapping[str, float]) -> Column:
 def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Power iteration. A node's rank is what flows in along edges plus an equal share of all the rest."""
     hubs = HotKeys.of(edges, ORIGIN)
-    edges = stored(hubs.with_share(edges, "weight", "chance").drop("weight"), "edges")
+    weighed = hubs.with_totals(edges, "weight")
+    edges = stored(weighed.selectExpr(*ORIGIN, "target", "weight / total_weight AS chance"), "edges")
     nodes = edges.selectExpr("dataset", "explode(array(origin, target)) AS node").distinct()
     step = nodes.selectExpr("*", "0D AS inflow", "1D AS previous_inflow")
     for passes in count():

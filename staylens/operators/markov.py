@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.events import USER, has_user, is_purchase
-from staylens.functions.metrics import share
 from staylens.functions.params import param
 from staylens.operators.attribution import first_purchases
 from staylens.operators.ordering import with_preceding
-from staylens.operators.skew import HotKeys
+from staylens.operators.skew import HotKeys, with_share
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import checkpointed, stored
 
 HUB_STATES = 256
+# Walks less likely than this no longer change a double.
 NEGLIGIBLE = 1e-15
+# An effect this close to 1 belongs to a medium that every purchase passes.
+ROUNDING_ERROR = 1e-12
 
 # States of media carry a prefix, so that no medium can be mistaken for the end state.
 BOUGHT = "bought"
@@ -57,6 +59,15 @@ def _count_steps(events: DataFrame, rules: Rules) -> DataFrame:
     return steps.where("origin IS NOT NULL OR NOT is_end").groupBy(*CELL).count()
 
 
+def _states(moves: DataFrame, hub_states: int) -> DataFrame:
+    """Each state as `origin`, with its `departures` and whether it `is_hub`: the end, or one of the busiest."""
+    states = moves.groupBy("dataset", F.col("target").alias("origin")).agg(F.sum("count").alias("departures"))
+    place = F.row_number().over(Window.partitionBy("dataset").orderBy(F.desc("departures"), "origin"))
+    busiest = states.select("dataset", "origin", place.alias("place")).where(F.col("place") <= hub_states)
+    is_hub = (F.col("origin") == BOUGHT) | F.col("place").isNotNull()
+    return states.join(busiest, ["dataset", "origin"], "left").select(*states.columns, is_hub.alias("is_hub"))
+
+
 def _summed(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*CELL).agg(F.sum("value").alias("value"))
 
@@ -140,12 +151,7 @@ def markov_attribution(events: DataFrame, rules: Rules = DEFAULT_RULES, hub_stat
     )
     # Staying in a medium changes no outcome, and a journey leaves a medium as often as it enters it.
     moves = steps.where("origin IS DISTINCT FROM target")
-    busiest_first = Window.partitionBy("dataset").orderBy(F.desc("departures"), "origin")
-    states = checkpointed(
-        moves.groupBy("dataset", F.col("target").alias("origin"))
-        .agg(F.sum("count").alias("departures"))
-        .withColumn("is_hub", (F.col("origin") == BOUGHT) | (F.row_number().over(busiest_first) <= hub_states))
-    )
+    states = checkpointed(_states(moves, hub_states))
     chain = moves.join(states, ["dataset", "origin"]).selectExpr(*CELL, "count / departures AS value")
     buys_before_returning = F.sum(F.when(is_bought, F.col("value"))) / F.sum(F.when(~is_bought, F.col("value")))
     media = (
@@ -157,11 +163,11 @@ def markov_attribution(events: DataFrame, rules: Rules = DEFAULT_RULES, hub_stat
         .join(totals.where("purchases > 0"), "dataset")
     )
     effect = F.expr("departures * chance / purchases")
-    return media.withColumn("removal_effect", F.when(effect > 1 - 1e-12, 1.0).otherwise(effect)).select(
+    effects = media.withColumn("removal_effect", F.when(effect > 1 - ROUNDING_ERROR, 1.0).otherwise(effect)).select(
         "dataset",
         F.substr("origin", F.lit(len(MEDIUM_PREFIX) + 1)).alias("medium"),
         F.expr("purchases / journeys AS base_probability"),
         F.expr("purchases / journeys * (1 - removal_effect) AS probability_without"),
         "removal_effect",
-        share("removal_effect", "dataset").alias("credit_share"),
     )
+    return with_share(effects, ["dataset"], "removal_effect", "credit_share")

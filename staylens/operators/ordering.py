@@ -41,18 +41,15 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], v
     return blocks.withColumn(name, within_block).join(hand_overs, "block").select(*rows.columns, preceding.alias(name))
 
 
-def with_row_numbers(
-    rows: DataFrame, blocks: Sequence[str], block_order: Sequence[str | Column], order: Sequence[str | Column]
-) -> DataFrame:
-    """Add `row_no`, counting from 1 through the non-null `blocks` in `block_order`, and by `order` within each.
-
-    `rows` is read twice.
-    """
-    sizes = rows.groupBy(*blocks).count()
-    offsets = sizes.select(*blocks, F.sum("count").over(_before(Window.orderBy(*block_order))).alias("offset"))
-    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*blocks).orderBy(*order)))
-    row_no = (F.zeroifnull("offset") + F.col("place")).cast("int")
-    return placed.join(offsets, list(blocks)).select(row_no.alias("row_no"), *rows.columns)
+def with_row_numbers(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Put `row_no` first, counting from 1. Each sorted range numbers its own rows and adds its offset."""
+    places = {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ranged = checkpointed(rows.orderBy(*order).withColumns(places))
+    blocks = ranged.groupBy("block").agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
+    shift = F.zeroifnull(F.sum("size").over(_before(Window.orderBy("block")))) - F.col("first_place") + 1
+    # This has one row per shuffle partition, whatever the size of the data.
+    shifts = F.broadcast(blocks.select("block", shift.alias("shift")))
+    return ranged.join(shifts, "block").select(F.expr("CAST(place + shift AS int) AS row_no"), *rows.columns)
 
 
 def exact_quantiles(histogram: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:

@@ -11,7 +11,7 @@ from staylens.functions.events import USER, has_user, is_page_view, is_purchase,
 from staylens.functions.periods import follows_within, period_of
 from staylens.operators.graphs import page_rank
 from staylens.operators.ordering import with_preceding
-from staylens.operators.skew import HotKeys
+from staylens.operators.skew import with_share
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import checkpointed, stored
 
@@ -54,12 +54,12 @@ def page_moves(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def page_transitions(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Moves and users for each pair of pages, and the pair's share of all moves out of its first page."""
-    transitions = checkpointed(
+    transitions = (
         page_moves(events, rules)
         .groupBy("dataset", "from_path", "to_path")
         .agg(F.count("*").alias("move_count"), F.count_distinct("user_pseudo_id").alias("user_count"))
     )
-    return HotKeys.of(transitions, ["dataset", "from_path"]).with_share(transitions, "move_count", "move_share")
+    return with_share(transitions, ["dataset", "from_path"], "move_count", "move_share")
 
 
 def _frequent_page_baskets(events: DataFrame, min_users: int, min_share: float, rules: Rules) -> DataFrame:

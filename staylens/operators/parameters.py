@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.dates import Grain
 from staylens.functions.params import PARAM_KEYS, PARAMS, param
 from staylens.functions.periods import period_of
 from staylens.operators.scope import per_entry
+from staylens.operators.skew import with_totals
 
 ANALYSED_PARAMS = ("source", "medium", "age", "gender", "page_location")
 
@@ -52,16 +53,16 @@ def event_param_catalog(events: DataFrame) -> DataFrame:
     per_key = per_text.groupBy("dataset", "event_name", "param_key").agg(
         *(F.sum(name).alias(name) for name in tallies), F.count("text").alias("distinct_strings")
     )
-    all_events = F.sum("opened_events").over(Window.partitionBy("dataset", "event_name"))
-    return per_key.select(
+    totalled = with_totals(per_key, ["dataset", "event_name"], "opened_events")
+    return totalled.where("param_key IS NOT NULL").select(
         "dataset",
         "event_name",
         "param_key",
         "entry_count",
         "event_count",
-        (F.col("event_count") / all_events).alias("coverage"),
+        F.expr("event_count / total_opened_events AS coverage"),
         "string_entries",
         "int_entries",
         "double_entries",
         "distinct_strings",
-    ).where("param_key IS NOT NULL")
+    )

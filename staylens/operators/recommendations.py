@@ -7,7 +7,7 @@ closing the gap would have brought.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.metrics import percent_text
@@ -31,12 +31,11 @@ ADVICE = {
 }
 
 
-def _rate_of_others(successes: str, trials: str, group: WindowSpec) -> Column:
-    return F.try_divide(F.sum(successes).over(group) - F.col(successes), _trials_of_others(trials, group))
-
-
-def _trials_of_others(trials: str, group: WindowSpec) -> Column:
-    return F.sum(trials).over(group) - F.col(trials)
+def _against_the_others(rows: DataFrame, all_successes: Column, all_trials: Column) -> DataFrame:
+    """Take the rest of each row's group as its benchmark."""
+    other_trials = all_trials - F.col("trials")
+    benchmark = F.try_divide(all_successes - F.col("successes"), other_trials)
+    return rows.withColumns({"benchmark": benchmark, "benchmark_trials": other_trials})
 
 
 def _latest_period_comparisons(conversion: DataFrame, rules: Rules) -> list[DataFrame]:
@@ -68,31 +67,22 @@ def _step_comparisons(funnel: DataFrame) -> DataFrame:
     )
     completions = Stage.COMPLETION.count_column
     portfolio = Window.partitionBy("subject")
-    onward_rate = F.try_divide(F.sum(completions).over(portfolio), F.sum("successes").over(portfolio))
-    compared = totals.select("dataset", completions, F.inline(F.array(*steps))).withColumns(
-        {
-            "topic": F.lit("funnel"),
-            "benchmark": _rate_of_others("successes", "trials", portfolio),
-            "benchmark_trials": _trials_of_others("trials", portfolio),
-            "bookings_per_success": F.least(onward_rate, F.lit(1.0)),
-        }
-    )
-    return compared.drop(completions)
+    all_successes, all_trials = F.sum("successes").over(portfolio), F.sum("trials").over(portfolio)
+    onward_rate = F.least(F.try_divide(F.sum(completions).over(portfolio), all_successes), F.lit(1.0))
+    rows = totals.select("dataset", completions, F.lit("funnel").alias("topic"), F.inline(F.array(*steps)))
+    compared = _against_the_others(rows, all_successes, all_trials)
+    return compared.withColumn("bookings_per_success", onward_rate).drop(completions)
 
 
-def _channel_comparisons(traffic: DataFrame) -> DataFrame:
+def _channel_comparisons(traffic: DataFrame, conversion: DataFrame) -> DataFrame:
     channels = traffic.groupBy("dataset", F.col("source_medium").alias("subject")).agg(
         F.sum("purchase_users").alias("successes"), F.sum("total_users").alias("trials")
     )
-    dataset = Window.partitionBy("dataset")
-    return channels.withColumns(
-        {
-            "topic": F.lit("channel"),
-            "benchmark": _rate_of_others("successes", "trials", dataset),
-            "benchmark_trials": _trials_of_others("trials", dataset),
-            "bookings_per_success": F.lit(1.0),
-        }
+    totals = conversion.groupBy("dataset").agg(
+        F.sum("purchase_users").alias("purchasers"), F.sum("active_users").alias("users")
     )
+    compared = _against_the_others(channels.join(totals, "dataset"), F.col("purchasers"), F.col("users"))
+    return compared.drop("purchasers", "users").selectExpr("*", "'channel' AS topic", "1D AS bookings_per_success")
 
 
 def _findings(comparisons: DataFrame, min_z_score: float) -> DataFrame:
@@ -137,7 +127,7 @@ def recommendations(
     comparisons = [
         *_latest_period_comparisons(conversion, rules),
         _step_comparisons(funnel),
-        _channel_comparisons(traffic),
+        _channel_comparisons(traffic, conversion),
     ]
     findings = _findings(reduce(DataFrame.unionByName, comparisons), min_z_score)
     tier = F.col("performance_rank")

@@ -1,12 +1,14 @@
-"""Joining and writing when a few keys, such as a crawler's id, hold most of the rows."""
+"""Joining, totalling and writing when a few keys, such as a crawler's id, hold most of the rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylens.runtime import checkpointed
+
 # A key is hot if it has more rows than this session setting says.
 ROWS_PER_SALT_SETTING = "spark.staylens.skew.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 10_000
@@ -14,6 +16,11 @@ MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 
 
+def group_limit(spark: SparkSession) -> int:
+    """The most rows that are gathered as one group without splitting it."""
+    return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+
+
 def in_even_ranges(table: DataFrame, *order: str) -> DataFrame:
     """Cut a stored table into equal ranges for a partitioned write, one for each input split or core.
 
@@ -38,7 +45,7 @@ class HotKeys:
         A key that is not among the `MAX_HOT_KEYS` busiest holds at most one row in `MAX_HOT_KEYS`,
         and is joined like any other.
         """
-        rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+        rows_per_salt = group_limit(rows.sparkSession)
         counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))
         busiest = counts.where(F.col("size") > rows_per_salt).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
         salts = min(busiest[0].size // rows_per_salt + 1, MAX_SALTS) if busiest else 1
@@ -58,7 +65,21 @@ class HotKeys:
         salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted_rows.join(salted_table, [*self.keys, "salt"], how).drop("salt")
 
-    def with_share(self, rows: DataFrame, amount: str, name: str) -> DataFrame:
-        """Add column `name`: each row's `amount` over the total of its key, without gathering a key's rows."""
-        totals = rows.groupBy(*self.keys).agg(F.sum(amount).alias(name))
-        return self.join(rows, totals).select(*rows.columns, F.try_divide(amount, name).alias(name))
+    def with_totals(self, rows: DataFrame, *amounts: str) -> DataFrame:
+        """Add `total_<amount>`, each amount's sum over the row's key, without gathering a hot key's rows."""
+        if not self.hashes:
+            same_key = Window.partitionBy(*self.keys)
+            return rows.withColumns({f"total_{amount}": F.sum(amount).over(same_key) for amount in amounts})
+        totals = rows.groupBy(*self.keys).agg(*(F.sum(amount).alias(f"total_{amount}") for amount in amounts))
+        return self.join(rows, totals)
+
+
+def with_totals(rows: DataFrame, keys: Sequence[str], *amounts: str) -> DataFrame:
+    """`HotKeys.with_totals` for groups with a long tail of any length. It computes `rows` and keeps them."""
+    rows = checkpointed(rows)
+    return HotKeys.of(rows, keys).with_totals(rows, *amounts)
+
+
+def with_share(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add column `name`: each row's `amount` over the total of its non-null key, or null if that is 0."""
+    return with_totals(rows, keys, amount).select(*rows.columns, F.try_divide(amount, f"total_{amount}").alias(name))

@@ -1,9 +1,8 @@
 """The jobs that replace a whole set of reports."""
 
-from functools import partial
-
 from staylens.operators import audits
 from staylens.operators.audience import DIMENSIONS
+from staylens.operators.channels import channel_counts
 from staylens.operators.conversion import conversion_rate
 from staylens.operators.pages import page_views
 from staylens.operators.recommendations import recommendations
@@ -26,10 +25,10 @@ AUDIT_FINDINGS = {
 def core_reports(analyses: Analyses, run: ReportRun) -> ReportSet:
     """The report of each core analysis."""
     return {
-        "cvr": partial(series.cvr_report, analyses.conversion, run.registry),
-        "funnel": partial(series.funnel_report, analyses.funnel, run.registry),
-        "traffic": partial(series.traffic_report, analyses.traffic, run.registry),
-        "audience": partial(series.audience_report, analyses.audience, run.registry),
+        "cvr": lambda: series.cvr_report(analyses.conversion, run.registry),
+        "funnel": lambda: series.funnel_report(analyses.funnel, run.registry),
+        "traffic": lambda: series.traffic_report(analyses.traffic, run.registry),
+        "audience": lambda: series.audience_report(analyses.audience, run.registry),
     }
 
 
@@ -37,10 +36,10 @@ def standard_reports(analyses: Analyses, run: ReportRun) -> ReportSet:
     """The core reports, two pivots, the property list and the scorecard."""
     return {
         **core_reports(analyses, run),
-        "cvr_pivot": partial(pivots.cvr_pivot, analyses.conversion, run.registry),
-        "funnel_pivot": partial(pivots.funnel_pivot, analyses.funnel, run.registry),
-        "properties": partial(summaries.property_list, run.registry),
-        "scorecard": partial(summaries.scorecard, analyses.conversion, run.registry, run.rules),
+        "cvr_pivot": lambda: pivots.cvr_pivot(analyses.conversion, run.registry),
+        "funnel_pivot": lambda: pivots.funnel_pivot(analyses.funnel, run.registry),
+        "properties": lambda: summaries.property_list(run.registry),
+        "scorecard": lambda: summaries.scorecard(analyses.conversion, run.registry, run.rules),
     }
 
 
@@ -54,11 +53,11 @@ def refresh_comparison(run: ReportRun) -> Outcome:
     """Publish the reports that set properties side by side, with a summary that ranks them."""
     analyses = run.analyses()
     reports = {
-        "cvr": partial(series.cvr_comparison_report, analyses.conversion, run.registry),
-        "funnel": partial(series.funnel_comparison_report, analyses.funnel, run.registry),
-        "traffic": partial(series.traffic_report, analyses.traffic, run.registry),
-        "audience": partial(series.audience_report, analyses.audience, run.registry),
-        "summary": partial(summaries.comparison_report, analyses.conversion, analyses.funnel, run.registry),
+        "cvr": lambda: series.cvr_comparison_report(analyses.conversion, run.registry),
+        "funnel": lambda: series.funnel_comparison_report(analyses.funnel, run.registry),
+        "traffic": lambda: series.traffic_report(analyses.traffic, run.registry),
+        "audience": lambda: series.audience_report(analyses.audience, run.registry),
+        "summary": lambda: summaries.comparison_report(analyses.conversion, analyses.funnel, run.registry),
     }
     return run.publish("comparison", reports, analyses.census)
 
@@ -69,8 +68,8 @@ def refresh_site_reports(run: ReportRun) -> Outcome:
     views = page_views(run.scoped_events, run.grain, run.rules)
     reports = {
         **core_reports(analyses, run),
-        "top_pages": partial(series.top_pages_report, views, run.registry),
-        "users": partial(series.users_report, users_per_period(analyses.census), run.registry),
+        "top_pages": lambda: series.top_pages_report(views, run.registry),
+        "users": lambda: series.users_report(users_per_period(analyses.census), run.registry),
     }
     return run.publish("site", reports, analyses.census)
 
@@ -78,18 +77,18 @@ def refresh_site_reports(run: ReportRun) -> Outcome:
 def refresh_trends(run: ReportRun) -> Outcome:
     """Publish the one-line summary of each property. It needs no event parameters, so it is the cheapest run."""
     conversion = stored(conversion_rate(run.census()), "conversion")
-    reports = {"trends": partial(summaries.trends_report, conversion, run.registry, run.rules)}
+    reports = {"trends": lambda: summaries.trends_report(conversion, run.registry, run.rules)}
     return run.publish("summary", reports, conversion)
 
 
 def refresh_dashboard(run: ReportRun) -> Outcome:
     """Publish the combined dashboard: the scorecard, the trends and advice for each property."""
     analyses = Analyses.of(run.census(), dimensions=())
-    figures = (analyses.conversion, analyses.funnel, analyses.traffic)
+    figures = (analyses.conversion, analyses.funnel, channel_counts(analyses.census))
     reports = {
-        "scorecard": partial(summaries.scorecard, analyses.conversion, run.registry, run.rules),
-        "trends": partial(summaries.trends_report, analyses.conversion, run.registry, run.rules),
-        "recommendations": partial(recommendations, *figures, run.registry, rules=run.rules),
+        "scorecard": lambda: summaries.scorecard(analyses.conversion, run.registry, run.rules),
+        "trends": lambda: summaries.trends_report(analyses.conversion, run.registry, run.rules),
+        "recommendations": lambda: recommendations(*figures, run.registry, rules=run.rules),
     }
     return run.publish("dashboard", reports, analyses.census)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.dates import DateRange, Grain
+from staylens.operators.channels import channel_counts
 from staylens.operators.conversion import conversion_series
 from staylens.operators.recommendations import recommendations
 from staylens.plans.runs import Analyses, conversion_and_funnel
@@ -14,7 +15,6 @@ from staylens.queries.funnel import FUNNEL, booking_funnel
 from staylens.queries.inputs import LAST_YEAR, census_in, registry_in
 from staylens.queries.shared_sql import SCOPED, percent_sql
 from staylens.reports import pivots, series, summaries
-from staylens.runtime import checkpointed
 
 CVR_ROWS = f"""
 SELECT row_number() OVER (ORDER BY ordinal, period)::INT AS row_no, ordinal, period, dataset_name,
@@ -90,7 +90,7 @@ FROM funnel JOIN entries USING (dataset)
 
 def report_traffic(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """The traffic report: each property's channels, newest month and largest first."""
-    return series.traffic_report(checkpointed(traffic_sources(spark, folder, dates)), registry_in(spark, folder))
+    return series.traffic_report(traffic_sources(spark, folder, dates), registry_in(spark, folder))
 
 
 REPORT_TRAFFIC_SQL = f"""
@@ -105,7 +105,7 @@ FROM traffic JOIN entries USING (dataset)
 
 def report_audience(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """The audience report: each property's age, gender and device groups, newest month and largest first."""
-    return series.audience_report(checkpointed(audience_breakdown(spark, folder, dates)), registry_in(spark, folder))
+    return series.audience_report(audience_breakdown(spark, folder, dates), registry_in(spark, folder))
 
 
 REPORT_AUDIENCE_SQL = f"""
@@ -219,4 +219,5 @@ FROM property_registry
 def dashboard_recommendations(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
     """What each property should improve first, ranked by the bookings at stake."""
     analyses = Analyses.of(census_in(spark, folder, dates), dimensions=())
-    return recommendations(analyses.conversion, analyses.funnel, analyses.traffic, registry_in(spark, folder))
+    traffic = channel_counts(analyses.census)
+    return recommendations(analyses.conversion, analyses.funnel, traffic, registry_in(spark, folder))

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.operators.ordering import with_row_numbers
 from staylens.operators.scope import per_entry
+from staylens.operators.skew import group_limit
 
 
 def entry_rows(series: DataFrame, registry: DataFrame, *cells: str | Column) -> DataFrame:
@@ -12,8 +14,11 @@ def entry_rows(series: DataFrame, registry: DataFrame, *cells: str | Column) ->
 
 
 def numbered(report: DataFrame, *order: str | Column) -> DataFrame:
-    """Put `row_no` first, for a report with a few rows per registry entry and period.
-
-    Those do not grow with traffic. Reports that do are numbered by `ordering.with_row_numbers`.
-    """
+    """Put `row_no` first, for a report with a few rows per registry entry and period."""
     return report.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
+
+
+def numbered_at_any_length(report: DataFrame, *order: str | Column) -> DataFrame:
+    """`numbered` for a report that grows with traffic. It is counted first, and spread over tasks if it is long."""
+    is_short = report.count() <= group_limit(report.sparkSession)
+    return numbered(report, *order) if is_short else with_row_numbers(report, *order)

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from staylens.functions.metrics import percent_or_blank, percent_or_zero
 from staylens.operators.conversion import with_changes
 from staylens.operators.funnel import OVERALL_RATE, STAGE_COUNTS, STEP_RATES
-from staylens.operators.ordering import with_row_numbers
 from staylens.operators.pages import TOP_PAGES, most_viewed
-from staylens.reports.layout import entry_rows, numbered
+from staylens.reports.layout import entry_rows, numbered, numbered_at_any_length
 
 
 def cvr_report(conversion: DataFrame, registry: DataFrame) -> DataFrame:
@@ -50,18 +49,18 @@ def funnel_comparison_report(funnel: DataFrame, registry: DataFrame) -> DataFram
 
 
 def _newest_first(rows: DataFrame, *order: str | Column) -> DataFrame:
-    return with_row_numbers(rows, ("ordinal", "period"), ("ordinal", F.desc("period")), order)
+    return numbered_at_any_length(rows, "ordinal", F.desc("period"), *order)
 
 
 def traffic_report(traffic: DataFrame, registry: DataFrame) -> DataFrame:
-    """Channels, newest period and most users first. `traffic` is read twice, so it should be cheap."""
+    """Channels, newest period and most users first."""
     rates = map(percent_or_zero, ("cvr_by_source", "user_percentage"))
     rows = entry_rows(traffic, registry, "source_medium", "total_users", "purchase_users", *rates)
     return _newest_first(rows, F.desc("total_users"), "source_medium")
 
 
 def audience_report(audience: DataFrame, registry: DataFrame) -> DataFrame:
-    """Groups by type, newest period and most users first. `audience` is read twice, so it should be cheap."""
+    """Groups by type, newest period and most users first."""
     rates = map(percent_or_zero, ("cvr", "percentage"))
     group = ("demographic_type", "demographic_value")
     rows = entry_rows(audience, registry, *group, "total_users", "purchase_users", *rates)

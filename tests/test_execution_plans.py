@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from staylens.operators.audience import audience_counts
+from staylens.operators.channels import channel_counts
 from staylens.operators.scope import reporting_events
-from staylens.queries import audience, browsing, channels, conversion, funnel, live, reports
-from staylens.queries.inputs import LAST_YEAR, activity_in
+from staylens.queries import browsing, conversion, funnel, live, reports
+from staylens.queries.inputs import LAST_YEAR, activity_in, census_in
 from staylens.sources.warehouse import EVENT_TABLE, Warehouse
 from tests.building import entry, event, events_of, registry_of
 from tests.comparing import assert_rows, plan_of
@@ -15,6 +17,10 @@ from tests.comparing import assert_rows, plan_of
 JIT_LIMIT_BYTES = 8000
 
 
+def over_census(analysis):
+    return lambda spark, folder: analysis(census_in(spark, folder, LAST_YEAR))
+
+
 def event_scans(result):
     return [step for step in plan_of(result).split("\n\n") if "ReadSchema" in step and "event_date" in step]
 
@@ -29,9 +35,9 @@ def shuffles_by_user(result):
         (conversion.conversion_rate, {"event_name"}, 1),
         (funnel.booking_funnel, {"event_name"}, 1),
         (browsing.page_views, {"event_name", "event_params"}, 1),
-        (audience.audience_breakdown, {"event_name", "event_params", "device"}, 1),
+        (over_census(audience_counts), {"event_name", "event_params", "device"}, 1),
         (reports.report_cvr, {"event_name", "event_params", "event_timestamp"}, 2),
-        (channels.traffic_sources, {"event_name", "event_params", "event_timestamp", "traffic_source"}, 2),
+        (over_census(channel_counts), {"event_name", "event_params", "event_timestamp", "traffic_source"}, 2),
         (browsing.visit_sessions, {"event_name", "event_timestamp"}, 2),
     ],
 )

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from staylens.operators.ordering import exact_quantiles, with_preceding, with_row_numbers
-from staylens.operators.skew import HotKeys
+from staylens.operators.skew import HotKeys, with_share
 from tests.comparing import assert_rows
 
 
@@ -72,14 +72,15 @@ def test_a_burst_of_one_key_is_ordered_by_many_tasks(unadapted):
 def test_shares_of_hot_keys_equal_those_of_a_window(lopsided):
     rows = lopsided.dropna()
     expected = rows.withColumn("share", F.col("id") / F.sum("id").over(Window.partitionBy("key")))
-    assert_rows(HotKeys.of(rows, ["key"]).with_share(rows, "id", "share"), expected.collect())
+    assert_rows(with_share(rows, ["key"], "id", "share"), expected.collect())
 
 
-def test_row_numbers_run_on_through_blocks(spark):
-    rows = spark.range(200).selectExpr("id % 7 AS site", "id * id % 5 AS period", "id")
+def test_row_numbers_run_on_through_blocks(unusual_spark):
+    rows = unusual_spark.range(200).selectExpr("id % 7 AS site", "id * id % 5 AS period", "id")
     expected = rows.select(F.row_number().over(Window.orderBy("site", F.desc("period"), F.desc("id"))), "*")
-    numbered = with_row_numbers(rows, ["site", "period"], ["site", F.desc("period")], [F.desc("id")])
+    numbered = with_row_numbers(rows, "site", F.desc("period"), F.desc("id"))
     assert_rows(numbered, expected.collect())
+    assert max(task_sizes(numbered)) < 50
 
 
 def test_quantiles_are_exact(spark):
