@@ -8,7 +8,7 @@ The functions that run inside tasks are nested, so they are shipped by value and
 have this package installed.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from itertools import count
 
 import numpy as np
@@ -106,50 +106,37 @@ def page_rank(
     return _solve_each_graph(edges, in_task, by_joins, "dataset string, node string, rank double", max_task_edges)
 
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    least = links.groupBy(*ORIGIN).agg(F.least("origin", F.min("target")).alias("least"))
-    return HotKeys.of(links, ORIGIN).join(links, least)
+def _with_least_neighbour(links: DataFrame, node: Sequence[str]) -> DataFrame:
+    least = links.groupBy(*node).agg(F.least("origin", F.min("target")).alias("least"))
+    return HotKeys.of(links, node).join(links, least)
 
 
-def _is_forest_of_stars(links: DataFrame) -> bool:
+def _is_forest_of_stars(links: DataFrame, graph: Sequence[str]) -> bool:
     """Whether each node either points to a single root or is only pointed to."""
-    roles = links.selectExpr("dataset", "stack(2, origin, 1, target, 0) AS (node, points)")
-    nodes = roles.groupBy("dataset", "node").agg(F.sum("points").alias("outgoing"), F.count("*").alias("links"))
-    return nodes.where("outgoing > 0 AND links > 1").isEmpty()
-
-
-def _components_by_joins(edges: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., 2014), which halve long chains each pass."""
-    links = edges.selectExpr("dataset", "greatest(origin, target) AS origin", "least(origin, target) AS target")
-    while not _is_forest_of_stars(links):
-        both_ways = links.selectExpr("dataset", "stack(2, origin, target, target, origin) AS (origin, target)")
-        larger = _with_least_neighbour(both_ways).where("target > origin")
-        links = stored(larger.selectExpr("dataset", "target AS origin", "least AS target").distinct(), "large-stars")
-        smaller = _with_least_neighbour(links).selectExpr(
-            "dataset", "if(target = least, origin, target) AS origin", "least AS target"
-        )
-        links = stored(smaller.distinct(), "small-stars")
-    roots = links.selectExpr("dataset", "target AS node", "target AS component").distinct()
-    return roots.union(links)
+    roles = links.selectExpr(*graph, "stack(2, origin, 1, target, 0) AS (node, points)")
+    nodes = roles.groupBy(*graph, "node").agg(F.sum("points").alias("outgoing"), F.count("*").alias("links"))
+    return nodes.where("outgoing > 0 AND links > 1").count() == 0
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """The least node that each node is connected to, as (dataset, node, component).
+def connected_components(edges: DataFrame, graph: Sequence[str] = ("dataset",)) -> DataFrame:
+    """The least node that each node with an edge is connected to, as (*graph, node, component).
+
+    It alternates large-star and small-star steps (Kiveris et al., 2014), which halve long chains each pass.
 
     Args:
-        edges: Undirected (dataset, origin, target) between different nodes.
+        edges: Undirected (*graph, origin, target). Repeats and loops are ignored.
+        graph: The columns that tell separate graphs apart, if any.
     """
-
-    def in_task(graph: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([graph["origin"], graph["target"]]), sort=True)
-        ends = codes.reshape(2, -1)
-        roots = np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-            ends = roots[ends]
-        return pd.DataFrame({"dataset": graph["dataset"].iloc[0], "node": nodes, "component": nodes[roots]})
-
-    schema = "dataset string, node string, component string"
-    return _solve_each_graph(edges, in_task, _components_by_joins, schema, max_task_edges)
+    node = [*graph, "origin"]
+    links = edges.selectExpr(*graph, "greatest(origin, target) AS origin", "least(origin, target) AS target")
+    links = stored(links.where("origin != target").distinct(), "links")
+    while not _is_forest_of_stars(links, graph):
+        both_ways = links.selectExpr(*graph, "stack(2, origin, target, target, origin) AS (origin, target)")
+        larger = _with_least_neighbour(both_ways, node).where("target > origin")
+        links = stored(larger.selectExpr(*graph, "target AS origin", "least AS target").distinct(), "large-stars")
+        smaller = _with_least_neighbour(links, node).selectExpr(
+            *graph, "if(target = least, origin, target) AS origin", "least AS target"
+        )
+        links = stored(smaller.distinct(), "small-stars")
+    roots = links.selectExpr(*graph, "target AS node", "target AS component").distinct()
+    return roots.union(links)

@@ -51,17 +51,17 @@ class HotKeys:
         salts = min(busiest[0].size // rows_per_salt + 1, MAX_SALTS) if busiest else 1
         return cls(tuple(keys), tuple(row.hash for row in busiest), salts)
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner- or left-join `rows` to a `table` with one row per key, spreading each hot key over many tasks.
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
+        """Inner- or left-join `rows` to a `table` with few rows per key, spreading each hot key over many tasks.
 
-        The salt comes from a row's content, so a retried task sends every row where it went before.
-        Identical copies share a salt and are left to adaptive execution, which can split them
-        because both sides are shuffled for this join alone.
+        The salt comes from a row's content, or its columns `spread_by`, so a retried task sends every row
+        where it went before. Identical copies share a salt and are left to adaptive execution, which can
+        split them because both sides are shuffled for this join alone.
         """
         if not self.hashes:
             return rows.join(table, list(self.keys), how)
         salts = F.when(F.xxhash64(*self.keys).isin(*self.hashes), self.salts).otherwise(1)
-        salted_rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+        salted_rows = rows.withColumn("salt", F.pmod(F.hash(*(spread_by or rows.columns)), salts))
         salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted_rows.join(salted_table, [*self.keys, "salt"], how).drop("salt")
 
