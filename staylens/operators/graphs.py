@@ -1,83 +1,33 @@
-"""PageRank and connected components over one graph per dataset.
+"""PageRank and connected components by joins, for any number of graphs of any size at once.
 
-Edges are counted first. A graph of up to `MAX_TASK_EDGES` is solved inside one task, because dozens
-of shuffles would cost far more than the arithmetic. All larger ones are solved together by joins,
-with each pass written to shared storage. Both ways give the same result.
-
-The functions that run inside tasks are nested, so they are shipped by value and executors need not
-have this package installed.
+Passes are written to shared storage, so a lost executor costs only the passes since the last write.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.skew import HotKeys
 from staylens.runtime import stored
 
-MAX_TASK_EDGES = 500_000
-# An edge counts once more for every so many bytes in its two names, so the limit also bounds a task's memory.
-BYTES_PER_EDGE = 256
+# PageRank plans this many passes as one query, and only then stores the ranks and tests them.
+PASSES_PER_WRITE = 8
 
 ORIGIN = ("dataset", "origin")
 
 
-def _solve_each_graph(
-    edges: DataFrame,
-    in_task: Callable[[pd.DataFrame], pd.DataFrame],
-    by_joins: Callable[[DataFrame], DataFrame],
-    schema: str,
-    max_task_edges: int,
-) -> DataFrame:
-    edges = stored(edges, "edges")
-    size = F.sum(F.floor((F.octet_length("origin") + F.octet_length("target")) / BYTES_PER_EDGE) + 1)
-    oversized = edges.groupBy("dataset").agg(size.alias("size")).where(F.col("size") > max_task_edges)
-    large = [row.dataset for row in oversized.collect()]
-    is_large = F.col("dataset").isin(large)
-    solved = edges.where(~is_large).groupBy("dataset").applyInPandas(in_task, schema)
-    return solved.unionByName(by_joins(edges.where(is_large))) if large else solved
-
-
 def _of_dataset(values: Mapping[str, float]) -> Column:
-    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("dataset")]
-
+    by_name = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    return by_name.cast("map<string, double>")[F.col("dataset")]
 
-def _page_rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Power iteration. A node's rank is what flows in along edges plus an equal share of all the rest."""
-    hubs = HotKeys.of(edges, ORIGIN)
-    weighed = hubs.with_totals(edges, "weight")
-    edges = stored(weighed.selectExpr(*ORIGIN, "target", "weight / total_weight AS chance"), "edges")
-    nodes = edges.selectExpr("dataset", "explode(array(origin, target)) AS node").distinct()
-    step = nodes.selectExpr("*", "0D AS inflow", "1D AS previous_inflow")
-    for passes in count():
-        step = stored(step, "ranks")
-        totals = step.groupBy("dataset").agg(
-            F.expr("(1 - sum(inflow)) / count(*) AS jump"), F.expr("sum(abs(inflow - previous_inflow)) AS change")
-        )
-        graphs = totals.collect()
-        rank = F.col("inflow") + _of_dataset({graph.dataset: graph.jump for graph in graphs})
-        ranks = step.select("dataset", "node", rank.alias("rank"))
-        # The error shrinks by `damping` or more with each pass, even where rounding in huge sums hides that.
-        if all(graph.change < tolerance for graph in graphs) or 2 * damping**passes < tolerance:
-            return ranks
-        passed_on = hubs.join(edges, ranks.withColumnRenamed("node", "origin")).select(
-            "dataset", F.col("target").alias("node"), (F.col("chance") * F.col("rank") * damping).alias("flow")
-        )
-        step = (
-            passed_on.unionByName(step.drop("previous_inflow"), allowMissingColumns=True)
-            .groupBy("dataset", "node")
-            .agg(F.zeroifnull(F.sum("flow")).alias("inflow"), F.max("inflow").alias("previous_inflow"))
-        )
 
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """The PageRank (Page et al., 1999) of every node, as (dataset, node, rank), by power iteration.
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_task_edges: int = MAX_TASK_EDGES
-) -> DataFrame:
-    """The PageRank (Page et al., 1999) of every node, as (dataset, node, rank).
+    A node's rank is what flows in along edges plus an equal share of all that jumps. That share is held
+    fixed between two writes, so the passes need no sum over a whole graph, and ranks are rescaled after each.
 
     Args:
         edges: Distinct (dataset, origin, target) with a positive `weight`.
@@ -87,35 +37,45 @@ def page_rank(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("PageRank converges only with 0 <= damping < 1 and a positive tolerance")
-
-    def in_task(graph: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([graph["origin"], graph["target"]]), sort=True)
-        origins, targets = np.split(codes, 2)
-        weights = graph["weight"].to_numpy()
-        chances = damping * weights / np.bincount(origins, weights)[origins]
-        ranks, change = np.full(len(nodes), 1 / len(nodes)), np.inf
-        while change >= tolerance:
-            inflow = np.bincount(targets, chances * ranks[origins], len(nodes))
-            previous, ranks = ranks, inflow + (1 - inflow.sum()) / len(nodes)
-            change = np.abs(ranks - previous).sum()
-        return pd.DataFrame({"dataset": graph["dataset"].iloc[0], "node": nodes, "rank": ranks})
-
-    def by_joins(graphs: DataFrame) -> DataFrame:
-        return _page_rank_by_joins(graphs, damping, tolerance)
-
-    return _solve_each_graph(edges, in_task, by_joins, "dataset string, node string, rank double", max_task_edges)
+    edges = stored(edges, "edges")
+    hubs = HotKeys.of(edges, ORIGIN)
+    chance = (damping * F.col("weight") / F.col("total_weight")).alias("chance")
+    ends = edges.selectExpr("dataset", f"stack(2, origin, {damping}D, target, 0D) AS (origin, follows)")
+    nodes = stored(ends.groupBy(*ORIGIN).agg(F.max("follows").alias("follows")), "nodes")
+    # A loop that is never taken keeps the nodes without incoming edges in every pass.
+    loops = nodes.selectExpr(*ORIGIN, "origin AS target", "0D AS chance")
+    edges = stored(hubs.with_totals(edges, "weight").select(*ORIGIN, "target", chance).union(loops), "chances")
+    step = nodes.selectExpr("*", "1D AS rank", "0D AS previous")
+    for passes in count(0, PASSES_PER_WRITE):
+        totals = step.groupBy("dataset").agg(
+            F.sum("rank").alias("mass"),
+            F.expr("(1 - sum(rank * follows) / sum(rank)) / count(*) AS jump"),
+            F.expr("sum(abs(rank - previous)) AS change"),
+        )
+        graphs = totals.collect()
+        mass, jump = (_of_dataset({graph.dataset: graph[name] for graph in graphs}) for name in ("mass", "jump"))
+        start = step.select(*ORIGIN, "follows", (F.col("rank") / mass).alias("previous"))
+        ranks = start.selectExpr(*ORIGIN, "previous AS rank")
+        # The error shrinks with each pass, even where rounding in huge sums hides that.
+        if all(graph.change < tolerance for graph in graphs) or damping**passes < tolerance**2:
+            return ranks.withColumnRenamed("origin", "node")
+        for _ in range(PASSES_PER_WRITE):
+            inflows = hubs.join(edges, ranks).groupBy("dataset", F.col("target").alias("origin"))
+            ranks = inflows.agg((F.sum(F.col("chance") * F.col("rank")) + jump).alias("rank"))
+        step = stored(start.join(ranks, list(ORIGIN)), "ranks")
 
 
-def _with_least_neighbour(links: DataFrame, node: Sequence[str]) -> DataFrame:
-    least = links.groupBy(*node).agg(F.least("origin", F.min("target")).alias("least"))
-    return HotKeys.of(links, node).join(links, least)
+def _with_least_neighbour(links: DataFrame, hubs: HotKeys) -> DataFrame:
+    least = links.groupBy(*hubs.keys).agg(F.least("origin", F.min("target")).alias("least"))
+    return hubs.join(links, least)
 
 
-def _is_forest_of_stars(links: DataFrame, graph: Sequence[str]) -> bool:
-    """Whether each node either points to a single root or is only pointed to."""
-    roles = links.selectExpr(*graph, "stack(2, origin, 1, target, 0) AS (node, points)")
-    nodes = roles.groupBy(*graph, "node").agg(F.sum("points").alias("outgoing"), F.count("*").alias("links"))
-    return nodes.where("outgoing > 0 AND links > 1").count() == 0
+def _hubs_unless_settled(links: DataFrame, graph: Sequence[str]) -> HotKeys | None:
+    """The nodes with the most links, or None once each node either points to a single root or is only pointed to."""
+    node = [*graph, "origin"]
+    roles = links.selectExpr(*graph, "stack(2, origin, 1, target, 0) AS (origin, points)")
+    nodes = roles.groupBy(*node).agg(F.sum("points").alias("outgoing"), F.count("*").alias("links"))
+    return None if nodes.where("outgoing > 0 AND links > 1").count() == 0 else HotKeys.counted_in(nodes, node, "links")
 
 
 def connected_components(edges: DataFrame, graph: Sequence[str] = ("dataset",)) -> DataFrame:
@@ -127,16 +87,13 @@ def connected_components(edges: DataFrame, graph: Sequence[str] = ("dataset",))
         edges: Undirected (*graph, origin, target). Repeats and loops are ignored.
         graph: The columns that tell separate graphs apart, if any.
     """
-    node = [*graph, "origin"]
     links = edges.selectExpr(*graph, "greatest(origin, target) AS origin", "least(origin, target) AS target")
     links = stored(links.where("origin != target").distinct(), "links")
-    while not _is_forest_of_stars(links, graph):
+    while hubs := _hubs_unless_settled(links, graph):
         both_ways = links.selectExpr(*graph, "stack(2, origin, target, target, origin) AS (origin, target)")
-        larger = _with_least_neighbour(both_ways, node).where("target > origin")
-        links = stored(larger.selectExpr(*graph, "target AS origin", "least AS target").distinct(), "large-stars")
-        smaller = _with_least_neighbour(links, node).selectExpr(
-            *graph, "if(target = least, origin, target) AS origin", "least AS target"
-        )
-        links = stored(smaller.distinct(), "small-stars")
+        larger = _with_least_neighbour(both_ways, hubs).where("target > origin")
+        smaller = _with_least_neighbour(larger.selectExpr(*graph, "target AS origin", "least AS target"), hubs)
+        links = smaller.selectExpr(*graph, "if(target = least, origin, target) AS origin", "least AS target")
+        links = stored(links.distinct(), "stars")
     roots = links.selectExpr(*graph, "target AS node", "target AS component").distinct()
     return roots.union(links)

@@ -5,28 +5,21 @@ A journey runs through the media of a user's touches, up to their first purchase
 
 No chain is solved once per medium. With N[i, j] the expected visits to j starting from i, the
 purchases that depend on medium m are `departures(m) * N[m, bought] / N[m, m]`. Media are free text
-with a long tail, so only a fixed number of busy "hub" states is handled as a dense matrix; walks
-through the other states are summed with sparse joins, and the two parts combine exactly.
-
-Matrices are DataFrames of (dataset, origin, target, value) without zeros.
+with a long tail, so those two figures come from a sparse solver that never builds N.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.events import USER, has_user, is_purchase
 from staylens.functions.params import param
 from staylens.operators.attribution import first_purchases
+from staylens.operators.elimination import CELL, expected_visits
 from staylens.operators.ordering import with_preceding
 from staylens.operators.skew import HotKeys, with_share
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import checkpointed, stored
 
-HUB_STATES = 256
-# Walks less likely than this no longer change a double.
-NEGLIGIBLE = 1e-15
 # An effect this close to 1 belongs to a medium that every purchase passes.
 ROUNDING_ERROR = 1e-12
 
@@ -34,9 +27,6 @@ ROUNDING_ERROR = 1e-12
 BOUGHT = "bought"
 MEDIUM_PREFIX = "medium:"
 
-CELL = ["dataset", "origin", "target"]
-_MATRIX_SCHEMA = "dataset string, origin string, target string, value double"
-
 
 def _count_steps(events: DataFrame, rules: Rules) -> DataFrame:
     """How often journeys step from `origin`, null at their start, to `target`. Leaving is not listed."""
@@ -59,89 +49,11 @@ def _count_steps(events: DataFrame, rules: Rules) -> DataFrame:
     return steps.where("origin IS NOT NULL OR NOT is_end").groupBy(*CELL).count()
 
 
-def _states(moves: DataFrame, hub_states: int) -> DataFrame:
-    """Each state as `origin`, with its `departures` and whether it `is_hub`: the end, or one of the busiest."""
-    states = moves.groupBy("dataset", F.col("target").alias("origin")).agg(F.sum("count").alias("departures"))
-    place = F.row_number().over(Window.partitionBy("dataset").orderBy(F.desc("departures"), "origin"))
-    busiest = states.select("dataset", "origin", place.alias("place")).where(F.col("place") <= hub_states)
-    is_hub = (F.col("origin") == BOUGHT) | F.col("place").isNotNull()
-    return states.join(busiest, ["dataset", "origin"], "left").select(*states.columns, is_hub.alias("is_hub"))
-
-
-def _summed(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*CELL).agg(F.sum("value").alias("value"))
-
-
-def _product(left: DataFrame, right: DataFrame) -> DataFrame:
-    first = left.selectExpr("dataset", "origin", "target AS via", "value AS weight")
-    paths = first.join(right.withColumnRenamed("origin", "via"), ["dataset", "via"])
-    return _summed(paths.selectExpr(*CELL, "weight * value AS value"))
-
-
-def _sparse_visits(identity: DataFrame, chain: DataFrame) -> DataFrame:
-    """I + Q + Q^2 + ..., doubling the length of the walks that are covered with each pass."""
-    visits, power = identity, chain
-    while not power.isEmpty():
-        visits = stored(_summed(visits.union(_product(power, visits))), "chain-visits")
-        power = stored(_product(power, power).where(F.col("value") > NEGLIGIBLE), "chain-power")
-    return visits
-
-
-def _dense_visits(identity: DataFrame, chain: DataFrame) -> DataFrame:
-    """`_sparse_visits` for a bounded number of states. Nothing is subtracted, so zeros stay exact."""
-
-    def sum_walks(cells: pd.DataFrame) -> pd.DataFrame:
-        states = pd.Index(cells["origin"].unique()).sort_values()
-        power = np.zeros((len(states), len(states)))
-        power[states.get_indexer(cells["origin"]), states.get_indexer(cells["target"])] = cells["value"]
-        visits = np.identity(len(states))
-        while power.max() > NEGLIGIBLE:
-            visits += power @ visits
-            power = power @ power
-        rows, columns = visits.nonzero()
-        found = {"origin": states[rows], "target": states[columns], "value": visits[rows, columns]}
-        return pd.DataFrame({"dataset": cells["dataset"].iloc[0], **found})
-
-    cells = _summed(identity.withColumn("value", F.lit(0.0)).union(chain))
-    return cells.groupBy("dataset").applyInPandas(sum_walks, _MATRIX_SCHEMA)
-
-
-def _expected_visits(states: DataFrame, chain: DataFrame) -> DataFrame:
-    """The diagonal of N and its column for "bought", by block inversion over hubs and tail."""
-    identity = states.selectExpr("dataset", "origin", "origin AS target", "1D AS value", "is_hub")
-    hub_identity, tail_identity = (identity.where(test).drop("is_hub") for test in ("is_hub", "NOT is_hub"))
-    is_needed = (F.col("origin") == F.col("target")) | (F.col("target") == BOUGHT)
-    if tail_identity.isEmpty():
-        return _dense_visits(hub_identity, chain).where(is_needed)
-
-    flagged = stored(
-        chain.join(states.selectExpr("dataset", "origin", "is_hub AS from_hub"), ["dataset", "origin"]).join(
-            states.selectExpr("dataset", "origin AS target", "is_hub AS to_hub"), ["dataset", "target"]
-        ),
-        "chain",
-    )
-
-    def block(condition: str) -> DataFrame:
-        return flagged.where(condition).select(*CELL, "value")
-
-    within_tail = _sparse_visits(tail_identity, block("NOT from_hub AND NOT to_hub"))
-    into_tail = _product(block("from_hub AND NOT to_hub"), within_tail)
-    back_to_hubs = block("NOT from_hub AND to_hub")
-    hub_chain = block("from_hub AND to_hub").union(_product(into_tail, back_to_hubs))
-    hub_to_hub = stored(_dense_visits(hub_identity, hub_chain), "hub-visits")
-    tail_to_hub = _product(_product(within_tail, back_to_hubs), hub_to_hub)
-    way_back = into_tail.selectExpr("dataset", "target AS origin", "origin AS target", "value AS weight")
-    returns_via_hubs = tail_to_hub.join(way_back, CELL).selectExpr(
-        "dataset", "origin", "origin AS target", "value * weight AS value"
-    )
-    return _summed(hub_to_hub.union(tail_to_hub).union(within_tail).union(returns_via_hubs).where(is_needed))
-
-
-def markov_attribution(events: DataFrame, rules: Rules = DEFAULT_RULES, hub_states: int = HUB_STATES) -> DataFrame:
+def markov_attribution(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each medium, how much of its dataset's chance of a purchase is lost without it.
 
     `credit_share` scales a dataset's removal effects to add up to 1. Datasets in which no journey
-    ends in a purchase are left out. `hub_states` changes how the work is done, never the result.
+    ends in a purchase are left out.
     """
     steps = stored(_count_steps(events, rules), "journey-steps")
     is_bought = F.col("target") == BOUGHT
@@ -151,12 +63,13 @@ def markov_attribution(events: DataFrame, rules: Rules = DEFAULT_RULES, hub_stat
     )
     # Staying in a medium changes no outcome, and a journey leaves a medium as often as it enters it.
     moves = steps.where("origin IS DISTINCT FROM target")
-    states = checkpointed(_states(moves, hub_states))
-    chain = moves.join(states, ["dataset", "origin"]).selectExpr(*CELL, "count / departures AS value")
+    arrivals = moves.where(~is_bought).groupBy("dataset", F.col("target").alias("origin"))
+    states = stored(arrivals.agg(F.sum("count").alias("departures")), "media")
+    leaving = HotKeys.of(moves, ["dataset", "origin"]).join(moves, states)
+    chain = leaving.selectExpr(*CELL, "count / departures AS value")
     buys_before_returning = F.sum(F.when(is_bought, F.col("value"))) / F.sum(F.when(~is_bought, F.col("value")))
     media = (
-        _expected_visits(states, chain)
-        .where(F.col("origin") != BOUGHT)
+        expected_visits(chain, states, BOUGHT)
         .groupBy("dataset", "origin")
         .agg(F.zeroifnull(buys_before_returning).alias("chance"))
         .join(states, ["dataset", "origin"])

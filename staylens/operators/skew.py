@@ -45,8 +45,16 @@ class HotKeys:
         A key that is not among the `MAX_HOT_KEYS` busiest holds at most one row in `MAX_HOT_KEYS`,
         and is joined like any other.
         """
-        rows_per_salt = group_limit(rows.sparkSession)
-        counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))
+        return cls._busiest(rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size")), keys)
+
+    @classmethod
+    def counted_in(cls, table: DataFrame, keys: Sequence[str], size: str) -> Self:
+        """`of` without a pass over the rows, from a table that has each key once with their number in `size`."""
+        return cls._busiest(table.select(F.xxhash64(*keys).alias("hash"), F.col(size).alias("size")), keys)
+
+    @classmethod
+    def _busiest(cls, counts: DataFrame, keys: Sequence[str]) -> Self:
+        rows_per_salt = group_limit(counts.sparkSession)
         busiest = counts.where(F.col("size") > rows_per_salt).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
         salts = min(busiest[0].size // rows_per_salt + 1, MAX_SALTS) if busiest else 1
         return cls(tuple(keys), tuple(row.hash for row in busiest), salts)
@@ -83,3 +91,16 @@ def with_totals(rows: DataFrame, keys: Sequence[str], *amounts: str) -> DataFram
 def with_share(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add column `name`: each row's `amount` over the total of its non-null key, or null if that is 0."""
     return with_totals(rows, keys, amount).select(*rows.columns, F.try_divide(amount, f"total_{amount}").alias(name))
+
+
+def with_share_of_few(rows: DataFrame, keys: Sequence[str], amount: str, name: str, is_short: bool = False) -> DataFrame:
+    """`with_share` for keys as few as datasets and periods, whose totals Spark can join without shuffling `rows`.
+
+    Args:
+        is_short: Whether `rows` are known to be within `group_limit`, so that a window can total them.
+    """
+    if is_short:
+        return rows.withColumn(name, F.try_divide(amount, F.sum(amount).over(Window.partitionBy(*keys))))
+    rows = checkpointed(rows)
+    totals = rows.groupBy(*keys).agg(F.sum(amount).alias("total"))
+    return rows.join(totals, list(keys)).select(*rows.columns, F.try_divide(amount, "total").alias(name))

@@ -7,9 +7,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from staylens.operators.graphs import MAX_TASK_EDGES, connected_components, page_rank
+from staylens.operators import elimination
+from staylens.operators.graphs import connected_components, page_rank
 from staylens.operators.identities import stitch_identities
-from staylens.operators.markov import HUB_STATES, markov_attribution
+from staylens.operators.markov import markov_attribution
 from staylens.queries import attribution, browsing
 from staylens.queries.inputs import LAST_YEAR, events_in
 from staylens.queries.shared_sql import SCOPED
@@ -73,16 +74,15 @@ def test_page_importance_solves_the_pagerank_equations(spark, request, tables):
     assert_rows(browsing.page_importance(spark, folder), solved_page_ranks(moves.fetchall()))
 
 
-def test_page_rank_of_oversized_graphs_is_the_same(unusual_spark):
+def test_page_rank_with_hubs_loops_and_dead_ends(unusual_spark):
     edges = [("big", "hub", f"p{n}", 1 / 8) for n in range(8)] + [("big", "p0", "hub", 0.5), ("big", "p0", "p0", 0.5)]
     edges += [("long", f"p{n}", f"p{n + 1}", 1.0) for n in range(5)]
     edges += [("small", "", "/", 1.0)]
     graph = unusual_spark.createDataFrame(edges, "dataset string, origin string, target string, weight double")
-    assert_rows(page_rank(graph, damping=0.5, max_task_edges=3), solved_page_ranks(edges, damping=0.5))
+    assert_rows(page_rank(graph, damping=0.5), solved_page_ranks(edges, damping=0.5))
 
 
-@pytest.mark.parametrize("max_task_edges", [MAX_TASK_EDGES, 2])
-def test_components_follow_long_chains_and_stars(unusual_spark, max_task_edges):
+def test_components_follow_long_chains_and_stars(unusual_spark):
     nodes = [f"n{number}" for number in range(120)] + ["", "ｚ", "😀"]
     Random(3).shuffle(nodes)
     chain, star, cycle = nodes[:70], nodes[70:110], nodes[110:]
@@ -90,7 +90,7 @@ def test_components_follow_long_chains_and_stars(unusual_spark, max_task_edges):
     edges = [("big", *link) for link in links] + [("small", "😀", "ｚ"), ("small", "ｚ", "😀")]
     graph = unusual_spark.createDataFrame(edges, "dataset string, origin string, target string")
     expected = [("big", node, min(group)) for group in (chain, star, cycle) for node in group]
-    assert_rows(connected_components(graph, max_task_edges), [*expected, ("small", "😀", "ｚ"), ("small", "ｚ", "ｚ")])
+    assert_rows(connected_components(graph), [*expected, ("small", "😀", "ｚ"), ("small", "ｚ", "ｚ")])
 
 
 def test_accounts_link_browsers_within_a_dataset_only(spark):
@@ -121,10 +121,20 @@ def test_removal_effects_equal_solving_the_chain_once_per_medium(spark, sample_f
     assert_rows(attribution.markov_attribution(spark, sample_folder), expected)
 
 
-@pytest.mark.parametrize("hub_states", [HUB_STATES, 3])
-def test_removal_effects_do_not_depend_on_which_media_are_hubs(unusual_spark, odd_folder, hub_states):
+def test_removal_effects_do_not_depend_on_how_many_states_go_at_once(unusual_spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(elimination, "BLOCK_STATES", 3)
     expected = solved_removal_effects(duckdb_over(odd_folder).sql(JOURNEYS_SQL).fetchall())
-    assert_rows(markov_attribution(events_in(unusual_spark, odd_folder, LAST_YEAR), hub_states=hub_states), expected)
+    assert_rows(markov_attribution(events_in(unusual_spark, odd_folder, LAST_YEAR)), expected)
+
+
+def test_removal_effects_of_thousands_of_chained_media(spark):
+    size = 2000
+    there_and_back = [*range(size), *range(size - 2, -1, -1)]
+    rows = [event("wanderer", at=step, medium=str(medium)) for step, medium in enumerate(there_and_back)]
+    rows += [event("buyer", medium=str(size - 1)), event("buyer", "purchase", at=1)]
+    # This is a gambler's ruin: from medium m, a walk buys before it falls to k with chance (m - k) / (size - k).
+    found = markov_attribution(events_of(spark, rows)).select("medium", "base_probability", "probability_without")
+    assert_rows(found, [(str(k), 0.5, (size - 1 - k) / (size - k) / 2) for k in range(size)])
 
 
 def test_removal_effects_are_exactly_zero_and_one_at_the_extremes(spark):
