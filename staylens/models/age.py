@@ -2,18 +2,20 @@
 
 from datetime import date
 
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.events import USER, has_user, viewed_path
 from staylens.functions.params import greatest_param, param
-from staylens.models.training import FEATURE_COUNT, fit_classifier, seen_before
+from staylens.models.training import seen_before
+from staylens.operators.skew import HotKeys
 from staylens.rules import DEFAULT_RULES, Rules
-from staylens.runtime import checkpointed
+from staylens.runtime import stored
 
-# Stated ages are free text. The model chooses among this many of the most common.
-MAX_AGE_GROUPS = 16
+# A trait's ages are pulled towards those of all users, as if so many more users had shown it.
+SMOOTHING_USERS = 30
+# Log-probabilities are summed as whole multiples of this, so that ties do not depend on the order of adding.
+SCORE_STEP = 1e-9
 # A user's traits are a set of hashes below this number, which bounds the set of even a crawler.
 TRAIT_HASHES = 65_536
 
@@ -36,21 +38,31 @@ def _user_traits(events: DataFrame, learn_before: date, rules: Rules) -> DataFra
     )
 
 
+def _score(ratio: Column) -> Column:
+    return F.round(F.log(ratio) / SCORE_STEP).cast("long")
+
+
 def estimate_missing_age(events: DataFrame, learn_before: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Predict an age group for every user but those learned from: earlier users who stated theirs.
 
+    The model is naive Bayes over a table of (trait, age) counts, so it learns every stated age, however many
+    there are. An age that shares no trait with a user cannot beat the most common one, and is not scored.
     Later users who stated an age keep it in `stated_age`, which shows how often the model is right.
     """
-    users = checkpointed(_user_traits(events, learn_before, rules))
-    examples, others = users.where("is_example"), users.where("NOT is_example")
-    common = examples.groupBy("stated_age").count().orderBy(F.desc("count"), "stated_age").take(MAX_AGE_GROUPS)
-    groups = F.lit([row.stated_age for row in common]).cast("array<string>")
-    if len(common) > 1:
-        hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
-        labelled = examples.withColumn("label", F.array_position(groups, F.col("stated_age")) - 1).where("label >= 0")
-        model = fit_classifier(hasher.transform(labelled), sum(row["count"] for row in common), prior_variance=0.2)
-        predicted = model.transform(hasher.transform(others))
-    else:
-        predicted = others.withColumn("prediction", F.lit(0))
-    predicted_age = F.get(groups, F.col("prediction").cast("int"))
-    return predicted.select("dataset", "user_pseudo_id", "stated_age", predicted_age.alias("predicted_age"))
+    users = stored(_user_traits(events, learn_before, rules), "user-traits")
+    examples, others = users.where("is_example").selectExpr("stated_age AS age", "traits"), users.where("NOT is_example")
+    ages = stored(examples.groupBy("age").agg(F.count("*").alias("age_users")), "ages")
+    most_common = F.min_by(F.struct("age", "age_users"), F.struct(-F.col("age_users"), "age"))
+    all_users, default = ages.agg(F.sum("age_users"), most_common).first()
+    default_age, default_users = default or (None, 1)
+
+    counts = examples.selectExpr("age", "explode(array_distinct(traits)) AS trait").groupBy("trait", "age").count()
+    lift = _score(1 + F.col("count") / F.col("age_users") * F.lit(all_users) / SMOOTHING_USERS)
+    evidence = stored(counts.join(ages, "age").select("trait", "age", "age_users", lift.alias("lift")), "age-evidence")
+
+    shown = others.selectExpr(*USER, "stated_age", "explode(array_distinct(traits)) AS trait")
+    votes = HotKeys.of(shown, ["trait"]).join(shown, evidence).select(*USER, "stated_age", "age", "age_users", "lift")
+    fallback = others.select(*USER, "stated_age", F.lit(default_age), F.lit(default_users), F.lit(0))
+    candidates = votes.union(fallback).groupBy(*USER, "stated_age", "age", "age_users").agg(F.sum("lift").alias("lift"))
+    likeliest = F.min_by("age", F.struct(-(F.col("lift") + _score(F.col("age_users"))), "age"))
+    return candidates.groupBy("dataset", "user_pseudo_id", "stated_age").agg(likeliest.alias("predicted_age"))

@@ -10,12 +10,12 @@ from staylens.functions.periods import period_of, rollup_periods
 from staylens.operators.conversion import ALL, with_cvr
 from staylens.operators.pages import TOP_PAGES, most_viewed, web_views
 from staylens.rules import DEFAULT_RULES, Rules
-from staylens.runtime import checkpointed
+from staylens.runtime import stored
 
 # Distinct-count sketches have 2^14 slots, for a standard error of about 0.8%.
 SKETCH_BITS = 14
 # A page's count is off by at most 3.5 / TRACKED_PAGES of its dataset's views.
-TRACKED_PAGES = 10_000
+TRACKED_PAGES = 2000
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the readings.
 QUANTILE_ACCURACY = 2000
 MEDIA_PER_BLOCK = 32
@@ -70,21 +70,25 @@ def roll_up_user_sketches(sketches: DataFrame) -> DataFrame:
 def approx_top_pages(
     events: DataFrame, limit: int = TOP_PAGES, tracked: int = TRACKED_PAGES, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each dataset's most viewed pages from a frequent-items sketch, beside its exact `total_views`.
+    """Each dataset's most viewed pages from frequent-items sketches, beside its exact `total_views`.
 
-    A sketch names only pages that stand out from its error. Where too few do, that dataset's pages
-    are counted exactly instead, so the list is never short.
+    Paths are dealt by hash to somewhat more sketches than `limit`. A full sketch names only pages that stand
+    out from its error, so each also offers its least path, with one view. Any page that it does not name is
+    within the error of that, and so the list is never short and no path is ever counted on its own.
     """
-    views = web_views(events, rules)
     leaders = F.call_function("approx_top_k", F.col("page_path"), F.lit(limit), F.lit(tracked))
-    sketched = checkpointed(views.groupBy("dataset").agg(F.count("*").alias("total_views"), leaders.alias("leaders")))
-    named_views = F.aggregate("leaders.count", F.lit(0).cast("long"), lambda total, count: total + count)
-    is_full = (F.size("leaders") == limit) | (named_views == F.col("total_views"))
-    pages = sketched.where(is_full).selectExpr("dataset", "total_views", "inline(leaders) AS (page_path, page_views)")
-    short = sketched.where(~is_full).drop("leaders")
-    if not short.isEmpty():
-        counted = views.groupBy("dataset", "page_path").agg(F.count("*").alias("page_views"))
-        pages = pages.unionByName(most_viewed(counted, "dataset", limit=limit).drop("page_rank").join(short, "dataset"))
+    spare = F.struct(F.min("page_path").alias("item"), F.lit(1).cast("long").alias("count"))
+    sketches = (
+        web_views(events, rules)
+        .groupBy("dataset", F.pmod(F.xxhash64("page_path"), limit + limit // 2))
+        .agg(F.count("*").alias("views"), F.array_append(leaders, spare).alias("candidates"))
+    )
+    pages = (
+        sketches.withColumn("total_views", F.sum("views").over(Window.partitionBy("dataset")))
+        .selectExpr("dataset", "total_views", "inline(candidates) AS (page_path, page_views)")
+        .groupBy("dataset", "page_path", "total_views")
+        .agg(F.max("page_views").alias("page_views"))
+    )
     ranked = most_viewed(pages, "dataset", limit=limit)
     return ranked.select("dataset", "page_rank", "page_path", "page_views", "total_views")
 
@@ -112,15 +116,18 @@ def approx_channel_overlap(events: DataFrame) -> DataFrame:
     Users are never paired; one sketch per medium is. Each cell of the matrix is a row of the result,
     and the matrix is filled in square blocks so that a dataset with many media spreads over tasks.
     """
-    position = F.row_number().over(Window.partitionBy("dataset").orderBy("medium")) - 1
-    media = checkpointed(
+    media = stored(
         events.select("dataset", param("medium").alias("medium"), _user_hash().alias("user"))
         .dropna()
         .groupBy("dataset", "medium")
-        .agg(F.theta_sketch_agg("user", SKETCH_BITS).alias("users"))
-        .withColumn("block", F.floor(position / MEDIA_PER_BLOCK))
-        .withColumn("last_block", F.max("block").over(Window.partitionBy("dataset")))
+        .agg(F.theta_sketch_agg("user", SKETCH_BITS).alias("users")),
+        "media-sketches",
     )
+    # Blocks are dealt by a hash of the names alone, so a dataset's sketches never meet in one task.
+    sizes = media.groupBy("dataset").agg(F.floor(F.count("*") / MEDIA_PER_BLOCK).alias("last_block"))
+    block = F.pmod(F.xxhash64("medium"), F.col("last_block") + 1)
+    names = media.select("dataset", "medium").join(sizes, "dataset").withColumn("block", block)
+    media = media.join(names, ["dataset", "medium"])
     rows = media.selectExpr(
         "dataset", "medium AS medium_a", "users AS a", "block AS row", "explode(sequence(block, last_block)) AS col"
     )

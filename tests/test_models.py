@@ -88,6 +88,14 @@ def test_age_estimates_ignore_the_stated_age(spark):
     assert_rows(result, [("a", "new", "65+", "18-24")])
 
 
+def test_every_stated_age_can_be_predicted(spark):
+    ages = [str(age) for age in range(20, 60)]
+    history = [event(f"{age}-{n}", age=age, item_id=f"plan {age}") for age in ages for n in range(70 - int(age))]
+    newcomers = [event(age, day="20241101", item_id=f"plan {age}") for age in ages]
+    result = estimate_missing_age(events_of(spark, history + newcomers), OCTOBER)
+    assert_rows(result, [("a", age, None, age) for age in ages])
+
+
 @pytest.mark.parametrize(("history", "predicted"), [([], None), ([event("old", age="")], "")])
 def test_age_estimates_with_no_choice(spark, history, predicted):
     result = estimate_missing_age(events_of(spark, [*history, event("new")]), OCTOBER)
