@@ -1,5 +1,8 @@
 """Strict parsing of JSON text."""
 
+import re
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +12,21 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 def with_parsed_json(rows: DataFrame, text: Column, schema: str, name: str) -> DataFrame:
     """Add column `name`: the text parsed as `schema`, or null unless it is exactly one such JSON value.
 
-    `from_json` alone stops after the first value and takes an object for an array of one. Inside
-    an envelope, whatever follows the value shows up as a second item or a missing end.
+    `from_json` alone stops after the first value and takes an object for an array of one. The text is
+    therefore put into a list, before an item that holds a random word. Only if it is one whole value does
+    that word come back in the second and last item: a text that ends the list early cannot guess it.
+
+    Args:
+        schema: A struct whose first field is a string, or an array of such.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"items array<{schema}>, closed boolean, broken string", _STRICT)
-    result = F.col(name)
-    is_whole = result["broken"].isNull() & result["closed"] & (F.array_size(result["items"]) == 1)
+    is_array, field = re.match(r"(array<)?struct<(\w+): string", schema).groups()
+    word = f"w{secrets.token_hex(12)}"
+    seal = f'{{"{field}":"{word}"}}'
+    envelope = F.concat(F.lit(f'{{"{word}":['), text, F.lit(f",[{seal}]]}}" if is_array else f",{seal}]}}"))
+    parsed = F.from_json(envelope, f"{word} array<{schema}>, broken string", _STRICT)
+    items = F.col(name)[word]
+    last = F.get(F.get(items, 1), 0) if is_array else F.get(items, 1)
+    is_whole = F.col(name)["broken"].isNull() & (F.array_size(items) == 2) & (last[field] == word)
     # As a generator's output, the text is parsed once however many later filters look at it.
     parsed_once = rows.withColumn(name, F.explode_outer(F.array(parsed)))
-    return parsed_once.withColumn(name, F.when(is_whole, F.get(result["items"], 0)))
+    return parsed_once.withColumn(name, F.when(is_whole, F.get(items, 0)))
