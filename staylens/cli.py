@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.dates import DateRange, Grain
-from staylens.plans import backfill, incremental, loading, properties, refresh
+from staylens.plans import backfill, delivery, incremental, loading, properties, refresh
 from staylens.plans.runs import COMMAND_GRAINS, DEFAULT_COMMAND, DEFAULT_MONTHS_BACK, Outcome, ReportRun
 from staylens.queries.catalog import all_queries
 from staylens.rules import DEFAULT_RULES, Rules
@@ -20,7 +20,8 @@ from staylens.runtime import build_session
 from staylens.sources.event_store import EventStore
 from staylens.sources.exports import read_export_folders
 from staylens.sources.registry import load_registry
-from staylens.sources.releases import FILE_FORMATS, Releases
+from staylens.sources.releases import FILE_FORMATS
+from staylens.sources.report_folder import ReportFolder
 from staylens.sources.warehouse import Warehouse
 from staylens.streaming.bookings import CheckoutOutcomes, FurthestStages
 from staylens.streaming.conversion import DailyConversion
@@ -131,7 +132,7 @@ def _single(call: Invocation) -> dict:
 
 
 def _specific(call: Invocation) -> dict:
-    """recompute the figures of the named properties only"""
+    """correct the standard reports for the named properties only"""
     if not call.options.names:
         raise ValueError("specific needs at least one property name")
     return _status(properties.refresh_named_properties(call.run, call.options.names))
@@ -140,7 +141,7 @@ def _specific(call: Invocation) -> dict:
 def _per_property(call: Invocation) -> dict:
     """publish a CVR and a funnel report for each property"""
     published = properties.write_per_property(call.run)
-    return {"success": not published.failures, "folder": published.releases.folder.path, "problems": published.problems}
+    return {"success": not published.failures, "folder": published.folder, "problems": published.problems}
 
 
 def _backfill(call: Invocation) -> dict:
@@ -152,9 +153,7 @@ def _backfill(call: Invocation) -> dict:
 
 def _seed(call: Invocation) -> dict:
     """start a new --event-store from the warehouse's events"""
-    if call.store.releases.ids():
-        raise ValueError(f"{call.options.event_store} already holds events")
-    call.store.append(call.warehouse.events())
+    call.store.seed(call.warehouse.events())
     return {"folder": call.options.event_store}
 
 
@@ -170,6 +169,13 @@ def _merge(call: Invocation) -> dict:
     return {"folder": call.options.event_store}
 
 
+def _load_and_refresh(call: Invocation) -> dict:
+    """seed, ingest and merge into the --event-store, then publish the standard reports from it"""
+    tables = call.warehouse
+    run = call.run_over(tables.events())
+    return _status(delivery.load_and_refresh(run, call.store, tables.export_lines(), tables.restated_events()))
+
+
 def _incremental(call: Invocation) -> dict:
     """fold what is new in the --inbox into the eight standard reports"""
     run = call.run_over(read_deliveries(call.spark, call.required("inbox")))
@@ -191,8 +197,11 @@ def _query(call: Invocation) -> dict:
     """publish the result of the named ready-made query"""
     queries = all_queries()
     name = call.one_name_of(list(queries))
-    result = queries[name].run_for(call.spark, call.required("warehouse"), call.dates)
-    releases = Releases(call.spark, f"{call.required('output')}/queries")
+    query, grain = queries[name], call.options.grain
+    if grain != Grain.MONTH and not query.takes("grain"):
+        raise ValueError(f"query {name} does not take --grain")
+    result = query.run_for(call.spark, call.required("warehouse"), call.dates, grain)
+    releases = ReportFolder(call.spark, f"{call.required('output')}/queries/{name}/{grain}")
     return {"folder": releases.location(name, releases.publish({name: result}, call.options.format))}
 
 
@@ -209,14 +218,15 @@ COMMANDS: dict[str, Callable[[Invocation], dict]] = {
     "seed": _seed,
     "ingest": _ingest,
     "merge": _merge,
+    "load": _load_and_refresh,
     "incremental": _incremental,
     "live": _live,
     "query": _query,
 }
 COMMANDS_WITH_NAMES = ("specific", "live", "query")
 
-# A ready-made query takes only a warehouse and a range.
-NOT_FOR_QUERIES = ("event_store", "exports", "registry_json", "registry_file", "dataset", "grain", "rules", "headings")
+# A ready-made query takes only a warehouse, a range and perhaps a grain.
+NOT_FOR_QUERIES = ("event_store", "exports", "registry_json", "registry_file", "dataset", "rules", "headings")
 
 
 def _rules(text: str) -> Rules:

@@ -12,6 +12,9 @@ from staylens.rules import Rules, Stage
 # prefix of the leading key, and ids differ in their first bytes while dataset names do not.
 USER = ("user_pseudo_id", "dataset")
 
+# Stored tables of users are sorted into this many buckets, few enough to name them all in a filter.
+USER_BUCKETS = 512
+
 # One dataset's export of one day.
 SHARD = ("dataset", "table_suffix")
 
@@ -27,6 +30,11 @@ def has_user() -> Column:
     return F.col("user_pseudo_id").isNotNull()
 
 
+@cache
+def user_bucket() -> Column:
+    return F.pmod(F.hash(*USER), USER_BUCKETS).alias("bucket")
+
+
 @cache
 def is_purchase(rules: Rules) -> Column:
     return F.col("event_name").isin(*rules.purchase_events)

@@ -132,9 +132,9 @@ def multi_touch_attribution(
 def conversion_paths(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Users and CVR for each sequence of channels, in order of first touch, up to the first purchase.
 
-    Events are reduced to one row per user and channel before a user's channels are gathered.
+    Events are reduced to one row per user and channel, and only the channels that are part of a path are gathered.
     """
-    user_channels = (
+    user_channels = checkpointed(
         _classified(events, rules)
         .groupBy(*USER, "source_medium")
         .agg(
@@ -142,14 +142,16 @@ def conversion_paths(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
             F.min(F.when(F.col("purchased"), F.col("event_timestamp"))).alias("bought_at"),
         )
     )
-    touch = F.when(F.col("source_medium").isNotNull(), F.struct("first_seen", "source_medium"))
-    users = user_channels.groupBy(*USER).agg(
-        F.sort_array(F.collect_list(touch)).alias("touches"), F.min("bought_at").alias("bought_at")
+    purchases = user_channels.where("bought_at IS NOT NULL").groupBy(*USER).agg(F.min("bought_at").alias("bought_at"))
+    # The row that holds a user's first purchase was seen by then, so every user keeps a row.
+    leading = (
+        HotKeys.of(user_channels, USER)
+        .join(user_channels.drop("bought_at"), purchases, "left")
+        .where("bought_at IS NULL OR first_seen <= bought_at")
     )
-    bought_at = F.col("bought_at")
-    leading = F.filter("touches", lambda step: bought_at.isNull() | (step["first_seen"] <= bought_at))
-    path = F.nullif(F.array_join(leading["source_medium"], " > "), F.lit(""))
-    journeys = users.select(
-        *USER, F.coalesce(path, F.lit(DIRECT_CHANNEL)).alias("channel_path"), bought_at.isNotNull().alias("purchased")
+    touch = F.when(F.col("source_medium").isNotNull(), F.struct("first_seen", "source_medium"))
+    path = F.nullif(F.array_join(F.sort_array(F.collect_list(touch))["source_medium"], " > "), F.lit(""))
+    journeys = leading.groupBy(*USER).agg(
+        F.coalesce(path, F.lit(DIRECT_CHANNEL)).alias("channel_path"), F.max("bought_at").isNotNull().alias("purchased")
     )
     return count_conversions(journeys, "dataset", "channel_path").withColumnRenamed("active_users", "total_users")

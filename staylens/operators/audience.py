@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.operators.skew import with_share
+from staylens.operators.skew import with_share_of_few
 
 # The profile column behind each demographic type.
 DIMENSIONS = {"age": "age_group", "gender": "gender", "city": "city", "device": "device_category"}
@@ -46,10 +46,12 @@ def audience_counts(census: DataFrame, dimensions: Sequence[str] = STANDARD_DIME
     )
 
 
-def audience_breakdown(census: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSIONS) -> DataFrame:
+def audience_breakdown(
+    census: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSIONS, is_short: bool = False
+) -> DataFrame:
     """`audience_counts` with each value's share of its type's users in the period."""
     group = ["dataset", "period", "demographic_type"]
-    return with_share(audience_counts(census, dimensions), group, "total_users", "percentage")
+    return with_share_of_few(audience_counts(census, dimensions), group, "total_users", "percentage", is_short)
 
 
 def audience_by_city(census: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ from staylens.rules import DEFAULT_RULES, Rules, Stage
 REQUIRED_FIELDS = ("dataset_name", "dataset", "table_prefix")
 EXPECTED_DELAY_HOURS = 48
 
-# Where n users were expected, seeing none has a chance of about e^-n: 1 in 20 and 1 in 8,000 for these.
-SUSPECT_USERS = 3
-OUTAGE_USERS = 9
+# A silent run is listed, or called an outage, if chance would give a healthy site so few like it in the whole range.
+SUSPECT_FALSE_ALARMS = 1e-2
+OUTAGE_FALSE_ALARMS = 1e-4
 
 
 def _utc_midnight(day: Column) -> Column:
@@ -164,37 +164,42 @@ def late_data_restatement(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def tag_outages(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Runs of days on which a site had users but none of them sent a funnel stage, as when its tag breaks.
+    """Runs of days on which a site had users but none of them sent a `tag`: a funnel stage, or any parameters.
 
-    `expected_users` is how many would have sent it at the site's usual rate. A run is listed as
-    "suspect" from `SUSPECT_USERS` on and as an "outage" from `OUTAGE_USERS` on. Days without any
-    users neither end a run nor count in it.
+    `expected_users` is how many would have sent it at the site's usual rate. A run can start after each day
+    with a sender, so `false_alarms` multiplies the chance of such silence by those days and by the tags.
+    Days without any users neither end a run nor count in it.
     """
-    reached = F.array(*(F.max(in_stage(rules, stage)) for stage in Stage))
-    senders = F.array(*(F.count_if(F.col("reached")[stage - 1]) for stage in Stage))
+    tags = {"parameters": param_count() > 0, **{stage.label: in_stage(rules, stage) for stage in Stage}}
+    senders = F.array(*(F.count_if(F.col("sent")[index]) for index in range(len(tags))))
     days = (
         events.where(has_user())
         .groupBy(*USER, "event_date")
-        .agg(reached.alias("reached"))
+        .agg(F.array(*map(F.max, tags.values())).alias("sent"))
         .groupBy("dataset", to_day().alias("day"))
-        .agg(F.count("*").alias("users"), senders.alias("by_stage"))
-        .selectExpr("dataset", "day", "users", "posexplode(by_stage) AS (index, senders)")
-    )
-    tag = Window.partitionBy("dataset", "index")
-    usual_rate = F.sum("senders").over(tag) / F.sum("users").over(tag)
+        .agg(F.count("*").alias("users"), F.map_from_arrays(F.lit(list(tags)), senders).alias("by_tag"))
+        .selectExpr("dataset", "day", "users", "explode(by_tag) AS (tag, senders)")
+    )
+    tag = Window.partitionBy("dataset", "tag")
+    history = {
+        "usual_rate": F.sum("senders").over(tag) / F.sum("users").over(tag),
+        "runs_tested": len(tags) * (F.count_if(F.col("senders") > 0).over(tag) + 1),
+        "sent_so_far": F.sum("senders").over(tag.orderBy("day")),
+    }
     runs = (
-        days.withColumns({"usual_rate": usual_rate, "sent_so_far": F.sum("senders").over(tag.orderBy("day"))})
+        days.withColumns(history)
         .where("senders = 0")
-        .groupBy("dataset", F.expr("index + 1 AS stage"), "sent_so_far")
+        .groupBy("dataset", "tag", *history)
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             F.count("*").alias("silent_days"),
-            (F.sum("users") * F.max("usual_rate")).alias("expected_users"),
+            F.expr("sum(users) * usual_rate AS expected_users"),
+            F.expr("runs_tested * pow(1 - usual_rate, sum(users)) AS false_alarms"),
         )
     )
-    verdict = F.when(F.col("expected_users") >= OUTAGE_USERS, "outage").otherwise("suspect")
-    return runs.where(F.col("expected_users") >= SUSPECT_USERS).withColumn("verdict", verdict).drop("sent_so_far")
+    verdict = F.when(F.col("false_alarms") <= OUTAGE_FALSE_ALARMS, "outage").otherwise("suspect")
+    return runs.where(F.col("false_alarms") <= SUSPECT_FALSE_ALARMS).withColumn("verdict", verdict).drop(*history)
 
 
 def event_name_audit(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -22,19 +22,20 @@ from staylens.functions.events import (
     origin,
 )
 from staylens.functions.params import numeric_param, param
-from staylens.functions.periods import period_of, time_slot
-from staylens.operators.activity import EARLIEST_FACTS, with_ad_status, with_channel
-from staylens.operators.conversion import sum_conversions
+from staylens.functions.periods import period_of
+from staylens.operators.activity import user_activity, with_channel
+from staylens.operators.conversion import FIGURES, count_conversions, sum_conversions
 from staylens.operators.ordering import exact_quantiles
-from staylens.operators.skew import with_share
+from staylens.operators.skew import HotKeys, with_share_of_few
 from staylens.rules import DEFAULT_RULES, Rules, Stage
-from staylens.runtime import checkpointed
+from staylens.runtime import checkpointed, stored
 
 
-def _earliest_per_user(events: DataFrame, *keys: str, **values: Column) -> DataFrame:
+def _earliest_per_user(events: DataFrame, **values: Column) -> DataFrame:
+    """Each user's least value of each kind, and their number of `events`."""
     # Projecting first keeps the parameter arrays out of the sort that a minimum of structs needs.
-    narrow = events.where(has_user()).select(*USER, *keys, *(value.alias(name) for name, value in values.items()))
-    return narrow.groupBy(*USER, *keys).agg(*(F.min(name).alias(name) for name in values))
+    narrow = events.where(has_user()).select(*USER, *(value.alias(name) for name, value in values.items()))
+    return narrow.groupBy(*USER).agg(*(F.min(name).alias(name) for name in values), F.count("*").alias("events"))
 
 
 def first_medium(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -62,22 +63,40 @@ def first_touch(events: DataFrame) -> DataFrame:
 def attach_first_touch(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add each event's `source_medium` and `is_ad_user`, which are its user's. Without an id: direct, no ad.
 
-    Labels are kept once for each hour in which a user was active and joined on that hour too, so
-    a crawler's events, and those without an id, spread over as many tasks as there are hours.
+    Labels are one row per user, and also tell which users have so many events that their join must be
+    spread. Events without an id match no label, so they join under a key that differs from event to event.
     """
-    timed = events.withColumn("hour", time_slot(F.col("event_timestamp"), timedelta(hours=1)))
-    active_hours = _earliest_per_user(timed, "hour", first_touch=origin(), acquisition=acquisition(rules))
-    labels = with_channel(with_ad_status(active_hours, rules)).drop(*EARLIEST_FACTS)
-    return timed.join(labels, [*USER, "hour"], "left").select(
+    users = _earliest_per_user(events, first_touch=origin(), acquisition=acquisition(rules))
+    is_ad_user = is_ad_medium(F.col("acquisition.medium"), rules).alias("is_ad_user")
+    labels = checkpointed(users.select(*USER, first_touch_channel().alias("source_medium"), is_ad_user, "events"))
+    labels = labels.withColumn("scatter", F.lit(0).cast("long"))
+    scattered = events.withColumn("scatter", F.when(has_user(), 0).otherwise(F.col("event_timestamp")))
+    busy_users = HotKeys.counted_in(labels, [*USER, "scatter"], "events")
+    return busy_users.join(scattered, labels.drop("events"), "left", spread_by=["event_timestamp"]).select(
         *events.columns,
         F.coalesce("source_medium", F.lit(DIRECT_CHANNEL)).alias("source_medium"),
         F.coalesce("is_ad_user", F.lit(False)).alias("is_ad_user"),
     )
 
 
+def ad_users(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The users whom display ads brought in. Only first visits are read for this."""
+    return first_medium(events, rules).where("is_ad_user").select(*USER)
+
+
 def exclude_ad_users(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The events that remain without the users whom display ads brought in, for any analysis of events."""
-    return attach_first_touch(events, rules).where("NOT is_ad_user").select(*events.columns)
+    """The events that remain without the `ad_users`, for any analysis of events.
+
+    These are stored first, so that Spark knows their size and shuffles the events only if they are many.
+    """
+    return events.join(stored(ad_users(events, rules), "ad-users"), list(USER), "left_anti").select(*events.columns)
+
+
+def conversion_without_ad_users(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`conversion_rate_no_ads` on its own. Without a census, all but the first visits need no parameters and no sort."""
+    others = user_activity(events, grain, rules).join(ad_users(events, rules), list(USER), "left_anti")
+    counts = count_conversions(others, "dataset", "period")
+    return counts.withColumnsRenamed({name: f"{name}_no_ads" for name in FIGURES})
 
 
 def channel_counts(census: DataFrame) -> DataFrame:
@@ -86,9 +105,9 @@ def channel_counts(census: DataFrame) -> DataFrame:
     return counts.withColumnsRenamed({"active_users": "total_users", "cvr": "cvr_by_source"})
 
 
-def traffic_sources(census: DataFrame) -> DataFrame:
+def traffic_sources(census: DataFrame, is_short: bool = False) -> DataFrame:
     """`channel_counts` with each channel's share of the period's users."""
-    return with_share(channel_counts(census), ["dataset", "period"], "total_users", "user_percentage")
+    return with_share_of_few(channel_counts(census), ["dataset", "period"], "total_users", "user_percentage", is_short)
 
 
 def cvr_change_by_channel(traffic: DataFrame) -> DataFrame:

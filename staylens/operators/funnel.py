@@ -30,13 +30,13 @@ def stage_events(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return events.where(in_stage(rules, *Stage))
 
 
-def _reached_any_stage() -> Column:
+def reached_any_stage() -> Column:
     return F.greatest(*STAGE_FLAGS) == 1
 
 
 def _count_stages(census: DataFrame, *keys: str, headcount: str = "visitors") -> DataFrame:
     counts = (F.sum(F.col(stage.flag_column) * F.col(headcount)).alias(stage.count_column) for stage in Stage)
-    return census.where(_reached_any_stage()).groupBy(*keys).agg(*counts)
+    return census.where(reached_any_stage()).groupBy(*keys).agg(*counts)
 
 
 def _overall_rate() -> Column:
@@ -45,7 +45,7 @@ def _overall_rate() -> Column:
 
 def funnel_user_stages(activity: DataFrame) -> DataFrame:
     """A 0/1 flag per stage for each user and period with a funnel event."""
-    return activity.where(_reached_any_stage()).select("dataset", "period", "user_pseudo_id", *STAGE_FLAGS)
+    return activity.where(reached_any_stage()).select("dataset", "period", "user_pseudo_id", *STAGE_FLAGS)
 
 
 def booking_funnel(census: DataFrame) -> DataFrame:
@@ -77,25 +77,24 @@ def ordered_funnel(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules =
     )
     hot_users = HotKeys.of(steps, USER)
     entry = F.min(F.struct("event_timestamp", "period"))
-    reached = (
+    progress = (
         steps.where(F.col("stage") == Stage.FIRST_VISIT.value)
-        .groupBy(*USER, "stage")
+        .groupBy(*USER)
         .agg(entry["period"].alias("entry_period"), entry["event_timestamp"].alias("entered_at"))
-        .withColumn("reached_at", F.col("entered_at"))
+        .withColumns({"reached_at": F.col("entered_at"), "passed": F.lit(Stage.FIRST_VISIT.value)})
     )
-    progress = reached
     moment = F.col("event_timestamp")
     in_time = (moment >= F.col("reached_at")) & follows_within(moment, F.col("entered_at"), rules.conversion_window)
     for stage in STEP_RATES.values():
-        reached = (
-            hot_users.join(steps.where(F.col("stage") == stage.value), reached.drop("stage"))
-            .where(in_time)
-            .groupBy(*USER, "stage", "entry_period", "entered_at")
-            .agg(F.min(moment).alias("reached_at"))
+        reached_at = F.min(F.when((F.col("stage") == stage.value) & in_time, moment))
+        # Their first visit carries the users who get no further, with a null time that no later step can follow.
+        progress = (
+            hot_users.join(steps.where(F.col("stage").isin(Stage.FIRST_VISIT.value, stage.value)), progress)
+            .groupBy(*USER, "entry_period", "entered_at")
+            .agg(reached_at.alias("reached_at"), (F.max("passed") + reached_at.isNotNull().cast("int")).alias("passed"))
         )
-        progress = progress.unionByName(reached)
     counts = progress.groupBy("dataset", period_of_key(grain, "entry_period").alias("period")).agg(
-        *(F.count_if(F.col("stage") == stage.value).alias(stage.count_column) for stage in Stage)
+        *(F.count_if(F.col("passed") >= stage.value).alias(stage.count_column) for stage in Stage)
     )
     return counts.withColumn("completion_rate", _overall_rate())
 

@@ -123,7 +123,8 @@ def frequent_page_sets(
         levels.append(frequent.withColumn("set_size", F.lit(len(levels) + 2)))
         if frequent.isEmpty():
             break
-        candidates = candidates.join(frequent.select("dataset", "page_set"), ["dataset", "page_set"], "left_semi")
+        growing = candidates.where("size(rest) > 0").join(frequent, ["dataset", "page_set"], "left_semi")
+        candidates = stored(growing, "growing-sets")
     return reduce(DataFrame.unionByName, levels).selectExpr(
         "dataset", "page_set", "set_size", "total_users", "purchase_users", "purchase_users / total_users AS cvr"
     )

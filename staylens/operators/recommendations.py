@@ -2,14 +2,16 @@
 
 Every finding compares a rate with a benchmark. It is reported only if the shortfall is too large to
 be chance, so small sites are not sent after noise, and findings are ranked by the bookings that
-closing the gap would have brought.
+closing the gap would bring in one period.
 """
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.dates import DateRange, Grain
 from staylens.functions.metrics import percent_text
 from staylens.operators.funnel import STAGE_COUNTS, STEP_RATES
 from staylens.operators.scope import enabled_entries
@@ -17,6 +19,8 @@ from staylens.operators.trends import latest_performance, latest_period
 from staylens.rules import DEFAULT_RULES, Rules, Stage
 
 MIN_Z_SCORE = 2.0
+# Exports are late, so a period that began less than this before the end of the range may still be empty.
+EXPORT_GRACE = timedelta(days=7)
 
 # Advice by topic. The arguments are the subject, the observed rate and the benchmark.
 ADVICE = {
@@ -24,7 +28,7 @@ ADVICE = {
     "trend": "CVR fell to %2$s in %1$s from %3$s: check what changed on the site and in its campaigns.",
     "funnel": "%2$s get from %1$s, against %3$s at the other properties: simplify this step and check its tag.",
     "channel": "%1$s converts at %2$s against %3$s for the other channels: review its targeting and landing pages.",
-    "stale": "No events have arrived since %1$s, while other properties have them: check the export.",
+    "stale": "No events have arrived since %1$s: check the export.",
     "no_data": "No events arrived in the range: check the dataset and its export.",
     "watch": "CVR is in the Low tier, but on too few users to be sure: look again next period.",
     "on_track": "Nothing lags by more than chance explains: keep the current course.",
@@ -56,7 +60,9 @@ def _latest_period_comparisons(conversion: DataFrame, rules: Rules) -> list[Data
 
 
 def _step_comparisons(funnel: DataFrame) -> DataFrame:
-    totals = funnel.groupBy("dataset").agg(*(F.sum(name).alias(name) for name in STAGE_COUNTS))
+    totals = funnel.groupBy("dataset").agg(
+        *(F.sum(name).alias(name) for name in STAGE_COUNTS), F.count("*").alias("periods")
+    )
     steps = (
         F.struct(
             F.lit(f"{stage.previous.label} to {stage.label}").alias("subject"),
@@ -69,9 +75,9 @@ def _step_comparisons(funnel: DataFrame) -> DataFrame:
     portfolio = Window.partitionBy("subject")
     all_successes, all_trials = F.sum("successes").over(portfolio), F.sum("trials").over(portfolio)
     onward_rate = F.least(F.try_divide(F.sum(completions).over(portfolio), all_successes), F.lit(1.0))
-    rows = totals.select("dataset", completions, F.lit("funnel").alias("topic"), F.inline(F.array(*steps)))
+    rows = totals.select("dataset", completions, "periods", F.lit("funnel").alias("topic"), F.inline(F.array(*steps)))
     compared = _against_the_others(rows, all_successes, all_trials)
-    return compared.withColumn("bookings_per_success", onward_rate).drop(completions)
+    return compared.withColumn("bookings_per_success", onward_rate / F.col("periods")).drop(completions, "periods")
 
 
 def _channel_comparisons(traffic: DataFrame, conversion: DataFrame) -> DataFrame:
@@ -79,10 +85,11 @@ def _channel_comparisons(traffic: DataFrame, conversion: DataFrame) -> DataFrame
         F.sum("purchase_users").alias("successes"), F.sum("total_users").alias("trials")
     )
     totals = conversion.groupBy("dataset").agg(
-        F.sum("purchase_users").alias("purchasers"), F.sum("active_users").alias("users")
+        F.sum("purchase_users").alias("purchasers"), F.sum("active_users").alias("users"), F.count("*").alias("periods")
     )
     compared = _against_the_others(channels.join(totals, "dataset"), F.col("purchasers"), F.col("users"))
-    return compared.drop("purchasers", "users").selectExpr("*", "'channel' AS topic", "1D AS bookings_per_success")
+    per_period = compared.selectExpr("*", "'channel' AS topic", "1 / periods AS bookings_per_success")
+    return per_period.drop("purchasers", "users", "periods")
 
 
 def _findings(comparisons: DataFrame, min_z_score: float) -> DataFrame:
@@ -102,11 +109,12 @@ def _findings(comparisons: DataFrame, min_z_score: float) -> DataFrame:
     )
 
 
-def _stopped_exports(conversion: DataFrame) -> DataFrame:
-    """The datasets whose latest period lies before that of the typical dataset, which a stray date cannot move."""
-    latest = conversion.groupBy("dataset").agg(F.max("period").alias("subject"))
-    ranked = latest.withColumn("as_early", F.cume_dist().over(Window.orderBy("subject")))
-    return ranked.where("as_early <= 0.5").select("dataset", F.lit("stale").alias("topic"), "subject")
+def _stopped_exports(conversion: DataFrame, dates: DateRange, grain: Grain) -> DataFrame:
+    """The datasets whose latest period in the range lies before its end, whatever the other datasets do."""
+    in_range = conversion.where(F.col("period") <= grain.label(dates.end))
+    latest = in_range.groupBy("dataset").agg(F.max("period").alias("subject"))
+    due = grain.label(dates.end - EXPORT_GRACE)
+    return latest.where(F.col("subject") < due).select("dataset", F.lit("stale").alias("topic"), "subject")
 
 
 def recommendations(
@@ -114,6 +122,8 @@ def recommendations(
     funnel: DataFrame,
     traffic: DataFrame,
     registry: DataFrame,
+    dates: DateRange,
+    grain: Grain = Grain.MONTH,
     min_z_score: float = MIN_Z_SCORE,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -121,8 +131,9 @@ def recommendations(
 
     The topics are "tier" (latest CVR against the low threshold), "trend" (against the period
     before), "funnel" (a step against the other properties) and "channel" (a channel against the
-    property's others). A "stale" export comes first, because it puts the rest in doubt. An entry
-    without a finding has "no_data", is one to "watch" or is "on_track".
+    property's others). The last two are judged over all of `dates`, and priced by the mean period. A
+    "stale" export comes first, because it puts the rest in doubt. An entry without a finding
+    has "no_data", is one to "watch" or is "on_track".
     """
     comparisons = [
         *_latest_period_comparisons(conversion, rules),
@@ -130,12 +141,13 @@ def recommendations(
         _channel_comparisons(traffic, conversion),
     ]
     findings = _findings(reduce(DataFrame.unionByName, comparisons), min_z_score)
+    findings = findings.unionByName(_stopped_exports(conversion, dates, grain), allowMissingColumns=True)
     tier = F.col("performance_rank")
     fallback = F.when(tier.isNull(), "no_data").when(tier == "Low", "watch").otherwise("on_track")
     advised = (
         enabled_entries(registry)
         .join(latest_performance(conversion, rules), "dataset", "left")
-        .join(findings.unionByName(_stopped_exports(conversion), allowMissingColumns=True), "dataset", "left")
+        .join(findings, "dataset", "left")
         .withColumn("topic", F.coalesce("topic", fallback))
     )
     template = F.map_from_arrays(F.lit(list(ADVICE)), F.lit(list(ADVICE.values())))[F.col("topic")]

@@ -8,10 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.dates import Grain
+from staylens.dates import DateRange, Grain
 from staylens.functions.events import SHARD, USER, has_user, is_purchase
 from staylens.functions.periods import period_of
+from staylens.operators.scope import restrict_to
 from staylens.rules import DEFAULT_RULES, Rules
+from staylens.runtime import stored
 
 # How the suffix of a provisional shard starts; the day follows.
 INTRADAY = "intraday_"
@@ -25,13 +27,18 @@ def union_exports(*sources: DataFrame) -> DataFrame:
 def with_intraday_stand_ins(exports: DataFrame) -> DataFrame:
     """Let each intraday shard count as its day's shard until the daily one arrives, and drop it from then on."""
     suffix = F.col("table_suffix")
-    daily = exports.where(~suffix.startswith(INTRADAY))
-    stand_ins = (
-        exports.where(suffix.startswith(INTRADAY))
-        .withColumn("table_suffix", F.substr(suffix, F.lit(len(INTRADAY) + 1)))
-        .join(daily.select(*SHARD).distinct(), list(SHARD), "left_anti")
-    )
-    return daily.unionByName(stand_ins)
+    is_intraday = suffix.startswith(INTRADAY)
+    # The list of shards is stored, so that Spark knows how short it is and leaves the events where they are.
+    outdated = exports.where(~is_intraday).select("dataset", F.concat(F.lit(INTRADAY), suffix).alias("table_suffix"))
+    current = exports.join(stored(outdated.distinct(), "daily-shards"), list(SHARD), "left_anti")
+    day = F.when(is_intraday, F.substr(suffix, F.lit(len(INTRADAY) + 1))).otherwise(suffix)
+    return current.withColumn("table_suffix", day).select(*exports.columns)
+
+
+def in_daily_or_intraday_shards(exports: DataFrame, dates: DateRange) -> DataFrame:
+    """Keep both kinds of shard of the days in a range."""
+    suffix, (first, last) = F.col("table_suffix"), dates.suffixes
+    return exports.where(suffix.between(first, last) | suffix.between(INTRADAY + first, INTRADAY + last))
 
 
 def newest_exports(restated: DataFrame) -> DataFrame:
@@ -41,7 +48,7 @@ def newest_exports(restated: DataFrame) -> DataFrame:
 
 def before_and_after(exports: DataFrame, restated: DataFrame) -> DataFrame:
     """The events of both tables that count before or after a merge, marked `counts_before` and `counts_after`."""
-    newest = newest_exports(restated)
+    newest = stored(newest_exports(restated), "newest-exports")
     replaced = newest.select(*SHARD, F.lit(False).alias("counts_after"))
     old = exports.join(replaced, list(SHARD), "left").fillna({"counts_after": True})
     new = restated.join(newest, [*SHARD, "exported_at"], "left_semi").withColumn("counts_after", F.lit(True))
@@ -58,14 +65,13 @@ def restatement_impact(versions: DataFrame, grain: Grain = Grain.MONTH, rules: R
     tests = {
         f"{name}_{when}": test & F.col(f"counts_{when}") for when in ("before", "after") for name, test in facts.items()
     }
-    users = versions.groupBy(*USER, period_of(grain).alias("period")).agg(
-        F.expr("max(counts_before != counts_after) AS is_touched"),
-        *(F.max(test).alias(name) for name, test in tests.items()),
-    )
-    periods = users.groupBy("dataset", "period").agg(
-        F.max("is_touched").alias("is_touched"), *(F.count_if(name).alias(name) for name in tests)
-    )
-    return periods.where("is_touched").select(
+    month = ["dataset", "period"]
+    dated = versions.withColumn("period", period_of(grain))
+    touched = stored(dated.where("counts_before != counts_after").select(*month).distinct(), "touched-periods")
+    affected = restrict_to(dated, touched.select("dataset").distinct()).join(touched, month, "left_semi")
+    users = affected.groupBy(*USER, "period").agg(*(F.max(test).alias(name) for name, test in tests.items()))
+    periods = users.groupBy(*month).agg(*(F.count_if(name).alias(name) for name in tests))
+    return periods.select(
         "dataset",
         "period",
         *tests,

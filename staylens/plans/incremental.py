@@ -1,9 +1,9 @@
 """Keeping the reports current without reading any event twice.
 
-Deliveries are summarised once into `ShardActivity`, and each release of the reports keeps the census
-behind it. A late first visit can change a user's channel or ad status in every period, and so can a
-shard that drops out of the range. A run therefore takes the users whose counted rows have changed
-out of the census as they were, and puts them back as they now are. All others are left alone.
+Deliveries are summarised once into `ShardActivity`, and the census behind the reports is kept
+with a note of what it counts. A late first visit can change a user's channel or ad status in every
+period, and so can a shard that drops out of the range. A run therefore takes the users whose counted rows
+have changed out of the census as they were, and puts them back as they now are. All others are left alone.
 """
 
 from collections.abc import Callable
@@ -24,6 +24,7 @@ from staylens.runtime import stored
 from staylens.streaming.conversion import ShardActivity
 
 REPORT_SET = "incremental"
+CENSUS_FOLDER = "live/census"
 
 
 @dataclass(frozen=True)
@@ -33,11 +34,11 @@ class Coverage:
     datasets: list[str]
     first_suffix: str
     last_suffix: str
-    last_release: str
+    last_delivery: int
 
     def includes_row(self) -> Column:
         in_range = F.col("table_suffix").between(self.first_suffix, self.last_suffix)
-        return F.col("dataset").isin(self.datasets) & in_range & (F.col("release") <= self.last_release)
+        return F.col("dataset").isin(self.datasets) & in_range & (F.col("delivery") <= self.last_delivery)
 
 
 def _fingerprint(registry: DataFrame) -> int | None:
@@ -46,15 +47,25 @@ def _fingerprint(registry: DataFrame) -> int | None:
 
 
 def _census(run: ReportRun, activity: DataFrame, coverage: Coverage) -> DataFrame:
-    counted = activity.where(coverage.includes_row()).drop("release")
+    counted = activity.where(coverage.includes_row()).drop("delivery", "bucket")
     return with_dimensions(census_of_activity(rolled_up(counted, run.grain), run.rules))
 
 
-def _of_changed_users(activity: DataFrame, before: Coverage, now: Coverage) -> DataFrame:
-    counted, counts = before.includes_row(), now.includes_row()
-    changed = activity.where((counted & ~counts) | (counts & ~counted)).select(*USER).alias("changed")
-    same_user = [F.col(f"activity.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in USER]
-    return activity.alias("activity").join(changed, same_user, "left_semi")
+def _update_census(run: ReportRun, activity: ShardActivity, now: Coverage) -> None:
+    releases = run.releases(CENSUS_FOLDER)
+    last_notes = releases.latest_notes()
+    if last_notes == asdict(now):
+        return
+    if last_notes:
+        before = Coverage(**last_notes)
+        counted, counts = before.includes_row(), now.includes_row()
+        users = activity.read().where((counted & ~counts) | (counts & ~counted)).select(*USER, "bucket").distinct()
+        changed = stored(activity.of_users(stored(users, "changed-users")), "changed-activity")
+        census = corrected(releases.latest("census"), _census(run, changed, before), _census(run, changed, now))
+    else:
+        census = condensed(_census(run, activity.read(), now))
+    with releases.draft(asdict(now)) as draft:
+        draft.write("census", census)
 
 
 def refresh_incrementally(
@@ -68,31 +79,19 @@ def refresh_incrementally(
     """
     activity = ShardActivity(run.registry.sparkSession, f"{run.output}/live/{ShardActivity.name}", run.rules)
     activity.catch_up(run.events.where(has_real_date(run.dates)))
-    releases, deliveries = run.releases(REPORT_SET), activity.releases.ids()
-    if not deliveries:
+    releases = run.report_folder(REPORT_SET)
+    if not activity.releases.ids():
         return Outcome(releases, None, {}, ["nothing has been delivered yet"])
-    now = Coverage(enabled_dataset_names(run.registry), *run.dates.suffixes, deliveries[-1])
+    now = Coverage(enabled_dataset_names(run.registry), *run.dates.suffixes, activity.releases.next_number() - 1)
     notes = {"coverage": asdict(now), "form": [_fingerprint(run.registry), run.file_format, dict(run.headings)]}
-    last_notes = releases.latest_notes()
-    if notes == last_notes:
+    _update_census(run, activity, now)
+    if notes == releases.latest_notes():
+        releases.promote()
         return Outcome(releases, None, {})
-    if last_notes:
-        before = Coverage(**last_notes["coverage"])
-        changed = stored(_of_changed_users(activity.read(), before, now), "changed-users")
-        census = corrected(releases.latest("census"), _census(run, changed, before), _census(run, changed, now))
-    else:
-        census = condensed(_census(run, activity.read(), now))
-
-    with releases.draft(notes) as draft:
-        draft.write("census", census)
-        analyses = Analyses(draft.written("census"))
-        if analyses.census.isEmpty():
-            return run.nothing_published(releases, {})
-        reports = run.build(report_set(analyses, run))
-        draft.write_all(reports, run.file_format)
-    return Outcome(releases, draft.id, reports, run.skipped_properties(analyses.census))
+    analyses = current_analyses(run)
+    return run.publish(REPORT_SET, report_set(analyses, run), analyses.outline.datasets, notes=notes)
 
 
 def current_analyses(run: ReportRun) -> Analyses:
     """The figures as of the last incremental run."""
-    return Analyses(run.releases(REPORT_SET).latest("census"))
+    return Analyses(run.releases(CENSUS_FOLDER).latest("census"))

@@ -4,8 +4,10 @@ Results are keyed by the entry's `ordinal`, because names can repeat and hold an
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,8 +17,11 @@ from pyspark.sql import functions as F
 from staylens.functions.metrics import percent_or_zero
 from staylens.operators.funnel import STAGE_COUNTS, STEP_RATES
 from staylens.operators.scope import enabled_entries, named_entries, per_entry
-from staylens.plans.runs import Outcome, ReportRun, conversion_and_funnel
-from staylens.sources.releases import REPLACED, Releases
+from staylens.plans.refresh import CENSUS, ENTRIES, STANDARD, publish_standard_reports, standard_reports
+from staylens.plans.runs import Analyses, Outcome, ReportRun, conversion_and_funnel
+from staylens.runtime import stored
+from staylens.sources.releases import Releases, read_files
+from staylens.sources.report_folder import CURRENT
 
 log = logging.getLogger(__name__)
 
@@ -33,50 +38,72 @@ def _unusable_names(registry: DataFrame, names: list[str]) -> list[str]:
 
 
 def refresh_named_properties(run: ReportRun, names: Iterable[str]) -> Outcome:
-    """Recompute the figures of the named properties, reading only their events.
+    """Correct the standard reports for the named properties, reading only their events.
 
-    Unknown and disabled names are reported in the outcome. All properties' figures, old and new,
-    are then at `outcome.releases.current(table, ENTRY)`.
+    All other entries are shown again with the figures that were last published for them, even one that
+    shares its dataset with a named entry. Unknown and disabled names are reported in the outcome.
     """
     names = list(dict.fromkeys(names))
-    problems = _unusable_names(run.registry, names)
-    chosen = enabled_entries(named_entries(run.registry, names))
-    run = replace(run, registry=chosen)
-    analyses, releases = run.analyses(), run.releases("figures")
-    tables = {name: run.with_headings(per_entry(figures, chosen)) for name, figures in analyses.by_name().items()}
-    if analyses.census.isEmpty():
+    chosen = replace(run, registry=enabled_entries(named_entries(run.registry, names)))
+    fresh, published = chosen.analyses(), run.report_folder(STANDARD)
+    problems = _unusable_names(run.registry, names) + chosen.skipped_properties(fresh.outline.datasets)
+    if not fresh.outline.datasets:
         problems.append("the named properties have no events in the range; nothing was published")
-        return Outcome(releases, None, tables, problems)
-    release = releases.publish({**tables, REPLACED: chosen.select(*ENTRY)}, run.file_format)
-    return Outcome(releases, release, tables, problems + run.skipped_properties(analyses.census))
+        return Outcome(published, None, standard_reports(fresh, run), problems)
+    # The new figures get names of their own, so that they can stand beside older ones of the same dataset.
+    renamed = F.concat("dataset", F.lit(f"@{uuid.uuid4().hex[:8]}"))
+    census = fresh.census.withColumn("dataset", renamed)
+    entries = chosen.registry.select(*ENTRY, renamed.alias("dataset"))
+    if published.ids(CENSUS):
+        others = published.latest(ENTRIES).join(entries, list(ENTRY), "left_anti")
+        census = census.unionByName(published.latest(CENSUS).join(others, "dataset", "left_semi"))
+        entries = entries.union(others)
+    entries = stored(run.registry.drop("dataset").join(entries, list(ENTRY), "left"), "entries")
+    outcome = publish_standard_reports(run, Analyses(stored(census, "census")), entries.where("dataset IS NOT NULL"))
+    return replace(outcome, problems=problems)
 
 
 @dataclass(frozen=True)
 class PropertyReports:
-    """The per-property reports after a run, and the error of each entry that it could not write."""
+    """The per-property reports of a run: the entries that it wrote, and the error of each that it could not."""
 
-    releases: Releases
+    run: ReportRun
     reports: Mapping[str, DataFrame]
+    written: Sequence[int]
     failures: Mapping[int, str]
 
+    @property
+    def folder(self) -> str:
+        return f"{self.run.releases(PER_PROPERTY).folder.path}/{CURRENT}"
+
     @property
     def problems(self) -> list[str]:
         return [f"property {ordinal} was not published: {error}" for ordinal, error in self.failures.items()]
 
+    def location(self, report: str, ordinal: int) -> str:
+        """The fixed folder that holds one entry's newest report and nothing else."""
+        return f"{self.folder}/{report}/ordinal={ordinal}"
+
     def read(self, report: str) -> DataFrame:
-        """The newest published report of every entry, with its `ordinal`."""
-        return self.releases.current(report, ENTRY) if self.releases.ids() else self.reports[report].limit(0)
+        """What this run published, with each entry's `ordinal`."""
+        planned = self.run.with_headings(self.reports[report])
+        if not self.written:
+            return planned.limit(0)
+        paths = [self.location(report, ordinal) for ordinal in self.written]
+        base = f"{self.folder}/{report}"
+        return read_files(planned.sparkSession, paths, self.run.file_format, planned.schema, basePath=base)
 
-    def location(self, report: str, ordinal: int) -> str:
-        """The folder that holds one entry's newest report and nothing else."""
-        release = self.releases.history(REPLACED).where(F.col("ordinal") == ordinal).agg(F.max("release")).first()[0]
-        if release is None:
-            raise FileNotFoundError(f"property {ordinal} has no published reports")
-        return f"{self.releases.location(report, release)}/ordinal={ordinal}"
+
+def _make_current(releases: Releases, release: str, report: str, ordinal: int) -> None:
+    """Move one entry's new report to its fixed folder, and the one before into the archive."""
+    entry = f"{report}/ordinal={ordinal}"
+    if releases.folder.list(f"{CURRENT}/{entry}"):
+        releases.folder.rename(f"{CURRENT}/{entry}", f"archive/before-{release}/{entry}")
+    releases.folder.rename(f"{releases.subfolder(report, release)}/ordinal={ordinal}", f"{CURRENT}/{entry}")
 
 
 def _publish_entries(run: ReportRun, reports: Mapping[str, DataFrame], ordinals: list[int]) -> None:
-    """Replace the reports of the given entries in one release."""
+    """Replace the reports of the given entries, once all of them are written."""
     parts = {
         name: rows.where(F.col("ordinal").isin(ordinals)).repartition(*ENTRY).sortWithinPartitions(*ENTRY, "period")
         for name, rows in reports.items()
@@ -86,7 +113,8 @@ def _publish_entries(run: ReportRun, reports: Mapping[str, DataFrame], ordinals:
         draft.write_all({name: run.with_headings(rows) for name, rows in parts.items()}, run.file_format, ENTRY)
         for name in parts:
             draft.fill_partitions(name, "ordinal", ordinals)
-        draft.write(REPLACED, run.registry.select(*ENTRY).where(F.col("ordinal").isin(ordinals)))
+    for ordinal, name in product(ordinals, parts):
+        _make_current(releases, draft.id, name, ordinal)
 
 
 def publish_each_property(run: ReportRun, reports: Mapping[str, DataFrame]) -> PropertyReports:
@@ -109,7 +137,8 @@ def publish_each_property(run: ReportRun, reports: Mapping[str, DataFrame]) -> P
 
     first_report = next(iter(reports.values()))
     entries = sorted(row.ordinal for row in first_report.select(*ENTRY).distinct().collect())
-    return PropertyReports(run.releases(PER_PROPERTY), reports, failures_among(entries) if entries else {})
+    failures = failures_among(entries) if entries else {}
+    return PropertyReports(run, reports, [ordinal for ordinal in entries if ordinal not in failures], failures)
 
 
 def write_per_property(run: ReportRun) -> PropertyReports:

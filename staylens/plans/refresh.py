@@ -1,16 +1,26 @@
 """The jobs that replace a whole set of reports."""
 
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame
+
 from staylens.operators import audits
 from staylens.operators.audience import DIMENSIONS
 from staylens.operators.channels import channel_counts
 from staylens.operators.conversion import conversion_rate
 from staylens.operators.pages import page_views
 from staylens.operators.recommendations import recommendations
+from staylens.operators.scope import enabled_entries
 from staylens.operators.users import users_per_period
 from staylens.plans.runs import Analyses, Outcome, ReportRun, ReportSet
 from staylens.reports import pivots, series, summaries
 from staylens.runtime import stored
 
+STANDARD = "standard"
+# Kept with the standard reports: the census that they show, and which `dataset` of it each entry shows.
+CENSUS, ENTRIES = "figures/census", "figures/entries"
+
 # The rows of each audit that call for action.
 AUDIT_FINDINGS = {
     "sources": "enabled AND (missing_fields > 0 OR duplicate_name OR event_count = 0)",
@@ -27,8 +37,8 @@ def core_reports(analyses: Analyses, run: ReportRun) -> ReportSet:
     return {
         "cvr": lambda: series.cvr_report(analyses.conversion, run.registry),
         "funnel": lambda: series.funnel_report(analyses.funnel, run.registry),
-        "traffic": lambda: series.traffic_report(analyses.traffic, run.registry),
-        "audience": lambda: series.audience_report(analyses.audience, run.registry),
+        "traffic": lambda: series.traffic_report(analyses.traffic, run.registry, analyses.outline.is_short),
+        "audience": lambda: series.audience_report(analyses.audience, run.registry, analyses.outline.is_short),
     }
 
 
@@ -36,30 +46,40 @@ def standard_reports(analyses: Analyses, run: ReportRun) -> ReportSet:
     """The core reports, two pivots, the property list and the scorecard."""
     return {
         **core_reports(analyses, run),
-        "cvr_pivot": lambda: pivots.cvr_pivot(analyses.conversion, run.registry),
-        "funnel_pivot": lambda: pivots.funnel_pivot(analyses.funnel, run.registry),
+        "cvr_pivot": lambda: pivots.cvr_pivot(analyses.conversion, run.registry, analyses.outline.periods),
+        "funnel_pivot": lambda: pivots.funnel_pivot(analyses.funnel, run.registry, analyses.outline.funnel_periods),
         "properties": lambda: summaries.property_list(run.registry),
         "scorecard": lambda: summaries.scorecard(analyses.conversion, run.registry, run.rules),
     }
 
 
+def publish_standard_reports(run: ReportRun, analyses: Analyses, entries: DataFrame) -> Outcome:
+    """Publish the eight reports with the figures behind them, so that a later run can replace some entries' only.
+
+    Args:
+        entries: The registry, with each entry's `dataset` as the census calls it.
+    """
+    shown = replace(run, registry=entries)
+    reports = {**standard_reports(analyses, shown), "properties": lambda: summaries.property_list(run.registry)}
+    figures = {CENSUS: analyses.census, ENTRIES: enabled_entries(entries).select("ordinal", "dataset")}
+    return shown.publish(STANDARD, reports, analyses.outline.datasets, figures)
+
+
 def refresh_reports(run: ReportRun) -> Outcome:
     """The scheduled run: publish the eight standard reports for all enabled properties."""
-    analyses = run.analyses()
-    return run.publish("standard", standard_reports(analyses, run), analyses.census)
+    return publish_standard_reports(run, run.analyses(), run.registry)
 
 
 def refresh_comparison(run: ReportRun) -> Outcome:
     """Publish the reports that set properties side by side, with a summary that ranks them."""
     analyses = run.analyses()
     reports = {
+        **core_reports(analyses, run),
         "cvr": lambda: series.cvr_comparison_report(analyses.conversion, run.registry),
         "funnel": lambda: series.funnel_comparison_report(analyses.funnel, run.registry),
-        "traffic": lambda: series.traffic_report(analyses.traffic, run.registry),
-        "audience": lambda: series.audience_report(analyses.audience, run.registry),
         "summary": lambda: summaries.comparison_report(analyses.conversion, analyses.funnel, run.registry),
     }
-    return run.publish("comparison", reports, analyses.census)
+    return run.publish("comparison", reports, analyses.outline.datasets)
 
 
 def refresh_site_reports(run: ReportRun) -> Outcome:
@@ -71,14 +91,14 @@ def refresh_site_reports(run: ReportRun) -> Outcome:
         "top_pages": lambda: series.top_pages_report(views, run.registry),
         "users": lambda: series.users_report(users_per_period(analyses.census), run.registry),
     }
-    return run.publish("site", reports, analyses.census)
+    return run.publish("site", reports, analyses.outline.datasets)
 
 
 def refresh_trends(run: ReportRun) -> Outcome:
     """Publish the one-line summary of each property. It needs no event parameters, so it is the cheapest run."""
     conversion = stored(conversion_rate(run.census()), "conversion")
     reports = {"trends": lambda: summaries.trends_report(conversion, run.registry, run.rules)}
-    return run.publish("summary", reports, conversion)
+    return run.publish("summary", reports, {row.dataset for row in conversion.select("dataset").collect()})
 
 
 def refresh_dashboard(run: ReportRun) -> Outcome:
@@ -88,9 +108,9 @@ def refresh_dashboard(run: ReportRun) -> Outcome:
     reports = {
         "scorecard": lambda: summaries.scorecard(analyses.conversion, run.registry, run.rules),
         "trends": lambda: summaries.trends_report(analyses.conversion, run.registry, run.rules),
-        "recommendations": lambda: recommendations(*figures, run.registry, rules=run.rules),
+        "recommendations": lambda: recommendations(*figures, run.registry, run.dates, run.grain, rules=run.rules),
     }
-    return run.publish("dashboard", reports, analyses.census)
+    return run.publish("dashboard", reports, analyses.outline.datasets)
 
 
 def refresh_audits(run: ReportRun) -> Outcome:
@@ -103,8 +123,8 @@ def refresh_audits(run: ReportRun) -> Outcome:
         "event_names": audits.event_name_audit(run.scoped_events, run.rules),
         "tags": audits.tag_outages(run.scoped_events, run.rules),
     }
-    releases = run.releases("audit")
+    releases = run.report_folder("audit")
     release = releases.publish(tables, run.file_format)
     findings = {name: releases.at(name, release).where(test).count() for name, test in AUDIT_FINDINGS.items()}
     problems = [f"findings in {name}: {count}" for name, count in findings.items() if count]
-    return Outcome(releases, release, tables, problems)
+    return Outcome(releases, release, {name: partial(tables.get, name) for name in tables}, problems)

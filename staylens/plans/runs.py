@@ -1,23 +1,27 @@
 """What the report jobs share: their settings, the core analyses and the rule for publishing."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staylens.dates import DateRange, Grain
 from staylens.operators.audience import STANDARD_DIMENSIONS, audience_breakdown, with_dimensions
 from staylens.operators.census import HEADCOUNTS, condensed, take_census
 from staylens.operators.channels import traffic_sources
 from staylens.operators.conversion import conversion_rate, conversion_series
-from staylens.operators.funnel import STAGE_FLAGS, booking_funnel
+from staylens.operators.funnel import STAGE_FLAGS, booking_funnel, reached_any_stage
 from staylens.operators.scope import enabled_entries, reporting_events
+from staylens.operators.skew import group_limit
+from staylens.reports.series import funnel_legend
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import concurrently, stored
 from staylens.sources.releases import Releases, check_format
+from staylens.sources.report_folder import ReportFolder
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +29,9 @@ log = logging.getLogger(__name__)
 COMMAND_GRAINS = {"monthly": Grain.MONTH, "quarterly": Grain.QUARTER, "all": Grain.MONTH}
 DEFAULT_COMMAND = "monthly"
 DEFAULT_MONTHS_BACK = 12
+# A census is short if it has no more rows than so many groups of `group_limit`.
+SHORT_CENSUS_GROUPS = 10
+FUNNEL_LEGEND = "funnel_legend.csv"
 
 # Each report's name, with the function that builds it.
 ReportSet = Mapping[str, Callable[[], DataFrame]]
@@ -38,6 +45,15 @@ def grain_of_command(command: str | None) -> Grain:
         raise ValueError(f"unknown command {command!r}; use one of {', '.join(COMMAND_GRAINS)}") from None
 
 
+class Outline(NamedTuple):
+    """What a census covers, and whether it is so short that one task can order any report of it."""
+
+    datasets: list[str]
+    periods: list[str]
+    funnel_periods: list[str]
+    is_short: bool
+
+
 @dataclass(frozen=True)
 class Analyses:
     """The core analyses of one run. They are sums over a stored census, so any number of reports can show them."""
@@ -50,6 +66,13 @@ class Analyses:
         """Condense and store a census. This is the run's only pass over the events and over their users."""
         return cls(stored(condensed(with_dimensions(census, dimensions)), "census"), dimensions)
 
+    @cached_property
+    def outline(self) -> Outline:
+        """One small job answers all that the reports need to know before they are planned."""
+        axes = "dataset", "period", F.when(reached_any_stage(), F.col("period"))
+        is_short = F.count("*") <= SHORT_CENSUS_GROUPS * group_limit(self.census.sparkSession)
+        return Outline(*self.census.agg(*(F.sort_array(F.collect_set(axis)) for axis in axes), is_short).first())
+
     @cached_property
     def conversion(self) -> DataFrame:
         """The rates both with and without ad users."""
@@ -61,14 +84,11 @@ class Analyses:
 
     @cached_property
     def traffic(self) -> DataFrame:
-        return traffic_sources(self.census)
+        return traffic_sources(self.census, self.outline.is_short)
 
     @cached_property
     def audience(self) -> DataFrame:
-        return audience_breakdown(self.census, self.dimensions)
-
-    def by_name(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in ("conversion", "funnel", "traffic", "audience")}
+        return audience_breakdown(self.census, self.dimensions, self.outline.is_short)
 
 
 def conversion_and_funnel(census: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,7 +103,7 @@ class Outcome:
 
     releases: Releases
     release: str | None
-    reports: Mapping[str, DataFrame]
+    reports: ReportSet
     problems: Sequence[str] = ()
 
     def __post_init__(self) -> None:
@@ -97,7 +117,7 @@ class Outcome:
     def read(self, report: str) -> DataFrame:
         """Read one of this run's reports back from storage; it has no rows if nothing was published."""
         if self.release is None:
-            return self.reports[report].limit(0)
+            return self.reports[report]().limit(0)
         return self.releases.at(report, self.release)
 
 
@@ -140,37 +160,49 @@ class ReportRun:
     def releases(self, name: str) -> Releases:
         return Releases(self.registry.sparkSession, f"{self.output}/{name}/{self.grain}")
 
+    def report_folder(self, name: str) -> ReportFolder:
+        return ReportFolder(self.registry.sparkSession, f"{self.output}/{name}/{self.grain}")
+
     def with_headings(self, report: DataFrame) -> DataFrame:
         """Rename a finished report's columns. `ordinal` stays, because stored results are keyed by it."""
         return report.toDF(*(name if name == "ordinal" else self.headings.get(name, name) for name in report.columns))
 
-    def build(self, report_set: ReportSet) -> dict[str, DataFrame]:
-        """Plan the reports side by side, ready for writing. In turn, that takes as long as writing them."""
-        reports = concurrently(self.registry.sparkSession, lambda make: _in_reading_order(make()), report_set.values())
-        return {name: self.with_headings(report) for name, report in zip(report_set, reports, strict=True)}
-
-    def publish(self, name: str, report_set: ReportSet, figures: DataFrame) -> Outcome:
+    def publish(
+        self,
+        name: str,
+        reports: ReportSet,
+        datasets: Collection[str],
+        figures: Mapping[str, DataFrame] | None = None,
+        notes: Mapping | None = None,
+    ) -> Outcome:
         """Replace a report set whole, and name the enabled properties that are missing from it.
 
         Args:
-            figures: The stored table, by dataset, that the reports show. If it is empty, the last
-                good reports stay in place.
+            datasets: Those that had events. If there are none, the last good reports stay in place.
+            figures: Tables behind the reports that are kept with them, as Parquet, for later runs.
         """
-        releases, reports = self.releases(name), self.build(report_set)
-        if figures.isEmpty():
-            return self.nothing_published(releases, reports)
-        release = releases.publish(reports, self.file_format)
-        log.info("published %s as release %s in %s", ", ".join(reports), release, releases.folder.path)
-        return Outcome(releases, release, reports, self.skipped_properties(figures))
-
-    def nothing_published(self, releases: Releases, reports: Mapping[str, DataFrame]) -> Outcome:
-        problem = f"no events from {self.dates.start} to {self.dates.end}; nothing was published"
-        return Outcome(releases, None, reports, [problem])
-
-    def skipped_properties(self, figures: DataFrame) -> list[str]:
-        missing = enabled_entries(self.registry).join(figures.select("dataset").distinct(), "dataset", "left_anti")
-        entries = sorted(missing.select("ordinal", "dataset_name").collect())
-        return [f"property {ordinal} ({name}) has no events in the range and was skipped" for ordinal, name in entries]
+        releases, figures = self.report_folder(name), figures or {}
+        if not datasets:
+            problem = f"no events from {self.dates.start} to {self.dates.end}; nothing was published"
+            return Outcome(releases, None, reports, [problem])
+        with releases.draft(notes) as draft:
+
+            def write(table: str) -> None:
+                if table in figures:
+                    return draft.write(table, figures[table])
+                report = reports[table]()
+                draft.write(table, self.with_headings(_in_reading_order(report)), self.file_format)
+                if "row_kind" in report.columns:
+                    draft.write_text(FUNNEL_LEGEND, funnel_legend())
+
+            concurrently(releases.spark, write, [*reports, *figures])
+        log.info("published %s as release %s in %s", ", ".join(reports), draft.id, releases.folder.path)
+        return Outcome(releases, draft.id, reports, self.skipped_properties(datasets))
+
+    def skipped_properties(self, datasets: Collection[str]) -> list[str]:
+        entries = sorted(enabled_entries(self.registry).select("ordinal", "dataset_name", "dataset").collect())
+        missing = ((ordinal, name) for ordinal, name, dataset in entries if dataset not in datasets)
+        return [f"property {ordinal} ({name}) has no events in the range and was skipped" for ordinal, name in missing]
 
 
 def _in_reading_order(report: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.dates import DateRange
+from staylens.dates import DateRange, Grain
 from staylens.operators import audience, identities
 from staylens.queries.inputs import LAST_YEAR, activity_in, census_in, events_in
 from staylens.queries.shared_sql import SCOPED
@@ -40,9 +40,11 @@ def user_profiles(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR
 USER_PROFILES_SQL = f"WITH {SCOPED}, {AUDIENCE} SELECT * FROM profiles"
 
 
-def audience_breakdown(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+def audience_breakdown(
+    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, grain: Grain = Grain.MONTH
+) -> DataFrame:
     """Monthly users, purchasers, conversion rate and share by age, gender and device."""
-    return audience.audience_breakdown(census_in(spark, folder, dates))
+    return audience.audience_breakdown(census_in(spark, folder, dates, grain))
 
 
 AUDIENCE_BREAKDOWN_SQL = f"WITH {SCOPED}, {AUDIENCE} SELECT * FROM audience WHERE demographic_type <> 'city'"

@@ -22,6 +22,7 @@ from staylens.queries.shared_sql import (
     scoped_sql,
 )
 from staylens.queries.users import CALENDAR
+from staylens.rules import Stage
 from staylens.sources.warehouse import Warehouse
 
 
@@ -156,24 +157,26 @@ FROM scoped GROUP BY dataset, period HAVING bool_or(fate <> 'kept')
 
 
 def tag_outages(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
-    """The stretches of days in which a booking stage went silent although the property had visitors."""
+    """The stretches of days in which a booking stage or all parameters went silent despite visitors."""
     return audits.tag_outages(events_in(spark, folder, dates))
 
 
 TAG_OUTAGES_SQL = f"""
 WITH {SCOPED},
 days AS (
-    SELECT dataset, tag, day, {USERS} AS users, {USERS} FILTER (stage = tag) AS senders
-    FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS tag FROM known) GROUP BY ALL
+    SELECT dataset, tag, day, {USERS} AS users, {USERS} FILTER (if(tag = 0, len(event_params) > 0, stage = tag)) AS senders
+    FROM (SELECT *, unnest([0, 1, 2, 3, 4, 5]) AS tag FROM known) GROUP BY ALL
 ),
 marked AS (
     SELECT *, sum(senders) OVER whole / sum(users) OVER whole AS usual_rate,
+        6 * (1 + count(*) FILTER (senders > 0) OVER whole) AS tested,
         max(day) FILTER (senders > 0) OVER (PARTITION BY dataset, tag ORDER BY day) AS last_heard
     FROM days WINDOW whole AS (PARTITION BY dataset, tag)
 )
-SELECT dataset, tag AS stage, min(day) AS first_day, max(day) AS last_day, count(*) AS silent_days,
-    sum(users) * usual_rate AS expected_users, if(expected_users >= 9, 'outage', 'suspect') AS verdict
-FROM marked WHERE senders = 0 GROUP BY dataset, tag, usual_rate, last_heard HAVING expected_users >= 3
+SELECT dataset, {["parameters", *(stage.label for stage in Stage)]}[tag + 1] AS tag,
+    min(day) AS first_day, max(day) AS last_day, count(*) AS silent_days, sum(users) * usual_rate AS expected_users,
+    tested * pow(1 - usual_rate, sum(users)) AS false_alarms, if(false_alarms <= 1e-4, 'outage', 'suspect') AS verdict
+FROM marked WHERE senders = 0 GROUP BY dataset, marked.tag, usual_rate, tested, last_heard HAVING false_alarms <= 1e-2
 """
 
 

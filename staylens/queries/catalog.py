@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.dates import DateRange
+from staylens.dates import DateRange, Grain
 from staylens.queries import (
     attribution,
     audience,
@@ -51,11 +51,13 @@ class Query:
     def summary(self) -> str:
         return inspect.getdoc(self.run).splitlines()[0]
 
-    def run_for(self, spark: SparkSession, folder: str, dates: DateRange) -> DataFrame:
-        """Run over the given range. A query about a single day gets the last."""
-        offered = {"dates": dates, "as_of": dates.end, "day": dates.end}
-        accepted = inspect.signature(self.run).parameters
-        return self.run(spark, folder, **{name: value for name, value in offered.items() if name in accepted})
+    def takes(self, parameter: str) -> bool:
+        return parameter in inspect.signature(self.run).parameters
+
+    def run_for(self, spark: SparkSession, folder: str, dates: DateRange, grain: Grain = Grain.MONTH) -> DataFrame:
+        """Run over the given range, and by the given grain if it takes one. A query about a single day gets the last."""
+        offered = {"dates": dates, "as_of": dates.end, "day": dates.end, "grain": grain}
+        return self.run(spark, folder, **{name: value for name, value in offered.items() if self.takes(name)})
 
 
 def all_queries() -> dict[str, Query]:

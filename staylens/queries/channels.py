@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.dates import DateRange
+from staylens.dates import DateRange, Grain
 from staylens.operators import channels
 from staylens.queries.inputs import LAST_YEAR, census_in, events_in
 from staylens.queries.shared_sql import HOUR, PURCHASERS, SCOPED, USERS, param_sql
@@ -64,9 +64,11 @@ FROM scoped LEFT JOIN acquisitions USING (dataset, user_pseudo_id) WHERE is_ad_u
 """
 
 
-def traffic_sources(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+def traffic_sources(
+    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, grain: Grain = Grain.MONTH
+) -> DataFrame:
     """Monthly users, purchasers, conversion rate and share of each first-touch channel."""
-    return channels.traffic_sources(census_in(spark, folder, dates))
+    return channels.traffic_sources(census_in(spark, folder, dates, grain))
 
 
 TRAFFIC_SOURCES_SQL = f"WITH {SCOPED}, {TRAFFIC} SELECT * FROM traffic"

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.dates import DateRange, month_start
-from staylens.operators import conversion, trends
+from staylens.dates import DateRange, Grain, month_start
+from staylens.operators import channels, conversion, trends
 from staylens.plans.backfill import relative_periods
 from staylens.queries.inputs import AS_OF, LAST_YEAR, census_in, events_in
 from staylens.queries.shared_sql import CONVERSION_COLUMNS, PURCHASERS, SCOPED, USERS, scoped_sql
@@ -37,17 +37,21 @@ latest AS (
 )"""
 
 
-def conversion_rate(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+def conversion_rate(
+    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, grain: Grain = Grain.MONTH
+) -> DataFrame:
     """Each property's monthly users, purchasers and conversion rate."""
-    return conversion.conversion_rate(census_in(spark, folder, dates))
+    return conversion.conversion_rate(census_in(spark, folder, dates, grain))
 
 
 CONVERSION_RATE_SQL = f"WITH {SCOPED}, {CONVERSION_SERIES} SELECT * EXCLUDE (change_rate) FROM conversion"
 
 
-def conversion_rate_no_ads(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+def conversion_rate_no_ads(
+    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, grain: Grain = Grain.MONTH
+) -> DataFrame:
     """Monthly conversion among the users whom display ads did not bring in."""
-    return conversion.conversion_rate_no_ads(census_in(spark, folder, dates))
+    return channels.conversion_without_ad_users(events_in(spark, folder, dates), Grain(grain))
 
 
 CONVERSION_RATE_NO_ADS_SQL = f"""

@@ -24,8 +24,8 @@ def user_sketch_rollup(
 ) -> DataFrame:
     """Store the range's daily user sketches, then estimate users for all periods from the stored sketches alone."""
     releases = Releases(spark, f"{output_folder(spark, output)}/sketches")
-    releases.publish({"days": sketches.daily_user_sketches(events_in(spark, folder, dates))})
-    return sketches.roll_up_user_sketches(releases.history("days"))
+    release = releases.publish({"days": sketches.daily_user_sketches(events_in(spark, folder, dates))})
+    return sketches.roll_up_user_sketches(releases.at("days", release))
 
 
 def approx_top_pages(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:

@@ -11,7 +11,7 @@ from staylens.operators import parameters
 from staylens.operators.census import take_census
 from staylens.operators.conversion import conversion_rate
 from staylens.operators.scope import reporting_events, single_shard
-from staylens.operators.shards import union_exports, with_intraday_stand_ins
+from staylens.operators.shards import in_daily_or_intraday_shards, union_exports, with_intraday_stand_ins
 from staylens.plans import loading
 from staylens.queries.inputs import LAST_YEAR, events_in, output_folder, registry_in
 from staylens.queries.shared_sql import (
@@ -24,7 +24,7 @@ from staylens.queries.shared_sql import (
     real_day_sql,
     scoped_sql,
 )
-from staylens.runtime import scratch_folder
+from staylens.runtime import scratch_folder, stored
 from staylens.sources.event_store import EventStore
 from staylens.sources.exports import write_export_folders
 from staylens.sources.registry import load_registries
@@ -142,10 +142,11 @@ FROM statuses LEFT JOIN decoded ON decoded.line_id = if(status = 'loaded', statu
 def provisional_conversion(spark: SparkSession, folder: str, as_of: date = PENDING_DAYS.end) -> DataFrame:
     """Monthly conversion up to the minute: stored events, lines not loaded yet and intraday shards together."""
     warehouse = Warehouse(spark, folder)
-    registry = warehouse.registry()
-    exports = union_exports(warehouse.events(), loading.loadable_events(warehouse.export_lines(), registry))
-    events = reporting_events(with_intraday_stand_ins(exports), registry, DateRange.trailing(as_of))
-    return conversion_rate(take_census(events))
+    registry, dates = warehouse.registry(), DateRange.trailing(as_of)
+    columns = ["dataset", "table_suffix", "event_date", "event_name", "user_pseudo_id"]
+    pending = stored(loading.loadable_events(warehouse.export_lines(), registry).select(*columns), "pending-events")
+    exports = in_daily_or_intraday_shards(union_exports(warehouse.events(), pending), dates)
+    return conversion_rate(take_census(reporting_events(with_intraday_stand_ins(exports), registry, dates)))
 
 
 PROVISIONAL_CONVERSION_SQL = f"""
@@ -172,7 +173,7 @@ def merge_restated_shards(spark: SparkSession, folder: str, output: str | None =
     warehouse = Warehouse(spark, folder)
     store = EventStore(spark, f"{output_folder(spark, output)}/event_history", partition_by=["dataset"])
     if not store.releases.ids():
-        store.append(warehouse.events())
+        store.seed(warehouse.events())
     loading.merge_restated_shards(store, warehouse.restated_events())
     return loading.shard_summary(store)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.dates import DateRange
+from staylens.dates import DateRange, Grain
 from staylens.operators import funnel
 from staylens.operators.activity import user_activity
 from staylens.operators.census import take_census, without_ad_users
@@ -44,9 +44,11 @@ def funnel_user_stages(spark: SparkSession, folder: str, dates: DateRange = LAST
 FUNNEL_USER_STAGES_SQL = f"WITH {SCOPED}, {FUNNEL} SELECT * FROM user_stages"
 
 
-def booking_funnel(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR) -> DataFrame:
+def booking_funnel(
+    spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, grain: Grain = Grain.MONTH
+) -> DataFrame:
     """Users in each of the five booking stages per property and month, with the rates between them."""
-    return funnel.booking_funnel(take_census(funnel.stage_events(events_in(spark, folder, dates))))
+    return funnel.booking_funnel(take_census(funnel.stage_events(events_in(spark, folder, dates)), Grain(grain)))
 
 
 BOOKING_FUNNEL_SQL = f"WITH {SCOPED}, {FUNNEL} SELECT * FROM funnel"

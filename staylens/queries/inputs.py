@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.dates import DateRange
+from staylens.dates import DateRange, Grain
 from staylens.operators.activity import user_activity
 from staylens.operators.census import take_census
 from staylens.operators.scope import reporting_events
@@ -34,5 +34,5 @@ def activity_in(spark: SparkSession, folder: str, dates: DateRange) -> DataFrame
     return user_activity(events_in(spark, folder, dates))
 
 
-def census_in(spark: SparkSession, folder: str, dates: DateRange) -> DataFrame:
-    return take_census(events_in(spark, folder, dates))
+def census_in(spark: SparkSession, folder: str, dates: DateRange, grain: Grain = Grain.MONTH) -> DataFrame:
+    return take_census(events_in(spark, folder, dates), Grain(grain))

@@ -220,4 +220,4 @@ def dashboard_recommendations(spark: SparkSession, folder: str, dates: DateRange
     """What each property should improve first, ranked by the bookings at stake."""
     analyses = Analyses.of(census_in(spark, folder, dates), dimensions=())
     traffic = channel_counts(analyses.census)
-    return recommendations(analyses.conversion, analyses.funnel, traffic, registry_in(spark, folder))
+    return recommendations(analyses.conversion, analyses.funnel, traffic, registry_in(spark, folder), dates)

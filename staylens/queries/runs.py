@@ -7,22 +7,30 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.dates import DateRange, Grain
-from staylens.plans import backfill, properties, refresh
+from staylens.operators.funnel import STAGE_COUNTS
+from staylens.operators.scope import named_entries, per_entry
+from staylens.plans import backfill, delivery, properties, refresh
 from staylens.plans.runs import DEFAULT_COMMAND, ReportRun, grain_of_command
 from staylens.queries.browsing import PAGE_COUNTS
 from staylens.queries.conversion import CONVERSION_SERIES
+from staylens.queries.exports import CHECKED_LINES, CLAIMED_LINES, NEWEST_EXPORTS, PENDING_DAYS
 from staylens.queries.funnel import FUNNEL
 from staylens.queries.inputs import AS_OF, LAST_YEAR, output_folder
 from staylens.queries.reports import CVR_ROWS, FUNNEL_CELLS, REPORT_COMPARISON_SQL, REPORT_CVR_SQL
-from staylens.queries.shared_sql import CONVERSION_COLUMNS, SCOPED, percent_sql, scoped_sql
+from staylens.queries.shared_sql import CONVERSION_COLUMNS, PURCHASERS, SCOPED, USERS, percent_sql, scoped_sql
+from staylens.runtime import concurrently, stored
+from staylens.sources.event_store import EventStore
 from staylens.sources.registry import load_registry
 from staylens.sources.warehouse import Warehouse
 
 # The properties that the partial runs cover unless others are named.
 WATCHED_NAMES = ("Quillmoor Huts & Spa", "雲綴りの宿 Velmora", "Hollowmarl Domes", "Galdrift Marina", "amberfell lodge")
 MAIN_DATASET = "site_101"
+# The days of the two scheduled runs that are compared unless others are given.
+QUARTER_STARTS = (date(2024, 10, 1), date(2025, 1, 1))
 
 
 def _run(
@@ -51,6 +59,84 @@ def quarterly_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF, out
 QUARTERLY_REFRESH_SQL = f"WITH {scoped_sql(period='quarter')}, {CONVERSION_SERIES} {CVR_ROWS}"
 
 
+def _current_stage_counts(spark: SparkSession, folder: str, output: str, as_of: date) -> DataFrame:
+    """Do the scheduled runs of both grains, and keep the counts that the funnel reports' fixed folders then hold."""
+
+    def run_and_read(grain: Grain) -> DataFrame:
+        outcome = refresh.refresh_reports(_run(spark, folder, output, DateRange.trailing(as_of), grain))
+        return outcome.releases.latest("funnel") if outcome.releases.ids() else outcome.read("funnel")
+
+    monthly, quarterly = concurrently(spark, run_and_read, Grain)
+    counts = (F.col(f"cell_{number}").try_cast("long").alias(name) for number, name in enumerate(STAGE_COUNTS, 1))
+    rows = monthly.union(quarterly).where("row_kind = 'counts'")
+    return stored(rows.select("ordinal", "period", F.struct(*counts).alias("counts")), "funnel-counts")
+
+
+def publish_current_reports(
+    spark: SparkSession, folder: str, run_days: tuple[date, date] = QUARTER_STARTS, output: str | None = None
+) -> DataFrame:
+    """Publish both grains to one place on two days, and return what the second day changed in the funnel reports."""
+    output = output_folder(spark, output)
+    before, after = (_current_stage_counts(spark, folder, output, day) for day in run_days)
+    revision = (
+        F.when(F.col("counts").isNull(), "removed")
+        .when(F.col("earlier").isNull(), "added")
+        .when(F.col("counts") != F.col("earlier"), "changed")
+        .otherwise("kept")
+    )
+    compared = after.join(before.withColumnRenamed("counts", "earlier"), ["ordinal", "period"], "full")
+    return compared.select("ordinal", "period", revision.alias("revision"), "counts.*")
+
+
+def _stage_counts_sql(first: str, last: str) -> str:
+    shards = f"table_suffix BETWEEN '{first}' AND '{last}'"
+    counts = f"SELECT ordinal, period, [{', '.join(STAGE_COUNTS)}] AS counts FROM funnel JOIN entries USING (dataset)"
+    return " UNION ALL ".join(f"(WITH {scoped_sql(shards=shards, period=grain)}, {FUNNEL} {counts})" for grain in Grain)
+
+
+PUBLISH_CURRENT_REPORTS_SQL = f"""
+SELECT ordinal, period,
+    CASE WHEN later.counts IS NULL THEN 'removed' WHEN earlier.counts IS NULL THEN 'added'
+        WHEN later.counts <> earlier.counts THEN 'changed' ELSE 'kept' END AS revision,
+    {", ".join(f"later.counts[{number}] AS {name}" for number, name in enumerate(STAGE_COUNTS, 1))}
+FROM ({_stage_counts_sql("20231001", "20241001")}) AS earlier
+FULL JOIN ({_stage_counts_sql("20240101", "20250101")}) AS later USING (ordinal, period)
+"""
+
+
+def load_and_refresh(
+    spark: SparkSession, folder: str, as_of: date = PENDING_DAYS.end, output: str | None = None
+) -> DataFrame:
+    """Load raw lines and re-exports into one store, publish the reports from it, and count their rows by origin."""
+    warehouse, run = Warehouse(spark, folder), _run(spark, folder, output, DateRange.trailing(as_of))
+    store = EventStore(spark, f"{run.output}/all_events", partition_by=["dataset"])
+    published = delivery.load_and_refresh(run, store, warehouse.export_lines(), warehouse.restated_events()).read("cvr")
+    origins = per_entry(delivery.rows_by_origin(run, store), run.registry)
+    return origins.join(published, ["ordinal", "period"]).select(
+        "ordinal", "period", "kept_rows", "loaded_rows", "restated_rows", "active_users", "purchase_users"
+    )
+
+
+LOAD_AND_REFRESH_SQL = f"""
+WITH {CLAIMED_LINES}, {CHECKED_LINES}, {NEWEST_EXPORTS},
+before_merge AS (
+    SELECT *, 'kept' AS origin FROM web_events
+    UNION ALL BY NAME
+    SELECT dataset, table_suffix, event_date, event_name, user_pseudo_id, 'loaded' AS origin
+    FROM decoded JOIN statuses USING (line_id) JOIN export_lines USING (line_id) WHERE status = 'loaded'
+),
+store AS (
+    SELECT * FROM before_merge ANTI JOIN newest USING (dataset, table_suffix)
+    UNION ALL BY NAME SELECT *, 'restated' AS origin FROM newest
+),
+{scoped_sql(events="store", shards="table_suffix BETWEEN '20240210' AND '20250210'")}
+SELECT ordinal, period, count(*) FILTER (origin = 'kept') AS kept_rows,
+    count(*) FILTER (origin = 'loaded') AS loaded_rows, count(*) FILTER (origin = 'restated') AS restated_rows,
+    {USERS} AS active_users, {PURCHASERS} AS purchase_users
+FROM scoped JOIN entries USING (dataset) GROUP BY ALL
+"""
+
+
 def comparison_refresh(
     spark: SparkSession,
     folder: str,
@@ -103,9 +189,10 @@ def named_properties_refresh(
     dates: DateRange = LAST_YEAR,
     output: str | None = None,
 ) -> DataFrame:
-    """Publish the figures of the named properties only, and return their conversion figures."""
-    published = properties.refresh_named_properties(_run(spark, folder, output, dates), names).read("conversion")
-    return published.select("ordinal", "dataset_name", "period", "active_users", "purchase_users", "cvr")
+    """Correct the standard reports for the named properties only, and return their conversion figures."""
+    published = properties.refresh_named_properties(_run(spark, folder, output, dates), names).read("cvr")
+    cvr = F.try_divide("purchase_users", "active_users").alias("cvr")
+    return named_entries(published, names).select("ordinal", "dataset_name", "period", "active_users", "purchase_users", cvr)
 
 
 NAMED_PROPERTIES_REFRESH_SQL = f"""

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from staylens.operators.ordering import with_row_numbers
 from staylens.operators.scope import per_entry
-from staylens.operators.skew import group_limit
 
 
 def entry_rows(series: DataFrame, registry: DataFrame, *cells: str | Column) -> DataFrame:
@@ -18,7 +17,6 @@ def numbered(report: DataFrame, *order: str | Column) -> DataFrame:
     return report.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
-def numbered_at_any_length(report: DataFrame, *order: str | Column) -> DataFrame:
-    """`numbered` for a report that grows with traffic. It is counted first, and spread over tasks if it is long."""
-    is_short = report.count() <= group_limit(report.sparkSession)
+def numbered_at_any_length(report: DataFrame, *order: str | Column, is_short: bool = False) -> DataFrame:
+    """`numbered` for a report that grows with traffic. It is spread over tasks unless it is known to be short."""
     return numbered(report, *order) if is_short else with_row_numbers(report, *order)

@@ -8,6 +8,7 @@ from staylens.operators.conversion import with_changes
 from staylens.operators.funnel import OVERALL_RATE, STAGE_COUNTS, STEP_RATES
 from staylens.operators.pages import TOP_PAGES, most_viewed
 from staylens.reports.layout import entry_rows, numbered, numbered_at_any_length
+from staylens.rules import Stage
 
 
 def cvr_report(conversion: DataFrame, registry: DataFrame) -> DataFrame:
@@ -42,29 +43,40 @@ def funnel_report(funnel: DataFrame, registry: DataFrame) -> DataFrame:
     return numbered(rows, "ordinal", "period", "row_kind")
 
 
+def funnel_legend() -> str:
+    """CSV that says what the five cells of `funnel_report` hold in each kind of row."""
+    steps = (f"Rate from {stage.previous.label} to {stage.label}" for stage in STEP_RATES.values())
+    lines = (
+        ["row_kind", *(f"cell_{stage.value}" for stage in Stage)],
+        ["counts", *(f"Users at {stage.label}" for stage in Stage)],
+        ["rates", *steps, f"Overall rate from {Stage.FIRST_VISIT.label} to {Stage.COMPLETION.label}"],
+    )
+    return "".join(",".join(line) + "\n" for line in lines)
+
+
 def funnel_comparison_report(funnel: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per period with the five stage counts and the four step rates."""
     rows = entry_rows(funnel, registry, *STAGE_COUNTS, *map(percent_or_zero, STEP_RATES))
     return numbered(rows, "ordinal", "period")
 
 
-def _newest_first(rows: DataFrame, *order: str | Column) -> DataFrame:
-    return numbered_at_any_length(rows, "ordinal", F.desc("period"), *order)
+def _newest_first(rows: DataFrame, *order: str | Column, is_short: bool) -> DataFrame:
+    return numbered_at_any_length(rows, "ordinal", F.desc("period"), *order, is_short=is_short)
 
 
-def traffic_report(traffic: DataFrame, registry: DataFrame) -> DataFrame:
+def traffic_report(traffic: DataFrame, registry: DataFrame, is_short: bool = False) -> DataFrame:
     """Channels, newest period and most users first."""
     rates = map(percent_or_zero, ("cvr_by_source", "user_percentage"))
     rows = entry_rows(traffic, registry, "source_medium", "total_users", "purchase_users", *rates)
-    return _newest_first(rows, F.desc("total_users"), "source_medium")
+    return _newest_first(rows, F.desc("total_users"), "source_medium", is_short=is_short)
 
 
-def audience_report(audience: DataFrame, registry: DataFrame) -> DataFrame:
+def audience_report(audience: DataFrame, registry: DataFrame, is_short: bool = False) -> DataFrame:
     """Groups by type, newest period and most users first."""
     rates = map(percent_or_zero, ("cvr", "percentage"))
     group = ("demographic_type", "demographic_value")
     rows = entry_rows(audience, registry, *group, "total_users", "purchase_users", *rates)
-    return _newest_first(rows, "demographic_type", F.desc("total_users"), "demographic_value")
+    return _newest_first(rows, "demographic_type", F.desc("total_users"), "demographic_value", is_short=is_short)
 
 
 def top_pages_report(page_views: DataFrame, registry: DataFrame, limit: int = TOP_PAGES) -> DataFrame:

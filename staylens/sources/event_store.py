@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylens.functions.events import SHARD
+from staylens.operators.skew import in_even_ranges
 from staylens.sources.releases import Draft, Releases
 from staylens.sources.schemas import EVENT_SCHEMA
 
@@ -47,6 +48,12 @@ class EventStore:
         with self.releases.draft() as draft:
             self.write(draft, events)
 
+    def seed(self, events: DataFrame) -> None:
+        """Start a new store from a table in any order. It is arranged by shard, so that each gets few files."""
+        if self.releases.ids():
+            raise ValueError(f"{self.releases.folder.path} already holds events")
+        self.append(in_even_ranges(events, *SHARD, "event_timestamp"))
+
     def write(self, draft: Draft, events: DataFrame) -> None:
         """Add events to an open release.
 

@@ -8,6 +8,9 @@ Spark output into folders of its own and then adds a marker:
 
 Readers follow the markers. Nothing is overwritten or deleted, and a rerun simply writes a new
 release. One job at a time may write to a root.
+
+A table that grows release by release can be given a snapshot, which stands for all its releases so far.
+Readers then open the snapshot and the later releases only.
 """
 
 import json
@@ -24,6 +27,8 @@ from staylens.sources.files import Folder
 
 # A release that lists keys in this table supersedes the earlier rows with those keys.
 REPLACED = "replaced"
+# A snapshot's id extends that of the last release it stands for, so it sorts between that and the next.
+_SNAPSHOT = "-snapshot-"
 
 _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
@@ -43,6 +48,12 @@ def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
 
 
+def read_files(spark: SparkSession, paths: Sequence[str], file_format: str, schema: StructType, **options) -> DataFrame:
+    """Published files, with their columns in the order of the schema and their texts exactly as written."""
+    rows = spark.read.options(**_READ_OPTIONS[file_format], **options).load(list(paths), file_format, schema)
+    return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+
 class Releases:
     """The releases under one root folder, oldest first."""
 
@@ -51,20 +62,28 @@ class Releases:
         self.folder = Folder(spark, root)
 
     def ids(self, table: str | None = None) -> list[str]:
-        """The ids of the finished releases, or of those that hold `table`."""
+        """The ids of the finished releases, or of those that make up `table`: its snapshot and all later ones."""
         finished = [name.removesuffix(".json") for name in self.folder.list("_releases") if name.endswith(".json")]
         if table is None:
             return finished
+        if snapshot := self._snapshots(finished).get(table):
+            finished = [snapshot, *(release for release in finished if release > snapshot)]
         written = set(self.folder.list(table))
         return [release for release in finished if f"release={release}" in written]
 
+    def _snapshots(self, finished: Sequence[str]) -> dict[str, str]:
+        return self._marker(finished[-1]).get("snapshots", {}) if finished else {}
+
     def next_number(self) -> int:
         """The number of the next release. It keeps rising when old releases are expired."""
         finished = self.ids()
         return int(finished[-1].partition("-")[0]) + 1 if finished else 0
 
+    def subfolder(self, table: str, release: str) -> str:
+        return f"{table}/release={release}"
+
     def location(self, table: str, release: str) -> str:
-        return f"{self.folder.path}/{table}/release={release}"
+        return f"{self.folder.path}/{self.subfolder(table, release)}"
 
     def description(self, table: str, release: str) -> dict:
         """The format, schema and partition columns with which a release wrote a table."""
@@ -76,14 +95,15 @@ class Releases:
         return self._marker(finished[-1])["notes"] if finished else {}
 
     def _marker(self, release: str) -> dict:
-        return json.loads(self.folder.read_text(f"_releases/{release}.json"))
+        return json.loads(self.folder.read_text(f"_releases/{release.partition(_SNAPSHOT)[0]}.json"))
 
     @contextmanager
     def draft(self, notes: Mapping | None = None) -> Iterator["Draft"]:
         """Open a release. It becomes visible if the block ends without an error."""
         draft = Draft(self, f"{self.next_number():08d}-{uuid.uuid4().hex[:8]}")
         yield draft
-        marker = {"tables": draft.descriptions, "notes": notes or {}}
+        snapshots = self._snapshots(self.ids()) | draft.snapshots
+        marker = {"tables": draft.descriptions, "snapshots": snapshots, "notes": notes or {}}
         self.folder.create_text(f"_releases/{draft.id}.json", json.dumps(marker))
 
     def publish(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> str:
@@ -104,13 +124,6 @@ class Releases:
         """The rows that all releases wrote to a table, with the id in column `release`."""
         return self._read_finished(table, self.ids(table))
 
-    def upserted(self, table: str, keys: Sequence[str]) -> DataFrame:
-        """A table with one row per key, to which each release wrote the rows that changed."""
-        rows = self.history(table)
-        values = [name for name in rows.columns if name not in (*keys, "release")]
-        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "release").alias("newest"))
-        return newest.select(*keys, "newest.*")
-
     def current(self, table: str, keys: Sequence[str]) -> DataFrame:
         """A table in which each release replaces the rows of the keys that it lists as `REPLACED`."""
         return self.without_replaced(self.history(table), keys)
@@ -132,10 +145,15 @@ class Releases:
     def read(self, table: str, releases: Sequence[str], description: Mapping) -> DataFrame:
         """The given releases of a table, under the schema it was written with."""
         schema = StructType.fromJson(description["schema"]).add("release", "string")
-        file_format = description["format"]
-        reader = self.spark.read.options(**_READ_OPTIONS[file_format], basePath=f"{self.folder.path}/{table}")
         paths = [self.location(table, release) for release in releases]
-        return reader.load(paths, file_format, schema).selectExpr(*(f"`{name}`" for name in schema.names))
+        return read_files(self.spark, paths, description["format"], schema, basePath=f"{self.folder.path}/{table}")
+
+
+def newest_rows(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last release that has one."""
+    values = [name for name in history.columns if name not in (*keys, "release")]
+    newest = history.groupBy(*keys).agg(F.max_by(F.struct(*values), "release").alias("newest"))
+    return newest.select(*keys, "newest.*")
 
 
 class Draft:
@@ -145,6 +163,7 @@ class Draft:
         self.releases = releases
         self.id = release_id
         self.descriptions: dict[str, dict] = {}
+        self.snapshots: dict[str, str] = {}
 
     def write(
         self, table: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
@@ -164,9 +183,21 @@ class Draft:
 
         concurrently(self.releases.spark, write, tables)
 
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file, such as a legend."""
+        self.releases.folder.create_text(self.releases.subfolder(name, self.id), text)
+
+    def write_snapshot(self, table: str, rows: DataFrame) -> None:
+        """Let `rows` stand for everything that the finished releases hold of a table, from this release on."""
+        last = self.releases.ids(table)[-1].partition(_SNAPSHOT)[0]
+        description, snapshot = self.releases.description(table, last), f"{last}{_SNAPSHOT}{self.id}"
+        writer = _writer(rows.to(StructType.fromJson(description["schema"]).toNullable()), description["format"])
+        writer.partitionBy(*description["partition_by"]).save(self.releases.location(table, snapshot))
+        self.snapshots[table] = snapshot
+
     def fill_partitions(self, table: str, column: str, values: Iterable[int]) -> None:
         """Give each value that had no rows a folder too, holding a file with the columns only."""
-        present = set(self.releases.folder.list(f"{table}/release={self.id}"))
+        present = set(self.releases.folder.list(self.releases.subfolder(table, self.id)))
         for folder in {f"{column}={value}" for value in values} - present:
             writer = _writer(self.written(table).drop(column).limit(0), self.descriptions[table]["format"])
             writer.save(f"{self.releases.location(table, self.id)}/{folder}")

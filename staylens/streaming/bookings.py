@@ -1,44 +1,64 @@
 """Live tables of bookings in progress."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.dates import Grain
-from staylens.functions.events import USER, has_user, in_stage, stage_number
+from staylens.functions.events import USER, has_user, in_stage, stage_number, user_bucket
 from staylens.functions.periods import follows_within, period_of, time_slot
 from staylens.operators.funnel import stage_events
 from staylens.operators.ordering import with_preceding
 from staylens.rules import Stage
-from staylens.sources.releases import Draft
-from staylens.streaming.deliveries import LiveTable
+from staylens.runtime import stored
+from staylens.sources.releases import Draft, newest_rows
+from staylens.streaming.deliveries import Ledger, LiveTable
 
 CHECKOUT_TIMEOUT = timedelta(hours=1)
 
 
+def _furthest(steps: DataFrame) -> DataFrame:
+    return steps.groupBy(*USER, "period", "bucket").agg(F.max("stage").alias("stage"))
+
+
+USER_STAGES = Ledger("user_stages", ("dataset", "period", "bucket"), _furthest)
+STEPS = Ledger("steps", ("dataset", "slot"), lambda history: history.drop("release").distinct())
+OUTCOMES = Ledger("outcomes", ("dataset",), partial(newest_rows, keys=("dataset", "user_pseudo_id", "checkout_timestamp")))
+
+
 class FurthestStages(LiveTable):
-    """Per dataset and month, how many users have each funnel stage as the highest they reached."""
+    """Per dataset and month, how many users have each funnel stage as the highest they reached.
+
+    Each user's stage is kept. One who moves up is taken from the count of the old stage and added to the new.
+    """
 
     name = "furthest-stages"
+    ledgers = (USER_STAGES,)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         steps = stage_events(events.where(has_user()), self.rules)
-        return steps.select(*USER, period_of(Grain.MONTH).alias("period"), stage_number(self.rules).alias("stage"))
+        stage = stage_number(self.rules).alias("stage")
+        return steps.select(*USER, period_of(Grain.MONTH).alias("period"), user_bucket(), stage)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        def furthest(steps: DataFrame) -> DataFrame:
-            return steps.groupBy(*USER, "period").agg(F.max("stage").alias("stage"))
-
-        users = furthest(self.extend(draft, "user_stages", furthest(batch), "period"))
-        # All of a period's counts are one row, so a stage that its last user has left is replaced too.
-        counts = F.array(*(F.count_if(F.col("stage") == stage.value) for stage in Stage))
-        draft.write("periods", users.groupBy("dataset", "period").agg(counts.alias("users_by_stage")))
+        reached, is_first = _furthest(batch), not self.releases.ids()
+        if is_first:
+            moved = reached.withColumn("previous", F.lit(None).cast("int"))
+        else:
+            reached, key = stored(reached, "reached-stages"), [*USER, "period", "bucket"]
+            before = _furthest(USER_STAGES.near(self.releases, reached).join(reached, key, "left_semi"))
+            moved = reached.join(before.withColumnRenamed("stage", "previous"), key, "left")
+        changes = USER_STAGES.add(draft, moved.where("stage > zeroifnull(previous)")).selectExpr(
+            "dataset", "period", "stack(2, stage, 1L, previous, -1L) AS (furthest_stage, user_count)"
+        )
+        changes = changes.dropna() if is_first else changes.dropna().union(self.read())
+        counts = changes.groupBy("dataset", "period", "furthest_stage").agg(F.sum("user_count").alias("user_count"))
+        draft.write("counts", counts.where("user_count > 0"))
 
     def read(self) -> DataFrame:
-        periods = self.releases.upserted("periods", ("dataset", "period"))
-        stages = periods.selectExpr("*", "posexplode(users_by_stage) AS (index, user_count)").where("user_count > 0")
-        return stages.selectExpr("dataset", "period", "index + 1 AS furthest_stage", "user_count")
+        return self.releases.latest("counts")
 
 
 class CheckoutOutcomes(LiveTable):
@@ -50,6 +70,7 @@ class CheckoutOutcomes(LiveTable):
     """
 
     name = "checkouts"
+    ledgers = (STEPS, OUTCOMES)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         steps = events.where(has_user() & in_stage(self.rules, Stage.BOOKING_INPUT, Stage.COMPLETION))
@@ -59,9 +80,9 @@ class CheckoutOutcomes(LiveTable):
         return steps.select(*USER, F.explode(slots).alias("slot"), "event_timestamp", completes.alias("completes"))
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        nearby = self.extend(draft, "steps", batch.distinct(), "slot")
+        nearby = self.extend(draft, STEPS, batch.distinct())
         moment, slot = F.col("event_timestamp"), [*USER, "slot"]
-        touched = nearby.distinct().join(draft.written("steps").select(*slot).distinct(), slot, "left_semi")
+        touched = nearby.distinct().join(draft.written(STEPS.table).select(*slot).distinct(), slot, "left_semi")
         # Going back in time, the completion that precedes a checkout is the next one after it.
         backwards = touched.withColumns({"age": F.bitwise_not(moment), "is_checkout": ~F.col("completes")})
         completion = F.when(F.col("completes"), moment)
@@ -73,7 +94,7 @@ class CheckoutOutcomes(LiveTable):
             F.when(in_time, F.col("next_completion")).alias("completion_timestamp"),
             F.when(in_time, "completed").otherwise("abandoned").alias("outcome"),
         )
-        draft.write("outcomes", outcomes)
+        OUTCOMES.add(draft, outcomes)
 
     def read(self) -> DataFrame:
-        return self.releases.upserted("outcomes", ("dataset", "user_pseudo_id", "checkout_timestamp"))
+        return OUTCOMES.read(self.releases)

@@ -1,42 +1,64 @@
 """Live tables behind the conversion figures and the reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.events import USER
+from staylens.functions.events import USER, user_bucket
 from staylens.operators.activity import event_facts, merge_activity
 from staylens.operators.users import daily_conversion, user_days
-from staylens.sources.releases import Draft
-from staylens.streaming.deliveries import LiveTable
+from staylens.sources.releases import Draft, newest_rows
+from staylens.streaming.deliveries import Ledger, LiveTable
+
+
+def _merge_user_days(days: DataFrame) -> DataFrame:
+    totals = F.sum("event_count").alias("event_count"), F.max("purchased").alias("purchased")
+    return days.groupBy(*USER, "event_date").agg(*totals)
+
+
+USER_DAYS = Ledger("user_days", ("dataset", "event_date"), _merge_user_days)
+DAYS = Ledger("days", ("dataset", "report_date"), partial(newest_rows, keys=("dataset", "report_date")))
+ACTIVITY = Ledger("activity", ("dataset", "bucket"))
 
 
 class DailyConversion(LiveTable):
     """Each dataset's events, users, purchasers and CVR by day. A late row revises its own day only."""
 
     name = "daily-conversion"
+    ledgers = (USER_DAYS, DAYS)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.select(*USER, "event_date", "event_name")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        days = self.extend(draft, "user_days", user_days(batch, self.rules), "event_date").groupBy(*USER, "event_date")
-        merged = days.agg(F.sum("event_count").alias("event_count"), F.max("purchased").alias("purchased"))
-        draft.write("days", daily_conversion(merged))
+        days = self.extend(draft, USER_DAYS, user_days(batch, self.rules))
+        DAYS.add(draft, daily_conversion(_merge_user_days(days)))
 
     def read(self) -> DataFrame:
-        return self.releases.upserted("days", ("dataset", "report_date"))
+        return DAYS.read(self.releases)
 
 
 class ShardActivity(LiveTable):
-    """Users' monthly activity, kept apart by shard and `release`, so that it rolls up to any range and grain."""
+    """Users' monthly activity, kept apart by shard and `delivery`, so that it rolls up to any range and grain.
+
+    It is laid out by dataset and the `bucket` of each user, so the history of a few users is found without a scan.
+    """
 
     name = "activity"
+    ledgers = (ACTIVITY,)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return event_facts(events, self.rules)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        draft.write("activity", merge_activity(batch, "table_suffix").sortWithinPartitions("table_suffix"))
+        delivery = F.lit(self.releases.next_number()).alias("delivery")
+        ACTIVITY.add(draft, merge_activity(batch, "table_suffix").select("*", user_bucket(), delivery))
 
     def read(self) -> DataFrame:
-        return self.releases.history("activity")
+        return ACTIVITY.read(self.releases)
+
+    def of_users(self, users: DataFrame) -> DataFrame:
+        """All rows of the stored `users`, each given with their `bucket`. The null id counts as one."""
+        same_user = [F.col(f"activity.{key}").eqNullSafe(F.col(f"users.{key}")) for key in USER]
+        return ACTIVITY.near(self.releases, users).alias("activity").join(users.alias("users"), same_user, "left_semi")

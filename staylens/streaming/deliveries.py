@@ -2,8 +2,8 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staylens.dates import DateRange
 from staylens.operators.scope import enabled_dataset_names, reporting_events, restrict_to
 from staylens.rules import DEFAULT_RULES, Rules
-from staylens.runtime import concurrently, scratch_folder
+from staylens.runtime import scratch_folder
 from staylens.sources.files import Folder
 from staylens.sources.releases import Draft, Releases
 from staylens.sources.schemas import EVENT_SCHEMA
@@ -22,6 +22,9 @@ _ANY_AGE = "36500d"
 # A long backlog is taken in batches of this size, so that a stop loses little work.
 MAX_BYTES_PER_BATCH = 2**40
 
+# A table is compacted when it consists of this many releases, so no read or batch opens more.
+MAX_OPEN_RELEASES = 8
+
 _SETTINGS_FILE = "_settings.json"
 
 
@@ -45,21 +48,50 @@ def replay(events: DataFrame, instalments: int = 3) -> Iterator[str]:
     arrival = F.unix_micros("exported_at")
     quantiles = [step / instalments for step in range(instalments)]
     cuts = (events.agg(F.percentile_approx(arrival, quantiles, 100)).first()[0] or [])[1:]
-    spans = list(pairwise([None, *sorted(set(cuts)), None]))
-
-    def prepare(index: int) -> None:
-        start, end = spans[index]
-        rows = events
-        if start is not None:
-            rows = rows.where(F.col("exported_at") > F.timestamp_micros(F.lit(start)))
-        if end is not None:
-            rows = rows.where(F.col("exported_at") <= F.timestamp_micros(F.lit(end)))
-        rows.write.parquet(f"{root.path}/pending/{index}")
-
-    concurrently(spark, prepare, range(len(spans)))
-    for index in range(len(spans)):
-        root.rename(f"pending/{index}", f"inbox/{index}")
+    instalment = sum(((arrival > cut).cast("int") for cut in set(cuts)), F.lit(0))
+    events.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(f"{root.path}/pending")
+    numbers = sorted(int(name.partition("=")[2]) for name in root.list("pending") if name.startswith("instalment="))
+    for number in numbers:
+        root.rename(f"pending/instalment={number}", f"inbox/{number}")
         yield f"{root.path}/inbox/*"
+    if not numbers:
+        events.write.parquet(f"{root.path}/inbox")
+        yield f"{root.path}/inbox"
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """A table to which every batch adds rows.
+
+    Attributes:
+        layout: The columns that it is sorted by, so that a filter on them leaves the other files unread.
+        fold: Reduces its history, in which each row has its `release`, to fewer rows that say the same.
+    """
+
+    table: str
+    layout: tuple[str, ...]
+    fold: Callable[[DataFrame], DataFrame] = lambda history: history.drop("release")
+
+    def add(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Write a batch's rows, and return them as stored."""
+        draft.write(self.table, rows.sortWithinPartitions(*self.layout))
+        return draft.written(self.table)
+
+    def read(self, releases: Releases) -> DataFrame:
+        return self.fold(releases.history(self.table))
+
+    def near(self, releases: Releases, rows: DataFrame) -> DataFrame:
+        """What earlier batches added under the values that stored `rows` have in each layout column."""
+        earlier = releases.history(self.table).drop("release")
+        for column in self.layout:
+            earlier = restrict_to(earlier, rows.select(column).distinct())
+        return earlier
+
+    def compact_if_due(self, draft: Draft) -> None:
+        if len(draft.releases.ids(self.table)) >= MAX_OPEN_RELEASES:
+            rows = self.read(draft.releases)
+            ranges = rows.repartitionByRange(*self.layout, F.xxhash64(*rows.columns))
+            draft.write_snapshot(self.table, ranges.sortWithinPartitions(*self.layout))
 
 
 class LiveTable(ABC):
@@ -71,10 +103,12 @@ class LiveTable(ABC):
     Attributes:
         name: What the table is called on the command line and in the output folder.
         output_mode: Which rows of `prepare` reach `apply`, as Structured Streaming defines it.
+        ledgers: The tables that grow with each batch, and are compacted from time to time.
     """
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    ledgers: ClassVar[tuple[Ledger, ...]]
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.releases = Releases(spark, folder)
@@ -130,6 +164,8 @@ class LiveTable(ABC):
         applied = self.releases.next_number()
         if batch_id == applied:
             with self.releases.draft() as draft:
+                for ledger in self.ledgers:
+                    ledger.compact_if_due(draft)
                 self.apply(batch, draft)
         elif batch_id == applied - 1:
             # A stateful stream commits its state only if the batch is read to its end.
@@ -138,14 +174,7 @@ class LiveTable(ABC):
             folder = self.releases.folder.path
             raise RuntimeError(f"batch {batch_id} does not follow the {applied} releases in {folder}")
 
-    def extend(self, draft: Draft, table: str, rows: DataFrame, key: str) -> DataFrame:
-        """Add rows to a stored table, and return them with the earlier rows that share a value of `key`.
-
-        The key is a stretch of time, so the files of deliveries about other times stay unopened.
-        """
-        draft.write(table, rows.sortWithinPartitions(key))
-        fresh = draft.written(table)
-        if not self.releases.ids():
-            return fresh
-        earlier = restrict_to(self.releases.history(table), fresh.select(key).distinct())
-        return fresh.unionByName(earlier.drop("release"))
+    def extend(self, draft: Draft, ledger: Ledger, rows: DataFrame) -> DataFrame:
+        """Add rows to a ledger, and return them with the earlier rows near them."""
+        fresh = ledger.add(draft, rows)
+        return fresh.unionByName(ledger.near(self.releases, fresh)) if self.releases.ids() else fresh

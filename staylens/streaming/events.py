@@ -1,43 +1,51 @@
 """Live tables of events and of users."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.events import USER, first_touch_channel, has_user, is_purchase, origin
 from staylens.functions.periods import time_slot
-from staylens.operators.scope import restrict_to
-from staylens.sources.releases import Draft
-from staylens.streaming.deliveries import LiveTable
+from staylens.runtime import stored
+from staylens.sources.releases import Draft, newest_rows
+from staylens.streaming.deliveries import Ledger, LiveTable
 
 # These say how a row was delivered, not what happened.
 DELIVERY_COLUMNS = ("table_suffix", "exported_at")
 
+EVENTS = Ledger("events", ("dataset", "day"))
+USERS = Ledger("users", ("dataset",), partial(newest_rows, keys=("dataset", "user_pseudo_id")))
+
 
 class CleanEvents(LiveTable):
     """Every distinct event once, without resent rows and intraday copies, however far apart they arrive.
 
     Two rows are one event if they agree in everything but `DELIVERY_COLUMNS`. Copies therefore share
-    a timestamp, and a batch is compared only with the stored events of its own days.
+    a dataset, a day and a hash. A batch looks for those first, and compares whole rows only where it finds them.
     """
 
     name = "clean-events"
+    ledgers = (EVENTS,)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.drop(*DELIVERY_COLUMNS)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        dated = batch.withColumn("day", time_slot(F.col("event_timestamp"), timedelta(days=1)))
+        day = time_slot(F.col("event_timestamp"), timedelta(days=1))
+        marked = batch.withColumns({"day": day, "row_hash": F.xxhash64(*batch.columns)})
         # Copies collapse in the task that reads them, before any comparison brings them together.
-        fresh = dated.distinct()
+        fresh = marked.distinct()
         if self.releases.ids():
-            known = restrict_to(self.releases.history("events"), dated.select("day").distinct())
-            fresh = fresh.subtract(known.drop("release"))
-        draft.write("events", fresh.sortWithinPartitions("day"))
+            key = [*EVENTS.layout, "row_hash"]
+            offered = stored(marked.select(*key).distinct(), "offered-rows")
+            matches = stored(EVENTS.near(self.releases, offered).select(*key).join(offered, key, "left_semi"), "matches")
+            fresh = fresh.subtract(EVENTS.near(self.releases, matches).join(matches, key, "left_semi")[fresh.columns])
+        EVENTS.add(draft, fresh)
 
     def read(self) -> DataFrame:
-        return self.releases.history("events").drop("day", "release")
+        return EVENTS.read(self.releases).drop("day", "row_hash")
 
 
 class UserTable(LiveTable):
@@ -48,6 +56,7 @@ class UserTable(LiveTable):
 
     name = "users"
     output_mode = "update"
+    ledgers = (USERS,)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         users = (
@@ -71,7 +80,7 @@ class UserTable(LiveTable):
         )
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        draft.write("users", batch)
+        USERS.add(draft, batch)
 
     def read(self) -> DataFrame:
-        return self.releases.upserted("users", ("dataset", "user_pseudo_id"))
+        return USERS.read(self.releases)

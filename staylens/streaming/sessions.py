@@ -1,15 +1,17 @@
 """Live visit counts."""
 
-from pyspark.sql import DataFrame
+import math
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.dates import micros
 from staylens.functions.events import USER
-from staylens.functions.periods import local_day
+from staylens.functions.periods import local_day, time_slot
 from staylens.operators.sessions import activity_spans, unite_spans
-from staylens.runtime import checkpointed
+from staylens.runtime import stored
 from staylens.sources.releases import Draft
-from staylens.streaming.deliveries import LiveTable
+from staylens.streaming.deliveries import Ledger, LiveTable
 
 # What one visit adds to each daily total.
 _TOTALS = {
@@ -19,6 +21,25 @@ _TOTALS = {
     "total_micros": "end_timestamp - start_timestamp",
 }
 
+# A visit is filed under the UTC day on which it began. One that crosses two midnights is filed under this instead.
+_ANY_DAY = -(2**62)
+
+
+def _day(timestamp: str) -> Column:
+    return time_slot(F.col(timestamp), timedelta(days=1))
+
+
+def _filing_day() -> Column:
+    return F.when(_day("end_timestamp") - _day("start_timestamp") <= 1, _day("start_timestamp")).otherwise(_ANY_DAY)
+
+
+def _standing(entries: DataFrame) -> DataFrame:
+    visit = [name for name in entries.columns if name not in ("sign", "release")]
+    return entries.groupBy(*visit).agg(F.sum("sign").alias("sign")).where("sign > 0")
+
+
+VISITS = Ledger("visits", ("dataset", "day"), _standing)
+
 
 class DailySessions(LiveTable):
     """Visits, purchasing visits, their events and their total length, by the local day they began on.
@@ -29,17 +50,18 @@ class DailySessions(LiveTable):
     """
 
     name = "daily-sessions"
+    ledgers = (VISITS,)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.select(*USER, "event_timestamp", "event_name")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        spans = checkpointed(activity_spans(batch, self.rules))
+        spans = stored(activity_spans(batch, self.rules), "spans")
         reopened = self._stored_visits_near(spans)
         united = unite_spans(spans.unionByName(reopened), self.rules).select(*spans.columns)
-        draft.write("visits", united.withColumn("sign", F.lit(1)).unionByName(reopened.withColumn("sign", F.lit(-1))))
+        entries = united.withColumn("sign", F.lit(1)).unionByName(reopened.withColumn("sign", F.lit(-1)))
 
-        totals = draft.written("visits").select(
+        totals = VISITS.add(draft, entries.withColumn("day", _filing_day())).select(
             "dataset",
             local_day(F.col("start_timestamp"), self.rules.utc_offset).alias("start_date"),
             *(F.expr(f"sign * ({amount})").alias(name) for name, amount in _TOTALS.items()),
@@ -50,21 +72,14 @@ class DailySessions(LiveTable):
         draft.write("days", days.where("session_count > 0"))
 
     def _stored_visits_near(self, spans: DataFrame) -> DataFrame:
-        """The standing visits of the batch's users that come within a gap of the time it covers."""
+        """The standing visits of the batch's users that began on a day from which they can reach it."""
         if not self.releases.ids():
             return spans.limit(0)
-        first, last = spans.agg(F.zeroifnull(F.min("start_timestamp")), F.zeroifnull(F.max("end_timestamp"))).first()
-        gap = micros(self.rules.session_gap)
-        earliest, latest = max(first - gap, -(2**63)), min(last + gap, 2**63 - 1)
-        return (
-            self.releases.history("visits")
-            .where((F.col("end_timestamp") >= earliest) & (F.col("start_timestamp") <= latest))
-            .join(spans.select(*USER), list(USER), "left_semi")
-            .groupBy(*spans.columns)
-            .agg(F.sum("sign").alias("balance"))
-            .where("balance > 0")
-            .drop("balance")
-        )
+        gap_days = math.ceil(self.rules.session_gap / timedelta(days=1))
+        in_reach = F.sequence(_day("start_timestamp") - gap_days - 1, _day("end_timestamp") + gap_days)
+        touched = spans.select("dataset", F.explode(F.array_append(in_reach, _ANY_DAY)).alias("day"))
+        entries = VISITS.near(self.releases, touched).join(spans.select(*USER), list(USER), "left_semi")
+        return _standing(entries).select(*spans.columns)
 
     def read(self) -> DataFrame:
         return self.releases.latest("days")

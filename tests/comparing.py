@@ -1,11 +1,15 @@
 """Comparing a Spark result with a DuckDB statement or with plain rows."""
 
 import math
-from collections.abc import Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as LocalDataFrame
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -52,3 +56,22 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
 def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     """The text that `explain` prints."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
+
+
+@contextmanager
+def recording_plans() -> Iterator[Callable[[Callable[[], DataFrame]], tuple[DataFrame, list[str]]]]:
+    """Gives a function that builds a result, and returns it with the plans of all that was stored for it and its own."""
+    own, write, checkpoint = threading.local(), LocalDataFrame.write.fget, LocalDataFrame.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        getattr(own, "plans", []).append(plan_of(rows))
+        return rows
+
+    def build(query: Callable[[], DataFrame]) -> tuple[DataFrame, list[str]]:
+        own.plans = []
+        return noted(query()), own.plans
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(LocalDataFrame, "write", property(lambda rows: write(noted(rows))))
+        patch.setattr(LocalDataFrame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+        yield build

@@ -35,6 +35,8 @@ def unusual_spark(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """A warehouse of realistic exports."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample warehouse sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,10 +1,12 @@
 """Planted problems must be found, and noise must not be reported."""
 
 import unicodedata
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from random import Random
 
 import pytest
 
+from staylens import DateRange
 from staylens.operators.audits import event_name_audit, tag_outages
 from staylens.operators.census import take_census
 from staylens.operators.recommendations import recommendations
@@ -28,6 +30,16 @@ def month_of(dataset, day, stage_users, source="search"):
     ]
 
 
+def advice_for(spark, sites, end):
+    analyses = Analyses.of(take_census(events_of(spark, [row for rows in sites.values() for row in rows])))
+    registry = registry_of(spark, *(entry(number, site) for number, site in enumerate(sites)), entry(9, "off", False))
+    rows = recommendations(analyses.conversion, analyses.funnel, analyses.traffic, registry, DateRange.trailing(end))
+    found = {}
+    for row in rows.orderBy("priority").collect():
+        found.setdefault(row.dataset_name.lower(), []).append(row)
+    return found
+
+
 @pytest.fixture(scope="module")
 def advice(spark):
     healthy = (200, 100, 50, 25, 20)
@@ -40,19 +52,13 @@ def advice(spark):
         "tiny": month_of("tiny", "20240301", (4, 2, 1, 0, 0)),
         "unborn": [],
     }
-    analyses = Analyses.of(take_census(events_of(spark, [row for rows in sites.values() for row in rows])))
-    registry = registry_of(spark, *(entry(number, site) for number, site in enumerate(sites)), entry(9, "off", False))
-    rows = recommendations(analyses.conversion, analyses.funnel, analyses.traffic, registry).orderBy("priority")
-    found = {}
-    for row in rows.collect():
-        found.setdefault(row.dataset_name.lower(), []).append(row)
-    return found
+    return advice_for(spark, sites, date(2024, 3, 31))
 
 
 def test_each_property_is_advised_on_its_own_problem(advice):
     assert {site: [row.topic for row in rows] for site, rows in advice.items()} == {
         "fine": ["on_track"],
-        "broken": ["funnel", "trend", "tier"],
+        "broken": ["trend", "funnel", "tier"],
         "wasteful": ["channel"],
         "stopped": ["stale"],
         "tiny": ["watch"],
@@ -61,12 +67,28 @@ def test_each_property_is_advised_on_its_own_problem(advice):
 
 
 def test_advice_names_the_gap_and_what_it_costs(advice):
-    step, channel = advice["broken"][0], advice["wasteful"][0]
+    step, channel = advice["broken"][1], advice["wasteful"][0]
     assert step.recommendation.startswith("26.67% get from personal info to completion, against 80.00%")
-    assert step.bookings_at_stake == pytest.approx(0.8 * 75 - 20)
+    assert step.bookings_at_stake == pytest.approx((0.8 * 75 - 20) / 2)
     assert (channel.subject, channel.bookings_at_stake) == ("banner / (none)", pytest.approx(0.16 * 100))
 
 
+def test_stopped_exports_are_stale_also_if_they_are_the_majority(spark):
+    last_days = {"one": "20240301", "two": "20240301", "live": "20241201"}
+    sites = {site: month_of(site, day, (20, 10, 5, 3, 2)) for site, day in last_days.items()}
+    found = advice_for(spark, sites, date(2025, 1, 1))
+    assert {site: rows[0].topic for site, rows in found.items()} == {"one": "stale", "two": "stale", "live": "on_track"}
+
+
+def test_a_collapse_outranks_a_channel_that_loses_less_each_month(spark):
+    rows = []
+    for month in range(1, 13):
+        rows += month_of("inn", f"2024{month:02d}01", (200, 0, 0, 0, 20 if month < 12 else 5))
+        rows += month_of("inn", f"2024{month:02d}01", (32, 0, 0, 0, 0), "banner")
+    found = advice_for(spark, {"inn": rows}, date(2024, 12, 31))["inn"]
+    assert [(row.topic, round(row.bookings_at_stake)) for row in found] == [("trend", 15), ("channel", 3)]
+
+
 @pytest.mark.parametrize("tables", ["sample_folder", "odd_folder"])
 def test_event_names_are_counted_as_written(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -91,7 +113,18 @@ def test_a_silent_tag_is_an_outage_only_where_many_users_were_expected(spark):
         for day, users in users_by_day.items()
         for number in range(users)
     ]
-    assert_rows(tag_outages(events_of(spark, rows)), [("a", 2, date(2024, 3, 4), date(2024, 3, 7), 2, 18.0, "outage")])
+    silence = date(2024, 3, 4), date(2024, 3, 7), 2, 18.0, 6 * 4 * 0.25**24
+    assert_rows(tag_outages(events_of(spark, rows)), [("a", "plan selection", *silence, "outage")])
+
+
+def test_healthy_traffic_has_no_outage_but_a_week_without_parameters_is_one(spark):
+    random, rows = Random(1), []
+    for site, step in ((site, step) for site in "abcdef" for step in range(360)):
+        day = f"{date(2024, 1, 1) + timedelta(days=step):%Y%m%d}"
+        fields = {} if site == "a" and 60 <= step < 67 else {"source": "search"}
+        for user, depth in ((f"u{number}", int(random.expovariate(0.7))) for number in range(random.randrange(6))):
+            rows += [event(user, names[0], day, dataset=site, **fields) for names in STAGE_EVENTS[: depth + 1]]
+    assert_rows(tag_outages(events_of(spark, rows)).select("dataset", "tag", "verdict"), [("a", "parameters", "outage")])
 
 
 def test_an_intraday_shard_counts_until_the_daily_one_arrives_from_any_source(spark):

@@ -78,6 +78,17 @@ def test_an_event_store_is_seeded_loaded_corrected_and_reported_on(spark, run, t
     assert_rows(trends, [("A", "2024-06"), ("B", "2024-05")])
 
 
+def test_one_command_loads_merges_and_publishes(spark, run, tmp_path):
+    status = run("load", *YEAR, "--event-store", tmp_path / "store")
+    assert_rows(published(spark, status, "cvr", "period", "active_users"), [("2024-03", "2"), ("2024-05", "1"), ("2024-06", "1")])
+
+
+@pytest.mark.parametrize("name", ["conversion_rate", "conversion_rate_no_ads", "booking_funnel", "traffic_sources"])
+def test_a_single_analysis_runs_by_quarter(spark, run, name):
+    status = run("query", name, *YEAR, "--grain", "quarter")
+    assert_rows(spark.read.csv(status["folder"], header=True).where("dataset = 'a'").select("period"), [("2024-Q1",)])
+
+
 def test_backfill_answers_the_stored_requests(spark, run):
     results = Releases(spark, run("backfill")["folder"]).latest("results")
     assert_rows(results.select("request_id", "period", "cvr"), [(1, "2024-Q1", 0.5)])
@@ -115,6 +126,7 @@ def test_a_ready_made_query_runs_over_the_given_range(spark, run):
     [
         (["single"], "needs --dataset"),
         (["specific"], "at least one property name"),
+        (["query", "first_touch", "--grain", "quarter"], "does not take --grain"),
         (["query", "nonsense"], "needs one of these names"),
         (["comparison", "--start", "2024-02-01", "--end", "2024-01-01"], "after its end"),
         (["monthly", "--registry-json", "[{"], "not a JSON array"),
@@ -134,7 +146,7 @@ def test_a_failed_job_says_why(run, arguments, error):
         (["--rules", '{"colour": "red"}'], "any of these keys"),
         (["--headings", "[]"], "must be a JSON object"),
         (["monthly", "Harbour Inn"], "takes no names"),
-        (["query", "conversion_rate", "--grain", "quarter"], "does not take --grain"),
+        (["query", "conversion_rate", "--dataset", "a"], "does not take --dataset"),
     ],
 )
 def test_unknown_commands_and_settings_are_rejected(arguments, error, capsys):

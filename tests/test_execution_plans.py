@@ -7,11 +7,11 @@ import pytest
 from staylens.operators.audience import audience_counts
 from staylens.operators.channels import channel_counts
 from staylens.operators.scope import reporting_events
-from staylens.queries import browsing, conversion, funnel, live, reports
+from staylens.queries import attribution, audits, browsing, channels, conversion, estimates, exports, funnel, live, reports
 from staylens.queries.inputs import LAST_YEAR, activity_in, census_in
 from staylens.sources.warehouse import EVENT_TABLE, Warehouse
 from tests.building import entry, event, events_of, registry_of
-from tests.comparing import assert_rows, plan_of
+from tests.comparing import assert_rows, plan_of, recording_plans
 
 # The JVM leaves longer methods to its interpreter.
 JIT_LIMIT_BYTES = 8000
@@ -50,6 +50,53 @@ def test_events_are_scanned_once_for_the_needed_columns_only(spark, odd_folder,
     assert shuffles_by_user(result) == shuffles
 
 
+@pytest.fixture
+def all_plans(spark, odd_folder):
+    """The steps of a query and of all that it stores on the way, as planned for tables too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with recording_plans() as build:
+        yield lambda query: "\n\n".join(build(lambda: query(session, odd_folder))[1]).split("\n\n")
+
+
+def steps_with(steps, *words):
+    return [step for step in steps if all(word in step for word in words)]
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "scans", "shuffles"),
+    [
+        (channels.exclude_ad_users, "web_events", 2, 3),
+        (channels.attach_first_touch, "web_events", 2, 3),
+        (conversion.conversion_rate_no_ads, "web_events", 2, 4),
+        (exports.provisional_conversion, "export_lines", 1, 8),
+        (audits.restatement_impact, "web_events", 2, 14),
+        (estimates.approx_channel_overlap, "web_events", 1, 7),
+        (estimates.approx_top_pages, "web_events", 1, 2),
+        (attribution.conversion_paths, "web_events", 1, 4),
+    ],
+)
+def test_scans_and_shuffles_are_few_also_before_what_is_stored(all_plans, query, table, scans, shuffles):
+    steps = all_plans(query)
+    assert len(steps_with(steps, "ReadSchema", f"/{table}.parquet")) == scans
+    assert len(steps_with(steps, "Arguments: hashpartitioning")) <= shuffles
+
+
+@pytest.mark.parametrize("query", [channels.exclude_ad_users, conversion.conversion_rate_no_ads])
+def test_ad_users_are_found_in_the_parameters_of_first_visits_alone(all_plans, query):
+    (scan,) = steps_with(all_plans(query), "ReadSchema", "event_params")
+    assert "In(event_name" in scan
+
+
+def test_estimates_gather_neither_all_paths_nor_all_sketches(all_plans):
+    assert not steps_with(all_plans(estimates.approx_top_pages), "Arguments: hashpartitioning", "page_path#")
+    assert not steps_with(all_plans(estimates.approx_channel_overlap), "Window")
+
+
+def test_the_closed_funnel_joins_once_per_step(all_plans):
+    assert len(steps_with(all_plans(funnel.ordered_funnel), "Join type")) == 4
+
+
 def test_the_funnel_reads_only_funnel_events(spark, odd_folder):
     (scan,) = event_scans(funnel.booking_funnel(spark, odd_folder))
     assert "In(event_name" in scan

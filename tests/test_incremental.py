@@ -13,6 +13,7 @@ from staylens.queries import reports
 from staylens.queries.inputs import LAST_YEAR
 from staylens.sources.releases import Draft
 from staylens.sources.warehouse import EVENT_TABLE, Warehouse
+from staylens.streaming import deliveries
 from staylens.streaming.deliveries import read_deliveries
 from tests.building import deliver, entry, event, registry_of
 from tests.comparing import assert_matches_sql, assert_rows
@@ -35,6 +36,8 @@ def test_shuffled_deliveries_and_a_stop_give_the_full_reports(spark, run, inbox,
     run = replace(run, registry=Warehouse(spark, odd_folder).registry())
     rows = odd_tables()["web_events"]
     Random(1).shuffle(rows)
+    # The third delivery then arrives together with a snapshot of the first two.
+    monkeypatch.setattr(deliveries, "MAX_OPEN_RELEASES", 2)
 
     def stop(*arguments):
         raise OSError("stopped")

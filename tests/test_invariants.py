@@ -51,5 +51,5 @@ def test_repeating_and_reordering_events_changes_nothing(events, analyses):
 
 def test_a_property_alone_has_the_figures_it_has_among_all(events, analyses):
     alone = Analyses.of(take_census(events.where("dataset = 'site_101'")))
-    for name, figures in analyses.by_name().items():
-        assert_rows(alone.by_name()[name], figures.where("dataset = 'site_101'").collect())
+    for name in ("conversion", "funnel", "traffic", "audience"):
+        assert_rows(getattr(alone, name), getattr(analyses, name).where("dataset = 'site_101'").collect())

@@ -3,13 +3,14 @@
 import json
 from datetime import UTC, date, datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from staylens import DateRange
 from staylens.plans import loading
 from staylens.sources.event_store import EventStore
-from staylens.sources.exports import write_export_folders
+from staylens.sources.exports import decode_lines, write_export_folders
 from staylens.sources.files import Folder
 from staylens.sources.registry import config_problems, load_registry
 from tests.building import entry, event, events_of, frame, registry_of
@@ -171,3 +172,31 @@ def test_unusable_configurations_are_listed_with_their_reason(spark):
             (4, "no entry of datasets_json names a dataset"),
         ],
     )
+
+
+def is_json_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def test_a_line_is_json_exactly_if_a_strict_parser_says_so(spark):
+    random, good = Random(1), json.dumps(FULL_EVENT)
+    fragments = [*'[]{},:" 1', good, good, "{}", '"x":', '"items":', '],"x":[', "null", '"event_date":', "junk"]
+    payloads = [good + ending for ending in ('],"x":[1', '],"closed":true} junk', ",{}", ",", "]}", " \n")]
+    payloads += ["".join(random.choices(fragments, k=random.randint(0, 6))) for _ in range(20_000)]
+    lines = frame(spark, "export_lines", [line(number, payload) for number, payload in enumerate(payloads)])
+    assert_rows(decode_lines(lines).select("payload", "is_json"), [(text, is_json_object(text)) for text in payloads])
+
+
+def test_a_registry_cannot_close_its_own_list_early(spark):
+    with pytest.raises(ValueError, match="not a JSON array"):
+        load_registry(spark, '[{"name":"n","dataset":"d","enabled":true}]],"x":[1')
+
+
+def test_seeding_writes_few_files_however_the_shards_are_mixed(spark, store):
+    rows = [event(day=f"202403{number % 31 + 1:02d}", at=number) for number in range(2000)]
+    store.seed(events_of(spark, rows).repartition(8))
+    assert store.read().count() == 2000
+    assert len(store.read().inputFiles()) < 31 + max(8, spark.sparkContext.defaultParallelism)

@@ -1,24 +1,23 @@
 """Every ready-made query against its DuckDB statement, on realistic, odd and empty tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from staylens.queries.catalog import all_queries
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import assert_matches_sql, recording_plans
 
 QUERIES = all_queries()
 SETTINGS = {"sample_folder": "spark", "odd_folder": "unusual_spark", "empty_folder": "spark"}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check(spark: SparkSession, folder: str, name: str, is_empty: bool) -> None:
+def check(build: Callable, spark: SparkSession, folder: str, name: str, is_empty: bool) -> None:
     query = QUERIES[name]
-    result = query.run(spark, folder)
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    result, plans = build(lambda: query.run(spark, folder))
+    assert not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
     found = assert_matches_sql(result, query.sql, folder) if query.sql else len(result.collect())
     assert (found == 0) == is_empty
 
@@ -27,10 +26,11 @@ def check(spark: SparkSession, folder: str, name: str, is_empty: bool) -> None:
 def checks(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
     """Start all selected cases at once. Each is a chain of tiny jobs that would leave most cores idle."""
     cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
-    with ThreadPoolExecutor(4) as pool:
+    with recording_plans() as build, ThreadPoolExecutor(4) as pool:
         yield {
             (case["tables"], case["name"]): pool.submit(
                 check,
+                build,
                 request.getfixturevalue(SETTINGS[case["tables"]]),
                 request.getfixturevalue(case["tables"]),
                 case["name"],

@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from staylens.sources.releases import FILE_FORMATS, REPLACED, Releases
+from staylens.sources.files import Folder
+from staylens.sources.releases import FILE_FORMATS, REPLACED, Releases, newest_rows
+from staylens.sources.report_folder import ReportFolder
 from tests.comparing import assert_rows
 
 BLANK_TEXTS = (None, "", " ", " a ", "\t", "null", "\\N")
@@ -55,7 +57,41 @@ def test_a_stop_while_publishing_leaves_the_previous_release(spark, releases):
 def test_upserts_keep_the_newest_row_even_if_it_holds_nulls(spark, releases):
     releases.publish({"rows": table(spark, ("a", 1), ("b", 2))})
     releases.publish({"rows": table(spark, ("b", None), ("c", 3))})
-    assert_rows(releases.upserted("rows", ["key"]), [("a", 1), ("b", None), ("c", 3)])
+    assert_rows(newest_rows(releases.history("rows"), ["key"]), [("a", 1), ("b", None), ("c", 3)])
+
+
+def test_a_snapshot_stands_for_the_releases_before_it_once_it_is_finished(spark, releases):
+    for value in (1, 2):
+        releases.publish({"rows": table(spark, ("a", value))})
+    with pytest.raises(OSError), releases.draft() as draft:
+        draft.write_snapshot("rows", table(spark, ("unfinished", 0)))
+        raise OSError("stopped")
+    assert_rows(releases.history("rows").drop("release"), [("a", 1), ("a", 2)])
+    with releases.draft() as draft:
+        draft.write_snapshot("rows", table(spark, ("a", 2), ("b", 0)))
+    releases.publish({"rows": table(spark, ("a", 3))})
+    assert len(releases.ids("rows")) == 2
+    assert_rows(newest_rows(releases.history("rows"), ["key"]), [("a", 3), ("b", 0)])
+
+
+@pytest.mark.parametrize("target", ["_releases/", "archive/00000000", "current"])
+def test_the_fixed_path_never_holds_anything_but_one_whole_report(spark, tmp_path, monkeypatch, target):
+    reports, rename = ReportFolder(spark, str(tmp_path)), Folder.rename
+    reports.publish({"rows": table(spark, ("a", 1))})
+
+    def stop(folder, source, destination):
+        if destination.startswith(target):
+            raise OSError("stopped")
+        rename(folder, source, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "rename", stop)
+        reports.publish({"rows": table(spark, ("a", 2))})
+    assert_rows(reports.latest("rows"), [("a", 1 if target == "_releases/" else 2)])
+    if target != "current":
+        assert_rows(spark.read.parquet(reports.path("rows")), [("a", 1)])
+    reports.publish({"rows": table(spark, ("a", 3))})
+    assert_rows(spark.read.parquet(reports.path("rows")), [("a", 3)])
 
 
 def test_replacing_a_key_drops_all_its_earlier_rows_and_no_others(spark, releases):

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens import DateRange, Grain
-from staylens.plans import backfill, properties, refresh
+from staylens.plans import backfill, delivery, properties, refresh
 from staylens.plans.runs import ReportRun, grain_of_command
+from staylens.queries import estimates, runs
+from staylens.sources.event_store import EventStore
 from staylens.sources.registry import load_registry
 from staylens.sources.releases import Draft
-from tests.building import YEAR_2024, entry, event, events_of, frame, registry_of, view
+from tests.building import YEAR_2024, entry, event, events_of, frame, registry_of, view, write_warehouse
 from tests.comparing import assert_rows
 
 STANDARD_REPORTS = ["audience", "cvr", "cvr_pivot", "funnel", "funnel_pivot", "properties", "scorecard", "traffic"]
@@ -123,15 +125,56 @@ def test_single_site_run_needs_no_registry(spark, run):
     assert [row[4:7] for row in outcome.read("users").collect()] == [(2, 1, 1), (1, 0, 1)]
 
 
-def test_named_run_replaces_only_the_named_properties(spark, run):
-    properties.refresh_named_properties(run, [TWIN, "B"])
+def test_named_run_replaces_only_the_named_properties_in_the_standard_reports(spark, run):
+    reports = refresh.refresh_reports(run).releases
+    monthly = latest_reports(reports)
+    properties.refresh_named_properties(run, [TWIN])
+    assert latest_reports(reports) == monthly
     changed = replace(run, events=events_of(spark, [event("u9", day="20240601", dataset="b")]))
     outcome = properties.refresh_named_properties(changed, ["B", "B", "C", "b"])
     assert outcome.problems == ["property 'C' is disabled", "property 'b' is unknown"]
     others = [(0, "2024-01"), (0, "2024-04"), (4, "2024-01")]
-    conversion = outcome.releases.current("conversion", properties.ENTRY)
-    assert_rows(conversion.select("ordinal", "period"), [*others, (1, "2024-06")])
-    assert_rows(outcome.releases.current("funnel", properties.ENTRY).select("ordinal", "period"), others)
+    assert_rows(reports.latest("cvr").select("ordinal", "period"), [*others, (1, "2024-06")])
+    assert_rows(reports.latest("funnel").select("ordinal", "period"), others * 2)
+
+
+def test_a_used_folder_gives_what_a_new_one_gives(spark, tmp_path):
+    entries = [entry(0, "a"), entry(1, "b")]
+    folder = write_warehouse(tmp_path / "tables", web_events=ROWS, property_registry=entries)
+
+    def run_all(as_of, output):
+        dates, output = DateRange.trailing(as_of), str(tmp_path / output)
+        jobs = (
+            lambda: runs.monthly_refresh(spark, folder, as_of, output=output),
+            lambda: runs.named_properties_refresh(spark, folder, ["A"], dates, output),
+            lambda: runs.write_per_property(spark, folder, dates, output),
+            lambda: estimates.user_sketch_rollup(spark, folder, dates, output),
+        )
+        results = [set(job().collect()) for job in jobs]
+        return results, [lines_in(f"{output}/standard/month/current/{name}") for name in STANDARD_REPORTS]
+
+    earlier, later = run_all(date(2024, 12, 31), "used"), run_all(date(2025, 3, 1), "used")
+    assert earlier != later == run_all(date(2025, 3, 1), "new")
+    assert lines_in(tmp_path / "used/standard/month/current")[1].startswith("counts,Users at first visit,")
+
+
+def test_loading_publishes_nothing_after_a_failure_and_the_same_after_any_rerun(spark, run, monkeypatch):
+    store = EventStore(spark, f"{run.output}/store")
+    payload = '{"event_date":"20240601","event_timestamp":1,"event_name":"purchase","user_pseudo_id":"raw"}'
+    lines = frame(spark, "export_lines", [(1, "a", "events_20240601", payload), (2, "a", "events_20240601", "{")])
+    restated = events_of(spark, [event("corrected", day="20240111")])
+
+    def stop(*arguments):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(delivery, "merge_restated_shards", stop)
+        delivery.load_and_refresh(run, store, lines, restated)
+    assert run.report_folder("standard").ids() == []
+    first, second = (latest_reports(delivery.load_and_refresh(run, store, lines, restated).releases) for _ in range(2))
+    assert first == second and len(store.releases.ids()) == 3
+    origins = [("a", "2024-01", 2, 0, 1), ("a", "2024-04", 1, 0, 0), ("a", "2024-06", 0, 1, 0), ("b", "2024-01", 1, 0, 0)]
+    assert_rows(delivery.rows_by_origin(run, store), origins)
 
 
 def test_each_property_has_its_own_files_and_is_rewritten_alone(spark, run):
@@ -144,7 +187,8 @@ def test_each_property_has_its_own_files_and_is_rewritten_alone(spark, run):
     assert lines_in(published.location("cvr", 4)) == [header, "2024-01,1,0,0.00%"]
     assert published.location("cvr", 4) == before
     assert len(lines_in(published.location("funnel", 0))) == 1
-    assert_rows(published.read("funnel").select("ordinal"), [(1,), (4,)])
+    assert_rows(published.read("cvr").select("ordinal"), [(0,)])
+    assert_rows(spark.read.csv(f"{published.folder}/funnel", header=True).select("ordinal"), [(1,), (4,)])
 
 
 def test_a_property_that_cannot_be_written_does_not_stop_the_others(spark, run):

@@ -12,7 +12,10 @@ from staylens.operators.scope import reporting_events
 from staylens.queries import live
 from staylens.queries.exports import event_listing
 from staylens.queries.inputs import LAST_YEAR, registry_in
+from staylens.runtime import concurrently
 from staylens.sources.files import Folder
+from staylens.sources.releases import Releases
+from staylens.streaming import deliveries
 from staylens.streaming.bookings import CheckoutOutcomes, FurthestStages
 from staylens.streaming.conversion import DailyConversion
 from staylens.streaming.deliveries import read_deliveries
@@ -87,6 +90,46 @@ def test_shuffled_deliveries_and_stops_give_the_batch_result(spark, odd_folder,
     assert_matches_sql(result, DEFINITIONS[kind], odd_folder)
 
 
+def test_no_delivery_or_read_opens_more_releases_as_history_grows(spark, odd_folder, tmp_path, monkeypatch):
+    registry, rows = registry_in(spark, odd_folder), odd_tables()["web_events"]
+    Random(2).shuffle(rows)
+    for part in (*(rows[start:-1:6] for start in range(6)), rows[-1:]):
+        deliver(tmp_path / "inbox", part)
+    opened, read = [], Releases.read
+
+    def counting(releases, table, ids, description):
+        opened.append(len(ids))
+        return read(releases, table, ids, description)
+
+    def follow(kind):
+        table, arriving = kind(spark, str(tmp_path / kind.name)), read_deliveries(spark, str(tmp_path / "inbox"), 1)
+        table.catch_up(arriving if kind is CleanEvents else reporting_events(arriving, registry, LAST_YEAR))
+        assert len(table.releases.ids()) == 7
+        assert_matches_sql(event_listing(table.read()) if kind is CleanEvents else table.read(), DEFINITIONS[kind], odd_folder)
+
+    monkeypatch.setattr(deliveries, "MAX_OPEN_RELEASES", 3)
+    monkeypatch.setattr(Releases, "read", counting)
+    concurrently(spark, follow, DEFINITIONS)
+    assert max(opened) == 3
+
+
+def test_thirty_deliveries_are_read_from_a_few_releases(spark, tmp_path):
+    for number in range(30):
+        deliver(tmp_path / "inbox", [event(f"u{number % 20}", at=-number)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    table = UserTable(session, str(tmp_path / "table"))
+    table.catch_up(read_deliveries(session, str(tmp_path / "inbox"), max_bytes_per_batch=1))
+    assert len({os.path.dirname(path) for path in table.read().inputFiles()}) <= deliveries.MAX_OPEN_RELEASES
+    assert_rows(table.read().select("user_pseudo_id", "event_count"), [(f"u{n}", 1 + (n < 10)) for n in range(20)])
+
+
+def test_a_visit_of_many_days_is_found_by_a_late_event_in_its_middle(feed):
+    feed(DailySessions, *(event(at=step * 20 * MINUTE) for step in range(600)))
+    found = feed(DailySessions, event(name="purchase", at=150 * HOUR + 1))
+    assert_rows(found, [("a", date(1970, 1, 1), 1, 1, 601, 599 * 20 * MINUTE)])
+
+
 def test_a_late_event_unites_two_visits_across_midnight(feed):
     evening = 15 * HOUR - 10 * MINUTE
     apart = feed(DailySessions, event(at=evening), event(name="purchase", at=evening + HOUR))
