@@ -50,7 +50,8 @@ def estimate_missing_age(events: DataFrame, learn_before: date, rules: Rules = D
     Later users who stated an age keep it in `stated_age`, which shows how often the model is right.
     """
     users = stored(_user_traits(events, learn_before, rules), "user-traits")
-    examples, others = users.where("is_example").selectExpr("stated_age AS age", "traits"), users.where("NOT is_example")
+    examples = users.where("is_example").selectExpr("stated_age AS age", "traits")
+    others = users.where("NOT is_example")
     ages = stored(examples.groupBy("age").agg(F.count("*").alias("age_users")), "ages")
     most_common = F.min_by(F.struct("age", "age_users"), F.struct(-F.col("age_users"), "age"))
     all_users, default = ages.agg(F.sum("age_users"), most_common).first()

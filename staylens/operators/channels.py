@@ -92,8 +92,10 @@ def exclude_ad_users(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return events.join(stored(ad_users(events, rules), "ad-users"), list(USER), "left_anti").select(*events.columns)
 
 
-def conversion_without_ad_users(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """`conversion_rate_no_ads` on its own. Without a census, all but the first visits need no parameters and no sort."""
+def conversion_without_ad_users(
+    events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """`conversion_rate_no_ads` without a census. Only first visits are sorted and have their parameters read."""
     others = user_activity(events, grain, rules).join(ad_users(events, rules), list(USER), "left_anti")
     counts = count_conversions(others, "dataset", "period")
     return counts.withColumnsRenamed({name: f"{name}_no_ads" for name in FIGURES})

@@ -113,7 +113,8 @@ def _eliminate(chain: DataFrame, end: str, hubs: HotKeys) -> tuple[_Level, DataF
         return marked.where(condition).select(*CELL, "value")
 
     within = stored(_visits_within(marked.where("block = target_block"), end), "walks")
-    entries, exits = part("block IS NULL AND target_block IS NOT NULL"), part("block IS NOT NULL AND target_block IS NULL")
+    entries = part("block IS NULL AND target_block IS NOT NULL")
+    exits = part("block IS NOT NULL AND target_block IS NULL")
     products = _terms(entries, within), _terms(within, exits)
     entering, leaving = concurrently(chain.sparkSession, lambda terms: stored(_summed(terms), "walks"), products)
     remaining = _summed(part("block IS NULL AND target_block IS NULL").union(_terms(entries, leaving)))

@@ -93,7 +93,9 @@ def with_share(rows: DataFrame, keys: Sequence[str], amount: str, name: str) ->
     return with_totals(rows, keys, amount).select(*rows.columns, F.try_divide(amount, f"total_{amount}").alias(name))
 
 
-def with_share_of_few(rows: DataFrame, keys: Sequence[str], amount: str, name: str, is_short: bool = False) -> DataFrame:
+def with_share_of_few(
+    rows: DataFrame, keys: Sequence[str], amount: str, name: str, is_short: bool = False
+) -> DataFrame:
     """`with_share` for keys as few as datasets and periods, whose totals Spark can join without shuffling `rows`.
 
     Args:

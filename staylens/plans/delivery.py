@@ -29,7 +29,7 @@ def load_and_refresh(run: ReportRun, store: EventStore, lines: DataFrame, restat
 
 
 def rows_by_origin(run: ReportRun, store: EventStore) -> DataFrame:
-    """Per dataset and period, the reported rows that the store began with, loaded from lines and took from re-exports."""
+    """Per dataset and period, the reported rows that the store began with, loaded and took from re-exports."""
     events = reporting_events(store.read(), run.registry, run.dates)
     if store.releases.ids(REPLACED):
         replaced = store.releases.history(REPLACED).select(*SHARD, F.lit(True).alias("is_restated")).distinct()

@@ -43,7 +43,7 @@ USER_PROFILES_SQL = f"WITH {SCOPED}, {AUDIENCE} SELECT * FROM profiles"
 def audience_breakdown(
     spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, grain: Grain = Grain.MONTH
 ) -> DataFrame:
-    """Monthly users, purchasers, conversion rate and share by age, gender and device."""
+    """Users, purchasers, conversion rate and share by age, gender and device, by month or quarter."""
     return audience.audience_breakdown(census_in(spark, folder, dates, grain))
 
 

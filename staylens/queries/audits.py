@@ -164,7 +164,8 @@ def tag_outages(spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR)
 TAG_OUTAGES_SQL = f"""
 WITH {SCOPED},
 days AS (
-    SELECT dataset, tag, day, {USERS} AS users, {USERS} FILTER (if(tag = 0, len(event_params) > 0, stage = tag)) AS senders
+    SELECT dataset, tag, day, {USERS} AS users,
+        {USERS} FILTER (if(tag = 0, len(event_params) > 0, stage = tag)) AS senders
     FROM (SELECT *, unnest([0, 1, 2, 3, 4, 5]) AS tag FROM known) GROUP BY ALL
 ),
 marked AS (

@@ -55,7 +55,7 @@ class Query:
         return parameter in inspect.signature(self.run).parameters
 
     def run_for(self, spark: SparkSession, folder: str, dates: DateRange, grain: Grain = Grain.MONTH) -> DataFrame:
-        """Run over the given range, and by the given grain if it takes one. A query about a single day gets the last."""
+        """Run over a range, and by a grain if the query takes one. A query about a single day gets the last."""
         offered = {"dates": dates, "as_of": dates.end, "day": dates.end, "grain": grain}
         return self.run(spark, folder, **{name: value for name, value in offered.items() if self.takes(name)})
 

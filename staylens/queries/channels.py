@@ -67,7 +67,7 @@ FROM scoped LEFT JOIN acquisitions USING (dataset, user_pseudo_id) WHERE is_ad_u
 def traffic_sources(
     spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, grain: Grain = Grain.MONTH
 ) -> DataFrame:
-    """Monthly users, purchasers, conversion rate and share of each first-touch channel."""
+    """Users, purchasers, conversion rate and share of each first-touch channel, by month or quarter."""
     return channels.traffic_sources(census_in(spark, folder, dates, grain))
 
 

@@ -40,7 +40,7 @@ latest AS (
 def conversion_rate(
     spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, grain: Grain = Grain.MONTH
 ) -> DataFrame:
-    """Each property's monthly users, purchasers and conversion rate."""
+    """Each property's users, purchasers and conversion rate by month or quarter."""
     return conversion.conversion_rate(census_in(spark, folder, dates, grain))
 
 
@@ -50,7 +50,7 @@ CONVERSION_RATE_SQL = f"WITH {SCOPED}, {CONVERSION_SERIES} SELECT * EXCLUDE (cha
 def conversion_rate_no_ads(
     spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, grain: Grain = Grain.MONTH
 ) -> DataFrame:
-    """Monthly conversion among the users whom display ads did not bring in."""
+    """Conversion by month or quarter among the users whom display ads did not bring in."""
     return channels.conversion_without_ad_users(events_in(spark, folder, dates), Grain(grain))
 
 

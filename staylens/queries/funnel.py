@@ -47,7 +47,7 @@ FUNNEL_USER_STAGES_SQL = f"WITH {SCOPED}, {FUNNEL} SELECT * FROM user_stages"
 def booking_funnel(
     spark: SparkSession, folder: str, dates: DateRange = LAST_YEAR, grain: Grain = Grain.MONTH
 ) -> DataFrame:
-    """Users in each of the five booking stages per property and month, with the rates between them."""
+    """Users in each of the five booking stages per property and period, with the rates between them."""
     return funnel.booking_funnel(take_census(funnel.stage_events(events_in(spark, folder, dates)), Grain(grain)))
 
 

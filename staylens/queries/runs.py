@@ -192,7 +192,8 @@ def named_properties_refresh(
     """Correct the standard reports for the named properties only, and return their conversion figures."""
     published = properties.refresh_named_properties(_run(spark, folder, output, dates), names).read("cvr")
     cvr = F.try_divide("purchase_users", "active_users").alias("cvr")
-    return named_entries(published, names).select("ordinal", "dataset_name", "period", "active_users", "purchase_users", cvr)
+    chosen = named_entries(published, names)
+    return chosen.select("ordinal", "dataset_name", "period", "active_users", "purchase_users", cvr)
 
 
 NAMED_PROPERTIES_REFRESH_SQL = f"""

@@ -25,7 +25,8 @@ def _furthest(steps: DataFrame) -> DataFrame:
 
 USER_STAGES = Ledger("user_stages", ("dataset", "period", "bucket"), _furthest)
 STEPS = Ledger("steps", ("dataset", "slot"), lambda history: history.drop("release").distinct())
-OUTCOMES = Ledger("outcomes", ("dataset",), partial(newest_rows, keys=("dataset", "user_pseudo_id", "checkout_timestamp")))
+CHECKOUT = ("dataset", "user_pseudo_id", "checkout_timestamp")
+OUTCOMES = Ledger("outcomes", ("dataset",), partial(newest_rows, keys=CHECKOUT))
 
 
 class FurthestStages(LiveTable):

@@ -40,7 +40,8 @@ class CleanEvents(LiveTable):
         if self.releases.ids():
             key = [*EVENTS.layout, "row_hash"]
             offered = stored(marked.select(*key).distinct(), "offered-rows")
-            matches = stored(EVENTS.near(self.releases, offered).select(*key).join(offered, key, "left_semi"), "matches")
+            known = EVENTS.near(self.releases, offered).select(*key)
+            matches = stored(known.join(offered, key, "left_semi"), "matches")
             fresh = fresh.subtract(EVENTS.near(self.releases, matches).join(matches, key, "left_semi")[fresh.columns])
         EVENTS.add(draft, fresh)
 

@@ -60,7 +60,7 @@ def plan_of(result: DataFrame, mode: str = "formatted") -> str:
 
 @contextmanager
 def recording_plans() -> Iterator[Callable[[Callable[[], DataFrame]], tuple[DataFrame, list[str]]]]:
-    """Gives a function that builds a result, and returns it with the plans of all that was stored for it and its own."""
+    """Gives a function that builds a result, and returns it with its plan and those of all that it stored."""
     own, write, checkpoint = threading.local(), LocalDataFrame.write.fget, LocalDataFrame.checkpoint
 
     def noted(rows: DataFrame) -> DataFrame:

@@ -124,7 +124,8 @@ def test_healthy_traffic_has_no_outage_but_a_week_without_parameters_is_one(spar
         fields = {} if site == "a" and 60 <= step < 67 else {"source": "search"}
         for user, depth in ((f"u{number}", int(random.expovariate(0.7))) for number in range(random.randrange(6))):
             rows += [event(user, names[0], day, dataset=site, **fields) for names in STAGE_EVENTS[: depth + 1]]
-    assert_rows(tag_outages(events_of(spark, rows)).select("dataset", "tag", "verdict"), [("a", "parameters", "outage")])
+    found = tag_outages(events_of(spark, rows))
+    assert_rows(found.select("dataset", "tag", "verdict"), [("a", "parameters", "outage")])
 
 
 def test_an_intraday_shard_counts_until_the_daily_one_arrives_from_any_source(spark):

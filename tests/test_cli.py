@@ -80,7 +80,8 @@ def test_an_event_store_is_seeded_loaded_corrected_and_reported_on(spark, run, t
 
 def test_one_command_loads_merges_and_publishes(spark, run, tmp_path):
     status = run("load", *YEAR, "--event-store", tmp_path / "store")
-    assert_rows(published(spark, status, "cvr", "period", "active_users"), [("2024-03", "2"), ("2024-05", "1"), ("2024-06", "1")])
+    users = published(spark, status, "cvr", "period", "active_users")
+    assert_rows(users, [("2024-03", "2"), ("2024-05", "1"), ("2024-06", "1")])
 
 
 @pytest.mark.parametrize("name", ["conversion_rate", "conversion_rate_no_ads", "booking_funnel", "traffic_sources"])

@@ -7,7 +7,18 @@ import pytest
 from staylens.operators.audience import audience_counts
 from staylens.operators.channels import channel_counts
 from staylens.operators.scope import reporting_events
-from staylens.queries import attribution, audits, browsing, channels, conversion, estimates, exports, funnel, live, reports
+from staylens.queries import (
+    attribution,
+    audits,
+    browsing,
+    channels,
+    conversion,
+    estimates,
+    exports,
+    funnel,
+    live,
+    reports,
+)
 from staylens.queries.inputs import LAST_YEAR, activity_in, census_in
 from staylens.sources.warehouse import EVENT_TABLE, Warehouse
 from tests.building import entry, event, events_of, registry_of

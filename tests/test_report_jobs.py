@@ -173,7 +173,8 @@ def test_loading_publishes_nothing_after_a_failure_and_the_same_after_any_rerun(
     assert run.report_folder("standard").ids() == []
     first, second = (latest_reports(delivery.load_and_refresh(run, store, lines, restated).releases) for _ in range(2))
     assert first == second and len(store.releases.ids()) == 3
-    origins = [("a", "2024-01", 2, 0, 1), ("a", "2024-04", 1, 0, 0), ("a", "2024-06", 0, 1, 0), ("b", "2024-01", 1, 0, 0)]
+    origins = [("a", "2024-01", 2, 0, 1), ("a", "2024-04", 1, 0, 0), ("a", "2024-06", 0, 1, 0)]
+    origins += [("b", "2024-01", 1, 0, 0)]
     assert_rows(delivery.rows_by_origin(run, store), origins)
 
 

@@ -41,10 +41,15 @@ def test_a_booking_is_abandoned_unless_completed_at_or_after_its_last_form(spark
 def test_the_last_touch_counts_for_exactly_thirty_days_and_at_the_same_instant(spark):
     rows = [event("u1", at=0, source="mail"), event("u1", at=1, source="(direct)")]
     rows += [event("u1", "purchase", at=at) for at in (WINDOW, WINDOW, WINDOW + 1)]
-    rows += [event("u2", "purchase", at=5), *(event("u2", at=at, source=name) for at, name in ((5, "c"), (5, "b"), (6, "a")))]
+    rows += [event("u2", at=at, source=name) for at, name in ((5, "c"), (5, "b"), (6, "a"))]
+    rows += [event("u2", "purchase", at=5)]
     assert_rows(
         attribution.last_touch_attribution(events_of(spark, rows)),
-        [("a", "u1", WINDOW, "mail / (none)", 0), ("a", "u1", WINDOW + 1, DIRECT, None), ("a", "u2", 5, "b / (none)", 5)],
+        [
+            ("a", "u1", WINDOW, "mail / (none)", 0),
+            ("a", "u1", WINDOW + 1, DIRECT, None),
+            ("a", "u2", 5, "b / (none)", 5),
+        ],
     )
 
 
@@ -60,8 +65,10 @@ def test_a_touch_a_week_older_gets_half_the_decayed_credit(spark):
 
 def test_a_purchase_goes_to_the_plan_selected_last_within_thirty_days(spark):
     rows = [event("u1", "view_item", at=-5, item_id="spa"), event("u1", "purchase", at=WINDOW)]
-    rows += [event(user, "view_item", item_id="hut") for user in ("u1", "u2")] + [event("u2", "purchase", at=WINDOW + 1)]
-    assert_rows(attribution.plan_performance(events_of(spark, rows)), [("a", "spa", 1, 0, 0.0), ("a", "hut", 2, 1, 0.5)])
+    rows += [event(user, "view_item", item_id="hut") for user in ("u1", "u2")]
+    rows += [event("u2", "purchase", at=WINDOW + 1)]
+    expected = [("a", "spa", 1, 0, 0.0), ("a", "hut", 2, 1, 0.5)]
+    assert_rows(attribution.plan_performance(events_of(spark, rows)), expected)
 
 
 def test_a_path_names_each_channel_once_and_ends_with_the_first_purchase(spark):
@@ -133,7 +140,8 @@ def test_a_cohort_counts_each_purchaser_once_across_the_new_year(spark):
 def test_a_user_stays_in_the_rolling_figures_for_seven_and_twenty_eight_days(spark):
     rows = [event("u1", "purchase"), event("u2"), event("u2", day="20240302")]
     found = users.rolling_conversion_rate(events_of(spark, rows), DateRange(date(2024, 3, 1), date(2024, 4, 30)))
-    days = {1: (2, 2, 2, 1, 0.5), 7: (0, 2, 2, 1, 0.5), 8: (0, 1, 2, 1, 0.5), 28: (0, 0, 2, 1, 0.5), 29: (0, 0, 1, 0, 0.0)}
+    days = {1: (2, 2, 2, 1, 0.5), 7: (0, 2, 2, 1, 0.5), 8: (0, 1, 2, 1, 0.5)}
+    days |= {28: (0, 0, 2, 1, 0.5), 29: (0, 0, 1, 0, 0.0)}
     chosen = found.where("day(report_date) IN (1, 7, 8, 28, 29, 30)")
     assert_rows(chosen, [("a", date(2024, 3, day), *figures) for day, figures in days.items()])
 
@@ -148,7 +156,8 @@ def test_a_day_is_unusual_only_beyond_five_deviations(spark):
 
 
 def test_the_cube_counts_a_user_once_per_cell_and_once_per_dataset(spark):
-    rows = [event(device={"category": "mobile"}), event(name="purchase", day="20240401"), event(dataset="b"), event(None)]
+    rows = [event(device={"category": "mobile"}), event(name="purchase", day="20240401")]
+    rows += [event(dataset="b"), event(None)]
     found = conversion.portfolio_cube(events_of(spark, rows)).where("rollup_level IN (3, 5, 6, 7)")
     assert_rows(
         found,
@@ -191,7 +200,8 @@ def test_ad_users_are_those_first_brought_in_by_lower_case_cpm(spark):
     census = take_census(events_of(spark, rows))
     z_score = -0.5 / math.sqrt(1 / 3 * 2 / 3 * (1 + 1 / 2))
     assert_rows(conversion.ad_conversion_gap(census), [("a", "2024-03", 1, 0, 2, 1, 0.0, 0.5, z_score)])
-    assert_rows(funnel.booking_funnel(without_ad_users(census)), [("a", "2024-03", 2, 2, 1, 1, 1, 1.0, 0.5, 1.0, 1.0, 0.5)])
+    others = funnel.booking_funnel(without_ad_users(census))
+    assert_rows(others, [("a", "2024-03", 2, 2, 1, 1, 1, 1.0, 0.5, 1.0, 1.0, 0.5)])
     assert_rows(
         funnel.funnel_by_channel(census),
         [
