@@ -28,7 +28,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents share and update `n_chars`. A document stays even if it is emptied."""
+    """Remove the lines that ten or more documents share and update `n_chars`. An emptied document stays."""
     document = F.col("rest").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return without_shared_lines(_packed(docs)).select(document.alias("document")).select("document.*")
 

@@ -146,7 +146,7 @@ def parse_html(html: str | None) -> list[Node]:
     Scripts, styles, comments, form controls and hidden elements leave no text. Character references are
     decoded, and white space inside a block becomes one space.
     """
-    html, builder, position = (html or "").removeprefix("﻿"), _TreeBuilder(), 0
+    html, builder, position = (html or "").removeprefix("\ufeff"), _TreeBuilder(), 0
     while markup := _MARKUP.search(html, position):
         builder.add_text(html[position : markup.start()])
         is_end, name, attribute_text = markup.groups()

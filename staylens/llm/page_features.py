@@ -29,11 +29,16 @@ EDGES = {"text": 1.5, "plain": 0.7, "border": 0.1}
 
 LINK_LIST_SHARE = 0.75
 WRAPPER_SHARE = 0.4
+# A title, and a name that suggests content, each multiply the text that an element is credited with by this.
+BOOST = 3
 _LANDMARKS = ("article", "main")
 _NEVER_WRAPPERS = ("nav", "aside", "header", "footer")
 _GROUPINGS = PARAGRAPHS | frozenset("blockquote dl ol ul".split())
 _NOTICE_WORDS = re.compile(r"©|all rights reserved|uses? cookies|privacy policy|^advertisement$", re.I)
 _NOTICE_CHARS = 300
+_ASIDE_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies|responses)|leave a (reply|comment)|related( articles| posts| stories)?", re.I
+)
 
 
 class Page:
@@ -51,6 +56,7 @@ class Page:
             self._last[parent] = max(self._last[parent], self._last[index])
         self._link_share = [links / chars if chars else 0.0 for links, chars in zip(self._link_chars, self._chars)]
         self._cues = self._trusted_cues() if use_cues else [None] * len(nodes)
+        self._title_tag = "h1" if any(node.tag == "h1" for node in nodes) else "h2"
         # Per node: the strongest warning among its ancestors, and its nearest ancestor that is no paragraph.
         self.depths, self._warnings, self._boxes = [0], [None], [0]
         for index, node in enumerate(nodes[1:], 1):
@@ -74,33 +80,42 @@ class Page:
         return chain
 
     def _trusted_cues(self) -> list[str | None]:
-        """The cues, without those of wrappers: a form or `sidebar-layout` that holds the page's very subject."""
+        """The cues, also of headings such as "3 comments", but not of a form or layout that wraps the whole page."""
         has_subject = [node.tag in ("h1", "main") for node in self.nodes]
         cues = [node.cue for node in self.nodes]
         for index in range(len(cues) - 1, 0, -1):
             node = self.nodes[index]
             has_subject[node.parent] |= has_subject[index]
+            heading = self.nodes[index - 1]
+            opens_part = heading.tag in HEADINGS and heading.parent == index - 2 > 0
+            if opens_part and _ASIDE_HEADING.fullmatch(node.text):
+                cues[index - 2] = BOILERPLATE
             is_large = self._chars[index] >= WRAPPER_SHARE * self._chars[0]
             if has_subject[index] and is_large and node.cue != CONTENT and node.tag not in _NEVER_WRAPPERS:
                 cues[index] = CONTENT if node.tag in _LANDMARKS else None
         return cues
 
+    def _is_paragraph(self, index: int) -> bool:
+        """Whether a node is text, a grouping of paragraphs, or a `div` that stands for one."""
+        node = self.nodes[index]
+        return bool(node.text) or node.tag in _GROUPINGS or (node.tag == "div" and self._last[index] == index + 1)
+
     @cached_property
     def _densest(self) -> int | None:
         """The element whose paragraphs hold the most text outside links and boilerplate. A title counts for it."""
-        scores, containers = [0.0] * len(self.nodes), [0]
-        titled = set()
+        scores, containers, titled = [0.0] * len(self.nodes), [0], set()
         for index, node in enumerate(self.nodes[1:], 1):
             container = containers[node.parent]
-            containers.append(container if node.text or node.tag in _GROUPINGS else index)
-            if node.tag == "h1" and self._link_share[index] < LINK_LIST_SHARE:
+            containers.append(container if self._is_paragraph(index) and self._cues[index] != CONTENT else index)
+            if node.tag == self._title_tag and self._link_share[index] < LINK_LIST_SHARE:
                 titled |= {container, self._last[index] + 1}
             if node.text and not self._warnings[index]:
                 amount = len(node.text) - node.link_chars
                 scores[container] += amount
-                scores[max(self.nodes[container].parent, 0)] += amount / 2 if self.nodes[container].parent > 0 else 0
-        boosts = ((3 if index in titled else 1) * (3 if cue == CONTENT else 1) for index, cue in enumerate(self._cues))
-        scores = [score * boost for score, boost in zip(scores, boosts)]
+                if self.nodes[container].parent > 0:
+                    scores[self.nodes[container].parent] += amount / 2
+        boosts = ((index in titled) + (cue == CONTENT) for index, cue in enumerate(self._cues))
+        scores = [score * BOOST**boost for score, boost in zip(scores, boosts)]
         return scores.index(max(scores)) if any(scores) else None
 
     @cached_property
@@ -111,7 +126,7 @@ class Page:
         titles = [
             index
             for index in range(self._last[self._densest] + 1)
-            if self.nodes[index].tag == "h1"
+            if self.nodes[index].tag == self._title_tag
             and self._warnings[index] != BOILERPLATE
             and (self._holds(self.landmark, index) or not (self._warnings[index] or self._link_share[index]))
         ]
@@ -131,8 +146,13 @@ class Page:
 
     @cached_property
     def article(self) -> int | None:
-        """The landmark, or else the innermost element around the core whose name suggests content."""
-        return self.landmark or next((index for index in self._ancestry(self.core) if self._cues[index] == CONTENT), None)
+        """The landmark, or else the innermost element around the core whose name suggests content.
+
+        Such names are given to whole layouts too, so a core that has its own headline stands for itself.
+        """
+        named = next((index for index in self._ancestry(self.core) if self._cues[index] == CONTENT), None)
+        is_complete = named and self.headline and self._holds(self.core, self.headline)
+        return self.landmark or (self.core if is_complete else named)
 
     def _in_boilerplate(self, index: int) -> bool:
         return bool(self._warnings[index]) and not self._holds(self.headline, index)
@@ -152,9 +172,8 @@ class Page:
     def edge_kinds(self) -> list[int]:
         """For each node, the place in `EDGES` of the edge to its parent."""
         borders = (self.core, self.article, self.headline)
-        return [
-            0 if node.text else 2 if self._cues[index] or index in borders else 1 for index, node in enumerate(self.nodes)
-        ]
+        is_border = (bool(cue) or index in borders for index, cue in enumerate(self._cues))
+        return [0 if node.text else 1 + border for node, border in zip(self.nodes, is_border)]
 
     def features(self) -> list[tuple[float, ...]]:
         """For each node, its values of `FEATURES`."""

@@ -241,7 +241,7 @@ def calibrate(
 
 
 def apply_rules(measured: DataFrame, calibration: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add `kept`, the names of the `failed_rules` and the stratum's `risk_bound`. A score equal to its cutoff passes."""
+    """Add `kept`, the names of the `failed_rules` and the stratum's `risk_bound`. A score at its cutoff passes."""
     keyed = measured.select("*", _stratum_key())
     cutoffs = calibration.select(_stratum_key(), "cutoffs", "risk_bound")
     failures = (F.when(F.expr(rule.score) > F.col("cutoffs")[rule.name], rule.name) for rule in rules)

@@ -18,17 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.arrays import (
-    binaries_of,
-    bytes_of,
-    lists_of,
-    offsets_of,
-    owners,
-    run_offsets,
-    scrambled,
-    segment_sums,
-    text_slices,
-)
+from staylens.llm.arrays import binaries_of, bytes_of, lists_of, offsets_of, owners, run_offsets, scrambled, text_slices
 
 BLOCK_BYTES = 6 << 20
 SLICE_BYTES = 4 << 20

@@ -89,7 +89,8 @@ def _places(points: DataFrame, search: Search) -> DataFrame:
     keys = points.select("digest", F.posexplode(_sort_keys(search.passes(count), search.seed)).alias("pass", "key"))
     ranked = with_running_totals(stored(keys, "keys"), ["pass"], ["key", "digest"], {"rank": F.lit(1)})
     prefix = F.shiftright("key", KEY_BITS - search.prefix_bits(count))
-    ranked = stored(ranked.select("digest", "pass", prefix.alias("prefix"), F.expr("running_rank - 1 AS rank")), "ranks")
+    ranked = ranked.select("digest", "pass", prefix.alias("prefix"), F.expr("running_rank - 1 AS rank"))
+    ranked = stored(ranked, "ranks")
     runs = ranked.groupBy("pass", "prefix").agg(F.min("rank").alias("run_first"), F.max("rank").alias("run_last"))
     first = F.least("run_first", F.greatest(F.col("rank") - search.window, F.lit(0)))
     last = F.greatest("run_last", F.least(F.col("rank") + search.window, F.lit(count - 1)))
@@ -178,4 +179,5 @@ def link_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
     grouped = with_groups(members, "vec_id", components_of(linked.selectExpr("digest AS origin", "leader AS target")))
     joined = HotKeys.of(members, ["digest"]).join(grouped, counts).selectExpr("vec_id", "n_links", "group_id")
     alone = rows.where("digest IS NULL").selectExpr("vec_id", "0L", "vec_id")
-    return joined.union(alone).selectExpr("vec_id", "n_links", "group_id AS component_id", "vec_id <=> group_id AS kept")
+    kept = F.expr("vec_id <=> group_id")
+    return joined.union(alone).withColumn("kept", kept).withColumnRenamed("group_id", "component_id")

@@ -141,7 +141,8 @@ class TokenStore:
         first_shard, last_shard = touched.agg(F.min(place), F.max(place)).first()
         wanted = F.lit(False)
         if first_shard and start < stop:
-            before_stop = (F.col("shard") < last_shard.shard) | (F.col("start_in_shard") < stop - last_shard.shard_start)
+            stop_in_shard = stop - last_shard.shard_start
+            before_stop = (F.col("shard") < last_shard.shard) | (F.col("start_in_shard") < stop_in_shard)
             wanted = F.col("shard").between(first_shard.shard, last_shard.shard) & before_stop
         begin = F.greatest("start", F.lit(start))
         length = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - begin

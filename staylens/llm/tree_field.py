@@ -33,13 +33,13 @@ class Forest:
 
 @dataclass(frozen=True)
 class TreeField:
-    """Log-potentials: `features @ weights` if a node's label is 1, and `pairs[edge kind, parent's label, its label]`."""
+    """Log-potentials: `features @ weights` for a node labelled 1, and `pairs[edge kind, parent's label, label]`."""
 
     weights: np.ndarray
     pairs: np.ndarray
 
     def _messages(self, forest: Forest) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sum-product in log-odds. Per node: what its subtree says, what all else says of its parent, and its belief."""
+        """Sum-product in log-odds. Per node: what its subtree says, what the rest says of its parent, its belief."""
         below = forest.features @ self.weights
         upward, above = np.zeros_like(below), np.zeros_like(below)
         for nodes in reversed(forest.levels):

@@ -58,7 +58,7 @@ def test_unseen_short_texts_are_identified(spark, model):
 def test_the_whole_text_decides_and_an_even_mix_is_ambiguous(spark, model):
     random = Random(3)
     first, second = (prose(random, 2000, SYLLABLES[lang]) for lang in ("l1", "l2"))
-    mixes = [(share, f"{first[: len(first) * share // 100]} {second[len(second) * share // 100 :]}") for share in range(101)]
+    mixes = [(n, f"{first[: len(first) * n // 100]} {second[len(second) * n // 100 :]}") for n in range(101)]
     rows = [*mixes, (200, first + f" {second}" * 100)]
     found = {row.doc_id: row for row in identify_languages(documents_of(spark, rows), model).collect()}
     assert [found[key].lang_pred for key in (0, 25, 75, 100, 200)] == ["l2", "l2", "l1", "l1", "l2"]

@@ -102,4 +102,5 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_sample_equals_its_sql(spark, sample_folder):
-    assert assert_matches_sql(queries.deduplicated_lines(spark, sample_folder), queries.DEDUPLICATED_LINES_SQL, sample_folder)
+    result = queries.deduplicated_lines(spark, sample_folder)
+    assert assert_matches_sql(result, queries.DEDUPLICATED_LINES_SQL, sample_folder)

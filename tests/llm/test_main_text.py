@@ -37,6 +37,7 @@ PARTS = {
     "side": ("aside", 'div id="sidebar"', "div"),
     "bottom": ("footer", 'div class="site_footer"', "div"),
 }
+FRAGMENTS = "< > </ <!-- --> ' \" = & x <p> </p> <li> <h1> <nav> <a href> </a> <main> <svg> <div>".split()
 
 
 def made_up_page(random, style):
@@ -48,13 +49,15 @@ def made_up_page(random, style):
     def links(count):
         return "<ul>" + "".join(f'<li><a href="/">{prose(random, 2)}</a>' for _ in range(count)) + "</ul>"
 
-    title, blocks = prose(random, 5), [f"{prose(random, random.choice([2, 40, 80]))}." for _ in range(random.randint(3, 7))]
-    blocks.insert(0, f"{prose(random, 50)}.")
-    body = "".join(random.choice(["<p>{}</p>", "<p><b>{}", "<blockquote>{}</blockquote>"]).format(text) for text in blocks)
+    lengths = [50, *random.choices([2, 40, 80], k=random.randint(3, 7))]
+    title, blocks = prose(random, 5), [f"{prose(random, length)}." for length in lengths]
+    forms = ["<p>{}</p>", "<p><b>{}", "<blockquote>{}</blockquote>", "<div>{}</div>"]
+    body = "".join(random.choice(forms).format(text) for text in blocks)
     body = random.choice(["{}", "<div>{}</div>"]).format(body + part("advert", links(1)))
-    comments = "".join(f"<div><b>{prose(random, 1)}</b><p>{prose(random, 25)}.</div>" for _ in range(random.randrange(7)))
-    columns = [part("article", f"<h1>{title}</h1>{body}") + part("comments", comments)]
-    columns.insert(random.randrange(2), part("side", f"<h3>{prose(random, 2)}</h3><p>{prose(random, 20)}.</p>{links(4)}"))
+    comments = (f"<div><b>{prose(random, 1)}</b><p>{prose(random, 25)}.</div>" for _ in range(random.randrange(7)))
+    columns = [part("article", f"<h1>{title}</h1>{body}") + part("comments", "".join(comments))]
+    side = part("side", f"<h3>{prose(random, 2)}</h3><p>{prose(random, 20)}.</p>{links(4)}")
+    columns.insert(random.randrange(2), side)
     before = part("top", prose(random, 3)) + part("menu", links(6)) + part("notice", f"{prose(random, 15)}.")
     html = f"<html><body>{before}<div>{''.join(columns)}</div>{part('bottom', prose(random, 12))}"
     return html, " ".join([title, *blocks])
@@ -76,7 +79,7 @@ def sample_model(spark, sample_folder):
     [
         ("<p> a\n\t<b>b</b>c&amp;lt;&#233;&nbsp;d<br>e<p>f</div>", ["a bc&lt;é d e", "f"]),
         ('<script>x = "</p><p>no"</script><style>p{}</style><!-- <p>no --><title>no</title>a < b', ["a < b"]),
-        ('<a title="1 > 0" href=x>a</a><span hidden>no</span><i style="display: none">no</i><button>no</button>', ["a"]),
+        ('<a title="1 > 0" href=x>a</a><span hidden>no</span><i style="display: none">no</i><button>no', ["a"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>g", list("abcdefg")),
         ("<b><p>one</b>word</p><P CLASS=x>b</P><div class='cut", ["oneword", "b"]),
         ('<pre><span class="comment"># kept</span></pre><svg/>a<svg><text>no</text></svg><![if x]>', ["# kept", "a"]),
@@ -87,7 +90,7 @@ def test_visible_text_is_read_into_blocks(html, blocks):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from("< > </ <!-- --> ' \" = & x <p> </p> <li> <h1> <nav> <a href> </a> <main> <svg>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_is_read(fragments):
     (page,) = main_texts(pa.array(["".join(fragments)]), UNTRAINED).to_pylist()
     assert page["text"] == " ".join(page["text"].split())
@@ -95,7 +98,8 @@ def test_any_markup_is_read(fragments):
 
 def test_a_short_block_is_labelled_by_its_place_in_the_main_text():
     nodes = parse_html("<nav>end</nav><p>the long middle part</p><p>end</p><footer>the</footer>")
-    assert [label for node, label in zip(nodes, block_labels(nodes, "the long middle part end")) if node.text] == [0, 1, 1, 0]
+    labels = block_labels(nodes, "the long middle part end")
+    assert [label for node, label in zip(nodes, labels) if node.text] == [0, 1, 1, 0]
 
 
 def test_marginals_and_gradient_equal_summing_over_all_labellings():
@@ -145,6 +149,7 @@ def test_odd_rows(spark, sample_model):
         "<form><div class=has-sidebar><h1>Title</h1><p>Wrapped in a form.</div></form>": "Title Wrapped in a form.",
         "<article><header><h1>A</h1>by nobody</header><p>Text here.<p><a href=/>b</a></article>": "A Text here. b",
         "<main><p>Short.</main><div id=comments>" + "<article><p>A far longer comment.</article>" * 50: "Short.",
+        "<article><h1>A</h1><p>Text.<div><h3>2 comments</h3><p>One.<p>Two.</div></article>": "A Text.",
         "<article>" + "<div>" * 20_000 + "deep": "deep",
         "<article><p>" + long.replace("\n", "<p>"): long.replace("\n", " "),
     }

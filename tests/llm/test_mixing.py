@@ -53,7 +53,8 @@ def test_documents_are_taken_in_key_order_after_complete_epochs(unusual_spark):
             expected.append((key, size_of(text), sizes[source], target, size_of(text) * copies))
     mix = mix_sources(documents, queries.RECIPE, quality=1 + F.col("doc_id") % 4)
     assert_rows(mix.ledger().drop("source", "copies"), expected)
-    assert_rows(mix.documents().groupBy("doc_id").count(), mix.ledger().where("copies > 0")[["doc_id", "copies"]].collect())
+    copies = mix.ledger().where("copies > 0").select("doc_id", "copies")
+    assert_rows(mix.documents().groupBy("doc_id").count(), copies.collect())
 
 
 def test_better_documents_are_drawn_in_proportion_to_their_quality(spark):

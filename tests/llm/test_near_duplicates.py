@@ -15,10 +15,14 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import assert_passed_on, components, documents_of, long_text, prose, with_clashing_columns
 
 
+def shingles_of(text):
+    words = tuple(text.lower().encode().split())
+    return Counter(words[start : start + 5] for start in range(max(len(words) - 4, 1)))
+
+
 def tf_idf(texts):
     """The weighted shingles of each distinct text."""
-    split = {text: tuple(text.lower().encode().split()) for text in texts}
-    counts = {text: Counter(words[at : at + 5] for at in range(max(len(words) - 4, 1))) for text, words in split.items()}
+    counts = {text: shingles_of(text) for text in texts}
     holders = Counter(shingle for shingles in counts.values() for shingle in shingles)
     idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + count)) for shingle, count in holders.items()}
     return {text: {shingle: n * idf[shingle] for shingle, n in own.items()} for text, own in counts.items()}, holders
@@ -69,7 +73,7 @@ def test_frequencies_are_exact_over_many_blocks(spark):
     assert_rows(found.join(table.distinct(), "digest").select("text", "total", "shared"), expected)
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=8, samples_per_band=1)], ids=["usual", "crowded"])
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=8, samples_per_band=1)], ids=["usual", "lax"])
 def test_groups_equal_those_of_comparing_every_pair(unusual_spark, similarity):
     random = Random(3)
     original, chain = prose(random, 300), [prose(random, 200)]

@@ -115,6 +115,6 @@ def test_the_sample_loses_its_junk_and_keeps_its_good_documents(spark, sample_fo
     assert "Python" not in plan_of(result)
     assert_rows(result.select("doc_id", *BASE), [(d["doc_id"], *base_measures(d["text"])) for d in sample_documents])
     kept = dict(result.where("NOT base_failed").select("doc_id", "kept").collect())
-    labels = [label for label in pq.read_table(f"{sample_folder}/labels.parquet").to_pylist() if label["doc_id"] in kept]
+    labels = [row for row in pq.read_table(f"{sample_folder}/labels.parquet").to_pylist() if row["doc_id"] in kept]
     junk, good = ([kept[label["doc_id"]] for label in labels if label["quality"] == wanted] for wanted in (0, 1))
     assert sum(good) >= 0.99 * len(good) and sum(junk) <= 0.2 * len(junk)

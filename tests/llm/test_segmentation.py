@@ -107,5 +107,6 @@ def test_the_sample_is_encoded_without_a_shuffle_and_as_tightly_as_by_merges(
     result = queries.piece_segmentations(spark, sample_folder)
     assert "Exchange" not in plan_of(result) and plan_of(result, "simple").count("encode(") == 1
     found = {row.doc_id: row.ids for row in result.collect()}
-    assert {key: library.decode(ids) for key, ids in found.items()} == {d["doc_id"]: d["text"] for d in sample_documents}
+    texts = {document["doc_id"]: document["text"] for document in sample_documents}
+    assert {key: library.decode(ids) for key, ids in found.items()} == texts
     assert sum(map(len, found.values())) <= 1.02 * sum(len(library.encode(d["text"])) for d in sample_documents)

@@ -86,7 +86,7 @@ def test_the_histogram_answers_totals_quantiles_and_every_limit(unusual_spark):
     )
     assert_rows(
         length_quantiles(histogram, shares, ["source"]),
-        [(key, share, int(np.quantile(ns, share, method="inverted_cdf"))) for key, ns in groups.items() for share in shares],
+        [(key, q, int(np.quantile(ns, q, method="inverted_cdf"))) for key, ns in groups.items() for q in shares],
     )
 
 
