@@ -1,148 +1,82 @@
-"""The lattice of all ways to cut words into the pieces of a SentencePiece model, and searches over it."""
+"""The lattice of all ways to cut words into pieces, with forward Viterbi and backward A* search over it."""
 
 import heapq
-import string
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import count, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from sentencepiece import SentencePieceProcessor
 
-from staylens.llm.arrays import byte_class, bytes_of, lists_of, offsets_of, owners
-
-SPACE_MARK = "\u2581"
-UNKNOWN_PENALTY = 10.0
-# Scores are multiples of this, so that their sums are exact and ties do not depend on the order of adding.
-SCORE_STEP = 2.0**-20
-
-_NOT_IN_WORDS = byte_class((string.whitespace + string.punctuation).encode())
-
-
-class Pieces:
-    """A model's pieces as UTF-8 bytes, with a log-probability each and a trie to find them by.
-
-    A unigram model stores log-probabilities. A BPE model stores only the order of its merges, most
-    frequent first, so its pieces get the probability that Zipf's law gives to their rank.
-    """
-
-    def __init__(self, model: SentencePieceProcessor) -> None:
-        ids = range(model.get_piece_size())
-        special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
-        ordinary = [piece for piece in ids if not any(test(piece) for test in special)]
-        byte_pieces = {int(model.id_to_piece(piece)[1:-1], 16): piece for piece in ids if model.is_byte(piece)}
-        surfaces = {piece: model.id_to_piece(piece).replace(SPACE_MARK, " ").encode() for piece in ordinary}
-        self._index(surfaces)
-        self.unknown = model.unk_id()
-        self.of_byte = np.array([byte_pieces[byte] for byte in range(256)]) if byte_pieces else None
-        surfaces |= {piece: bytes([byte]) for byte, piece in byte_pieces.items()}
-        surfaces[self.unknown] = model.decode([self.unknown]).encode()
-        self.surfaces = pa.array([surfaces.get(piece, b"") for piece in ids], pa.large_binary())
-        scores = np.array([model.get_score(piece) for piece in ordinary])
-        if (scores == scores.round()).all():
-            inverse_ranks = 1 / np.arange(1, len(ordinary) + 1)
-            scores = np.log(inverse_ranks / inverse_ranks.sum())
-        self.scores = np.full(len(ids), scores.min() - UNKNOWN_PENALTY)
-        self.scores[ordinary] = scores
-        self.scores = (self.scores / SCORE_STEP).round() * SCORE_STEP
-
-    def _index(self, surfaces: dict[int, bytes]) -> None:
-        """Number the trie's steps, `state * 256 + byte`, by the state they lead to. State 0 is the root."""
-        steps, piece_at = {-1: 0}, {}
-        self._adjacent = np.zeros((256, 256), bool)
-        for piece, surface in surfaces.items():
-            state = 0
-            for byte in surface:
-                state = steps.setdefault(state * 256 + byte, len(steps))
-            piece_at[state] = piece
-            for pair in pairwise(surface):
-                self._adjacent[pair] = True
-        self._steps = pd.Index(list(steps))
-        self._piece_at = np.array([piece_at.get(state, -1) for state in range(len(steps))])
-
-    def find_cuts(self, data: np.ndarray) -> np.ndarray:
-        """The spaces and punctuation marks that no piece joins to the byte before."""
-        at = np.flatnonzero(_NOT_IN_WORDS[data[1:]]) + 1
-        return at[~self._adjacent[data[at - 1], data[at]]]
-
-    def matches(self, data: np.ndarray, word_ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        """(start, end, piece) of every piece inside a word, and of the fallback for characters that are none."""
-        characters = np.flatnonzero(data & 0xC0 != 0x80)
-        character_offsets = np.append(characters, len(data))
-        is_piece = np.zeros(len(characters), bool)
-        found = []
-        walkers, end, state = np.arange(len(characters)), characters, np.zeros(len(characters), np.int64)
-        while len(walkers):
-            state, end = self._steps.get_indexer(state * 256 + data[end]), end + 1
-            hits = np.flatnonzero((state > 0) & (self._piece_at[state] >= 0))
-            origins = walkers[hits]
-            found.append((characters[origins], end[hits], self._piece_at[state[hits]]))
-            is_piece[origins[end[hits] == character_offsets[origins + 1]]] = True
-            going = np.flatnonzero((state > 0) & ~word_ends[end])
-            walkers, end, state = walkers[going], end[going], state[going]
-        if self.of_byte is None:
-            alone = np.flatnonzero(~is_piece)
-            fallback = characters[alone], character_offsets[alone + 1], np.full(len(alone), self.unknown)
-        else:
-            alone = np.flatnonzero(~is_piece[owners(character_offsets)])
-            fallback = alone, alone + 1, self.of_byte[data[alone]]
-        return tuple(np.concatenate(column) for column in zip(fallback, *found))
+from staylens.llm.arrays import bytes_of, lists_of, offsets_of, owners
+from staylens.llm.pieces import NO_PIECE, Pieces
 
 
 class Lattice:
-    """Words laid end to end. Nodes are byte positions, and each piece that occurs is an edge.
+    """Words laid end to end. Each occurrence of a piece is a node, and so is each boundary between words.
 
-    Creating it runs the forward Viterbi pass, on all words at once: `forward[node]` is the best score
-    from the start of the node's word.
+    Nodes are numbered in the order in which they end, and an edge leads to each from every node that ends
+    where it starts. Creating the lattice runs the forward Viterbi pass, on all words at once: `forward[node]`
+    is the best score from the start of the node's word.
     """
 
     def __init__(self, pieces: Pieces, words: pa.BinaryArray) -> None:
-        data, self.offsets = bytes_of(words)
-        self._is_boundary = np.zeros(len(data) + 1, bool)
-        self._is_boundary[self.offsets] = True
-        self._start, self._end, self._piece = pieces.matches(data, self._is_boundary)
-        self._word = owners(self.offsets)[self._start]
-        self._score = pieces.scores[self._piece]
-        # A word's first edges start from node 0, whose score is 0, not from the end of the word before.
-        self._source = np.where(self._is_boundary[self._start], 0, self._start)
-        self.forward = np.full(len(data) + 1, -np.inf)
-        self.forward[0] = 0
-        depth = self._end - self.offsets[self._word]
+        data, cuts = bytes_of(words)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[cuts] = True
+        start, end, piece = pieces.matches(data, is_cut)
+        # Positions are doubled, which gives each boundary a short stretch of its own.
+        start, end = np.append(2 * start + is_cut[start], 2 * cuts), np.append(2 * end, 2 * cuts + 1)
+        order = np.argsort(end, kind="stable")
+        start, end, self._piece = start[order], end[order], np.append(piece, np.full(len(cuts), NO_PIECE))[order]
+        self._is_boundary = self._piece == NO_PIECE
+        self._boundaries = np.flatnonzero(self._is_boundary)
+        self._word = np.cumsum(self._is_boundary) - self._is_boundary - 1
+
+        ending = offsets_of(np.bincount(end))
+        self._incoming = offsets_of(np.diff(ending)[start])
+        self._target = owners(self._incoming).astype(np.intp)
+        self._origin = (ending[start] - self._incoming[:-1])[self._target] + np.arange(len(self._target))
+        self._score = pieces.scores_after(self._piece[self._origin], self._piece[self._target])
+        # A word's first edges count from node 0, whose score is 0, not from the end of the word before.
+        self._source = np.where(self._is_boundary[self._origin], 0, self._origin)
+        self.forward = self._viterbi((end - 2 * cuts[self._word])[self._target])
+
+    def _viterbi(self, depth: np.ndarray) -> np.ndarray:
+        forward = np.full(len(self._piece), -np.inf)
+        forward[0] = 0
         by_depth = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
-        end, source, score = self._end[by_depth], self._source[by_depth], self._score[by_depth]
-        for first, last in pairwise(offsets_of(np.bincount(depth)).tolist()):
-            np.maximum.at(self.forward, end[first:last], self.forward[source[first:last]] + score[first:last])
+        target, source, score = self._target[by_depth], self._source[by_depth], self._score[by_depth]
+        for first, last in pairwise(np.unique(offsets_of(np.bincount(depth))).tolist()):
+            np.maximum.at(forward, target[first:last], forward[source[first:last]] + score[first:last])
+        return forward
 
     def best(self) -> pa.StructArray:
         """Each word's best `ids` and `score`, and the `margin` by which its second best is worse (infinite if none)."""
-        slack = self.forward[self._end] - self.forward[self._source] - self._score
+        slack = self.forward[self._target] - self.forward[self._source] - self._score
         tight = np.flatnonzero(slack == 0)
         best_edge = np.full(len(self.forward), -1)
-        np.maximum.at(best_edge, self._end[tight], tight)
-        slack[best_edge[best_edge >= 0]] = np.inf
+        np.maximum.at(best_edge, self._target[tight], tight)
+        slack[best_edge[1:]] = np.inf
         on_path = np.zeros(len(self.forward), bool)
-        nodes = self.offsets[1:]
+        nodes = self._boundaries[1:]
         while len(nodes):
             on_path[nodes] = True
-            nodes = self._start[best_edge[nodes]]
+            nodes = self._origin[best_edge[nodes]]
             nodes = nodes[~self._is_boundary[nodes]]
-        detours = np.flatnonzero(on_path[self._end])
-        margin = np.full(len(self.offsets) - 1, np.inf)
-        np.minimum.at(margin, self._word[detours], slack[detours])
-        path = np.flatnonzero(on_path)
-        ids = lists_of(self._piece[best_edge[path]].astype(np.int32), np.searchsorted(path, self.offsets, "right"))
-        return pa.StructArray.from_arrays([ids, self.forward[self.offsets[1:]], margin], ["ids", "score", "margin"])
+        detours = np.flatnonzero(on_path[self._target])
+        margin = np.full(len(self._boundaries) - 1, np.inf)
+        np.minimum.at(margin, self._word[self._target[detours]], slack[detours])
+        path = np.flatnonzero(on_path & ~self._is_boundary)
+        ids = lists_of(self._piece[path].astype(np.int32), np.searchsorted(path, self._boundaries))
+        return pa.StructArray.from_arrays([ids, self.forward[self._boundaries[1:]], margin], ["ids", "score", "margin"])
 
     @cached_property
-    def _incoming(self) -> tuple[list[int], list[tuple[int, float, float, int, int]]]:
-        """Offsets by end node into edges, given as (start, best score up to start, score, word, piece)."""
-        word_scores = self.forward[self.offsets[1:]]
-        reached = (np.cumsum(word_scores) - word_scores)[self._word] + self.forward[self._source]
-        by_end = np.argsort(self._end, kind="stable")
-        columns = (column[by_end].tolist() for column in (self._start, reached, self._score, self._word, self._piece))
-        return offsets_of(np.bincount(self._end, minlength=len(self.forward))).tolist(), list(zip(*columns))
+    def _search_tables(self) -> tuple[memoryview, ...]:
+        """What `paths` reads, one number at a time. `ahead` is the best score from the very first word to an edge."""
+        word_scores = self.forward[self._boundaries[1:]]
+        ahead = (np.cumsum(word_scores) - word_scores)[self._word[self._target]] + self.forward[self._source]
+        return tuple(map(memoryview, (self._incoming, self._origin, self._score, ahead, self._piece)))
 
     def paths(self, first_word: int, stop_word: int) -> Iterator[tuple[float, list[list[int]]]]:
         """All segmentations of a run of words, best first, as a score and each word's ids.
@@ -150,18 +84,22 @@ class Lattice:
         This is A* from the last node backwards (Soong and Huang, 1991). The forward score of a node is
         exactly the best that the rest of a path can add, so only nodes on the paths asked for are expanded.
         """
-        incoming, edges = self._incoming
-        goal, order = int(self.offsets[first_word]), count()
-        agenda = [(0.0, int(self.offsets[stop_word]), next(order), 0.0, None)]
+        incoming, origin, score, ahead, piece = self._search_tables
+        goal, order = int(self._boundaries[first_word]), count()
+        agenda = [(0.0, int(self._boundaries[stop_word]), next(order), 0.0, None)]
         while agenda:
             _, node, _, behind, tail = heapq.heappop(agenda)
             if node != goal:
-                for start, ahead, score, word, piece in edges[incoming[node] : incoming[node + 1]]:
-                    step = word, piece, tail
-                    heapq.heappush(agenda, (-(ahead + score + behind), start, next(order), score + behind, step))
+                tail = piece[node], tail
+                for edge in range(incoming[node], incoming[node + 1]):
+                    so_far = behind + score[edge]
+                    heapq.heappush(agenda, (-(ahead[edge] + so_far), origin[edge], next(order), so_far, tail))
                 continue
-            ids = [[] for _ in range(first_word, stop_word)]
+            ids = [[]]
             while tail:
-                word, piece, tail = tail
-                ids[word - first_word].append(piece)
-            yield behind, ids
+                step, tail = tail
+                if step == NO_PIECE:
+                    ids.append([])
+                else:
+                    ids[-1].append(step)
+            yield behind, ids[:-1]

@@ -4,7 +4,7 @@ A text's lattice falls apart at the word boundaries that no piece crosses, so th
 runs once per distinct word. It also tells how much worse each word's second-best cut is. A text's N best
 segmentations can differ only in the N - 1 words for which that margin is least: changing any other word
 loses to the best one and to N - 1 single changes. Backward A* therefore searches just those words, and
-its result is exact for the whole text, however long.
+its result is exact for the whole text.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,8 @@ from sentencepiece import SentencePieceProcessor
 
 from staylens.llm.arrays import bytes_of, elements_of, in_slices, offsets_of, segment_sums, slices
 from staylens.llm.frames import whole_text
-from staylens.llm.lattice import SPACE_MARK, Lattice, Pieces
+from staylens.llm.lattice import Lattice
+from staylens.llm.pieces import SPACE_MARK, Pieces
 from staylens.llm.words import TEXT_SLICE_BYTES, WORD_SLICE_BYTES, Memo, Words, built_per_worker
 
 _IDS = pa.list_(pa.int32())
@@ -42,7 +43,7 @@ class Segmenter:
     def __init__(self, model_file: bytes) -> None:
         self._model = SentencePieceProcessor(model_proto=model_file)
         self._prefix = " " if self._model.normalize("a").startswith(SPACE_MARK) else ""
-        self.pieces = Pieces(self._model)
+        self.pieces = Pieces(model_file)
         self._best_of = Memo(lambda words: Lattice(self.pieces, words).best())
 
     def _normalized(self, text: str) -> str:
@@ -55,7 +56,7 @@ class Segmenter:
     def encode(self, texts: pa.Array, n_best: int) -> pa.StructArray:
         """The columns that `encode_pieces` adds, for texts that are not null."""
         normalized = pa.array(map(self._normalized, texts.to_pylist()), pa.large_string())
-        words = Words.cut(normalized, self.pieces.find_cuts)
+        words = Words.cut(normalized, self.pieces.find_cuts, self.pieces.cut_long_word)
         best = self._best_of(words.distinct)
         ids, word_starts = words.joined(best.field("ids"))
         scores = segment_sums(best.field("score").to_numpy()[words.codes], words.offsets)
@@ -104,11 +105,12 @@ def _as_edits(
 
 
 def encode_pieces(documents: DataFrame, model: str, n_best: int = 4) -> DataFrame:
-    """Add the `n_best` most probable segmentations of each whole text under a SentencePiece model file.
+    """Add the `n_best` highest-scoring segmentations of each whole text under a SentencePiece model file.
 
     Rows are encoded on their own, without a shuffle, and equal texts get equal results, also where scores
-    tie. A null or empty text has no ids, a score of 0 and no alternatives. With a BPE model the best ids
-    need not be those that applying its merges gives, but they decode to the same text.
+    tie. A null or empty text has no ids, a score of 0 and no alternatives. The best ids are those of the
+    sentencepiece library, except that U+2581 in a text is kept apart from a space. In a word of over 4 KiB,
+    every 128th of their boundaries also holds in the alternatives.
 
     Returns:
         The input columns and

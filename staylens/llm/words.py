@@ -20,9 +20,12 @@ VOCABULARY_FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_VOCABULARY_BYTES = 64 << 20
 MAX_MEMO_BYTES = 64 << 20
 TEXT_SLICE_BYTES = 4 << 20
-WORD_SLICE_BYTES = 128 << 10
+WORD_SLICE_BYTES = 16 << 10
+LONG_WORD_BYTES = 4 << 10
 
 Built = TypeVar("Built")
+# Picks positions in an array of bytes.
+CutFinder = Callable[[np.ndarray], np.ndarray]
 
 
 def vocabulary_file(name: str) -> str:
@@ -55,12 +58,16 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def cut(cls, texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> Self:
-        """Cut before the positions that `find_cuts` picks in the texts' bytes."""
+    def cut(cls, texts: pa.Array, find_cuts: CutFinder, cut_long_word: CutFinder | None = None) -> Self:
+        """Cut before the positions that `find_cuts` picks, and then any word of over `LONG_WORD_BYTES` again."""
         data, text_offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[find_cuts(data)] = is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
+        if cut_long_word and len(long_words := np.flatnonzero(np.diff(cuts) > LONG_WORD_BYTES)):
+            for start, stop in zip(cuts[long_words], cuts[long_words + 1]):
+                is_cut[start + cut_long_word(data[start:stop])] = True
+            cuts = np.flatnonzero(is_cut)
         words = binaries_of(data, cuts).dictionary_encode()
         return cls(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, text_offsets))
 

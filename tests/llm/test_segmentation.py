@@ -1,5 +1,7 @@
 """N-best segmentations against listing every segmentation, and decoding against the sentencepiece library."""
 
+from functools import cache
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 
@@ -10,6 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from staylens.llm import queries
+from staylens.llm.pieces import MERGE_PENALTY
 from staylens.llm.segmentation import Segmenter, decode_pieces, encode_pieces, explode_segmentations
 from staylens.llm.words import vocabulary_file
 from tests.comparing import assert_rows, plan_of
@@ -31,10 +34,25 @@ def segmenter(model):
     return Segmenter(Path(model).read_bytes())
 
 
-def best_scores(library, scores, text, count):
-    """The `count` best scores, by carrying that many through every character of the whole text."""
+@pytest.fixture(scope="module")
+def step_score(library, segmenter):
+    """What a piece adds after another, or after None."""
+
+    @cache
+    def score(previous, piece):
+        pair = [previous, piece]
+        is_exempt = previous is None or any(library.is_byte(pair))
+        # A line feed merges with nothing, and so keeps the space that the library puts first away from the pair.
+        is_usual = is_exempt or library.encode("\n" + "".join(library.id_to_piece(pair)))[2:] == pair
+        return segmenter.pieces.scores[piece] - (0 if is_usual else MERGE_PENALTY)
+
+    return score
+
+
+def best_scores(library, step_score, text, count):
+    """The `count` best scores, by carrying that many for each last piece through every character of the whole text."""
     marked = library.normalize(text)
-    best = [[0.0]] + [[] for _ in marked]
+    best = [{None: [0.0]}] + [{} for _ in marked]
     for end in range(1, len(marked) + 1):
         for start in range(max(end - 16, 0), end):
             ids = [library.piece_to_id(marked[start:end])]
@@ -42,9 +60,10 @@ def best_scores(library, scores, text, count):
                 if end - start > 1:
                     continue
                 ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in marked[start].encode()]
-            best[end] += [score + scores[ids].sum() for score in best[start]]
-        best[end] = sorted(best[end], reverse=True)[:count]
-    return best[-1]
+            added = {last: sum(step_score(*pair) for pair in pairwise([last, *ids])) for last in best[start]}
+            scores = (score + added[last] for last, earlier in best[start].items() for score in earlier)
+            best[end][ids[-1]] = sorted(scores, reverse=True)[:count]
+    return sorted((score for scores in best[-1].values() for score in scores), reverse=True)[:count]
 
 
 def spelt_out(encoding):
@@ -57,29 +76,41 @@ def spelt_out(encoding):
         yield alternative["score"], ids
 
 
-def assert_best(segmenter, library, texts, count):
-    for text, encoding in zip(texts, segmenter.encode(pa.array(texts, pa.string()), count).to_pylist(), strict=True):
-        found = list(spelt_out(encoding))
-        assert [score for score, _ in found] == best_scores(library, segmenter.pieces.scores, text, count)
-        assert len({tuple(ids) for _, ids in found}) == len(found)
-        assert all(score == segmenter.pieces.scores[ids].sum() and library.decode(ids) == text for score, ids in found)
+@pytest.fixture(scope="module")
+def assert_best(segmenter, library, step_score):
+    def check(texts, count):
+        for text, encoding in zip(texts, segmenter.encode(pa.array(texts, pa.string()), count), strict=True):
+            found = list(spelt_out(encoding.as_py()))
+            assert found[0][1] == library.encode(text)
+            assert [score for score, _ in found] == best_scores(library, step_score, text, count)
+            assert len({tuple(ids) for _, ids in found}) == len(found)
+            for score, ids in found:
+                assert score == sum(step_score(*pair) for pair in pairwise([None, *ids]))
+                assert library.decode(ids) == text
+
+    return check
 
 
 @pytest.mark.parametrize("count", [1, 2, 7, 60])
-def test_the_n_best_are_exact_for_whole_texts(segmenter, library, count):
+def test_the_n_best_are_exact_for_whole_texts(assert_best, count):
     texts = [prose(Random(seed), 10 * seed) for seed in range(8)]
     texts += ["the the the the the", "=" * 70, " " * 40, "Hello, world.\nNext line;\r\n", "x", "😀𝔘 日本語"]
-    assert_best(segmenter, library, texts, count)
+    assert_best(texts, count)
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)
 @given(st.lists(st.text(st.sampled_from("ath e.\n\r;é日") | st.characters(codec="utf-8", exclude_characters="▁"))))
-def test_any_text_is_segmented_exactly(segmenter, library, texts):
-    assert_best(segmenter, library, texts, 5)
+def test_any_text_is_segmented_exactly(assert_best, texts):
+    assert_best(texts, 5)
+
+
+def test_a_huge_word_gets_the_library_ids(segmenter, library):
+    texts = [" " * 10**6, "a" * 10**6, "ab" * 10**5, "xé" * 10**5, "日本語" * 10**5, "\u0800" * 10**4]
+    assert segmenter.encode(pa.array(texts), 3).field("ids").to_pylist() == library.encode(texts)
 
 
 def test_odd_rows_come_back_from_every_segmentation(spark, model):
-    texts = [*ODD_TEXTS, long_text(), "twice the same", "twice the same"]
+    texts = [*ODD_TEXTS, long_text(), "a▁" * 10**4, "twice the same", "twice the same"]
     documents = with_clashing_columns(documents_of(spark, [(None, text) for text in texts]))
     encoded = encode_pieces(documents, model, n_best=3)
     assert_passed_on(encoded, "ids", "score")
@@ -101,12 +132,8 @@ def test_an_empty_table_gives_no_rows(spark, model):
     assert decode_pieces(encode_pieces(documents_of(spark, []), model), model).collect() == []
 
 
-def test_the_sample_is_encoded_without_a_shuffle_and_as_tightly_as_by_merges(
-    spark, sample_folder, sample_documents, library
-):
+def test_the_sample_gets_the_library_ids_without_a_shuffle(spark, sample_folder, sample_documents, library):
     result = queries.piece_segmentations(spark, sample_folder)
     assert "Exchange" not in plan_of(result) and plan_of(result, "simple").count("encode(") == 1
-    found = {row.doc_id: row.ids for row in result.collect()}
-    texts = {document["doc_id"]: document["text"] for document in sample_documents}
-    assert {key: library.decode(ids) for key, ids in found.items()} == texts
-    assert sum(map(len, found.values())) <= 1.02 * sum(len(library.encode(d["text"])) for d in sample_documents)
+    expected = [(document["doc_id"], library.encode(document["text"]), True) for document in sample_documents]
+    assert_rows(result.select("doc_id", "ids", "lossless"), expected)
