@@ -149,7 +149,13 @@ class LineIndex:
             F.array_distinct(keys_of(whole_text())).alias("keys"),
             F.lit(1).alias("sign"),
         )
-        return self._append(one_row_per(offered, "document").join(self._members(), "document", "left_anti"))
+        offered = one_row_per(offered, "document")
+        if self._version.segments:
+            # Stored, a small delivery is known to be small, and the index is only scanned for it.
+            offered = stored(offered, "offered-documents")
+            signs = self._read("documents").join(offered, "document", "left_semi").groupBy("document").sum("sign")
+            offered = offered.join(signs.where(F.col("sum(sign)") > 0), "document", "left_anti")
+        return self._append(offered)
 
     def delete(self, doc_ids: DataFrame) -> Self:
         """Take back all documents with these values of `doc_id`. No text is needed, and unknown ids are ignored."""
@@ -235,9 +241,6 @@ class LineIndex:
         first_bytes = F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("long")
         return lines.withColumn("shard", (first_bytes % self._version.shards).cast("int"))
 
-    def _members(self) -> DataFrame:
-        return self._read("documents").groupBy("document").agg(F.sum("sign").alias("sign")).where("sign > 0")
-
     def _filters(self) -> DataFrame:
         return self._read("filters", self._version.segments[-1:])
 
