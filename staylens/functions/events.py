@@ -1,5 +1,6 @@
 """What a single event means: its user, funnel stage, channel and page."""
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column
@@ -30,6 +31,12 @@ def has_user() -> Column:
     return F.col("user_pseudo_id").isNotNull()
 
 
+def of_dataset(values: Mapping[str, float], kind: str = "double") -> Column:
+    """Look up a row's dataset among values that were collected, one for each dataset of the registry."""
+    by_name = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    return by_name.cast(f"map<string, {kind}>")[F.col("dataset")]
+
+
 @cache
 def user_bucket() -> Column:
     return F.pmod(F.hash(*USER), USER_BUCKETS).alias("bucket")

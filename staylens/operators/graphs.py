@@ -3,12 +3,13 @@
 Passes are written to shared storage, so a lost executor costs only the passes since the last write.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.events import of_dataset
 from staylens.operators.skew import HotKeys
 from staylens.runtime import stored
 
@@ -18,11 +19,6 @@ PASSES_PER_WRITE = 8
 ORIGIN = ("dataset", "origin")
 
 
-def _of_dataset(values: Mapping[str, float]) -> Column:
-    by_name = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return by_name.cast("map<string, double>")[F.col("dataset")]
-
-
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The PageRank (Page et al., 1999) of every node, as (dataset, node, rank), by power iteration.
 
@@ -53,7 +49,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
             F.expr("sum(abs(rank - previous)) AS change"),
         )
         graphs = totals.collect()
-        mass, jump = (_of_dataset({graph.dataset: graph[name] for graph in graphs}) for name in ("mass", "jump"))
+        mass, jump = (of_dataset({graph.dataset: graph[name] for graph in graphs}) for name in ("mass", "jump"))
         start = step.select(*ORIGIN, "follows", (F.col("rank") / mass).alias("previous"))
         ranks = start.selectExpr(*ORIGIN, "previous AS rank")
         # The error shrinks with each pass, even where rounding in huge sums hides that.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.dates import Grain
-from staylens.functions.events import USER, device_label, has_user, is_purchase
+from staylens.functions.events import USER, device_label, has_user, is_purchase, of_dataset
 from staylens.functions.params import integer_param, param
 from staylens.functions.periods import period_of, rollup_periods
 from staylens.operators.conversion import ALL, with_cvr
@@ -124,10 +124,9 @@ def approx_channel_overlap(events: DataFrame) -> DataFrame:
         "media-sketches",
     )
     # Blocks are dealt by a hash of the names alone, so a dataset's sketches never meet in one task.
-    sizes = media.groupBy("dataset").agg(F.floor(F.count("*") / MEDIA_PER_BLOCK).alias("last_block"))
-    block = F.pmod(F.xxhash64("medium"), F.col("last_block") + 1)
-    names = media.select("dataset", "medium").join(sizes, "dataset").withColumn("block", block)
-    media = media.join(names, ["dataset", "medium"])
+    last_blocks = {name: count // MEDIA_PER_BLOCK for name, count in media.groupBy("dataset").count().collect()}
+    media = media.withColumn("last_block", of_dataset(last_blocks, "long"))
+    media = media.withColumn("block", F.pmod(F.xxhash64("medium"), F.col("last_block") + 1))
     rows = media.selectExpr(
         "dataset", "medium AS medium_a", "users AS a", "block AS row", "explode(sequence(block, last_block)) AS col"
     )

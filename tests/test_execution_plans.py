@@ -80,9 +80,9 @@ def steps_with(steps, *words):
         (channels.exclude_ad_users, "web_events", 2, 3),
         (channels.attach_first_touch, "web_events", 2, 3),
         (conversion.conversion_rate_no_ads, "web_events", 2, 4),
-        (exports.provisional_conversion, "export_lines", 1, 8),
+        (exports.provisional_conversion, "export_lines", 1, 9),
         (audits.restatement_impact, "web_events", 2, 14),
-        (estimates.approx_channel_overlap, "web_events", 1, 7),
+        (estimates.approx_channel_overlap, "web_events", 1, 3),
         (estimates.approx_top_pages, "web_events", 1, 2),
         (attribution.conversion_paths, "web_events", 1, 4),
     ],
