@@ -9,12 +9,14 @@ that has too little of its weight in common with the whole corpus cannot reach t
 text, and is not sampled. And two texts that are already in one group are not compared.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.arrays import elements_of, scrambled
@@ -25,12 +27,14 @@ from staylens.operators.skew import HotKeys
 from staylens.runtime import stored
 
 SHINGLES_PER_STEP = 512
-PIVOT_GROWTH = 16
+PIVOT_GROWTH = 64
 # Up to this many, Spark picks each bucket's pivots inside every task before it shuffles them.
 MAX_PIVOTS_PER_PASS = 1000
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 TOLERANCE = 1e-12
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -129,50 +133,76 @@ def _as_pivots(texts: DataFrame, *kept_names: str) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The links among stored pairs (digest, pivot_digest)."""
+    """The distinct pairs (digest, pivot_digest) whose exact similarity reaches the threshold."""
+    could_link = _reaches(F.least("shared", "pivot_shared"), threshold)
+    pairs = stored(pairs.where(could_link).select("digest", "pivot_digest", "pivot_private").distinct(), "pairs")
     sets = sets.drop("shared")
     busy_pivots = HotKeys.of(pairs, ["pivot_digest"])
     both = busy_pivots.join(pairs.join(sets, "digest"), _as_pivots(sets), spread_by=["digest"])
     overlap = F.arrow_udf(_overlaps, "double")("shingles", "weights", "pivot_shingles", "pivot_weights")
-    return both.where(_reaches(overlap, threshold)).selectExpr("digest AS origin", "pivot_digest AS target")
+    return stored(both.where(_reaches(overlap, threshold)).select(*pairs.columns), "links")
+
 
+def _unsettled(buckets: DataFrame, groups: DataFrame, crowded: HotKeys, threshold: float) -> DataFrame:
+    """The members of buckets that still span several groups, and whether each is outside its bucket's largest.
 
-def _unsettled(buckets: DataFrame, components: DataFrame, crowded: HotKeys) -> DataFrame:
-    """The members of buckets that still span several groups, and whether each is outside its bucket's largest."""
-    members = with_components(buckets, components)
-    groups = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.min(F.col("total") / F.col("shared")).alias("oddness")
+    A member is left out if it would miss the threshold even with the least private weight in the bucket.
+    """
+    members = with_components(buckets, groups)
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min("private").alias("private"))
+    spans = sizes.groupBy("bucket").agg(
+        F.expr("max(struct(size, component)).component AS largest"),
+        F.expr("count(*) AS groups"),
+        F.expr("min(private) AS least_private"),
     )
-    largest = groups.groupBy("bucket").agg(F.max(F.struct("size", "oddness", "component")).alias("largest"), F.count("*"))
-    joined = crowded.join(members, largest.where(F.col("count(1)") > 1))
-    return joined.select(*members.columns, F.expr("component != largest.component AS is_outside"))
+    has_a_chance = F.col("shared") >= (threshold - TOLERANCE) * (F.col("total") + F.col("least_private"))
+    joined = crowded.join(members, spans.where("groups > 1")).where(has_a_chance)
+    return stored(joined.select(*members.columns, F.expr("component != largest AS is_outside")), "unsettled")
 
 
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The groups that verifying every pair in every bucket would give, without listing those pairs.
 
-    In each pass, a few pivots of every bucket are compared with its members from other groups and then
-    leave it. A bucket is settled when all that remain are in one group. The first pivot is the text with the
-    least of its own, most likely the original, so that a crowd of near copies is settled in a single pass.
+    First each text is compared with one pivot per bucket: the text with the least weight of its own, most
+    likely the original. That settles a crowd of near copies. Then, in each pass, a few of the texts outside
+    a bucket's largest group are compared with its members from other groups and leave it, until none remains.
     """
-    buckets = sets.select(F.explode(_buckets(similarity)).alias("bucket"), "digest", "total", "shared")
+    threshold, private = similarity.threshold, (F.col("total") - F.col("shared")).alias("private")
+    buckets = sets.select(F.explode(_buckets(similarity)).alias("bucket"), private, "digest", "total", "shared")
     buckets = stored(buckets, "buckets")
     crowded = HotKeys.of(buckets, ["bucket"])
-    components = sets.selectExpr("digest", "digest AS component").limit(0)
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("total") / F.col("shared"), "digest"))
-    pivot_count = 1
-    while not (members := stored(_unsettled(buckets, components, crowded), "unsettled")).isEmpty():
-        pivots = members.where("is_outside").withColumn("place", place).where(F.col("place") <= pivot_count)
-        pivots = stored(pivots.select(*buckets.columns, "component"), "pivots")
-        could_link = _reaches(F.least("shared", "pivot_shared"), similarity.threshold)
-        pairs = crowded.join(members, _as_pivots(pivots, "bucket")).where("component != pivot_component").where(could_link)
-        pairs = stored(pairs.select("digest", "pivot_digest").distinct(), "pairs")
-        links = stored(_verified(pairs, sets, similarity.threshold), "links")
-        if not links.isEmpty():
-            components = components_of(links.union(components))
-        buckets = members.join(pivots, ["bucket", "digest"], "left_anti").select(*buckets.columns)
+    firsts = buckets.groupBy("bucket").agg(F.min(F.struct(*buckets.columns[1:])).alias("first"))
+    pivots = firsts.select("bucket", "first.*")
+    pairs = crowded.join(buckets, _as_pivots(pivots, "bucket")).where("digest != pivot_digest")
+    links = _verified(pairs, sets, threshold)
+    groups = links.groupBy("digest").agg(F.expr("min(struct(pivot_private, pivot_digest)).pivot_digest AS component"))
+    links, pivot_count = links.drop("pivot_private").toDF("origin", "target"), 1
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("private", "digest"))
+    while True:
         pivot_count = min(pivot_count * PIVOT_GROWTH, MAX_PIVOTS_PER_PASS)
-    return components
+        members = _unsettled(buckets, groups, crowded, threshold)
+        outsiders = members.where("is_outside").drop("is_outside")
+        pivots = stored(outsiders.withColumn("place", place).where(F.col("place") <= pivot_count), "pivots")
+        most_pivots = pivots.agg(F.zeroifnull(F.max("place"))).first()[0]
+        if most_pivots:
+            pairs = crowded.join(members, _as_pivots(pivots, "bucket")).where("component != pivot_component")
+            links = links.union(_verified(pairs, sets, threshold).drop("pivot_private"))
+        groups = components_of(links)
+        if most_pivots < pivot_count:
+            return groups
+        links = groups.toDF(*links.columns)
+        buckets = members.join(pivots, ["bucket", "digest"], "left_anti").select(*buckets.columns)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends. Those of the shingle count outweigh the corpus."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -182,7 +212,9 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     n_texts, n_bytes = distinct.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     texts = texts.select("digest", F.make_valid_utf8("text").alias("text"))
     sets = weighted_shingles(texts, n_texts, n_bytes, similarity.shingle_words, similarity.threshold - TOLERANCE)
-    grouped = with_groups(members.drop("size"), "doc_id", _components(stored(sets, "shingles"), similarity))
+    with _releasing_shuffles(documents.sparkSession):
+        sets = stored(sets, "shingles")
+    grouped = with_groups(members.drop("size"), "doc_id", _components(sets, similarity))
     return grouped.withColumn("kept", F.expr("doc_id <=> group_id AND digest = leading_digest"))
 
 
