@@ -137,7 +137,8 @@ def approx_channel_overlap(events: DataFrame) -> DataFrame:
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
         rows.join(columns, ["dataset", "row", "col"])
-        .where("medium_a < medium_b")
+        .where("row < col OR medium_a < medium_b")
+        .withColumns({"medium_a": F.least("medium_a", "medium_b"), "medium_b": F.greatest("medium_a", "medium_b")})
         .withColumns({"either_users": either, "both_users": F.least(both, either)})
         .select("dataset", "medium_a", "medium_b", "either_users", "both_users")
     )

@@ -46,7 +46,7 @@ def test_shuffled_deliveries_and_a_stop_give_the_full_reports(spark, run, inbox,
     refresh_incrementally(run)
     deliver(inbox, rows[1::3])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Draft, "write_all", stop)
+        patch.setattr(Draft, "write_text", stop)
         refresh_incrementally(run)
     deliver(inbox, rows[2::3] + rows[:100])
     outcome = refresh_incrementally(run)
