@@ -56,7 +56,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
         if all(graph.change < tolerance for graph in graphs) or damping**passes < tolerance**2:
             return ranks.withColumnRenamed("origin", "node")
         for _ in range(PASSES_PER_WRITE):
-            inflows = hubs.join(edges, ranks).groupBy("dataset", F.col("target").alias("origin"))
+            # Ranks stay where the last pass summed them and the edges' shuffle is reused, so a pass is one stage.
+            inflows = hubs.join(edges, ranks.hint("shuffle_hash")).groupBy("dataset", F.col("target").alias("origin"))
             ranks = inflows.agg((F.sum(F.col("chance") * F.col("rank")) + jump).alias("rank"))
         step = stored(start.join(ranks, list(ORIGIN)), "ranks")
 
