@@ -1,8 +1,10 @@
 """From raw documents to token ids for training: identify languages, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that its predecessor kept and the folder of tables. All but the
-last return the columns that they were given. Nulls, repeated rows, further columns and empty tables are
-handled as the stage's operator describes.
+last return the columns that they were given, whatever their names. Texts of any length are processed whole,
+and an empty table stays empty. A null `doc_id` is carried along, a null `lang` is filled in and a null `source`
+is a source of its own. Null and empty texts leave at the first stage; a later one that is given them treats them
+as empty. Repeated rows are treated alike, except that the third stage keeps only one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

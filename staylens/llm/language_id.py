@@ -201,7 +201,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: flo
 
     Only the whole `text` is looked at, row by row and without a shuffle. One that is null or has no letter,
     or any text if the model knows no language, is "und" with score 0 and ambiguous. Ties go to the language
-    that sorts first.
+    that sorts first. Repeated rows get equal answers, other columns are passed on, and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 

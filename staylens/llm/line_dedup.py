@@ -179,7 +179,8 @@ class LineIndex:
     def strip(self, documents: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """Remove every line whose key is frequent from `text`, and add `n_lines` (before) and `n_dropped`.
 
-        Every row stays, whether it is in the index or not, and a null text becomes empty. As many filters
+        Every row stays with its other columns, whether it is in the index or not, so an empty table gives no
+        rows. A null text becomes empty, and a line found in exactly `min_documents` is frequent. As many filters
         as fit into `max_broadcast_bytes` are sent to the tasks; lines of other shards all go on to the counts.
         """
         keyed = documents.select(F.struct("*").alias("row"), document_key(digest(whole_text())).alias("document"))

@@ -144,7 +144,8 @@ def extract_main_text(pages: DataFrame, model: TreeField, threshold: float = 0.5
 
     Rows are handled on their own, without a shuffle, so repeated ones get equal results. A page that is null,
     empty or without content has an empty text and a null confidence. Broken markup is read as far as it
-    goes, at any depth and length, and a block whose probability equals the threshold is left out.
+    goes, at any depth and length, and a block whose probability equals the threshold is left out. Other
+    columns are passed on, and an empty table stays empty.
     """
 
     @F.arrow_udf("text string, confidence double")

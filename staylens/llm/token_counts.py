@@ -33,7 +33,7 @@ def length_histogram(documents: DataFrame, vocabulary: str, by: Sequence[str] =
     """One row for each encoded length `n_tokens` that occurs, within each group of the columns `by`.
 
     Every row counts, repeated ones too. Null and empty texts have length 0, null is a group like any
-    other, and an empty table gives no rows.
+    other, further columns are ignored, and an empty table gives no rows.
 
     Returns:
         The group and `n_tokens`, with
