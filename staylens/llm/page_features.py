@@ -2,7 +2,9 @@
 
 import math
 import re
+from collections import Counter
 from functools import cached_property
+from itertools import pairwise
 
 from staylens.llm.html_tree import BOILERPLATE, CONTENT, HEADER, HEADINGS, PARAGRAPHS, TEXT, Node
 
@@ -22,12 +24,12 @@ FEATURES = {
     "length": 0.5,
     "page_share": 1.0,
     "ends_sentence": 0.3,
-    "has_notice_words": -2.0,
+    "is_notice": -6.0,
 }
 # The kinds of edge from a node to its parent, with how strongly each is expected to favour equal labels.
 EDGES = {"text": 1.5, "plain": 0.7, "border": 0.1}
 
-LINK_LIST_SHARE = 0.75
+LINK_LIST_SHARE = 0.6
 WRAPPER_SHARE = 0.4
 # A title, and a name that suggests content, each multiply the text that an element is credited with by this.
 BOOST = 3
@@ -55,8 +57,8 @@ class Page:
             self._link_chars[parent] += self._link_chars[index]
             self._last[parent] = max(self._last[parent], self._last[index])
         self._link_share = [links / chars if chars else 0.0 for links, chars in zip(self._link_chars, self._chars)]
-        self._cues = self._trusted_cues() if use_cues else [None] * len(nodes)
         self._title_tag = "h1" if any(node.tag == "h1" for node in nodes) else "h2"
+        self._cues = self._trusted_cues() if use_cues else [None] * len(nodes)
         # Per node: the strongest warning among its ancestors, and its nearest ancestor that is no paragraph.
         self.depths, self._warnings, self._boxes = [0], [None], [0]
         for index, node in enumerate(nodes[1:], 1):
@@ -69,7 +71,8 @@ class Page:
         return outer is not None and outer <= inner <= self._last[outer]
 
     def _is_beside(self, region: int | None, index: int) -> bool:
-        return region is not None and not self._holds(region, index) and not self._holds(index, region)
+        belongs = region is None or self._holds(region, index) or self._holds(index, region)
+        return not belongs and not self._holds(self.headline, index)
 
     def _ancestry(self, index: int | None) -> list[int]:
         """A node and its ancestors, without the root."""
@@ -81,15 +84,16 @@ class Page:
 
     def _trusted_cues(self) -> list[str | None]:
         """The cues, also of headings such as "3 comments", but not of a form or layout that wraps the whole page."""
-        has_subject = [node.tag in ("h1", "main") for node in self.nodes]
         cues = [node.cue for node in self.nodes]
+        has_subject, first_title = [node.tag in ("h1", "main") for node in self.nodes], None
+        for index, (heading, node) in enumerate(pairwise(self.nodes)):
+            if heading.tag in HEADINGS and _ASIDE_HEADING.fullmatch(node.text):
+                cues[index - 1 if heading.parent == index - 1 > 0 else index] = BOILERPLATE
+            elif heading.tag == self._title_tag and first_title is None:
+                has_subject[index], first_title = True, index
         for index in range(len(cues) - 1, 0, -1):
             node = self.nodes[index]
             has_subject[node.parent] |= has_subject[index]
-            heading = self.nodes[index - 1]
-            opens_part = heading.tag in HEADINGS and heading.parent == index - 2 > 0
-            if opens_part and _ASIDE_HEADING.fullmatch(node.text):
-                cues[index - 2] = BOILERPLATE
             is_large = self._chars[index] >= WRAPPER_SHARE * self._chars[0]
             if has_subject[index] and is_large and node.cue != CONTENT and node.tag not in _NEVER_WRAPPERS:
                 cues[index] = CONTENT if node.tag in _LANDMARKS else None
@@ -154,6 +158,14 @@ class Page:
         is_complete = named and self.headline and self._holds(self.core, self.headline)
         return self.landmark or (self.core if is_complete else named)
 
+    @cached_property
+    def _paragraph_tags(self) -> frozenset[str]:
+        """The tags meant for paragraphs, and the one that holds most of the core's text on this page."""
+        amounts = Counter()
+        for node in self.nodes[self.core : self._last[self.core] + 1] if self.core is not None else ():
+            amounts[self.nodes[node.parent].tag] += len(node.text)
+        return _GROUPINGS | {tag for tag, _ in amounts.most_common(1)}
+
     def _in_boilerplate(self, index: int) -> bool:
         return bool(self._warnings[index]) and not self._holds(self.headline, index)
 
@@ -181,10 +193,11 @@ class Page:
 
     def _features_of(self, index: int, node: Node) -> tuple[float, ...]:
         is_clear = not self._in_boilerplate(index)
+        stands_alone = 0 < len(node.text) <= _NOTICE_CHARS and not self._holds(self.article, index)
         return (
             node.tag == TEXT,
             node.tag != TEXT,
-            node.tag == TEXT and self.nodes[node.parent].tag in PARAGRAPHS,
+            node.tag == TEXT and self.nodes[node.parent].tag in self._paragraph_tags,
             self._holds(self.headline, index),
             not is_clear,
             is_clear and self._holds(self.article, index),
@@ -196,5 +209,5 @@ class Page:
             math.tanh(len(node.text) / 100),
             len(node.text) / max(self._chars[0], 1),
             node.text.endswith((".", "!", "?", "。")),
-            0 < len(node.text) <= _NOTICE_CHARS and _NOTICE_WORDS.search(node.text) is not None,
+            stands_alone and _NOTICE_WORDS.search(node.text) is not None,
         )

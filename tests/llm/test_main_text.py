@@ -150,6 +150,9 @@ def test_odd_rows(spark, sample_model):
         "<article><header><h1>A</h1>by nobody</header><p>Text here.<p><a href=/>b</a></article>": "A Text here. b",
         "<main><p>Short.</main><div id=comments>" + "<article><p>A far longer comment.</article>" * 50: "Short.",
         "<article><h1>A</h1><p>Text.<div><h3>2 comments</h3><p>One.<p>Two.</div></article>": "A Text.",
+        "<div class=sidebar-right><div><h2>A title</h2><p>Text.</div><div id=side>no</div></div>": "A title Text.",
+        "<h1>Above</h1><div id=content><p>Its content.</div><div>Beside it.</div>": "Above Its content.",
+        "<article><h1>A</h1><p>© Quoted. All rights reserved.</article>": "A © Quoted. All rights reserved.",
         "<article>" + "<div>" * 20_000 + "deep": "deep",
         "<article><p>" + long.replace("\n", "<p>"): long.replace("\n", " "),
     }
