@@ -73,8 +73,14 @@ def slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Runs of whole texts of about `size` bytes, which bound the memory of the arrays derived from them."""
-    return slices(offsets_of(pc.fill_null(pc.binary_length(texts), 0).to_numpy()), size)
+    """Runs of whole texts of about `size` bytes, which bound the memory of the arrays derived from them.
+
+    Workers live on from stage to stage, and Arrow would keep the most memory that any of them needed, out
+    of NumPy's reach. It is therefore returned to the system before and after.
+    """
+    pa.default_memory_pool().release_unused()
+    yield from slices(offsets_of(pc.fill_null(pc.binary_length(texts), 0).to_numpy()), size)
+    pa.default_memory_pool().release_unused()
 
 
 def in_slices(compute: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int) -> pa.Array:

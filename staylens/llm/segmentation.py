@@ -43,8 +43,8 @@ class Segmenter:
     def __init__(self, model_file: bytes) -> None:
         self._model = SentencePieceProcessor(model_proto=model_file)
         self._prefix = " " if self._model.normalize("a").startswith(SPACE_MARK) else ""
-        self.pieces = Pieces(model_file)
-        self._best_of = Memo(lambda words: Lattice(self.pieces, words).best())
+        self.pieces = pieces = Pieces(model_file)
+        self._best_of = Memo(lambda words: Lattice(pieces, words).best())
 
     def _normalized(self, text: str) -> str:
         normalized = self._model.normalize(text).replace(SPACE_MARK, " ")

@@ -2,6 +2,7 @@
 
 import os
 import string
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -33,6 +34,16 @@ def _nowhere(data: np.ndarray) -> np.ndarray:
     return np.empty(0, np.int64)
 
 
+def _encode_words(tokenizer: Tokenizer, words: pa.BinaryArray) -> pa.ListArray:
+    texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+    calls = [texts[start : start + WORDS_PER_CALL] for start in range(0, len(texts), WORDS_PER_CALL)]
+    encodings = tokenizer.encode_batch(calls, is_pretokenized=True, add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+    word = np.fromiter(chain.from_iterable(encoding.word_ids for encoding in encodings), np.int64)
+    word += np.repeat(np.arange(len(calls)) * WORDS_PER_CALL, [len(encoding) for encoding in encodings])
+    return lists_of(ids, offsets_of(np.bincount(word, minlength=len(texts))))
+
+
 class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding.
 
@@ -42,26 +53,17 @@ class TextEncoder:
 
     def __init__(self, vocabulary: bytes) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_buffer(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._ids_of = Memo(self._encode_words)
+        tokenizer = Tokenizer.from_buffer(vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._ids_of = Memo(partial(_encode_words, tokenizer))
         self._find_cuts = _word_ends
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        added = tokenizer.get_added_tokens_decoder().values()
         probe = _PROBE + "".join(f"a {token.content} b{token.content}. " for token in added)
-        expected = self._tokenizer.encode(probe, add_special_tokens=False).ids
-        if self._tokenizer.pre_tokenizer is None or self.encode(pa.array([probe])).to_pylist() != [expected]:
+        expected = tokenizer.encode(probe, add_special_tokens=False).ids
+        if tokenizer.pre_tokenizer is None or self.encode(pa.array([probe])).to_pylist() != [expected]:
             self._find_cuts = _nowhere
 
-    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
-        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        calls = [texts[start : start + WORDS_PER_CALL] for start in range(0, len(texts), WORDS_PER_CALL)]
-        encodings = self._tokenizer.encode_batch(calls, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        word = np.fromiter(chain.from_iterable(encoding.word_ids for encoding in encodings), np.int64)
-        word += np.repeat(np.arange(len(calls)) * WORDS_PER_CALL, [len(encoding) for encoding in encodings])
-        return lists_of(ids, offsets_of(np.bincount(word, minlength=len(texts))))
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null one."""
         words = Words.cut(texts, self._find_cuts)
