@@ -22,7 +22,10 @@ from staylens.llm.arrays import bytes_of, elements_of, in_slices, offsets_of, se
 from staylens.llm.frames import whole_text
 from staylens.llm.lattice import Lattice
 from staylens.llm.pieces import SPACE_MARK, Pieces
-from staylens.llm.words import TEXT_SLICE_BYTES, WORD_SLICE_BYTES, Memo, Words, built_per_worker
+from staylens.llm.words import WORD_SLICE_BYTES, Memo, Words, built_per_worker
+
+TEXT_SLICE_BYTES = 2 << 20
+MAX_MEMO_BYTES = 32 << 20
 
 _IDS = pa.list_(pa.int32())
 _EDIT = pa.struct({"position": pa.int32(), "length": pa.int32(), "ids": _IDS})
@@ -44,7 +47,7 @@ class Segmenter:
         self._model = SentencePieceProcessor(model_proto=model_file)
         self._prefix = " " if self._model.normalize("a").startswith(SPACE_MARK) else ""
         self.pieces = pieces = Pieces(model_file)
-        self._best_of = Memo(lambda words: Lattice(pieces, words).best())
+        self._best_of = Memo(lambda words: Lattice(pieces, words).best(), MAX_MEMO_BYTES)
 
     def _normalized(self, text: str) -> str:
         normalized = self._model.normalize(text).replace(SPACE_MARK, " ")

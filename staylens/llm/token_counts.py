@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from staylens.llm.arrays import in_slices
 from staylens.llm.frames import whole_text, with_running_totals
-from staylens.llm.tokenizing import TextEncoder
-from staylens.llm.words import TEXT_SLICE_BYTES, built_per_worker
+from staylens.llm.tokenizing import TEXT_SLICE_BYTES, TextEncoder
+from staylens.llm.words import built_per_worker
 from staylens.runtime import stored
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from staylens.llm.arrays import elements_of, lists_of, text_slices
 from staylens.llm.frames import whole_text
-from staylens.llm.tokenizing import TextEncoder
-from staylens.llm.words import TEXT_SLICE_BYTES, built_per_worker
+from staylens.llm.tokenizing import TEXT_SLICE_BYTES, TextEncoder
+from staylens.llm.words import built_per_worker
 
 TOKEN_SCHEMA = "doc_id long, shard int, start_in_shard long, n_tokens long, ids array<int>"
 SHARD_SCHEMA = "shard int, first_doc_id long, last_doc_id long, n_documents long, shard_tokens long, shard_start long"

@@ -2,20 +2,25 @@
 
 import os
 import string
+from collections.abc import Callable
 from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from staylens.llm.arrays import byte_class, lists_of, offsets_of
 from staylens.llm.words import Memo, Words
 
+TEXT_SLICE_BYTES = 4 << 20
+MAX_MEMO_BYTES = 64 << 20
 WORDS_PER_CALL = 128
 
 _ENDS_WORD = byte_class(b" \t\r\n.,;:!?")
 _IS_LETTER = byte_class(string.ascii_letters.encode())
+_PLAIN_WORD = r"^[ \n][A-Za-zÀ-ÖØ-öø-ÿΑ-Ρα-ωА-я]+$"
 # The last two bytes of each white-space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(char.encode()[-2:]) for char in map(chr, range(128, 0x3001)) if char.isspace()]
 # Has every kind of place at which `_word_ends` cuts, and the neighbours that tokenizers tend to join across them.
@@ -34,14 +39,39 @@ def _nowhere(data: np.ndarray) -> np.ndarray:
     return np.empty(0, np.int64)
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.BinaryArray) -> pa.ListArray:
-    texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-    calls = [texts[start : start + WORDS_PER_CALL] for start in range(0, len(texts), WORDS_PER_CALL)]
+def _calls(words: pa.BinaryArray) -> list[np.ndarray]:
+    listed = words.to_numpy(zero_copy_only=False)
+    return [listed[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL)]
+
+
+def _encode_apart(tokenizer: Tokenizer, words: pa.BinaryArray) -> pa.ListArray:
+    calls = [[word.decode(errors="replace") for word in call] for call in _calls(words)]
     encodings = tokenizer.encode_batch(calls, is_pretokenized=True, add_special_tokens=False)
     ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
     word = np.fromiter(chain.from_iterable(encoding.word_ids for encoding in encodings), np.int64)
     word += np.repeat(np.arange(len(calls)) * WORDS_PER_CALL, [len(encoding) for encoding in encodings])
-    return lists_of(ids, offsets_of(np.bincount(word, minlength=len(texts))))
+    return lists_of(ids, offsets_of(np.bincount(word, minlength=len(words))))
+
+
+def _encode_together(tokenizer: Tokenizer, ends_word: np.ndarray, words: pa.BinaryArray) -> pa.ListArray:
+    """Where tokens mark the ends of words, plain words are encoded as running text, which takes half as long."""
+    is_plain = pc.match_substring_regex(words.view(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    texts = [b"".join(call).decode() for call in _calls(words.filter(is_plain))]
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+    plain = lists_of(ids, np.append(0, np.flatnonzero(ends_word[ids]) + 1))
+    if len(plain) != is_plain.sum():
+        return _encode_apart(tokenizer, words)
+    both = pa.concat_arrays([plain, _encode_apart(tokenizer, words.filter(~is_plain))])
+    return both.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.BinaryArray], pa.ListArray]:
+    if not (suffix := getattr(tokenizer.model, "end_of_word_suffix", None)):
+        return partial(_encode_apart, tokenizer)
+    ids = tokenizer.get_vocab()
+    ends_word = np.bincount(list(ids.values()), [token.endswith(suffix) for token in ids]) > 0
+    return partial(_encode_together, tokenizer, ends_word)
 
 
 class TextEncoder:
@@ -56,7 +86,7 @@ class TextEncoder:
         tokenizer = Tokenizer.from_buffer(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._ids_of = Memo(partial(_encode_words, tokenizer))
+        self._ids_of = Memo(_word_encoder(tokenizer), MAX_MEMO_BYTES)
         self._find_cuts = _word_ends
         added = tokenizer.get_added_tokens_decoder().values()
         probe = _PROBE + "".join(f"a {token.content} b{token.content}. " for token in added)

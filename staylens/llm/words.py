@@ -18,8 +18,6 @@ from staylens.llm.arrays import binaries_of, bytes_of, in_slices, lists_of
 
 VOCABULARY_FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_VOCABULARY_BYTES = 64 << 20
-MAX_MEMO_BYTES = 32 << 20
-TEXT_SLICE_BYTES = 2 << 20
 WORD_SLICE_BYTES = 16 << 10
 LONG_WORD_BYTES = 4 << 10
 
@@ -84,7 +82,7 @@ class Memo:
     The function should not refer to the memo's owner, so that both are freed as soon as a worker drops them.
     """
 
-    def __init__(self, compute: Callable[[pa.BinaryArray], pa.Array], max_bytes: int = MAX_MEMO_BYTES) -> None:
+    def __init__(self, compute: Callable[[pa.BinaryArray], pa.Array], max_bytes: int) -> None:
         self._compute = compute
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.binary())
