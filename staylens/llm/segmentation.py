@@ -8,6 +8,7 @@ its result is exact for the whole text.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice, pairwise
 
 import numpy as np
@@ -16,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from staylens.llm.arrays import bytes_of, elements_of, in_slices, offsets_of, segment_sums, slices
+from staylens.llm.arrays import bytes_of, elements_of, offsets_of, segment_sums, slices, text_slices
 from staylens.llm.frames import whole_text
 from staylens.llm.lattice import Lattice
 from staylens.llm.pieces import SPACE_MARK, Pieces
@@ -108,7 +110,7 @@ def _as_edits(
 
 
 def encode_pieces(documents: DataFrame, model: str, n_best: int = 4) -> DataFrame:
-    """Add the `n_best` highest-scoring segmentations of each whole text under a SentencePiece model file.
+    """Replace each whole `text` by its `n_best` highest-scoring segmentations under a SentencePiece model file.
 
     Rows are encoded on their own, without a shuffle, and equal texts get equal results, also where scores
     tie. A null or empty text has no ids, a score of 0 and no alternatives. The best ids are those of the
@@ -116,7 +118,7 @@ def encode_pieces(documents: DataFrame, model: str, n_best: int = 4) -> DataFram
     every 128th of their boundaries also holds in the alternatives.
 
     Returns:
-        The input columns and
+        For every input row, its other columns and
         `ids` and `score`, the best segmentation and its log-probability;
         `alternatives`, the next `n_best - 1` if there are as many, best first. Each has a `score` and
         `edits`, which replace `length` of the best ids from `position` (counted from 0) by other `ids`;
@@ -126,12 +128,18 @@ def encode_pieces(documents: DataFrame, model: str, n_best: int = 4) -> DataFram
         raise ValueError("n_best must be at least 1")
     segmenter = built_per_worker(documents.sparkSession, model, Segmenter)
 
-    @F.arrow_udf(from_arrow_type(_ENCODING))
-    def encode(texts: pa.Array) -> pa.Array:
-        return in_slices(lambda part: segmenter().encode(part, n_best), texts, TEXT_SLICE_BYTES)
-
-    encoding = encode(F.make_valid_utf8(whole_text()))
-    return documents.withColumns({field.name: encoding[field.name] for field in _ENCODING})
+    # Ids take more room than their text, so they leave slice by slice rather than a whole batch at a time.
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"], TEXT_SLICE_BYTES):
+                encoding = segmenter().encode(batch["text"][part], n_best)
+                yield pa.record_batch({"row": batch["row"][part], "encoding": encoding})
+
+    row = F.struct("*").withField("text", F.lit("")).alias("row")
+    packed = documents.select(row, F.make_valid_utf8(whole_text()).alias("text"))
+    encoded = packed.mapInArrow(encode, StructType([packed.schema["row"]]).add("encoding", from_arrow_type(_ENCODING)))
+    row = reduce(lambda row, name: row.withField(name, F.col("encoding")[name]), _ENCODING.names, F.col("row"))
+    return encoded.select(row.dropFields("text").alias("row")).select("row.*")
 
 
 def explode_segmentations(encoded: DataFrame) -> DataFrame:

@@ -112,9 +112,9 @@ def test_a_huge_word_gets_the_library_ids(segmenter, library):
 def test_odd_rows_come_back_from_every_segmentation(spark, model):
     texts = [*ODD_TEXTS, long_text(), "a▁" * 10**4, "twice the same", "twice the same"]
     documents = with_clashing_columns(documents_of(spark, [(None, text) for text in texts]))
-    encoded = encode_pieces(documents, model, n_best=3)
+    encoded = encode_pieces(documents.withColumn("original", documents["text"]), model, n_best=3)
     assert_passed_on(encoded, "ids", "score")
-    decoded = decode_pieces(explode_segmentations(encoded.withColumnRenamed("text", "original")), model).collect()
+    decoded = decode_pieces(explode_segmentations(encoded), model).collect()
     assert all(row.text == (row.original or "") and row.lossless for row in decoded)
     assert sorted(row.rank for row in decoded if row.original == "twice the same") == [1, 1, 2, 2, 3, 3]
     assert len({tuple(row.ids) for row in decoded if row.original == "twice the same"}) == 3
