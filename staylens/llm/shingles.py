@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from staylens.llm.arrays import binaries_of, bytes_of, lists_of, offsets_of, owners, run_offsets, scrambled, text_slices
 
-BLOCK_BYTES = 6 << 20
-SLICE_BYTES = 4 << 20
+BLOCK_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 MAX_REMEMBERED_TEXTS = 200_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
