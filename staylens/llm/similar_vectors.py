@@ -1,102 +1,100 @@
 """Near-duplicate embeddings by sorted projection passes (Charikar, 2002).
 
-In each pass, a vector's signs against random hyperplanes are concatenated into a key, and all vectors are
-sorted by it. Close vectors share long prefixes, so each is compared with a window of its neighbours. Where
+In each pass, some of a vector's signs against random hyperplanes are concatenated into a key, and all vectors
+are sorted by it. Close vectors share long prefixes, so each is compared with a window of its neighbours. Where
 more vectors share a prefix than a window holds, the window stretches to the end of that run. Two vectors
 are therefore compared whenever their prefixes agree, however crowded their surroundings are, and the number
 of passes follows from the wanted recall.
 
-Comparisons are matrix products over tiles of bounded size, so a dense cluster spreads over many tasks. No
-pair leaves a task: it is counted in the first pass that compares it, and a tile reports only each vector's
-count and the vector that leads its part of the tile's graph.
+The passes move only 32 bytes of signs per vector, whatever its length. The vector itself goes just to where
+those signs show a candidate that no other pass answers for, and the cosine is then verified exactly.
+
+Comparisons are matrix products over tiles of bounded size, so a dense cluster spreads over many tasks. A pair
+is counted in the first pass in which its prefixes agree, and a tile reports only each vector's count and the
+vector that leads its part of the tile's graph. The only pairs that leave a task are strays: the rare window
+neighbours whose prefixes agree in no pass, which several passes may find.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.arrays import lists_of
-from staylens.llm.frames import digest, with_running_totals
+from staylens.llm.frames import digest
 from staylens.llm.groups import components_of, with_groups
+from staylens.llm.projections import KEY_BITS, Passes, Search, signs_of, sketches_of, unit_vectors
 from staylens.operators.skew import HotKeys
 from staylens.runtime import stored
 
-KEY_BITS = 62
-
-
-@dataclass(frozen=True)
-class Search:
-    """How to look for close vectors.
-
-    Attributes:
-        threshold: The least cosine of a link.
-        recall: The chance of finding a pair at exactly the threshold. Closer pairs are found more surely.
-        window: How many of the following vectors each is compared with, at least.
-        tile: How many consecutive vectors a task compares with as many others at a time.
-    """
-
-    threshold: float = 0.95
-    recall: float = 0.999
-    window: int = 256
-    tile: int = 1024
-    seed: int = 0
+# A tile compares the block of ranks `low` with the block `high` of one pass.
+TILE = ("pass", "low", "high")
 
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.recall < 1) or min(self.window, self.tile) < 1:
-            raise ValueError("threshold and recall must be between 0 and 1, and window and tile positive")
 
-    def prefix_bits(self, vectors: int) -> int:
-        """The length of a prefix that about one window of evenly spread vectors shares."""
-        return math.ceil(math.log2(max(vectors / self.window, 2)))
+def _ranks(points: DataFrame, passes: Passes) -> DataFrame:
+    """(pass, prefix, point, rank): where each point stands in each pass's sorted order, counted from 0."""
 
-    def passes(self, vectors: int) -> int:
-        same_prefix = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(vectors)
-        return math.ceil(math.log(1 - self.recall) / math.log(1 - same_prefix))
+    @F.arrow_udf("array<long>")
+    def keys_of(sketches: pa.Array) -> pa.Array:
+        keys = np.column_stack(list(passes.keys(signs_of(sketches))))
+        return lists_of(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
+
+    keys = points.select("point", F.posexplode(keys_of("sketch")).alias("pass", "key"))
+    ordered = keys.orderBy("pass", "key", "point").select(
+        "pass",
+        F.shiftright("key", KEY_BITS - passes.prefix_bits).alias("prefix"),
+        "point",
+        F.spark_partition_id().alias("sorted_range"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    ordered = stored(ordered, "orders")
+    ranges = ordered.groupBy("pass", "sorted_range").agg(F.count("*").alias("size"), F.min("place").alias("start"))
+    earlier = Window.partitionBy("pass").orderBy("sorted_range").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.zeroifnull(F.sum("size").over(earlier)) - F.col("start")
+    # This has fewer rows than there are passes and shuffle partitions together.
+    shifts = F.broadcast(ranges.select("pass", "sorted_range", shift.alias("shift")))
+    return ordered.join(shifts, ["pass", "sorted_range"]).selectExpr("pass", "prefix", "point", "place + shift AS rank")
+
+
+def _tiles(points: DataFrame, passes: Passes) -> DataFrame:
+    """(pass, low, high, point, rank): each point in every tile that its window or its run of one prefix reaches."""
+    window, tile, run = passes.search.window, passes.search.tile, ["pass", "prefix"]
+    ranked = _ranks(points, passes)
+    runs = ranked.groupBy(*run).agg(F.min("rank").alias("run_start"), F.count("*").alias("run_size"))
+    long_runs = stored(runs.where(F.col("run_size") > window), "runs")
+    first = f"least(run_start, greatest(rank - {window}, 0)) DIV {tile}"
+    last = f"greatest(run_start + run_size - 1, least(rank + {window}, {passes.vectors - 1})) DIV {tile}"
+    return (
+        HotKeys.counted_in(long_runs, run, "run_size")
+        .join(ranked, long_runs, "left")
+        .selectExpr("*", f"rank DIV {tile} AS own", f"explode(sequence({first}, {last})) AS other")
+        .selectExpr("pass", "least(own, other) AS low", "greatest(own, other) AS high", "point", "rank")
+    )
 
 
-def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length that occurs, the rows that have it and their directions in double precision."""
-    lengths = pc.list_value_length(embeddings).to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        vectors = pc.list_flatten(embeddings.take(rows)).to_numpy().astype(np.float64).reshape(len(rows), length)
-        vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-        yield rows, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _candidates(tile: pa.Table, passes: Passes) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a tile's rows with alike sketches: those that its pass answers for, and the strays."""
+    number, low, high = (tile[name][0].as_py() for name in TILE)
+    ranks, signs = tile["rank"].to_numpy(), signs_of(tile["sketch"])
+    left, right = (np.flatnonzero(ranks // passes.search.tile == block).astype(np.int32) for block in (low, high))
+    hits = np.nonzero(passes.alike(signs[left], signs[right]) & (ranks[left, None] < ranks[right]))
+    pairs = np.array([left[hits[0]], right[hits[1]]])
+    own = pairs[:, :0]
+    for other, prefixes in enumerate(passes.keys(signs, passes.prefix_bits)):
+        if not pairs.size:
+            break
+        agree = prefixes[pairs[0]] == prefixes[pairs[1]]
+        if other == number:
+            own = pairs[:, agree]
+        pairs = pairs[:, ~agree]
+    return own, pairs[:, ranks[pairs[1]] - ranks[pairs[0]] <= passes.search.window]
 
 
-def _sort_keys(passes: int, seed: int) -> Column:
-    @F.arrow_udf("array<long>")
-    def keys_of(embeddings: pa.Array) -> pa.Array:
-        keys = np.zeros((len(embeddings), passes), np.int64)
-        for rows, vectors in _unit_vectors(embeddings):
-            for number in range(passes):
-                planes = np.random.default_rng([seed, number]).standard_normal((vectors.shape[1], KEY_BITS))
-                keys[rows, number] = (vectors @ planes > 0) @ (1 << np.arange(KEY_BITS))
-        return lists_of(keys.ravel(), np.arange(len(embeddings) + 1) * passes)
-
-    return keys_of("embedding")
-
-
-def _places(points: DataFrame, search: Search) -> DataFrame:
-    """Per digest and pass: its `rank` in the sorted order, and the `first` and `last` rank that it is compared with."""
-    count = points.count()
-    keys = points.select("digest", F.posexplode(_sort_keys(search.passes(count), search.seed)).alias("pass", "key"))
-    ranked = with_running_totals(stored(keys, "keys"), ["pass"], ["key", "digest"], {"rank": F.lit(1)})
-    prefix = F.shiftright("key", KEY_BITS - search.prefix_bits(count))
-    ranked = ranked.select("digest", "pass", prefix.alias("prefix"), F.expr("running_rank - 1 AS rank"))
-    ranked = stored(ranked, "ranks")
-    runs = ranked.groupBy("pass", "prefix").agg(F.min("rank").alias("run_first"), F.max("rank").alias("run_last"))
-    first = F.least("run_first", F.greatest(F.col("rank") - search.window, F.lit(0)))
-    last = F.greatest("run_last", F.least(F.col("rank") + search.window, F.lit(count - 1)))
-    place = F.struct("pass", "rank", first.alias("first"), last.alias("last"))
-    placed = HotKeys.of(ranked, ["pass", "prefix"]).join(ranked, runs)
-    return placed.groupBy("digest").agg(F.sort_array(F.collect_list(place)).alias("places"))
+def _screen_tile(tile: pa.Table, passes: Passes) -> pa.Table:
+    """The rows of a tile that are in a candidate pair."""
+    return tile.filter(np.bincount(np.hstack(_candidates(tile, passes)).ravel(), minlength=len(tile)) > 0)
 
 
 def _leaders(size: int, ends: np.ndarray) -> np.ndarray:
@@ -111,46 +109,39 @@ def _leaders(size: int, ends: np.ndarray) -> np.ndarray:
     return leaders
 
 
-def _compare_tile(tile: pa.Table, search: Search) -> pa.Table:
-    """(digest, n_links, leader) for the pairs between two blocks of a pass that no earlier pass has compared."""
-    number, low, high = (tile[name][0].as_py() for name in ("pass", "low", "high"))
-    ranks, lasts = (pc.list_flatten(tile[name]).to_numpy().reshape(len(tile), -1).T for name in ("ranks", "lasts"))
-    blocks, close = ranks[number] // search.tile, []
-    for rows, vectors in _unit_vectors(tile["embedding"]):
-        left, right = blocks[rows] == low, blocks[rows] == high
-        hits = np.nonzero(vectors[left] @ vectors[right].T >= search.threshold)
-        close.append(np.array([rows[left][hits[0]], rows[right][hits[1]]], np.int32))
-    pairs = np.hstack(close)
-    pairs = pairs[:, ranks[number, pairs[0]] < ranks[number, pairs[1]]]
-    for earlier in range(number + 1):
-        is_compared = ranks[earlier][pairs].max(axis=0) <= lasts[earlier][pairs].min(axis=0)
-        pairs = pairs[:, is_compared == (earlier == number)]
-    n_links = np.bincount(pairs.ravel(), tile["copies"].to_numpy()[pairs[::-1].ravel()], len(tile)).astype(np.int64)
-    linked, digests = np.flatnonzero(n_links), tile["digest"]
-    leaders = digests.take(_leaders(len(tile), pairs)[linked])
-    return pa.table({"digest": digests.take(linked), "n_links": n_links[linked], "leader": leaders})
-
-
-def _linked(points: DataFrame, search: Search) -> DataFrame:
-    def block(rank: str) -> Column:
-        return F.expr(f"place.{rank} DIV {search.tile}")
-
-    so_far = F.slice("places", 1, F.col("place.pass") + 1)
-    tiles = (
-        points.join(_places(points, search), "digest")
-        .withColumn("place", F.explode("places"))
-        .withColumn("other", F.explode(F.sequence(block("first"), block("last"))))
-        .select(
-            "place.pass",
-            F.least(block("rank"), "other").alias("low"),
-            F.greatest(block("rank"), "other").alias("high"),
-            *points.columns,
-            so_far["rank"].alias("ranks"),
-            so_far["last"].alias("lasts"),
-        )
+def _verify_tile(tile: pa.Table, passes: Passes) -> pa.Table:
+    """(digest, n_links, leader, is_stray) of the candidates that are close. A stray gives a row for either end."""
+    blocks = tile["rank"].to_numpy() // passes.search.tile
+    is_close = np.zeros((len(tile), len(tile)), bool)
+    for rows, vectors in unit_vectors(tile["embedding"]):
+        left, right = (blocks[rows] == tile[side][0].as_py() for side in ("low", "high"))
+        is_close[np.ix_(rows[left], rows[right])] = vectors[left] @ vectors[right].T >= passes.search.threshold
+    own, strays = (pairs[:, is_close[*pairs]] for pairs in _candidates(tile, passes))
+    copies, digests, partners = tile["copies"].to_numpy(), tile["digest"], strays[::-1].ravel()
+    n_links = np.bincount(own.ravel(), copies[own[::-1].ravel()], len(tile)).astype(np.int64)
+    linked = np.flatnonzero(n_links)
+    return pa.table(
+        {
+            "digest": digests.take(np.append(linked, strays)),
+            "n_links": np.append(n_links[linked], copies[partners]),
+            "leader": digests.take(np.append(_leaders(len(tile), own)[linked], partners)),
+            "is_stray": np.repeat([False, True], [len(linked), len(partners)]),
+        }
     )
-    schema = "digest binary, n_links long, leader binary"
-    return tiles.groupBy("pass", "low", "high").applyInArrow(lambda tile: _compare_tile(tile, search), schema)
+
+
+def _linked(points: DataFrame, vectors: DataFrame, search: Search) -> DataFrame:
+    """(digest, n_links, leader): shares of each distinct vector's links to others, and edges that connect them."""
+    passes = Passes.of(search, points.count())
+    sketched = _tiles(points, passes).join(points.select("point", "sketch"), "point")
+    screened = sketched.groupBy(*TILE).applyInArrow(lambda tile: _screen_tile(tile, passes), sketched.schema)
+    candidates = stored(screened.drop("sketch"), "candidates").join(points, "point").join(vectors, "point")
+    verified = candidates.groupBy(*TILE).applyInArrow(
+        lambda tile: _verify_tile(tile.sort_by("digest"), passes),
+        "digest binary, n_links long, leader binary, is_stray boolean",
+    )
+    verified = stored(verified, "linked")
+    return verified.where("NOT is_stray").union(verified.where("is_stray").distinct()).drop("is_stray")
 
 
 def link_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
@@ -165,17 +156,25 @@ def link_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
         Per row: vec_id, n_links (other rows linked directly), component_id (the least vec_id that links
         reach, its own included) and kept (it is that one).
     """
+
+    @F.arrow_udf("binary")
+    def sketch(vectors: pa.Array) -> pa.Array:
+        return sketches_of(vectors, search.seed)
+
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.coalesce(is_finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
     content = F.when(usable, digest(F.col("embedding").cast("string"))).alias("digest")
-    rows = stored(embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), content, "embedding"), "vectors")
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), content, "embedding")
+    rows = stored(rows.withColumn("point", F.monotonically_increasing_id()), "vectors")
     members = rows.where("digest IS NOT NULL")
-    points = members.groupBy("digest").agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+    # Exact copies are one point, which is known by the number of its first row.
+    points = members.select("digest", "point", sketch("embedding").alias("sketch")).groupBy("digest")
+    points = points.agg(F.count("*").alias("copies"), F.min("point").alias("point"), F.min("sketch").alias("sketch"))
     points = stored(points, "points")
-    linked = stored(_linked(points, search), "linked")
+    linked = _linked(points, members.select("point", "embedding"), search)
     counts = points.selectExpr("digest", "copies - 1 AS n_links").union(linked.drop("leader"))
     counts = counts.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
-    members = members.drop("embedding")
+    members = members.select("vec_id", "digest")
     grouped = with_groups(members, "vec_id", components_of(linked.selectExpr("digest AS origin", "leader AS target")))
     joined = HotKeys.of(members, ["digest"]).join(grouped, counts).selectExpr("vec_id", "n_links", "group_id")
     alone = rows.where("digest IS NULL").selectExpr("vec_id", "0L", "vec_id")

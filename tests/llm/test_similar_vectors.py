@@ -5,9 +5,12 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from staylens.llm import queries
-from staylens.llm.similar_vectors import Search, link_similar_vectors
+from staylens.llm import queries, similar_vectors
+from staylens.llm.projections import Passes, Search, signs_of, sketches_of
+from staylens.llm.similar_vectors import link_similar_vectors
+from staylens.runtime import stored
 from tests.comparing import assert_rows
 from tests.llm.corpus import components, with_clashing_columns
 
@@ -55,6 +58,40 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised_and_none_below(sp
     assert len(linked) >= 0.95 * 4000
 
 
+@pytest.mark.parametrize("vectors", [10**3, 10**6, 10**10])
+def test_the_passes_keep_their_recall_for_a_table_of_any_size(vectors):
+    random, passes = np.random.default_rng(3), Passes.of(Search(recall=0.9), vectors)
+    firsts = random.standard_normal((5000, 256))
+    left, right = (signs_of(sketches_of(pa.array(list(side)), 0)) for side in (firsts, turned(random, firsts, 0.95)))
+    meet = np.equal(*(list(passes.keys(signs, passes.prefix_bits)) for signs in (left, right))).any(axis=0)
+    assert 0.885 <= (meet & passes.alike(left, right).diagonal()).mean() < 0.98
+
+
+def test_window_neighbours_that_share_no_prefix_are_linked_once(spark):
+    random, search = np.random.default_rng(4), Search(recall=0.9, window=199, tile=64)
+    firsts = random.standard_normal((200, 64))
+    vectors = np.vstack([firsts, turned(random, firsts, 0.951)])
+    passes, signs = Passes.of(search, len(vectors)), signs_of(sketches_of(pa.array(list(vectors)), search.seed))
+    ranks = np.argsort(np.argsort(list(passes.keys(signs)), kind="stable"))
+    prefixes = np.array(list(passes.keys(signs, passes.prefix_bits)))
+    meet = (prefixes[:, :200] == prefixes[:, 200:]).any(axis=0)
+    windows = (abs(ranks[:, :200] - ranks[:, 200:]) <= search.window).sum(axis=0)
+    assert (~meet & (windows > 1)).any()
+    is_found = (meet | (windows > 0)) & passes.alike(signs[:200], signs[200:]).diagonal()
+    found = link_similar_vectors(embeddings_of(spark, enumerate(vectors)), search)
+    assert_rows(found.select("vec_id", "n_links"), [(key, int(is_found[key % 200])) for key in range(400)])
+
+
+def test_only_vectors_with_a_candidate_are_sent_to_be_verified(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(similar_vectors, "stored", lambda rows, name: tables.setdefault(name, stored(rows, name)))
+    random = np.random.default_rng(5)
+    apart = random.standard_normal((1000, 128))
+    vectors = np.vstack([apart, turned(random, apart[:10], 0.999)])
+    found = link_similar_vectors(embeddings_of(spark, enumerate(vectors)))
+    assert found.where("n_links = 1").count() == tables["candidates"].count() == 20
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     rows = [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (None, [3e300, 4e300]), (2, [3e-300, 4e-300]), (3, [-3.0, -4.0])]
