@@ -1,5 +1,6 @@
 """The pieces of a SentencePiece model: where they occur in a text, and what each adds to a segmentation's score."""
 
+import re
 import string
 from itertools import pairwise
 
@@ -11,6 +12,8 @@ from sentencepiece import SentencePieceProcessor
 from staylens.llm.arrays import byte_class, owners
 
 SPACE_MARK = "\u2581"
+# No piece can hold this character.
+UNKNOWN_MARK = "\0"
 NO_PIECE = -1
 UNKNOWN_PENALTY = 10.0
 # Far more than a change of pieces can gain in log-probability.
@@ -27,6 +30,14 @@ _KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
 _NOT_IN_WORDS = byte_class((string.whitespace + string.punctuation + string.digits).encode() + bytes(range(0xE0, 0xF8)))
 
 
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """The library does not name a model's type, but offers an N-best search only for unigram models."""
+    try:
+        return bool(model.nbest_encode_as_ids("a", 2))
+    except RuntimeError:
+        return False
+
+
 class Pieces:
     """A model's pieces as UTF-8 bytes, with a log-probability each and a trie to find them by.
 
@@ -47,6 +58,8 @@ class Pieces:
         self._index(surfaces)
         self.unknown = model.unk_id()
         self.of_byte = np.array([byte_pieces[byte] for byte in range(256)]) if byte_pieces else None
+        known = "".join(sorted(set(b"".join(surfaces.values()).decode())))
+        self._unknown_runs = None if byte_pieces else re.compile(f"[^{re.escape(known)}]+")
         surfaces |= {piece: bytes([byte]) for byte, piece in byte_pieces.items()}
         surfaces[self.unknown] = model.decode([self.unknown]).encode()
         self._texts = [surfaces.get(piece, b"") for piece in ids]
@@ -54,7 +67,7 @@ class Pieces:
         scores = np.array([model.get_score(piece) for piece in ordinary])
         # The last entry of this and of `scores` is that of `NO_PIECE`.
         self._is_merged = np.zeros(len(ids) + 1, bool)
-        if (scores == scores.round()).all():
+        if not _is_unigram(model):
             self._is_merged[ordinary] = True
             inverse_ranks = 1 / np.arange(1, len(ordinary) + 1)
             scores = np.log(inverse_ranks / inverse_ranks.sum())
@@ -98,6 +111,10 @@ class Pieces:
         self._steps = pd.Index(list(steps))
         self._piece_at = np.array([piece_at.get(state, NO_PIECE) for state in range(len(steps))])
 
+    def fold_unknown(self, text: str) -> str:
+        """Without byte pieces, a whole run of characters that no piece holds becomes one unknown piece."""
+        return self._unknown_runs.sub(UNKNOWN_MARK, text) if self._unknown_runs else text
+
     def find_cuts(self, data: np.ndarray) -> np.ndarray:
         """The spaces, marks, digits and wide characters that no piece joins to the byte before."""
         at = np.flatnonzero(_NOT_IN_WORDS[data[1:]]) + 1
@@ -106,7 +123,8 @@ class Pieces:
     def cut_long_word(self, word: np.ndarray) -> np.ndarray:
         """Bound the lattice of a run such as a million spaces, by cutting it where the model's encoder does too."""
         ids = self._model.encode(word.tobytes().decode())
-        at = np.cumsum([len(self._texts[piece]) for piece in ids], dtype=np.int64)[::PIECES_PER_PART]
+        lengths = [len(UNKNOWN_MARK if piece == self.unknown else self._texts[piece]) for piece in ids]
+        at = np.cumsum(lengths, dtype=np.int64)[::PIECES_PER_PART]
         at = at[at < len(word)]
         return at[word[at] & 0xC0 != 0x80]
 

@@ -55,8 +55,8 @@ class Segmenter:
         normalized = self._model.normalize(text).replace(SPACE_MARK, " ")
         # The model's own sign for a space stays what it is, and is spelt in bytes, if nothing else was changed.
         if SPACE_MARK in text and normalized == self._prefix + text.replace(SPACE_MARK, " "):
-            return self._prefix + text
-        return normalized
+            normalized = self._prefix + text
+        return self.pieces.fold_unknown(normalized)
 
     def encode(self, texts: pa.Array, n_best: int) -> pa.StructArray:
         """The columns that `encode_pieces` adds, for texts that are not null."""
