@@ -4,9 +4,10 @@ Passes are written to shared storage, so a lost executor costs only the passes s
 """
 
 from collections.abc import Sequence
-from itertools import count
+from itertools import count, product
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staylens.functions.events import of_dataset
@@ -15,15 +16,39 @@ from staylens.runtime import stored
 
 # PageRank plans this many passes as one query, and only then stores the ranks and tests them.
 PASSES_PER_WRITE = 8
+BLENDED_WRITES = 4
+RIDGE = 1e-12
 
 ORIGIN = ("dataset", "origin")
 
 
+def _extrapolation(products: np.ndarray) -> list[float]:
+    """Weights with a sum of 1 under which vectors with these inner products cancel best (Anderson, 1965)."""
+    # The ridge keeps the system solvable when the vectors are parallel.
+    ridge = np.diag(products.diagonal() * RIDGE + np.finfo(float).tiny)
+    weights = np.linalg.solve(products + ridge, np.ones(len(products)))
+    return (weights / weights.sum()).tolist()
+
+
+def _progress(history: DataFrame, depth: int) -> list[Row]:
+    """Per dataset: its `nodes`, the `mass` and the `change` of its newest ranks, and the `products` of all changes."""
+    products = (F.sum(F.col("changes")[i] * F.col("changes")[j]) for i, j in product(range(depth), repeat=2))
+    totals = history.groupBy("dataset").agg(
+        F.expr("count(*) AS nodes"),
+        F.expr("sum(ranks[0]) AS mass"),
+        F.expr("sum(abs(changes[0])) AS change"),
+        F.array(*products).alias("products"),
+    )
+    return totals.collect()
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
-    """The PageRank (Page et al., 1999) of every node, as (dataset, node, rank), by power iteration.
+    """The PageRank (Page et al., 1999) of every node, as (dataset, node, rank), by accelerated power iteration.
 
     A node's rank is what flows in along edges plus an equal share of all that jumps. That share is held
-    fixed between two writes, so the passes need no sum over a whole graph, and ranks are rescaled after each.
+    fixed and ranks are rescaled at the end, so the passes need no sum over a whole graph. After each write,
+    they go on from the blend of the last few results whose changes cancel best. This removes the slowly
+    fading errors of closed loops, which would otherwise take most of the passes.
 
     Args:
         edges: Distinct (dataset, origin, target) with a positive `weight`.
@@ -36,30 +61,37 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     edges = stored(edges, "edges")
     hubs = HotKeys.of(edges, ORIGIN)
     chance = (damping * F.col("weight") / F.col("total_weight")).alias("chance")
-    ends = edges.selectExpr("dataset", f"stack(2, origin, {damping}D, target, 0D) AS (origin, follows)")
-    nodes = stored(ends.groupBy(*ORIGIN).agg(F.max("follows").alias("follows")), "nodes")
+    nodes = edges.selectExpr("dataset", "stack(2, origin, target) AS origin").distinct()
     # A loop that is never taken keeps the nodes without incoming edges in every pass.
     loops = nodes.selectExpr(*ORIGIN, "origin AS target", "0D AS chance")
     edges = stored(hubs.with_totals(edges, "weight").select(*ORIGIN, "target", chance).union(loops), "chances")
-    step = nodes.selectExpr("*", "1D AS rank", "0D AS previous")
-    for passes in count(0, PASSES_PER_WRITE):
-        totals = step.groupBy("dataset").agg(
-            F.sum("rank").alias("mass"),
-            F.expr("(1 - sum(rank * follows) / sum(rank)) / count(*) AS jump"),
-            F.expr("sum(abs(rank - previous)) AS change"),
-        )
-        graphs = totals.collect()
-        mass, jump = (of_dataset({graph.dataset: graph[name] for graph in graphs}) for name in ("mass", "jump"))
-        start = step.select(*ORIGIN, "follows", (F.col("rank") / mass).alias("previous"))
-        ranks = start.selectExpr(*ORIGIN, "previous AS rank")
-        # The error shrinks with each pass, even where rounding in huge sums hides that.
-        if all(graph.change < tolerance for graph in graphs) or damping**passes < tolerance**2:
-            return ranks.withColumnRenamed("origin", "node")
+    start = nodes.selectExpr("*", "1D AS start", "array() AS ranks", "array() AS changes")
+    for writes in count():
+        ranks = start.selectExpr(*ORIGIN, "start AS rank")
         for _ in range(PASSES_PER_WRITE):
             # Ranks stay where the last pass summed them and the edges' shuffle is reused, so a pass is one stage.
             inflows = hubs.join(edges, ranks.hint("shuffle_hash")).groupBy("dataset", F.col("target").alias("origin"))
-            ranks = inflows.agg((F.sum(F.col("chance") * F.col("rank")) + jump).alias("rank"))
-        step = stored(start.join(ranks, list(ORIGIN)), "ranks")
+            ranks = inflows.agg((F.sum(F.col("chance") * F.col("rank")) + (1 - damping)).alias("rank"))
+        history = start.join(ranks, list(ORIGIN)).selectExpr(
+            *ORIGIN,
+            f"slice(array(rank) || ranks, 1, {BLENDED_WRITES}) AS ranks",
+            f"slice(array(rank - start) || changes, 1, {BLENDED_WRITES}) AS changes",
+        )
+        history, depth = stored(history, "ranks"), min(writes + 1, BLENDED_WRITES)
+        graphs = _progress(history, depth)
+        unsettled = [graph for graph in graphs if graph.change >= tolerance * graph.mass]
+        # Plain passes shrink the error at least this much, even where rounding in huge sums hides that.
+        assured = damping ** (writes * PASSES_PER_WRITE)
+        if not unsettled or assured < tolerance**2:
+            rank = F.col("ranks")[0] / of_dataset({graph.dataset: graph.mass for graph in graphs})
+            return history.select("dataset", F.col("origin").alias("node"), rank.alias("rank"))
+        # A graph that falls behind that pace goes on from its newest ranks, so blending cannot stall it.
+        blends = {graph.dataset: [1.0] + [0.0] * (depth - 1) for graph in graphs}
+        for graph in unsettled:
+            if graph.change <= 2 * assured * graph.nodes:
+                blends[graph.dataset] = _extrapolation(np.reshape(graph.products, (depth, depth)))
+        weights = of_dataset(blends, "array<double>")
+        start = history.withColumn("start", sum(weights[age] * F.col("ranks")[age] for age in range(depth)))
 
 
 def _with_least_neighbour(links: DataFrame, hubs: HotKeys) -> DataFrame:

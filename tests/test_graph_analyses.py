@@ -7,13 +7,14 @@ from random import Random
 import numpy as np
 import pytest
 
-from staylens.operators import elimination
+from staylens.operators import elimination, graphs
 from staylens.operators.graphs import connected_components, page_rank
 from staylens.operators.identities import stitch_identities
 from staylens.operators.markov import markov_attribution
 from staylens.queries import attribution, browsing
 from staylens.queries.inputs import LAST_YEAR, events_in
 from staylens.queries.shared_sql import SCOPED
+from staylens.runtime import stored
 from tests.building import event, events_of
 from tests.comparing import assert_rows, duckdb_over
 
@@ -82,6 +83,16 @@ def test_page_rank_with_hubs_loops_and_dead_ends(unusual_spark):
     assert_rows(page_rank(graph, damping=0.5), solved_page_ranks(edges, damping=0.5))
 
 
+def test_closed_loops_do_not_hold_page_rank_up(spark, monkeypatch):
+    writes = []
+    monkeypatch.setattr(graphs, "stored", lambda rows, name: writes.append(name) or stored(rows, name))
+    links = [("home", "a", 0.5), ("a", "b", 1.0), ("b", "a", 1.0), ("home", "trap", 0.5), ("trap", "trap", 1.0)]
+    edges = [("site", *link) for link in links]
+    graph = spark.createDataFrame(edges, "dataset string, origin string, target string, weight double")
+    assert_rows(page_rank(graph), solved_page_ranks(edges))
+    assert writes.count("ranks") <= 5
+
+
 def test_components_follow_long_chains_and_stars(unusual_spark):
     nodes = [f"n{number}" for number in range(120)] + ["", "ｚ", "😀"]
     Random(3).shuffle(nodes)
