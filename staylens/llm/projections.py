@@ -34,7 +34,7 @@ class Search:
     """
 
     threshold: float = 0.95
-    recall: float = 0.999
+    recall: float = 0.9999
     window: int = 256
     tile: int = 1024
     seed: int = 0
