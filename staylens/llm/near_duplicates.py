@@ -4,12 +4,16 @@ Signatures come from improved consistent weighted sampling (Ioffe, 2010), under
 sample with a probability equal to their weighted Jaccard similarity. Texts that agree on a whole band of
 samples share a bucket, and are linked if their exact similarity reaches the threshold.
 
+IDF takes what a crowd of near copies shares for boilerplate, and would keep them apart for being many. Texts
+are therefore sampled and compared under their level weights too, in which no shingle is rarer than the text's
+median one. Either weighting can link a pair.
+
 Three shortcuts keep the work near linear, and none changes the groups. Exact copies are one text. A text
 that has too little of its weight in common with the whole corpus cannot reach the threshold with any one
 text, and is not sampled. And two texts that are already in one group are not compared.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
@@ -33,6 +37,10 @@ MAX_PIVOTS_PER_PASS = 1000
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 TOLERANCE = 1e-12
 
+# How the column names of the two weightings start.
+_WEIGHTINGS = ("", "level_")
+_SUMS = tuple(f"{kind}{name}" for kind in _WEIGHTINGS for name in ("total", "shared", "common", "heaviest_rare"))
+_OUTLINE = (*_SUMS, "rare", "rare_until", "common_from")
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -82,8 +90,18 @@ def consistent_samples(elements: np.ndarray, weights: np.ndarray, seeds: np.ndar
     return places, steps
 
 
+def _private(kind: str) -> Column:
+    """The weight of the shingles that no other text holds."""
+    return F.col(f"{kind}total") - F.col(f"{kind}shared")
+
+
+def _in_either_weighting(test: Callable[[str], Column]) -> Column:
+    first, second = map(test, _WEIGHTINGS)
+    return first | second
+
+
 def _buckets(similarity: Similarity) -> Column:
-    """The hashes of a text's bands."""
+    """The distinct hashes of a text's bands. Outside crowds, both weightings give mostly the same ones."""
     shape = similarity.bands, similarity.samples_per_band
     seeds = np.random.default_rng(similarity.seed).integers(2**64, size=shape[0] * shape[1], dtype=np.uint64)
 
@@ -104,7 +122,8 @@ def _buckets(similarity: Similarity) -> Column:
         return pa.array([bands_of(key, rest, *listed) for key, rest, listed in rows], pa.list_(pa.int64()))
 
     # This keeps the optimizer from sampling a second time to skip the texts without a band.
-    return bands.asNondeterministic()("digest", F.col("total") - F.col("shared"), "shingles", "weights")
+    sampled = bands.asNondeterministic()
+    return F.array_union(*(sampled("digest", _private(kind), "shingles", f"{kind}weights") for kind in _WEIGHTINGS))
 
 
 def _weighted_sets(shingles: pa.ListArray, weights: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -123,9 +142,20 @@ def _overlaps(shingles: pa.Array, weights: pa.Array, other_shingles: pa.Array, o
     return pa.array(sums, pa.float64())
 
 
-def _reaches(overlap: Column, threshold: float) -> Column:
+def _reaches(overlap: Column, kind: str, threshold: float) -> Column:
     """Whether this overlap gives a text and its pivot a weighted Jaccard similarity of at least the threshold."""
-    return overlap >= (threshold - TOLERANCE) * (F.col("total") + F.col("pivot_total") - overlap)
+    return overlap >= (threshold - TOLERANCE) * (F.col(f"{kind}total") + F.col(f"pivot_{kind}total") - overlap)
+
+
+def _most_overlap(kind: str, own: str, other: str) -> Column:
+    """A bound on what one text of a pair shares with the other, each named by the prefix of its columns.
+
+    In a large crowd most edits recur somewhere, but they only help a pair if both texts have them.
+    """
+    in_both = F.size(F.array_intersect("rare", "pivot_rare"))
+    bound = F.col(f"{own}{kind}common") + in_both * F.col(f"{own}{kind}heaviest_rare")
+    is_rare_in_other = F.col(f"{own}rare_until") < F.col(f"{other}common_from")
+    return F.when(is_rare_in_other, bound).otherwise(F.col(f"{own}{kind}shared"))
 
 
 def _as_pivots(texts: DataFrame, *kept_names: str) -> DataFrame:
@@ -134,13 +164,23 @@ def _as_pivots(texts: DataFrame, *kept_names: str) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The distinct pairs (digest, pivot_digest) whose exact similarity reaches the threshold."""
-    could_link = _reaches(F.least("shared", "pivot_shared"), threshold)
-    pairs = stored(pairs.where(could_link).select("digest", "pivot_digest", "pivot_private").distinct(), "pairs")
-    sets = sets.drop("shared")
+    overlap = F.arrow_udf(_overlaps, "double")
+
+    def could_link(kind: str) -> Column:
+        rough = F.least(f"{kind}shared", f"pivot_{kind}shared")
+        close = F.least(_most_overlap(kind, "", "pivot_"), _most_overlap(kind, "pivot_", ""))
+        return _reaches(rough, kind, threshold) & _reaches(close, kind, threshold)
+
+    def links(kind: str) -> Column:
+        lists = "shingles", f"{kind}weights", "pivot_shingles", f"pivot_{kind}weights"
+        return _reaches(overlap(*lists), kind, threshold)
+
+    pairs = pairs.where(_in_either_weighting(could_link))
+    pairs = stored(pairs.select("digest", "pivot_digest", "pivot_unusual").distinct(), "pairs")
+    sets = sets.select("digest", "shingles", "total", "weights", "level_total", "level_weights")
     busy_pivots = HotKeys.of(pairs, ["pivot_digest"])
     both = busy_pivots.join(pairs.join(sets, "digest"), _as_pivots(sets), spread_by=["digest"])
-    overlap = F.arrow_udf(_overlaps, "double")("shingles", "weights", "pivot_shingles", "pivot_weights")
-    return stored(both.where(_reaches(overlap, threshold)).select(*pairs.columns), "links")
+    return stored(both.where(_in_either_weighting(links)).select(*pairs.columns), "links")
 
 
 def _unsettled(buckets: DataFrame, groups: DataFrame, crowded: HotKeys, threshold: float) -> DataFrame:
@@ -149,35 +189,41 @@ def _unsettled(buckets: DataFrame, groups: DataFrame, crowded: HotKeys, threshol
     A member is left out if it would miss the threshold even with the least private weight in the bucket.
     """
     members = with_components(buckets, groups)
-    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min("private").alias("private"))
+    sizes = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), *(F.min(_private(kind)).alias(f"{kind}private") for kind in _WEIGHTINGS)
+    )
     spans = sizes.groupBy("bucket").agg(
         F.expr("max(struct(size, component)).component AS largest"),
         F.expr("count(*) AS groups"),
-        F.expr("min(private) AS least_private"),
+        *(F.min(f"{kind}private").alias(f"least_{kind}private") for kind in _WEIGHTINGS),
     )
-    has_a_chance = F.col("shared") >= (threshold - TOLERANCE) * (F.col("total") + F.col("least_private"))
-    joined = crowded.join(members, spans.where("groups > 1")).where(has_a_chance)
+
+    def has_a_chance(kind: str) -> Column:
+        least_union = F.col(f"{kind}total") + F.col(f"least_{kind}private")
+        return F.col(f"{kind}shared") >= (threshold - TOLERANCE) * least_union
+
+    joined = crowded.join(members, spans.where("groups > 1")).where(_in_either_weighting(has_a_chance))
     return stored(joined.select(*members.columns, F.expr("component != largest AS is_outside")), "unsettled")
 
 
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The groups that verifying every pair in every bucket would give, without listing those pairs.
 
-    First each text is compared with one pivot per bucket: the text with the least weight of its own, most
+    First each text is compared with one pivot per bucket: the text with the least private or rare weight, most
     likely the original. That settles a crowd of near copies. Then, in each pass, a few of the texts outside
     a bucket's largest group are compared with its members from other groups and leave it, until none remains.
     """
-    threshold, private = similarity.threshold, (F.col("total") - F.col("shared")).alias("private")
-    buckets = sets.select(F.explode(_buckets(similarity)).alias("bucket"), private, "digest", "total", "shared")
+    threshold, unusual = similarity.threshold, (F.col("total") - F.col("common")).alias("unusual")
+    buckets = sets.select(F.explode(_buckets(similarity)).alias("bucket"), unusual, "digest", *_OUTLINE)
     buckets = stored(buckets, "buckets")
     crowded = HotKeys.of(buckets, ["bucket"])
     firsts = buckets.groupBy("bucket").agg(F.min(F.struct(*buckets.columns[1:])).alias("first"))
     pivots = firsts.select("bucket", "first.*")
     pairs = crowded.join(buckets, _as_pivots(pivots, "bucket")).where("digest != pivot_digest")
     links = _verified(pairs, sets, threshold)
-    groups = links.groupBy("digest").agg(F.expr("min(struct(pivot_private, pivot_digest)).pivot_digest AS component"))
-    links, pivot_count = links.drop("pivot_private").toDF("origin", "target"), 1
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("private", "digest"))
+    groups = links.groupBy("digest").agg(F.expr("min(struct(pivot_unusual, pivot_digest)).pivot_digest AS component"))
+    links, pivot_count = links.drop("pivot_unusual").toDF("origin", "target"), 1
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("unusual", "digest"))
     while True:
         pivot_count = min(pivot_count * PIVOT_GROWTH, MAX_PIVOTS_PER_PASS)
         members = _unsettled(buckets, groups, crowded, threshold)
@@ -186,7 +232,7 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
         most_pivots = pivots.agg(F.zeroifnull(F.max("place"))).first()[0]
         if most_pivots:
             pairs = crowded.join(members, _as_pivots(pivots, "bucket")).where("component != pivot_component")
-            links = links.union(_verified(pairs, sets, threshold).drop("pivot_private"))
+            links = links.union(_verified(pairs, sets, threshold).drop("pivot_unusual"))
         groups = components_of(links)
         if most_pivots < pivot_count:
             return groups

@@ -23,6 +23,9 @@ from staylens.llm.arrays import binaries_of, bytes_of, lists_of, offsets_of, own
 BLOCK_BYTES = 4 << 20
 SLICE_BYTES = 2 << 20
 MAX_REMEMBERED_TEXTS = 200_000
+# A shared shingle is rare in a text if so many times more texts hold the text's median one.
+RARITY = 4
+MAX_RARE_SHINGLES = 512
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -48,6 +51,27 @@ def _hash_unseen_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.record_batch({"digest": fresh["digest"], "words": _word_hashes(fresh["text"])})
 
 
+def _median_frequencies(text: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """For each text, the greatest document frequency that more than half of its distinct shingles reach."""
+    sizes = np.bincount(text)
+    ordered = np.sort(text.astype(np.int64) << 40 | frequencies.astype(np.int64))
+    return ordered[offsets_of(sizes)[:-1] + (sizes - 1) // 2] & (1 << 40) - 1
+
+
+def _extremes(pick: np.ufunc, text: np.ndarray, values: np.ndarray, start: float) -> np.ndarray:
+    """Each text's least or greatest value."""
+    extremes = np.full(text.max() + 1, start)
+    pick.at(extremes, text, values)
+    return extremes
+
+
+def _listing(text: np.ndarray, is_listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the listed postings, text by text, and the offsets of each text among them."""
+    places = np.flatnonzero(is_listed)
+    places = places[np.argsort(text[places], kind="stable")]
+    return places, offsets_of(np.bincount(text[places], minlength=text.max() + 1))
+
+
 @dataclass(frozen=True)
 class _Census:
     """The three steps of the count. There are as many shards as blocks, so both are about equally large."""
@@ -104,25 +128,33 @@ class _Census:
         answers = binaries_of(frequencies, offsets // 4)
         return pa.table({"block": packets["sender"], "shard": packets["shard"], "frequencies": answers})
 
+    def _idf(self, frequencies: np.ndarray) -> np.ndarray:
+        return 1 + np.log((1 + self.n_texts) / (1 + frequencies))
+
     def weigh(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         digests, shingles, text, occurrences = self._postings(block)
         frequencies = bytes_of(answers.sort_by("shard")["frequencies"])[0].view("<f4").astype(np.float64)
         frequencies = frequencies.repeat(np.diff(run_offsets(shingles)))
-        weights = occurrences * (1 + np.log((1 + self.n_texts) / (1 + frequencies)))
-        total, shared = np.bincount(text, weights), np.bincount(text, weights * (frequencies > 1))
-        qualifies = shared >= self.min_shared * total
-        listed = np.flatnonzero((frequencies > 1) & qualifies[text])
-        listed = listed[np.argsort(text[listed], kind="stable")]
-        offsets = offsets_of(np.bincount(text[listed], minlength=len(digests))[qualifies])
-        return pa.table(
-            {
-                "digest": digests.filter(qualifies),
-                "total": total[qualifies],
-                "shared": shared[qualifies],
-                "shingles": lists_of(shingles[listed].view(np.int64), offsets),
-                "weights": lists_of(weights[listed], offsets),
-            }
-        )
+        medians, is_shared = _median_frequencies(text, frequencies), frequencies > 1
+        is_rare = is_shared & (frequencies * RARITY <= medians[text])
+        is_rare &= (np.bincount(text, is_rare) <= MAX_RARE_SHINGLES)[text]
+        idf = self._idf(frequencies)
+        weightings = {"": occurrences * idf, "level_": occurrences * np.minimum(idf, self._idf(medians)[text])}
+        columns, qualifies = {"digest": digests}, np.zeros(len(digests), bool)
+        for kind, weights in weightings.items():
+            columns[f"{kind}total"] = total = np.bincount(text, weights)
+            columns[f"{kind}shared"] = shared = np.bincount(text, weights * is_shared)
+            columns[f"{kind}common"] = np.bincount(text, weights * (is_shared & ~is_rare))
+            columns[f"{kind}heaviest_rare"] = _extremes(np.maximum, text, weights * is_rare, 0.0)
+            qualifies |= shared >= self.min_shared * total
+        listed, offsets = _listing(text, is_shared & qualifies[text])
+        columns["shingles"] = lists_of(shingles[listed].view(np.int64), offsets)
+        columns |= {f"{kind}weights": lists_of(weights[listed], offsets) for kind, weights in weightings.items()}
+        listed, offsets = _listing(text, is_rare & qualifies[text])
+        columns["rare"] = lists_of(shingles[listed].view(np.int64), offsets)
+        columns["rare_until"] = _extremes(np.maximum, text, frequencies * is_rare, 0.0)
+        columns["common_from"] = _extremes(np.minimum, text, np.where(is_shared ^ is_rare, frequencies, np.inf), np.inf)
+        return pa.table(columns).filter(qualifies)
 
 
 def weighted_shingles(
@@ -133,6 +165,9 @@ def weighted_shingles(
     A shingle's weight is its occurrences times 1 + ln((1 + texts) / (1 + texts that hold it)), where copies
     of a text count once. A text of fewer than `shingle_words` words, or of none, is one shingle.
 
+    Near copies raise the frequency of all that they share, so the more there are, the more their edits outweigh
+    it. A shingle's level weight undoes that: it counts the shingle as no rarer than the text's median one.
+
     Args:
         texts: (digest, text), with or without copies.
         n_texts, n_bytes: The number and the size of the distinct texts.
@@ -140,6 +175,11 @@ def weighted_shingles(
     Returns:
         digest, the `total` weight, the `shared` weight of shingles that other texts hold too, and those
         `shingles` in ascending unsigned order with their `weights`. The rest can match nothing and are not listed.
+        `level_total`, `level_shared` and `level_weights` follow. A text is returned if either weighting qualifies it.
+
+        The other columns bound an overlap without the long lists. They part the shared shingles into a few `rare`
+        ones, with frequencies up to `rare_until` and weights up to `heaviest_rare`, and the rest, with frequencies
+        from `common_from` on and the weight `common`. A text with too many rare ones counts them all as common.
     """
     count = max(math.ceil((n_bytes + 64 * n_texts) / block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
     census = _Census(shingle_words, count, n_texts, min_shared)
@@ -153,5 +193,8 @@ def weighted_shingles(
     )
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
         lambda block, its_answers: census.weigh(block, its_answers),
-        "digest binary, total double, shared double, shingles array<long>, weights array<double>",
+        "digest binary, total double, shared double, shingles array<long>, weights array<double>, "
+        "level_total double, level_shared double, level_weights array<double>, "
+        "rare array<long>, rare_until double, common_from double, "
+        "common double, heaviest_rare double, level_common double, level_heaviest_rare double",
     )

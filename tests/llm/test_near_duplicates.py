@@ -3,11 +3,12 @@
 import math
 from collections import Counter
 from random import Random
+from statistics import median_low
 
 import numpy as np
 import pytest
 
-from staylens.llm import queries
+from staylens.llm import near_duplicates, queries
 from staylens.llm.frames import digest, whole_text
 from staylens.llm.near_duplicates import Similarity, consistent_samples, drop_near_duplicates, near_duplicate_groups
 from staylens.llm.shingles import weighted_shingles
@@ -28,8 +29,14 @@ def tf_idf(texts):
     return {text: {shingle: n * idf[shingle] for shingle, n in own.items()} for text, own in counts.items()}, holders
 
 
-def groups_by_all_pairs(rows, threshold=0.8):
-    weighted = tf_idf(text or "" for _, text in rows)[0]
+def levelled(weighted, holders):
+    """The same texts with no shingle rarer than their median one."""
+    for text, own in weighted.items():
+        idf = 1 + math.log((1 + len(weighted)) / (1 + median_low(holders[shingle] for shingle in own)))
+        yield text, {shingle: min(own[shingle], n * idf) for shingle, n in shingles_of(text).items()}
+
+
+def link_test(rows, weighted, threshold):
     sets = [{hash(shingle): weight for shingle, weight in weighted[text or ""].items()} for _, text in rows]
     keys, totals = [frozenset(shingles) for shingles in sets], [sum(shingles.values()) for shingles in sets]
 
@@ -37,7 +44,13 @@ def groups_by_all_pairs(rows, threshold=0.8):
         overlap = sum(min(sets[left][shingle], sets[right][shingle]) for shingle in keys[left] & keys[right])
         return overlap >= threshold * (totals[left] + totals[right] - overlap) - 1e-9
 
-    for (doc_id, _), group in zip(rows, components(len(rows), is_linked)):
+    return is_linked
+
+
+def groups_by_all_pairs(rows, threshold=0.8):
+    weighted, holders = tf_idf(text or "" for _, text in rows)
+    by_weight, by_level = (link_test(rows, sets, threshold) for sets in (weighted, dict(levelled(weighted, holders))))
+    for (doc_id, _), group in zip(rows, components(len(rows), lambda *pair: by_weight(*pair) or by_level(*pair))):
         least = min(rows[member][0] for member in group)
         yield doc_id, least, len(group), doc_id == least
 
@@ -89,6 +102,47 @@ def test_groups_equal_those_of_comparing_every_pair(unusual_spark, similarity):
     assert_rows(near_duplicate_groups(documents_of(unusual_spark, enumerate(texts)), similarity), expected)
 
 
+@pytest.mark.parametrize("copies", [3, 500])
+def test_near_copies_are_found_however_many_there_are(spark, copies):
+    random = Random(4)
+    original, footer = prose(random, 200), prose(random, 100)
+    # Made up for the test: four edits leave at least 176 of 216 shingles in common with the original, or 0.81.
+    crowd = [original, *(edited(random, original, 4) for _ in range(copies))]
+    others = [edited(random, original, 20) for _ in range(20)] + [f"{prose(random, 50)} {footer}" for _ in range(80)]
+    found = near_duplicate_groups(documents_of(spark, enumerate(crowd + others)))
+    expected = [(doc_id, 0 if doc_id < len(crowd) else doc_id) for doc_id in range(len(crowd + others))]
+    assert_rows(found.select("doc_id", "group_id"), expected)
+
+
+def test_recurring_edits_lose_no_link_and_do_not_pair_a_whole_crowd(spark, monkeypatch):
+    random = Random(6)
+    words = prose(random, 150).split()
+    texts = [" ".join(words)]
+    # Made up for the test: each place has only three possible edits, so every edit is in several copies.
+    for _ in range(400):
+        edits = {place: f"new{random.randrange(3)}" for place in random.sample(range(150), random.randint(2, 5))}
+        texts.append(" ".join(edits.get(place, word) for place, word in enumerate(words)))
+    compared, store = [], near_duplicates.stored
+
+    def counting(rows, purpose):
+        rows = store(rows, purpose)
+        compared.append(rows.count() if purpose == "pairs" else 0)
+        return rows
+
+    monkeypatch.setattr(near_duplicates, "stored", counting)
+    rows = list(enumerate(texts))
+    assert_rows(near_duplicate_groups(documents_of(spark, rows)), groups_by_all_pairs(rows))
+    assert sum(compared) < 5 * len(texts)
+
+
+def test_boilerplate_weighs_too_little_to_keep_copies_apart(spark):
+    random = Random(5)
+    article, footer = prose(random, 100), prose(random, 60)
+    texts = [article, f"{article} {footer}", *(f"{prose(random, 100)} {footer}" for _ in range(100))]
+    found = near_duplicate_groups(documents_of(spark, enumerate(texts)))
+    assert_rows(found.where("group_size > 1").select("doc_id", "group_id"), [(0, 0), (1, 0)])
+
+
 def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark):
     long = long_text()
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS "), (6, "two words more")]
