@@ -1,5 +1,6 @@
 """Joining, totalling and writing when a few keys, such as a crawler's id, hold most of the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -14,6 +15,7 @@ ROWS_PER_SALT_SETTING = "spark.staylens.skew.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
+ROWS_PER_RANGE = 400_000
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -22,11 +24,12 @@ def group_limit(spark: SparkSession) -> int:
 
 
 def in_even_ranges(table: DataFrame, *order: str) -> DataFrame:
-    """Cut a stored table into equal ranges for a partitioned write, one for each input split or core.
+    """Cut a stored table into equal ranges for a partitioned write, at least one for each core.
 
+    Ranges are sized by rows, because the size of compressed files says little of what a task has to sort.
     If `order` ends in a unique column, a huge partition is written by many tasks and a small one by one.
     """
-    tasks = max(table.rdd.getNumPartitions(), table.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(table.count() / ROWS_PER_RANGE), table.sparkSession.sparkContext.defaultParallelism)
     return table.repartitionByRange(tasks, *order)
 
 

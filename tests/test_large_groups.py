@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from staylens.operators import skew
 from staylens.operators.ordering import exact_quantiles, with_preceding, with_row_numbers
 from staylens.operators.skew import HotKeys, with_share
 from tests.comparing import assert_rows
@@ -97,3 +98,12 @@ def test_quantiles_are_exact(spark):
     quantiles = {"least": 0.0, "median": 0.5, "p90": 0.9, "greatest": 1.0}
     expected = [(key, *np.quantile(groups[key], list(quantiles.values())).tolist()) for key in groups]
     assert_rows(exact_quantiles(values.groupBy("key", "value").count(), ["key"], quantiles), expected)
+
+
+def test_ranges_keep_their_size_as_a_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_RANGE", 200)
+    for count in (spark.sparkContext.defaultParallelism * rows for rows in (200, 2000)):
+        table = spark.range(count, numPartitions=1).selectExpr("'hot' AS key", "id")
+        sizes = skew.in_even_ranges(table, "key", "id").groupBy(F.spark_partition_id()).count()
+        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+        assert largest < 400 and total == count
