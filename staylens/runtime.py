@@ -1,5 +1,6 @@
 """Sessions, shared scratch space and running independent Spark actions side by side."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -12,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# The most bytes of event files that one task reads.
+EVENT_SPLIT_SETTING = "spark.staylens.events.splitBytes"
+DEFAULT_EVENT_SPLIT_BYTES = 8 << 20
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -40,6 +46,18 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def use_event_splits(spark: SparkSession) -> None:
+    """Lower the session's split size to one that suits events. A smaller one is left as it is.
+
+    Events take about forty times their Parquet size in memory, and the task that reads them also sorts them,
+    to summarise users or to lay out a table. Spark cuts the splits only when a query runs, so the setting stays.
+    """
+    wanted = int(spark.conf.get(EVENT_SPLIT_SETTING, str(DEFAULT_EVENT_SPLIT_BYTES)))
+    amount, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(SPLIT_SETTING).lower()).groups()
+    if int(amount) * 1024 ** "bkmgtp".index(unit or "b") > wanted:
+        spark.conf.set(SPLIT_SETTING, str(wanted))
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staylens.dates import DateRange
 from staylens.operators.scope import enabled_dataset_names, reporting_events, restrict_to
 from staylens.rules import DEFAULT_RULES, Rules
-from staylens.runtime import scratch_folder
+from staylens.runtime import scratch_folder, use_event_splits
 from staylens.sources.files import Folder
 from staylens.sources.releases import Draft, Releases
 from staylens.sources.schemas import EVENT_SCHEMA
@@ -30,6 +30,7 @@ _SETTINGS_FILE = "_settings.json"
 
 def read_deliveries(spark: SparkSession, inbox: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """The Parquet files at `inbox` as a stream of events. It may be a table's folder, a pattern or one file."""
+    use_event_splits(spark)
     parent, _, name = inbox.rpartition("/")
     if Folder(spark, parent or ".").is_file(name):
         # A file source takes a single file only if it is named by a pattern.

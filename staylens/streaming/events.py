@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.events import USER, first_touch_channel, has_user, is_purchase, origin
 from staylens.functions.periods import time_slot
+from staylens.operators.screening import screened
 from staylens.runtime import stored
 from staylens.sources.releases import Draft, newest_rows
 from staylens.streaming.deliveries import Ledger, LiveTable
@@ -19,11 +20,16 @@ EVENTS = Ledger("events", ("dataset", "day"))
 USERS = Ledger("users", ("dataset",), partial(newest_rows, keys=("dataset", "user_pseudo_id")))
 
 
+def _repeated_hashes(rows: DataFrame) -> DataFrame:
+    return stored(rows.groupBy("row_hash").count().where("count > 1").select("row_hash"), "repeated-hashes")
+
+
 class CleanEvents(LiveTable):
     """Every distinct event once, without resent rows and intraday copies, however far apart they arrive.
 
     Two rows are one event if they agree in everything but `DELIVERY_COLUMNS`. Copies therefore share
     a dataset, a day and a hash. A batch looks for those first, and compares whole rows only where it finds them.
+    All other rows are written by the task that reads them.
     """
 
     name = "clean-events"
@@ -35,15 +41,19 @@ class CleanEvents(LiveTable):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         day = time_slot(F.col("event_timestamp"), timedelta(days=1))
         marked = batch.withColumns({"day": day, "row_hash": F.xxhash64(*batch.columns)})
-        # Copies collapse in the task that reads them, before any comparison brings them together.
-        fresh = marked.distinct()
         if self.releases.ids():
             key = [*EVENTS.layout, "row_hash"]
-            offered = stored(marked.select(*key).distinct(), "offered-rows")
+            offered = stored(marked.select(*key), "offered-rows")
             known = EVENTS.near(self.releases, offered).select(*key)
-            matches = stored(known.join(offered, key, "left_semi"), "matches")
-            fresh = fresh.subtract(EVENTS.near(self.releases, matches).join(matches, key, "left_semi")[fresh.columns])
-        EVENTS.add(draft, fresh)
+            matches = stored(known.join(offered.distinct(), key, "left_semi"), "matches")
+            doubtful, single = screened(marked, _repeated_hashes(offered).union(matches.select("row_hash")))
+            earlier = EVENTS.near(self.releases, matches).join(matches, key, "left_semi")
+            # Copies collapse in the task that reads them, before any comparison brings them together.
+            fresh = doubtful.distinct().subtract(earlier[marked.columns])
+        else:
+            doubtful, single = screened(marked, _repeated_hashes(marked))
+            fresh = doubtful.distinct()
+        EVENTS.add(draft, single.union(fresh))
 
     def read(self) -> DataFrame:
         return EVENTS.read(self.releases).drop("day", "row_hash")
