@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from staylens.functions.events import SHARD
 from staylens.operators.skew import in_even_ranges
+from staylens.runtime import use_event_splits
 from staylens.sources.releases import Draft, Releases
 from staylens.sources.schemas import EVENT_SCHEMA
 
@@ -35,6 +36,7 @@ class EventStore:
         """The events as they stand after all finished releases."""
         if not self.releases.ids(EVENTS):
             return self.releases.spark.createDataFrame([], STORED_SCHEMA)
+        use_event_splits(self.releases.spark)
         # An empty name comes back from a folder name as null.
         stored_rows = self.releases.history(EVENTS).fillna("", list(self.partition_by))
         return self.releases.without_replaced(stored_rows, SHARD)

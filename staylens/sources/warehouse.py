@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.runtime import use_event_splits
 from staylens.sources import schemas
 
 EVENT_TABLE = "web_events"
@@ -18,10 +19,12 @@ class Warehouse:
 
     def events(self) -> DataFrame:
         """One row per exported event, of all properties."""
+        use_event_splits(self.spark)
         return self._table(EVENT_TABLE, schemas.EVENT_SCHEMA)
 
     def restated_events(self) -> DataFrame:
         """Later re-exports of whole daily shards."""
+        use_event_splits(self.spark)
         return self._table("restated_events", schemas.EVENT_SCHEMA)
 
     def export_lines(self) -> DataFrame:
