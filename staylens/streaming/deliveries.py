@@ -48,14 +48,16 @@ def replay(events: DataFrame, instalments: int = 3) -> Iterator[str]:
     root = Folder(spark, scratch_folder(spark, "replay"))
     arrival = F.unix_micros("exported_at")
     quantiles = [step / instalments for step in range(instalments)]
-    cuts = (events.agg(F.percentile_approx(arrival, quantiles, 100)).first()[0] or [])[1:]
-    instalment = sum(((arrival > cut).cast("int") for cut in set(cuts)), F.lit(0))
-    events.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(f"{root.path}/pending")
-    numbers = sorted(int(name.partition("=")[2]) for name in root.list("pending") if name.startswith("instalment="))
-    for number in numbers:
-        root.rename(f"pending/instalment={number}", f"inbox/{number}")
+    cuts, last = events.agg(F.percentile_approx(arrival, quantiles, 100), F.max(arrival)).first()
+    ends = [] if last is None else sorted({*(cuts or [])[1:], last})
+    pending = events
+    for number, end in enumerate(ends):
+        # A filter reaches the scan and streams rows through, whereas a partitioned write would sort them all.
+        has_arrived = F.col("exported_at") <= F.timestamp_micros(F.lit(end))
+        pending.where(has_arrived).write.parquet(f"{root.path}/inbox/{number}")
+        pending = events.where(~has_arrived)
         yield f"{root.path}/inbox/*"
-    if not numbers:
+    if not ends:
         events.write.parquet(f"{root.path}/inbox")
         yield f"{root.path}/inbox"
 
