@@ -12,6 +12,7 @@ from tests.building import entry, event, write_warehouse
 REPORT_JOBS = [
     runs.publish_current_reports,
     runs.comparison_refresh,
+    runs.monthly_refresh,
 ]
 
 
