@@ -13,6 +13,7 @@ REPORT_JOBS = [
     runs.publish_current_reports,
     runs.comparison_refresh,
     runs.monthly_refresh,
+    runs.quarterly_refresh,
 ]
 
 
