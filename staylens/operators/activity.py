@@ -26,6 +26,7 @@ from staylens.functions.events import (
 )
 from staylens.functions.params import greatest_param, param_count
 from staylens.functions.periods import month_key, period_key, period_of_key
+from staylens.operators.skew import in_bounded_tasks
 from staylens.rules import DEFAULT_RULES, Rules, Stage
 
 ACTIVITY_KEY = (*USER, "period")
@@ -71,9 +72,17 @@ def rolled_up(facts: DataFrame, grain: Grain) -> DataFrame:
     return merge_activity(by_period).withColumn("period", period_of_key(grain))
 
 
-def user_activity(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Summarise events into one row per user and period of `event_date`."""
-    return rolled_up(event_facts(events, rules), grain)
+def user_activity(
+    events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES, even_out: bool = False
+) -> DataFrame:
+    """Summarise events into one row per user and period of `event_date`.
+
+    Args:
+        even_out: Count each task's events first, and deal out their facts if one has too many. This pays
+            where most facts are used, because a task sorts all its rows to find the least and greatest texts.
+    """
+    facts = event_facts(events, rules)
+    return rolled_up(in_bounded_tasks(facts, USER, "first_touch.timestamp") if even_out else facts, grain)
 
 
 @cache

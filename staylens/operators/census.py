@@ -26,9 +26,11 @@ def census_of_activity(activity: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     return counted.drop("user_pseudo_id", *EARLIEST_FACTS)
 
 
-def take_census(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The census of the given events, by period of `event_date`."""
-    return census_of_activity(user_activity(events, grain, rules), rules)
+def take_census(
+    events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES, even_out: bool = False
+) -> DataFrame:
+    """The census of the given events, by period of `event_date`. See `user_activity` for `even_out`."""
+    return census_of_activity(user_activity(events, grain, rules, even_out), rules)
 
 
 def condensed(census: DataFrame) -> DataFrame:

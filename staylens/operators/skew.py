@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.runtime import checkpointed
@@ -16,6 +16,8 @@ DEFAULT_ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 ROWS_PER_RANGE = 400_000
+# Up to this many ranges' worth of rows, sorting them in one task is cheaper than shuffling them to several.
+MAX_RANGES_PER_TASK = 3
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -62,6 +64,9 @@ class HotKeys:
         salts = min(busiest[0].size // rows_per_salt + 1, MAX_SALTS) if busiest else 1
         return cls(tuple(keys), tuple(row.hash for row in busiest), salts)
 
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(*self.hashes)
+
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", spread_by: Sequence[str] = ()) -> DataFrame:
         """Inner- or left-join `rows` to a `table` with few rows per key, spreading each hot key over many tasks.
 
@@ -71,7 +76,7 @@ class HotKeys:
         """
         if not self.hashes:
             return rows.join(table, list(self.keys), how)
-        salts = F.when(F.xxhash64(*self.keys).isin(*self.hashes), self.salts).otherwise(1)
+        salts = F.when(self.is_hot(), self.salts).otherwise(1)
         salted_rows = rows.withColumn("salt", F.pmod(F.hash(*(spread_by or rows.columns)), salts))
         salted_table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted_rows.join(salted_table, [*self.keys, "salt"], how).drop("salt")
@@ -85,6 +90,21 @@ class HotKeys:
         return self.join(rows, totals)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], *spread_by: str) -> DataFrame:
+    """Deal the rows of a stored table out to more tasks if one would get too many to sort, and else leave them.
+
+    No split size can prevent that, because one task reads a Parquet row group whole, however large it was written.
+    A key's rows stay together, so that they can be summarised at once; a hot key's are parted by `spread_by`.
+    """
+    sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if not total or largest <= MAX_RANGES_PER_TASK * ROWS_PER_RANGE:
+        return rows
+    hot = HotKeys.of(rows, keys)
+    salt = [F.when(hot.is_hot(), F.hash(*spread_by))] if hot.hashes else []
+    return rows.repartition(math.ceil(total / ROWS_PER_RANGE), *keys, *salt)
+
+
 def with_totals(rows: DataFrame, keys: Sequence[str], *amounts: str) -> DataFrame:
     """`HotKeys.with_totals` for groups with a long tail of any length. It computes `rows` and keeps them."""
     rows = checkpointed(rows)

@@ -63,7 +63,7 @@ class Analyses:
 
     @classmethod
     def of(cls, census: DataFrame, dimensions: Sequence[str] = STANDARD_DIMENSIONS) -> Self:
-        """Condense and store a census. This is the run's only pass over the events and over their users."""
+        """Condense and store a census. This is the only time that a run summarises the events and their users."""
         return cls(stored(condensed(with_dimensions(census, dimensions)), "census"), dimensions)
 
     @cached_property
@@ -152,7 +152,7 @@ class ReportRun:
         return reporting_events(self.events, self.registry, self.dates)
 
     def census(self) -> DataFrame:
-        return take_census(self.scoped_events, self.grain, self.rules)
+        return take_census(self.scoped_events, self.grain, self.rules, even_out=True)
 
     def analyses(self) -> Analyses:
         return Analyses.of(self.census())

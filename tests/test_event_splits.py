@@ -4,10 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from staylens.operators import activity, skew
 from staylens.plans.runs import ReportRun
 from staylens.queries import runs
 from staylens.runtime import EVENT_SPLIT_SETTING, SPLIT_SETTING, use_event_splits
 from tests.building import entry, event, write_warehouse
+from tests.comparing import assert_matches_sql
 
 REPORT_JOBS = [
     runs.publish_current_reports,
@@ -43,3 +45,28 @@ def test_no_task_of_a_census_gets_a_whole_large_file(spark, tmp_path, monkeypatc
     monkeypatch.setattr(ReportRun, "census", check_and_stop)
     with pytest.raises(OSError, match="stopped"):
         job(session, folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(runs.comparison_refresh, runs.COMPARISON_REFRESH_SQL, id="comparison"),
+    ],
+)
+def test_no_task_of_a_census_sorts_a_whole_large_row_group(spark, tmp_path, monkeypatch, job, sql):
+    names, media = ("first_visit", "purchase", *["page_view"] * 5), ("cpm", "organic", None, "email")
+    users = [user for number in range(1000) for user in ("crawler", None, f"u{number % 401}")]
+    rows = [event(users[at], names[at % 7], f"20240{at % 5 + 2}01", at, medium=media[at % 4]) for at in range(3000)]
+    folder = write_warehouse(tmp_path, web_events=rows, property_registry=[entry(0, "a")])
+    assert pq.read_metadata(tmp_path / "web_events.parquet").num_row_groups == 1
+    session, rolled_up, sizes = spark.newSession(), activity.rolled_up, []
+    session.conf.set(skew.ROWS_PER_SALT_SETTING, "50")
+
+    def count_and_roll_up(facts, grain):
+        sizes.extend(row["count"] for row in facts.groupBy(F.spark_partition_id()).count().collect())
+        return rolled_up(facts, grain)
+
+    monkeypatch.setattr(skew, "ROWS_PER_RANGE", 250)
+    monkeypatch.setattr(activity, "rolled_up", count_and_roll_up)
+    assert assert_matches_sql(job(session, folder), sql, folder)
+    assert max(sizes) < 500 and sum(sizes) == len(rows)

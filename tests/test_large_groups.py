@@ -107,3 +107,20 @@ def test_ranges_keep_their_size_as_a_table_grows(spark, monkeypatch):
         sizes = skew.in_even_ranges(table, "key", "id").groupBy(F.spark_partition_id()).count()
         largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
         assert largest < 400 and total == count
+
+
+@pytest.mark.parametrize("count", [0, 2400])
+def test_rows_are_not_shuffled_while_every_task_has_few(spark, monkeypatch, count):
+    monkeypatch.setattr(skew, "ROWS_PER_RANGE", 200)
+    rows = spark.range(count, numPartitions=4).selectExpr("id % 100 AS key", "id")
+    assert skew.in_bounded_tasks(rows, ["key"], "id") is rows
+
+
+def test_an_overfull_task_is_dealt_out_with_each_key_kept_together(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_RANGE", 200)
+    for count in (1000, 10_000):
+        rows = spark.range(count, numPartitions=1).selectExpr("id DIV 4 AS key", "id")
+        dealt = skew.in_bounded_tasks(rows, ["key"], "id")
+        sizes = task_sizes(dealt)
+        assert max(sizes) < 400 and sum(sizes) == count
+        assert dealt.select("key", F.spark_partition_id()).distinct().count() == count // 4
