@@ -51,6 +51,7 @@ def test_no_task_of_a_census_gets_a_whole_large_file(spark, tmp_path, monkeypatc
     ("job", "sql"),
     [
         pytest.param(runs.comparison_refresh, runs.COMPARISON_REFRESH_SQL, id="comparison"),
+        pytest.param(runs.monthly_refresh, runs.MONTHLY_REFRESH_SQL, id="monthly"),
     ],
 )
 def test_no_task_of_a_census_sorts_a_whole_large_row_group(spark, tmp_path, monkeypatch, job, sql):
