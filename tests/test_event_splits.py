@@ -52,6 +52,7 @@ def test_no_task_of_a_census_gets_a_whole_large_file(spark, tmp_path, monkeypatc
     [
         pytest.param(runs.comparison_refresh, runs.COMPARISON_REFRESH_SQL, id="comparison"),
         pytest.param(runs.monthly_refresh, runs.MONTHLY_REFRESH_SQL, id="monthly"),
+        pytest.param(runs.quarterly_refresh, runs.QUARTERLY_REFRESH_SQL, id="quarterly"),
     ],
 )
 def test_no_task_of_a_census_sorts_a_whole_large_row_group(spark, tmp_path, monkeypatch, job, sql):
