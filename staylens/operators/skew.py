@@ -16,6 +16,8 @@ DEFAULT_ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 ROWS_PER_RANGE = 400_000
+# Up to this many keys are given their range by a broadcast list.
+MAX_LISTED_KEYS = 100_000
 # Up to this many ranges' worth of rows, sorting them in one task is cheaper than shuffling them to several.
 MAX_RANGES_PER_TASK = 3
 
@@ -25,14 +27,37 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
 
 
-def in_even_ranges(table: DataFrame, *order: str) -> DataFrame:
+def in_even_ranges(table: DataFrame, *order: str, sizes: DataFrame | None = None) -> DataFrame:
     """Cut a stored table into equal ranges for a partitioned write, at least one for each core.
 
     Ranges are sized by rows, because the size of compressed files says little of what a task has to sort.
     If `order` ends in a unique column, a huge partition is written by many tasks and a small one by one.
+
+    Args:
+        sizes: Each key of the leading columns of `order` once, with its number of rows in `size`. This saves
+            counting the table. If no key needs cutting, it also saves Spark's search for the bounds, which
+            decodes every column of every row.
     """
-    tasks = max(math.ceil(table.count() / ROWS_PER_RANGE), table.sparkSession.sparkContext.defaultParallelism)
-    return table.repartitionByRange(tasks, *order)
+    if sizes is None:
+        total, largest, key_count = table.count(), None, 0
+    else:
+        total, largest, key_count = sizes.agg(F.zeroifnull(F.sum("size")), F.max("size"), F.count("*")).first()
+    tasks = max(math.ceil(total / ROWS_PER_RANGE), table.sparkSession.sparkContext.defaultParallelism)
+    share = total / tasks
+    if not 0 < key_count <= MAX_LISTED_KEYS or largest > share / 2:
+        return table.repartitionByRange(tasks, *order)
+    # A range's last key can reach beyond its end. With room left for that, no task gets more than its share.
+    return _in_ranges_of_whole_keys(table, sizes, total, math.ceil(total / (share - largest)))
+
+
+def _in_ranges_of_whole_keys(table: DataFrame, sizes: DataFrame, total: int, tasks: int) -> DataFrame:
+    """Send all rows of a key to the range in which the first of them falls."""
+    keys = sizes.drop("size").columns
+    rows_before = F.sum("size").over(Window.orderBy(*keys)) - F.col("size")
+    ranges = sizes.select(*keys, (rows_before * tasks / total).cast("int").alias("range"))
+    same_key = [F.col(f"rows.{key}").eqNullSafe(F.col(f"ranges.{key}")) for key in keys]
+    placed = table.alias("rows").join(F.broadcast(ranges.alias("ranges")), same_key, "left")
+    return placed.select("rows.*", "range").repartitionById(tasks, "range").drop("range")
 
 
 @dataclass(frozen=True)

@@ -30,13 +30,14 @@ def load_and_refresh(run: ReportRun, store: EventStore, lines: DataFrame, restat
 
 def rows_by_origin(run: ReportRun, store: EventStore) -> DataFrame:
     """Per dataset and period, the reported rows that the store began with, loaded and took from re-exports."""
-    events = reporting_events(store.read(), run.registry, run.dates)
+    counts = reporting_events(store.row_counts(), run.registry, run.dates)
     if store.releases.ids(REPLACED):
         replaced = store.releases.history(REPLACED).select(*SHARD, F.lit(True).alias("is_restated")).distinct()
-        events = events.join(replaced, list(SHARD), "left")
+        counts = counts.join(replaced, list(SHARD), "left")
     else:
-        events = events.withColumn("is_restated", F.lit(False))
-    origin = F.when(F.col("line_id").isNotNull(), "loaded").when(F.col("is_restated"), "restated").otherwise("kept")
-    return events.groupBy("dataset", period_of(run.grain).alias("period")).agg(
-        *(F.count_if(origin == name).alias(f"{name}_rows") for name in ("kept", "loaded", "restated"))
+        counts = counts.withColumn("is_restated", F.lit(False))
+    origin = F.when(F.col("is_loaded"), "loaded").when(F.col("is_restated"), "restated").otherwise("kept")
+    sizes = {name: F.when(origin == name, F.col("size")).otherwise(0) for name in ("kept", "loaded", "restated")}
+    return counts.groupBy("dataset", period_of(run.grain).alias("period")).agg(
+        *(F.sum(size).alias(f"{name}_rows") for name, size in sizes.items())
     )

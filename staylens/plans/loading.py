@@ -11,7 +11,6 @@ from staylens.functions.periods import is_real_day
 from staylens.operators.conversion import count_conversions
 from staylens.operators.scope import enabled_entries, restrict_to
 from staylens.operators.shards import newest_exports
-from staylens.operators.skew import in_even_ranges
 from staylens.rules import DEFAULT_RULES, Rules
 from staylens.runtime import concurrently, stored
 from staylens.sources.event_store import EventStore
@@ -96,7 +95,7 @@ def ingest_lines(store: EventStore, lines: DataFrame, registry: DataFrame) -> No
     line = ("line_id", "dataset", "shard_name", "status")
     with releases.draft() as draft:
         writes = (
-            lambda: store.write(draft, in_even_ranges(checked.where(status == "loaded"), *SHARD, "line_id")),
+            lambda: store.write(draft, checked.where(status == "loaded"), arrange_by="line_id"),
             lambda: draft.write(QUARANTINE, checked.where(is_bad).select(*line, "payload").hint("rebalance")),
             lambda: draft.write(SKIPPED, checked.where(status == "skipped").select(*line).hint("rebalance")),
         )
@@ -126,7 +125,7 @@ def merge_restated_shards(store: EventStore, restated: DataFrame) -> None:
         merged = releases.history(REPLACED).groupBy(*shard).agg(F.max("exported_at").alias("merged_at"))
         is_newer = "merged_at IS NULL OR merged_at < exported_at"
         newest = newest.join(merged, shard, "left").where(is_newer).drop("merged_at")
-    same_days = restrict_to(store.read(), restated.select("table_suffix").distinct())
+    same_days = restrict_to(store.row_counts(), restated.select("table_suffix").distinct())
     existing = same_days.select(*shard).distinct().withColumn("outcome", F.lit("replaced"))
     changes = stored(newest.join(existing, shard, "left").fillna({"outcome": "added"}), "restated-shards")
     if changes.isEmpty():

@@ -13,11 +13,23 @@ from staylens.sources.releases import Draft, Releases
 from staylens.sources.schemas import EVENT_SCHEMA
 
 EVENTS = "events"
+ROW_COUNTS = "row_counts"
 
 # `line_id` ties an event to the raw line it was loaded from, and is null for other events.
 STORED_SCHEMA = f"{EVENT_SCHEMA}, line_id bigint"
 
 
+def _in_stored_form(events: DataFrame) -> DataFrame:
+    if "line_id" not in events.columns:
+        events = events.withColumn("line_id", F.lit(None).cast("bigint"))
+    return events.select(*StructType.fromDDL(STORED_SCHEMA).names)
+
+
+def _count_rows(events: DataFrame) -> DataFrame:
+    is_loaded = F.col("line_id").isNotNull().alias("is_loaded")
+    return _in_stored_form(events).groupBy(*SHARD, "event_date", is_loaded).agg(F.count("*").alias("size"))
+
+
 class EventStore:
     """Events as Parquet releases. Replacing a shard writes that shard only, whatever the table's size.
 
@@ -37,8 +49,21 @@ class EventStore:
         if not self.releases.ids(EVENTS):
             return self.releases.spark.createDataFrame([], STORED_SCHEMA)
         use_event_splits(self.releases.spark)
+        return self._current(EVENTS)
+
+    def row_counts(self) -> DataFrame:
+        """How many rows of `read` have each shard, `event_date` and `is_loaded`, in parts that add up in `size`.
+
+        Each release lists the counts of its own events. Only a store that lacks such a list has its events counted.
+        """
+        listed = self.releases.ids(ROW_COUNTS)
+        if listed and listed == self.releases.ids(EVENTS):
+            return self._current(ROW_COUNTS)
+        return _count_rows(self.read())
+
+    def _current(self, table: str) -> DataFrame:
         # An empty name comes back from a folder name as null.
-        stored_rows = self.releases.history(EVENTS).fillna("", list(self.partition_by))
+        stored_rows = self.releases.history(table).fillna("", list(self.partition_by))
         return self.releases.without_replaced(stored_rows, SHARD)
 
     def line_ids(self) -> DataFrame:
@@ -54,15 +79,24 @@ class EventStore:
         """Start a new store from a table in any order. It is arranged by shard, so that each gets few files."""
         if self.releases.ids():
             raise ValueError(f"{self.releases.folder.path} already holds events")
-        self.append(in_even_ranges(events, *SHARD, "event_timestamp"))
+        with self.releases.draft() as draft:
+            self.write(draft, events, arrange_by="event_timestamp")
 
-    def write(self, draft: Draft, events: DataFrame) -> None:
-        """Add events to an open release.
+    def write(self, draft: Draft, events: DataFrame, arrange_by: str | None = None) -> None:
+        """Add events and their row counts to an open release.
 
-        Nothing is shuffled, because exports arrive in files of one shard each. Rows from any other
-        source should be arranged by `SHARD` first, or every task writes a file for every shard.
+        Args:
+            arrange_by: Shuffle the events into even ranges of shards, cutting a large shard by this column.
+                Exports arrive in files of one shard each and need no shuffle. Rows from any other source
+                do, or every task writes a file for every shard.
         """
-        if "line_id" not in events.columns:
-            events = events.withColumn("line_id", F.lit(None).cast("bigint"))
-        columns = StructType.fromDDL(STORED_SCHEMA).names
-        draft.write(EVENTS, events.select(*columns).sortWithinPartitions(*SHARD), partition_by=self.partition_by)
+        if arrange_by:
+            draft.write(ROW_COUNTS, _count_rows(events))
+            sizes = draft.written(ROW_COUNTS).groupBy(*SHARD).agg(F.sum("size").alias("size"))
+            self._write_events(draft, in_even_ranges(events, *SHARD, arrange_by, sizes=sizes))
+        else:
+            self._write_events(draft, events)
+            draft.write(ROW_COUNTS, _count_rows(draft.written(EVENTS)))
+
+    def _write_events(self, draft: Draft, events: DataFrame) -> None:
+        draft.write(EVENTS, _in_stored_form(events).sortWithinPartitions(*SHARD), partition_by=self.partition_by)
