@@ -7,7 +7,7 @@ have changed out of the census as they were, and puts them back as they now are.
 """
 
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,17 +51,31 @@ def _census(run: ReportRun, activity: DataFrame, coverage: Coverage) -> DataFram
     return with_dimensions(census_of_activity(rolled_up(counted, run.grain), run.rules))
 
 
+def _recounted(
+    run: ReportRun, activity: ShardActivity, census: DataFrame, before: Coverage, now: Coverage
+) -> DataFrame:
+    """Correct a census for the users whose counted rows have changed.
+
+    New rows are used where they lie. Only the earlier rows of their users are looked up and stored.
+    """
+    rows, is_new = activity.read(), F.col("delivery") > before.last_delivery
+    counted, counts = before.includes_row(), now.includes_row()
+    new_rows = rows.where(counts & is_new)
+    # With the same range and datasets only new rows differ, and that filter leaves earlier deliveries unread.
+    has_same_scope = replace(before, last_delivery=now.last_delivery) == now
+    changed = new_rows if has_same_scope else rows.where((counted & ~counts) | (counts & ~counted))
+    users = stored(changed.select(*USER, "bucket").distinct(), "changed-users")
+    earlier = stored(activity.of_users(users).where(~is_new), "earlier-activity")
+    return corrected(census, _census(run, earlier, before), _census(run, earlier.unionByName(new_rows), now))
+
+
 def _update_census(run: ReportRun, activity: ShardActivity, now: Coverage) -> None:
     releases = run.releases(CENSUS_FOLDER)
     last_notes = releases.latest_notes()
     if last_notes == asdict(now):
         return
     if last_notes:
-        before = Coverage(**last_notes)
-        counted, counts = before.includes_row(), now.includes_row()
-        users = activity.read().where((counted & ~counts) | (counts & ~counted)).select(*USER, "bucket").distinct()
-        changed = stored(activity.of_users(stored(users, "changed-users")), "changed-activity")
-        census = corrected(releases.latest("census"), _census(run, changed, before), _census(run, changed, now))
+        census = _recounted(run, activity, releases.latest("census"), Coverage(**last_notes), now)
     else:
         census = condensed(_census(run, activity.read(), now))
     with releases.draft(asdict(now)) as draft:

@@ -7,16 +7,18 @@ from random import Random
 import pytest
 
 from staylens import DateRange, Grain
+from staylens.plans import incremental
 from staylens.plans.incremental import current_analyses, refresh_incrementally
 from staylens.plans.runs import ReportRun
 from staylens.queries import reports
 from staylens.queries.inputs import LAST_YEAR
+from staylens.runtime import stored
 from staylens.sources.releases import Draft
 from staylens.sources.warehouse import EVENT_TABLE, Warehouse
 from staylens.streaming import deliveries
 from staylens.streaming.deliveries import read_deliveries
 from tests.building import deliver, entry, event, registry_of
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, plan_of
 from tests.odd_warehouse import odd_tables
 
 
@@ -70,6 +72,40 @@ def test_a_late_first_visit_revises_every_period_without_rereading_old_files(run
     )
 
 
+def test_a_delivery_looks_up_and_stores_only_the_earlier_rows_of_its_users(run, inbox, monkeypatch):
+    deliver(inbox, [event("returning"), event("gone")])
+    refresh_incrementally(run)
+    deliver(inbox, [event("returning", day="20240401"), *(event(f"new{number}") for number in range(20))])
+    kept = []
+
+    def note_and_store(rows, purpose):
+        kept.append(rows)
+        return stored(rows, purpose)
+
+    monkeypatch.setattr(incremental, "stored", note_and_store)
+    refresh_incrementally(run)
+    users, history = kept
+    assert_rows(history.select("user_pseudo_id", "delivery"), [("returning", 0)])
+    (pushed,) = (line for line in plan_of(users).splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThan(delivery,0)" in pushed and "Or(" not in pushed
+
+
+def test_odd_deliveries_count_as_in_a_full_refresh_also_when_the_scope_moves(spark, run, inbox):
+    odd = [event(None, "purchase"), event(""), event(dataset=None), event(dataset="b"), event(event_date=None)]
+    registry = registry_of(spark, entry(0, "a"), entry(1, "b"))
+    moved = replace(run, registry=registry, dates=DateRange.trailing(date(2025, 3, 1)))
+    for each, rows in (
+        (run, [*odd, event("u1", "first_visit", "20240201", medium="cpm"), event("u2", day="20250201")]),
+        (run, [*odd, *odd, event("u1", "purchase", at=5)]),
+        (run, []),
+        (moved, [*odd, event("u1", day="20240202"), event("u2", "purchase", "20250202"), event("u3", day="20240203")]),
+    ):
+        deliver(inbox, rows)
+        refresh_incrementally(each)
+        full_refresh = replace(each, events=spark.read.parquet(str(inbox))).analyses()
+        assert_rows(current_analyses(each).census, full_refresh.census.collect())
+
+
 def test_the_range_can_slide_and_properties_can_change(spark, odd_folder, tmp_path):
     warehouse = Warehouse(spark, odd_folder)
     stream = read_deliveries(spark, warehouse.location(EVENT_TABLE))
