ordered_funnel: shuffle each user's steps once

Symptom: The closed funnel shuffled over two and a half times its input, although it reads only six flat columns.
Evidence: On 0.08 GB it wrote and read 209 MB of shuffle, 177 MB of it for four salted joins that each moved every entrant's progress twice and their first visits again, for the sake of one busy user.
Fix: Ordinary users pass all five stages in windows over one shuffle and one sort; only the busiest users are still joined stage by stage, with their progress (at most 1,000 users) broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 414 -> 274 s, shuffle 2.15 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 118 MB; at 6 GB of input CPU 1272 -> 705 s, shuffle 12.71 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 428 -> 314 s, shuffle 1.87 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 168 -> 118 MB.

@@ -1,6 +1,8 @@
 """The booking funnel: who reached which stage, and where bookings are lost."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.dates import Grain
@@ -64,18 +66,33 @@ def funnel_by_channel(census: DataFrame) -> DataFrame:
     return counts.withColumn(OVERALL_RATE, _overall_rate())
 
 
-def ordered_funnel(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The closed funnel: users who pass the stages in order within the conversion window.
+def _next_reached_at(stage: Stage, rules: Rules) -> Column:
+    """The earliest step of a stage that follows `reached_at` and lies within the window from `entered_at`."""
+    moment = F.col("event_timestamp")
+    in_time = (moment >= F.col("reached_at")) & follows_within(moment, F.col("entered_at"), rules.conversion_window)
+    return F.min(F.when((F.col("stage") == stage.value) & in_time, moment))
 
-    A user enters with their earliest first visit and counts in its period. Equal timestamps are in
-    order, and a skipped stage ends the funnel.
-    """
-    steps = checkpointed(
-        stage_events(events.where(has_user()), rules)
-        .groupBy(*USER, stage_number(rules).alias("stage"), "event_timestamp")
-        .agg(F.min(period_key(month_key(), grain)).alias("period"))
-    )
-    hot_users = HotKeys.of(steps, USER)
+
+def _progress_of_ordinary_users(steps: DataFrame, rules: Rules) -> DataFrame:
+    """Each entrant's period and number of stages `passed`. All windows share one shuffle and one sort."""
+    user = Window.partitionBy(*USER)
+    order = ("stage", "event_timestamp", F.asc_nulls_last("period"))
+    so_far = user.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_entry = (F.row_number().over(so_far) == 1) & (F.col("stage") == Stage.FIRST_VISIT.value)
+    entered = steps.withColumns({"is_entry": is_entry, "entered_at": F.first("event_timestamp").over(so_far)})
+    progress = entered.withColumns({"reached_at": F.col("entered_at"), "passed": F.lit(Stage.FIRST_VISIT.value)})
+    for stage in STEP_RATES.values():
+        progress = (
+            progress.withColumn("reached_at", _next_reached_at(stage, rules).over(user))
+            .withColumn("passed", F.col("passed") + F.col("reached_at").isNotNull().cast("int"))
+            .where(F.col("is_entry") | (F.col("stage") > stage.value))
+        )
+    return progress.where("is_entry").select("dataset", F.col("period").alias("entry_period"), "passed")
+
+
+def _progress_of_hot_users(steps: DataFrame, hot_users: HotKeys, rules: Rules) -> DataFrame:
+    """The same for users with too many steps for one task, whose progress is joined to them stage by stage."""
+    steps = checkpointed(steps.groupBy(*USER, "stage", "event_timestamp").agg(F.min("period").alias("period")))
     entry = F.min(F.struct("event_timestamp", "period"))
     progress = (
         steps.where(F.col("stage") == Stage.FIRST_VISIT.value)
@@ -83,16 +100,35 @@ def ordered_funnel(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules =
         .agg(entry["period"].alias("entry_period"), entry["event_timestamp"].alias("entered_at"))
         .withColumns({"reached_at": F.col("entered_at"), "passed": F.lit(Stage.FIRST_VISIT.value)})
     )
-    moment = F.col("event_timestamp")
-    in_time = (moment >= F.col("reached_at")) & follows_within(moment, F.col("entered_at"), rules.conversion_window)
+    # Hot users are at most `MAX_HOT_KEYS`. Their progress is broadcast, so their steps stay spread without more salts.
+    hot_users = replace(hot_users, salts=1)
     for stage in STEP_RATES.values():
-        reached_at = F.min(F.when((F.col("stage") == stage.value) & in_time, moment))
+        reached_at = _next_reached_at(stage, rules)
         # Their first visit carries the users who get no further, with a null time that no later step can follow.
+        candidates = steps.where(F.col("stage").isin(Stage.FIRST_VISIT.value, stage.value))
         progress = (
-            hot_users.join(steps.where(F.col("stage").isin(Stage.FIRST_VISIT.value, stage.value)), progress)
+            hot_users.join(candidates, F.broadcast(progress))
             .groupBy(*USER, "entry_period", "entered_at")
             .agg(reached_at.alias("reached_at"), (F.max("passed") + reached_at.isNotNull().cast("int")).alias("passed"))
         )
+    return progress.select("dataset", "entry_period", "passed")
+
+
+def ordered_funnel(events: DataFrame, grain: Grain = Grain.MONTH, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The closed funnel: users who pass the stages in order within the conversion window.
+
+    A user enters with their earliest first visit and counts in its period. Equal timestamps are in
+    order, and a skipped stage ends the funnel.
+    """
+    steps = checkpointed(
+        stage_events(events.where(has_user()), rules)
+        .where(F.col("dataset").isNotNull())
+        .withColumns({"stage": stage_number(rules), "period": period_key(month_key(), grain)})
+        .select(*USER, "stage", "event_timestamp", "period")
+    )
+    hot_users = HotKeys.of(steps, USER)
+    ordinary = _progress_of_ordinary_users(steps.where(~hot_users.is_hot()), rules)
+    progress = ordinary.unionByName(_progress_of_hot_users(steps.where(hot_users.is_hot()), hot_users, rules))
     counts = progress.groupBy("dataset", period_of_key(grain, "entry_period").alias("period")).agg(
         *(F.count_if(F.col("passed") >= stage.value).alias(stage.count_column) for stage in Stage)
     )
